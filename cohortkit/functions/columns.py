@@ -43,6 +43,11 @@ def sql_double(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def sql_is_finite(expression: str) -> str:
+    """False for NaN and the infinities, and null for null. Spark sorts NaN above infinity."""
+    return f"(abs({expression}) < CAST('inf' AS DOUBLE))"
+
+
 def sql_value(value: object, data_type: str = "string") -> str:
     """A value of the given type. It is spelled in hexadecimal, so no text from the data is read as SQL."""
     return f"CAST(CAST(X'{str(value).encode().hex()}' AS STRING) AS {data_type})"

@@ -2,87 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
-from cohortkit.operators.preparation import Preparation
+from cohortkit.operators.logistic import LogisticModel, with_prediction
 from cohortkit.operators.splitting import SEED
+from cohortkit.operators.vectors import MAX_CATEGORIES, Features
 from cohortkit.runtime import cached, concurrently, small_table, spread
 from cohortkit.sources.store import VersionedFolder
 
 BINARY, MULTICLASS = "binary", "multiclass"
 HIDDEN_LAYERS = (10, 5)
-MAX_BINS = 32
 MAX_CLASSES = 100
 
-_TREE = {"maxDepth": 5, "maxBins": MAX_BINS, "seed": SEED}
+_TREE = {"maxDepth": 5, "maxBins": MAX_CATEGORIES, "seed": SEED}
+# Each algorithm's estimator with its settings, and the class that loads its saved models.
 ALGORITHMS = {
-    "logistic": partial(LogisticRegression, maxIter=100, regParam=0.0),
-    "perceptron": partial(MultilayerPerceptronClassifier, maxIter=100, seed=SEED),
-    "tree": partial(DecisionTreeClassifier, impurity="gini", **_TREE),
-    "forest": partial(RandomForestClassifier, numTrees=20, impurity="gini", **_TREE),
-    "boosted": partial(GBTClassifier, maxIter=20, stepSize=0.1, **_TREE),
+    "logistic": (partial(LogisticRegression, maxIter=100, regParam=0.0), LogisticRegressionModel),
+    "perceptron": (partial(MultilayerPerceptronClassifier, maxIter=100, seed=SEED), MultilayerPerceptronClassificationModel),
+    "tree": (partial(DecisionTreeClassifier, impurity="gini", **_TREE), DecisionTreeClassificationModel),
+    "forest": (partial(RandomForestClassifier, numTrees=20, impurity="gini", **_TREE), RandomForestClassificationModel),
+    "boosted": (partial(GBTClassifier, maxIter=20, stepSize=0.1, **_TREE), GBTClassificationModel),
 }
 
 
-@dataclass(frozen=True)
-class Features:
-    """The columns that a model reads, in order, and the number of levels of those that are codes."""
-
-    names: Sequence[str]
-    levels: Mapping[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, preparation: Preparation, exclude: Collection[str] = ()) -> Features:
-        """All that a preparation keeps, other than the label and whatever else is in ``exclude``."""
-        return cls([column for column in preparation.kept if column not in exclude], preparation.codes.sizes)
-
-    @property
-    def inputs(self) -> list[str]:
-        return [f"_input{position}" for position in range(len(self.names))]
-
-    def with_inputs(self, df: DataFrame, categorical: bool = False) -> DataFrame:
-        """Add the features as doubles under the names ``inputs``. One without any value reads as 0.
-
-        A tree has one bin for each category, so if ``categorical`` the levels that are too rare to
-        have their own share the last one.
-        """
-        values = []
-        for name, alias in zip(self.names, self.inputs):
-            value = f"coalesce(CAST({sql_name(name)} AS DOUBLE), 0D)"
-            values.append(f"least({value}, {MAX_BINS - 1}) AS {alias}" if categorical and name in self.levels else f"{value} AS {alias}")
-        return df.selectExpr("*", *values)
-
-    def assembler(self, output: str) -> VectorAssembler:
-        return VectorAssembler(inputCols=self.inputs, outputCol=output)
-
-    def category_metadata(self) -> dict[str, Any]:
-        """The vector metadata from which Spark's trees tell unordered categories from numbers."""
-        attributes = {"numeric": [], "nominal": []}
-        for position, name in enumerate(self.names):
-            if self.levels.get(name, 0) > 1:
-                attributes["nominal"].append({"idx": position, "name": name, "num_vals": min(self.levels[name], MAX_BINS)})
-            else:
-                attributes["numeric"].append({"idx": position, "name": name})
-        return {"ml_attr": {"num_attrs": len(self.names), "attrs": {kind: found for kind, found in attributes.items() if found}}}
-
-
 @dataclass(frozen=True)
 class Learner:
     """One of the ``ALGORITHMS``, the ``label`` to predict, and any Spark ML parameters to override.
@@ -100,30 +64,35 @@ class Learner:
         return replace(self, parameters={**self.parameters, **parameters})
 
     def estimator(self, feature_count: int, class_count: int) -> Estimator:
+        build, _ = ALGORITHMS[self.algorithm]
         layers = {"layers": [feature_count, *HIDDEN_LAYERS, class_count]} if self.algorithm == "perceptron" else {}
-        return ALGORITHMS[self.algorithm](featuresCol="features", labelCol="_class", **{**layers, **self.parameters})
+        return build(**{**layers, **self.parameters})
 
 
 class Classifier(Model):
-    """A fitted pipeline that adds ``prediction`` to prepared rows, and ``probability`` if it is binary."""
+    """Feature scaling and a fitted Spark ML ``model`` as one.
 
-    def __init__(self, pipeline: PipelineModel, learner: Learner, features: Features, classes: Sequence[int]) -> None:
-        super().__init__()
-        self.pipeline, self.learner, self.features, self.classes = pipeline, learner, features, list(classes)
+    It adds ``prediction`` to prepared rows, and if it is binary also the ``probability`` of a 1.
+    """
 
-    @property
-    def model(self) -> Model:
-        """Spark's own model, the last stage of the pipeline."""
-        return self.pipeline.stages[-1]
+    def __init__(self, model: Model, learner: Learner, features: Features, classes: Sequence[int]) -> None:
+        super().__init__()
+        self.model, self.learner, self.features, self.classes = model, learner, features, list(classes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        multiclass = self.learner.task == MULTICLASS
-        scored = self.pipeline.transform(self.features.with_inputs(dataset, categorical=multiclass))
-        given = [sql_name(column) for column in dataset.columns]
-        if multiclass:
-            return scored.selectExpr(*given, f"{_array_of(self.classes)}[CAST(prediction AS INT)] AS prediction")
-        chances = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-        return chances.selectExpr(*given, "probability", "CAST(probability > 0.5 AS INT) AS prediction")
+        if self.learner.task == MULTICLASS:
+            predicted = self._apply_model(dataset)
+            return predicted.withColumn("prediction", F.expr(f"{_array_of(self.classes)}[CAST(_output AS INT)]")).drop("_output")
+        if self.learner.algorithm == "logistic":
+            # Plain arithmetic is many times faster than building a vector for each row.
+            weights = zip(self.features.names, self.model.coefficients.toArray())
+            unscaled = {name: weight * self.features.factor(name) for name, weight in weights}
+            return LogisticModel(unscaled, self.model.intercept).transform(dataset)
+        chances = self._apply_model(dataset).withColumn("probability", vector_to_array(F.col("_output"))[1])
+        return with_prediction(chances.drop("_output"))
+
+    def _apply_model(self, dataset: DataFrame) -> DataFrame:
+        return self.model.transform(self.features.assemble(dataset)).drop("features")
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """A tree model's ``feature`` and ``importance``, with ``place`` from the most important."""
@@ -136,38 +105,16 @@ class Classifier(Model):
         """Store the classifier as the newest version in the folder ``path``."""
         folder = VersionedFolder(spark, path)
         part = folder.new_part()
-        self.pipeline.save(folder.path_of(part))
-        folder.commit({"pipeline": part, "learner": asdict(self.learner), "features": asdict(self.features), "classes": self.classes})
+        self.model.save(folder.path_of(part))
+        folder.commit({"model": part, "learner": asdict(self.learner), "features": asdict(self.features), "classes": self.classes})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         folder = VersionedFolder(spark, path)
         saved = folder.require_latest()
-        pipeline = PipelineModel.load(folder.path_of(saved["pipeline"]))
-        return cls(pipeline, Learner(**saved["learner"]), Features(**saved["features"]), saved["classes"])
-
-
-def assemble(df: DataFrame, features: Features, output: str = "features") -> DataFrame:
-    """Add the features of each row as one vector."""
-    return features.assembler(output).transform(features.with_inputs(df)).drop(*features.inputs)
-
-
-def fit_scaler(df: DataFrame, features: Features) -> StandardScalerModel:
-    """Learn to turn the vector ``unscaled`` into ``features`` of unit deviation, without centring."""
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False, withStd=True)
-    return scaler.fit(assemble(df, features, "unscaled"))
-
-
-def scaled_vectors(df: DataFrame, features: Features) -> DataFrame:
-    """Add the vector ``features``, scaled over these rows. Its metadata names the elements in order."""
-    scaled = fit_scaler(df, features).transform(assemble(df, features, "unscaled")).drop("unscaled")
-    return scaled.withMetadata("features", Features(features.names).category_metadata())
-
-
-def unpack(df: DataFrame, keep: Sequence[str], names: Sequence[str], vector: str = "features") -> DataFrame:
-    """The ``keep`` columns, and the elements of a vector as columns."""
-    elements = [f"_elements[{position}] AS {sql_name(name)}" for position, name in enumerate(names)]
-    return df.select(*keep, vector_to_array(F.col(vector)).alias("_elements")).selectExpr(*keep, *elements)
+        learner = Learner(**saved["learner"])
+        _, model_class = ALGORITHMS[learner.algorithm]
+        return cls(model_class.load(folder.path_of(saved["model"])), learner, Features(**saved["features"]), saved["classes"])
 
 
 def train(df: DataFrame, features: Features, learner: Learner) -> Classifier:
@@ -176,30 +123,37 @@ def train(df: DataFrame, features: Features, learner: Learner) -> Classifier:
 
 
 def train_all(df: DataFrame, features: Features, learners: Sequence[Learner]) -> list[Classifier]:
-    """Fit several learners side by side, on one cached copy of the rows in which all labels are known."""
-    labels = sorted({learner.label for learner in learners})
-    labelled = df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels)
-    with cached(spread(labelled)) as rows:
-        classes = {label: _classes_of(rows, label) for label in labels}
-        scaler = fit_scaler(rows, features) if any(learner.task == BINARY for learner in learners) else None
-
-        def fit(learner: Learner) -> Classifier:
-            if learner.task == BINARY:
-                if not set(classes[learner.label]) <= {0, 1}:
-                    raise ValueError(f"A binary label must be 0 or 1, which {learner.label} is not.")
-                stages, known = [features.assembler("unscaled"), scaler], [0, 1]
-                vectors = PipelineModel(stages).transform(features.with_inputs(rows))
-            else:
-                stages, known = [features.assembler("features")], classes[learner.label]
-                vectors = stages[0].transform(features.with_inputs(rows, categorical=True))
-                vectors = vectors.withMetadata("features", features.category_metadata())
-            # Declaring the number of classes saves Spark a pass to find it.
-            position = F.expr(f"array_position({_array_of(known)}, {sql_name(learner.label)}) - 1D")
-            examples = vectors.select("features", position.alias("_class", metadata={"ml_attr": {"type": "nominal", "num_vals": len(known)}}))
-            model = learner.estimator(len(features.names), len(known)).fit(examples)
-            return Classifier(PipelineModel([*stages, model]), learner, features, known)
-
-        return concurrently(df.sparkSession, [partial(fit, learner) for learner in learners])
+    """Fit several learners side by side, on the rows in which all their labels are known.
+
+    Learners of the same task share one cached copy of the feature vectors.
+    """
+    spark = df.sparkSession
+    labels, tasks = sorted({learner.label for learner in learners}), {learner.task for learner in learners}
+    rows = spread(df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels))
+    scaled, *classes = concurrently(
+        spark,
+        [lambda: features.scaled_over(rows) if BINARY in tasks else None, *[partial(_classes_of, rows, label) for label in labels]],
+    )
+    features_for, classes_of = {BINARY: scaled, MULTICLASS: features}, dict(zip(labels, classes))
+    with ExitStack() as caches:
+        vectors = {task: caches.enter_context(cached(features_for[task].assemble(rows).select("features", *labels))) for task in tasks}
+        fits = [partial(_fit, each, vectors[each.task], features_for[each.task], classes_of[each.label]) for each in learners]
+        return concurrently(spark, fits)
+
+
+def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list[int]) -> Classifier:
+    if learner.task == BINARY:
+        if not set(classes) <= {0, 1}:
+            raise ValueError(f"A binary label must be 0 or 1, which {learner.label} is not.")
+        classes = [0, 1]
+    # Spark ML wants classes numbered from 0. Declaring how many there are saves it a pass.
+    number = F.expr(f"array_position({_array_of(classes)}, {sql_name(learner.label)}) - 1D")
+    label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
+    model = learner.estimator(len(features.names), len(classes)).fit(vectors.select("features", label))
+    # Each of a model's three outputs has its cost in every row, so only the one that is read is kept.
+    probability, prediction = ("_output", "") if learner.task == BINARY else ("", "_output")
+    model.setRawPredictionCol("").setProbabilityCol(probability).setPredictionCol(prediction)
+    return Classifier(model, learner, features, classes)
 
 
 def _classes_of(rows: DataFrame, label: str) -> list[int]:

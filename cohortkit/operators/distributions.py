@@ -90,6 +90,11 @@ class Distribution:
         whole = _pooled(self.buckets)
         return Moments(self.usable, low, high, whole.mean, math.sqrt(_squares(self.buckets, whole.mean) / (whole.rows - 1)))
 
+    @property
+    def distinct_at_most(self) -> int:
+        """An upper bound on the number of distinct usable values."""
+        return sum(1 if bucket.low == bucket.high else bucket.rows for bucket in self.buckets)
+
     def rank_of(self, share: float) -> int:
         """The rank, from 1, of the lower quantile at ``share``."""
         return max(math.ceil(self.usable * share), 1)

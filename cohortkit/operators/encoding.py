@@ -20,6 +20,7 @@ from cohortkit.operators.ordering import number_within
 from cohortkit.runtime import checkpoint, small_table
 
 DICTIONARY_SCHEMA = "column_name string, category string, code double"
+_COMPARED_LEVELS = 8
 
 
 class CategoryCodes(Model):
@@ -76,24 +77,35 @@ class CategoryCodes(Model):
         return decoded
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        types = dict(dataset.dtypes)
         joined, codes, helpers = dataset, {}, []
         for column in self._columns_in(dataset):
-            text = f"CAST({sql_name(column)} AS STRING)"
-            position = f"array_position({sql_texts(self.leading[column])}, {text})"
-            choices = [f"nullif({position}, 0) - 1D"]
+            name, known = sql_name(column), self._leading_code(column, types[column])
             if self._has_rare_levels(column):
                 key, code = f"_value{len(codes)}", f"_code{len(codes)}"
                 # Rows with a leading level look nothing up, so the frequent values cannot skew the join.
-                rare_value = F.expr(f"IF({position} = 0, {text}, NULL)")
+                rare_value = F.expr(f"IF({known} IS NULL, CAST({name} AS STRING), NULL)")
                 rare = self._rare_levels(column).selectExpr(f"category AS {key}", f"code AS {code}")
                 probe = dataset.select(rare_value.alias(key))
                 joined = lookup_join(joined.withColumn(key, rare_value), rare, key, probe=probe)
                 helpers += [key, code]
-                choices.append(code)
-            unseen = f"raise_error({sql_value(f'Unseen value in {column}: ')} || {text})" if self.strict else self.sizes[column]
-            codes[column] = F.expr(f"IF({text} IS NULL, NULL, coalesce({', '.join(choices)}, {unseen}))")
+                known = f"{code}, {known}"
+            codes[column] = F.expr(f"IF({name} IS NULL, NULL, coalesce({known}, {self._unseen_code(column)}))")
         return joined.withColumns(codes).drop(*helpers)
 
+    def _leading_code(self, column: str, data_type: str) -> str:
+        """Direct comparisons are the fastest way to tell a few levels apart, and a search is the shortest."""
+        name, levels = sql_name(column), self.leading[column]
+        if not 0 < len(levels) <= _COMPARED_LEVELS:
+            return f"(nullif(array_position({sql_texts(levels)}, CAST({name} AS STRING)), 0) - 1D)"
+        branches = [f"WHEN {sql_value(level, data_type)} THEN {code}D" for code, level in enumerate(levels)]
+        return f"CASE {name} {' '.join(branches)} END"
+
+    def _unseen_code(self, column: str) -> str:
+        if self.strict:
+            return f"raise_error({sql_value(f'Unseen value in {column}: ')} || CAST({sql_name(column)} AS STRING))"
+        return f"{self.sizes[column]}D"
+
     def _columns_in(self, df: DataFrame) -> list[str]:
         return [column for column in df.columns if column in self.leading]
 

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.values import hash_key, is_finite, percent
-from cohortkit.operators.ordering import SLICE, running_totals, sliced
+from cohortkit.operators.ordering import EARLIER, SLICE, running_totals, sliced
 
 CURVE_BINS = 1000
+PROBABILITY_BINS = 2**14
 _SKETCH_ACCURACY = 5_000
-_SKETCHES_PER_MERGE = 256
+_SKETCHES_PER_CLASS = 32
+_SIDES = ("count_if(positive) AS positives", "count_if(NOT positive) AS negatives")
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +29,21 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     It is the chance that a positive outscores a negative, with ties counting half.
     """
-    return _area(_count_by_score(scored, by), by)
+    per_slice = _wins(sliced(_count_by_score(scored, by), by, ["score"]), [*by, SLICE], "score")
+    return _share_won(_wins(per_slice, by, SLICE, within="wins"))
+
+
+def probability_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``roc_auc`` for scores from 0 to 1, from narrow bins of them, with the greatest possible ``error``.
+
+    Only counts are shuffled. The pairs within a bin count as ties, which is wrong by at most half
+    of them, and right if the bin holds a single score.
+    """
+    bins = _usable(scored).groupBy(*by, F.expr(f"floor(score * {PROBABILITY_BINS}) AS bin")).agg(
+        *map(F.expr, _SIDES), F.expr("min(score) < max(score) AS mixed")
+    )
+    doubtful = F.expr("try_divide(sum(IF(mixed, positives * (negatives / 2), 0)), sum(positives) * 1D * sum(negatives)) AS error")
+    return _share_won(_wins(bins, by, "bin", also=[doubtful]))
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = CURVE_BINS) -> DataFrame:
@@ -37,7 +53,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = CURVE_
     most half a step plus the sketch's error, so the area is off by under ``1 / bins + 0.0005``.
     """
     midpoints = f"array({', '.join(f'{(step + 0.5) / bins!r}D' for step in range(bins))})"
-    share = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("share")
+    # Several sketches per class spare any one task the merging of all; their errors do not add up.
+    share = F.expr(f"spark_partition_id() % {_SKETCHES_PER_CLASS} AS share")
     sketches = (
         _usable(scored)
         .select("*", share)
@@ -49,7 +66,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = CURVE_
     counts = steps.groupBy(*by, "score").agg(
         F.expr("sum(IF(positive, rows, 0)) AS positives"), F.expr("sum(IF(positive, 0, rows)) AS negatives")
     )
-    return _area(counts, by).withColumns({side: F.expr(f"{side} div {bins}") for side in ["positives", "negatives"]})
+    areas = _share_won(_wins(counts, by, "score"))
+    return areas.withColumns({side: F.expr(f"{side} div {bins}") for side in ["positives", "negatives"]})
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -123,26 +141,27 @@ def _usable(scored: DataFrame) -> DataFrame:
 
 
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    sides = [F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives")]
-    return _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*sides).select(*by, "score", "positives", "negatives")
-
-
-def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the pairs that positives win: first within each slice, then against all lower slices."""
-    before = (Window.unboundedPreceding, -1)
-    lower_scores = Window.partitionBy(*by, SLICE).orderBy("score").rowsBetween(*before)
-    lower_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(*before)
-    sides = [F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")]
-    per_slice = (
-        sliced(counts, by, ["score"])
-        .withColumn("beaten", F.sum("negatives").over(lower_scores))
-        .groupBy(*by, SLICE)
-        .agg(*sides, F.expr("sum(positives * (coalesce(beaten, 0) + negatives / 2)) AS wins"))
-    )
+    return _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES)).select(*by, "score", "positives", "negatives")
+
+
+def _wins(counts: DataFrame, by: Sequence[str], order: str, within: str = "positives * (negatives / 2)", also: Sequence[Column] = ()) -> DataFrame:
+    """Per group: ``positives``, ``negatives`` and the pairs that positives win, ties counting half.
+
+    The positives of a row beat the negatives of all earlier rows, and win ``within`` in their own.
+    Every group must be short enough for one task.
+    """
+    beaten = F.sum("negatives").over(Window.partitionBy(*by).orderBy(order).rowsBetween(*EARLIER))
     return (
-        per_slice.withColumn("beaten", F.sum("negatives").over(lower_slices))
+        counts.withColumn("beaten", beaten)
         .groupBy(*by)
-        .agg(*sides, F.expr("sum(wins + CAST(positives AS DOUBLE) * coalesce(beaten, 0)) AS wins"))
-        .fillna(0, ["positives", "negatives"])
-        .selectExpr(*by, "positives", "negatives", "try_divide(wins, CAST(positives AS DOUBLE) * negatives) AS auc")
+        .agg(
+            F.expr("coalesce(sum(positives), 0) AS positives"),
+            F.expr("coalesce(sum(negatives), 0) AS negatives"),
+            F.expr(f"sum({within} + CAST(positives AS DOUBLE) * coalesce(beaten, 0)) AS wins"),
+            *also,
+        )
     )
+
+
+def _share_won(wins: DataFrame) -> DataFrame:
+    return wins.selectExpr("* EXCEPT (wins)", "try_divide(wins, CAST(positives AS DOUBLE) * negatives) AS auc")

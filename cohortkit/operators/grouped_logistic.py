@@ -1,140 +1,84 @@
 """One ridge logistic regression for each of any number of groups, of any size.
 
-Spark ML fits one model per call. Here all groups are fitted at once by Newton's method. A small
-group is solved inside one task. A large group is never gathered: each step sums its loss, gradient
-and Hessian over the whole cluster, for all large groups in the same pass.
+A small group is solved inside one task. A large group is never gathered: each Newton step sums its
+derivatives over the whole cluster, for all large groups in the same pass.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_name
 from cohortkit.operators.joins import lookup_join
+from cohortkit.operators.newton import MAX_STEPS, Derivatives, Search, as_block, examples_of, minimize, pack, sum_derivatives
 from cohortkit.runtime import cached, checkpoint
 
-ONE_TASK_ROWS = 200_000
-# Newton's error is about the square of its last step, so this leaves about 1e-6.
-LAST_STEP = 1e-3
-MAX_STEPS = 200
-
-# The task functions travel with the job, so the library need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class _Search(NamedTuple):
-    """The coefficients to try next, and the best ones so far with their penalised loss."""
-
-    coefficients: np.ndarray
-    best: np.ndarray
-    best_loss: float
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray, penalty: float) -> _Search:
-        """Take a Newton step from the tried coefficients, or go back halfway if they made things worse."""
-        tried = self.coefficients
-        loss += penalty * (tried @ tried) / 2
-        if loss > self.best_loss:
-            return self._replace(coefficients=(tried + self.best) / 2)
-        step = np.linalg.solve(hessian + penalty * np.eye(len(tried)), gradient + penalty * tried)
-        return _Search(tried - step, tried, loss)
-
-    def is_settled(self) -> bool:
-        return bool(np.abs(self.coefficients - self.best).max() < LAST_STEP)
+ONE_TASK_EXAMPLES = 200_000
 
 
 def fit_per_group(
-    df: DataFrame, group: str, features: Sequence[str], label: str, penalty: float = 1.0, one_task_rows: int = ONE_TASK_ROWS
+    df: DataFrame,
+    group: str,
+    features: Sequence[str],
+    label: str,
+    penalty: float = 1.0,
+    one_task_examples: int = ONE_TASK_EXAMPLES,
 ) -> DataFrame:
     """Per group: its ``rows`` and ``coefficients``, one for each feature and then the intercept.
 
     They minimise the group's summed log loss plus ``penalty / 2`` times the sum of their squares.
     The penalty covers the intercept, so even a group of one row has a finite optimum.
     """
-    values = [f"CAST({sql_name(feature)} AS DOUBLE) AS x{position}" for position, feature in enumerate(features)]
-    rows = df.selectExpr(f"{sql_name(group)} AS key", f"CAST({sql_name(label)} AS DOUBLE) AS y", *values)
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, rows bigint, coefficients array<double>"
+    examples = examples_of(df, features, label, group)
+    large = checkpoint(examples.groupBy("key").agg(F.count("*").alias("rows")).where(f"rows > {one_task_examples}"))
+    if large.isEmpty():
+        return _fit_within_tasks(examples, penalty).withColumnRenamed("key", group)
 
-    def fit_in_tasks(part: DataFrame) -> DataFrame:
-        return part.select(*rows.columns).groupBy("key").applyInArrow(lambda table: _fit_one(table, penalty), schema)
+    sized = lookup_join(examples, large, "key", null_matches=True)
+    with cached(pack(sized.where("rows IS NOT NULL").drop("rows").sortWithinPartitions("key"))) as blocks:
+        fitted = _fit_across_tasks(blocks, large, len(features) + 1, penalty)
+    small = _fit_within_tasks(sized.where("rows IS NULL").drop("rows"), penalty)
+    return small.unionByName(fitted).withColumnRenamed("key", group)
 
-    large = checkpoint(rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > one_task_rows))
-    if large.isEmpty():
-        return fit_in_tasks(rows).withColumnRenamed("key", group)
 
-    sized = lookup_join(rows, large, "key", null_matches=True)
-    with cached(sized.where("size IS NOT NULL")) as large_rows:
-        # A fit on one task's worth of rows is only the starting point; it saves most of the passes.
-        guesses = fit_in_tasks(large_rows.where(F.rand(0) * F.col("size") < one_task_rows / 2))
-        start = lookup_join(large, checkpoint(guesses.drop("rows")), "key", null_matches=True)
-        fitted = _fit_across_tasks(large_rows.drop("size"), start, len(features) + 1, penalty)
-    return fit_in_tasks(sized.where("size IS NULL")).unionByName(fitted).withColumnRenamed("key", group)
+def _fit_within_tasks(examples: DataFrame, penalty: float) -> DataFrame:
+    def fit(table: pa.Table) -> pa.Table:
+        block = as_block(table)
+        search, _ = minimize(partial(Derivatives.at, block=block), np.zeros(len(block) - 1), penalty)
+        if not search.settled:
+            raise ArithmeticError(f"The regression of group {table['key'][0]} did not converge.")
+        return pa.table({"key": table["key"][:1], "rows": [table.num_rows], "coefficients": [search.coefficients]})
 
+    return examples.groupBy("key").applyInArrow(fit, f"key {examples.dtypes[0][1]}, rows bigint, coefficients array<double>")
 
-def _fit_one(table: pa.Table, penalty: float) -> pa.Table:
-    outcome, *values = (column.to_numpy() for column in table.columns[1:])
-    design = np.column_stack([*values, np.ones(len(outcome))])
-    search = _Search(np.zeros(design.shape[1]), np.zeros(design.shape[1]), np.inf)
-    for _ in range(MAX_STEPS):
-        margin = design @ search.coefficients
-        log_odds_sum = np.logaddexp(0, margin)
-        chance = np.exp(margin - log_odds_sum)
-        hessian = (design.T * (chance * (1 - chance))) @ design
-        search = search.advance(log_odds_sum.sum() - outcome @ margin, design.T @ (chance - outcome), hessian, penalty)
-        if search.is_settled():
-            return pa.table({"key": table["key"][:1], "rows": [len(outcome)], "coefficients": [search.coefficients]})
-    raise ArithmeticError(f"The regression of group {table['key'][0]} did not converge.")
-
-
-def _fit_across_tasks(rows: DataFrame, start: DataFrame, terms: int, penalty: float) -> DataFrame:
-    searches = start.selectExpr("key", "size AS rows", f"coalesce(coefficients, array_repeat(0D, {terms})) AS coefficients")
-    searches = searches.selectExpr("*", "coefficients AS best", "double('inf') AS best_loss", "false AS settled")
+
+def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, terms: int, penalty: float) -> DataFrame:
+    """Each group's ``Search`` is a row of a checkpointed table, which every pass advances by one step."""
+    zeros = f"array_repeat(0D, {terms})"
+    searches = groups.selectExpr("*", f"{zeros} AS coefficients", f"{zeros} AS best", "double('inf') AS best_loss", "false AS settled")
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in searches.dtypes)
+    in_order = F.expr("sort_array(collect_list(struct(entry, total))).total AS derivatives")
     for _ in range(MAX_STEPS):
         unsettled = searches.where("NOT settled")
-        if unsettled.isEmpty():
-            return searches.select("key", "rows", "coefficients")
-        tried = lookup_join(rows, unsettled.select("key", "coefficients"), "key", "inner", null_matches=True)
-        sums = _derivatives(tried, terms).withColumnRenamed("key", "summed_key")
-        advanced = unsettled.join(sums, F.equal_null("key", "summed_key")).mapInArrow(partial(_advance_all, penalty=penalty), searches.schema)
+        tried = lookup_join(blocks, unsettled.select("key", "coefficients"), "key", "inner", null_matches=True)
+        sums = sum_derivatives(tried).groupBy(F.col("key").alias("summed")).agg(in_order)
+        advanced = unsettled.join(sums, F.equal_null("key", "summed")).mapInArrow(partial(_advance, penalty=penalty), schema)
         searches = checkpoint(searches.where("settled").unionByName(advanced))
+        if searches.where("NOT settled").isEmpty():
+            return searches.select("key", "rows", "coefficients")
     raise ArithmeticError("The regressions of the large groups did not converge.")
 
 
-def _derivatives(tried: DataFrame, terms: int) -> DataFrame:
-    """Per group: the log loss at the tried coefficients, its gradient and its Hessian's upper triangle."""
-    design = [*(f"x{position}" for position in range(terms - 1)), "1D"]
-    margin = " + ".join(f"{x} * coefficients[{position}]" for position, x in enumerate(design))
-    gradient = ", ".join(f"sum((chance - y) * {x})" for x in design)
-    hessian = ", ".join(f"sum(chance * (1 - chance) * {a} * {b})" for a, b in combinations_with_replacement(design, 2))
-    return (
-        tried.selectExpr("*", f"{margin} AS margin")
-        .selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
-        .groupBy("key")
-        .agg(
-            F.expr("sum(greatest(margin, 0) - ln(greatest(chance, 1 - chance)) - y * margin) AS loss"),
-            F.expr(f"array({gradient}) AS gradient"),
-            F.expr(f"array({hessian}) AS hessian"),
-        )
-    )
-
-
-def _advance_all(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
+def _advance(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         advanced = []
         for row in batch.to_pylist():
-            upper = np.zeros((len(row["gradient"]),) * 2)
-            upper[np.triu_indices_from(upper)] = row["hessian"]
-            search = _Search(np.array(row["coefficients"]), np.array(row["best"]), row["best_loss"])
-            search = search.advance(row["loss"], np.array(row["gradient"]), upper + np.triu(upper, 1).T, penalty)
-            advanced.append({**row, **search._asdict(), "settled": search.is_settled()})
-        kept = batch.select(["key", "rows", *_Search._fields, "settled"])
-        yield pa.RecordBatch.from_pylist(advanced, kept.schema)
+            search = Search(np.array(row["coefficients"]), np.array(row["best"]), row["best_loss"])
+            found = Derivatives.from_flat(row["derivatives"], len(search.best))
+            advanced.append({**row, **search.advance(found, penalty)._asdict()})
+        yield pa.RecordBatch.from_pylist(advanced, batch.select(["key", "rows", *Search._fields]).schema)

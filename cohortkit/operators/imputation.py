@@ -6,6 +6,7 @@ value, and a column keeps its type.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -22,7 +23,7 @@ from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.missing import non_finite_to_null
 from cohortkit.operators.ordering import running_totals
 from cohortkit.operators.reshape import melt
-from cohortkit.runtime import checkpoint, concurrently
+from cohortkit.runtime import checkpoint
 
 Fill = bool | int | float | Decimal | str | None
 
@@ -98,14 +99,15 @@ def with_gap_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return non_finite_to_null(df, columns).withColumn("gaps", F.expr(gaps))
 
 
-def group_medians(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+def group_medians(df: DataFrame, group: str, columns: Sequence[str], distinct_at_most: float = math.inf) -> DataFrame:
     """One row per ``group`` that has values, with the exact lower median of each column as a double.
 
-    Equal values are counted before the shuffle, and a large group is ranked in slices.
+    Equal values are counted before the shuffle. Unless no column has many distinct values, as
+    ``distinct_at_most`` may prove, each group's are then ranked in slices.
     """
     values = melt(df, columns, "double", keep=[group]).where(is_finite("value"))
     counts = values.groupBy(group, "slot", "value", hash_key("value")).agg(F.count("*").alias("rows"))
-    ranked = running_totals(counts.select(group, "slot", "value", "rows"), [group, "slot"], ["value"], ["rows"])
+    ranked = running_totals(counts.select(group, "slot", "value", "rows"), [group, "slot"], ["value"], ["rows"], distinct_at_most)
     upper_half = ranked.where("2 * running_rows >= total_rows")
     return upper_half.groupBy(group).agg(
         *[F.expr(f"min(value) FILTER (WHERE slot = {slot}) AS {sql_name(column)}") for slot, column in enumerate(columns)]
@@ -116,13 +118,10 @@ def fill_by_group(df: DataFrame, group: str, columns: Sequence[str]) -> DataFram
     """Fill gaps with the exact median of the row's group, or else of the table. Null is a group."""
     df = non_finite_to_null(df, columns)
     local = {column: f"_median{slot}" for slot, column in enumerate(columns)}
-    per_group, overall = concurrently(
-        df.sparkSession,
-        [
-            lambda: checkpoint(group_medians(df, group, columns).withColumnsRenamed(local)),
-            lambda: MedianImputer(columns, rank_error=0).fit(df),
-        ],
-    )
+    described = describe(df, columns)
+    distinct_at_most = max(distribution.distinct_at_most for distribution in described.values())
+    per_group = checkpoint(group_medians(df, group, columns, distinct_at_most).withColumnsRenamed(local))
+    overall = GapFill(median_fills(df, medians(df, described)))
     types = dict(df.dtypes)
     filled = {c: F.expr(f"coalesce({sql_name(c)}, CAST({median} AS {types[c]}))") for c, median in local.items()}
     joined = lookup_join(df, per_group, group, null_matches=True)

@@ -1,63 +1,136 @@
-"""Logistic regression as a means of explanation: odds ratios and backward elimination."""
+"""Logistic regression fitted to its maximum likelihood, for odds ratios, feature selection and scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.classifiers import Features, assemble
-from cohortkit.operators.distributions import moments
+from cohortkit.functions.columns import sql_double, sql_name
+from cohortkit.operators.newton import Derivatives, examples_of, minimize, pack, sum_derivatives
 from cohortkit.runtime import cached, small_table, spread
+from cohortkit.sources.store import VersionedFolder
+
+logger = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
-MAX_ITERATIONS = 1000
+# A variance below this share of the mean square is rounding error.
+_CONSTANT = 1e-12
 
 
-class LogisticFit(NamedTuple):
-    """The maximum-likelihood model, and its mean negative log-likelihood per row."""
+class LogisticModel(Model):
+    """Adds ``probability`` and ``prediction`` by plain arithmetic, so it suits streams too. Null reads as 0."""
 
-    coefficients: dict[str, float]
-    intercept: float
-    log_loss: float
+    def __init__(self, coefficients: Mapping[str, float], intercept: float) -> None:
+        super().__init__()
+        self.coefficients, self.intercept = dict(coefficients), intercept
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = [f"{sql_double(weight)} * coalesce({sql_name(name)}, 0)" for name, weight in self.coefficients.items()]
+        probability = F.expr(f"1 / (1 + exp(-({' + '.join([*terms, sql_double(self.intercept)])})))")
+        return with_prediction(dataset.withColumn("probability", probability))
+
+    def odds_ratios(self, spark: SparkSession) -> DataFrame:
+        """Per ``term``, the ``odds_ratio``: how one unit more multiplies the odds."""
+        terms = [*self.coefficients.items(), (INTERCEPT, self.intercept)]
+        return small_table(spark, terms, "term string, weight double").selectExpr("term", "exp(weight) AS odds_ratio")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the newest version in the folder ``path``."""
+        VersionedFolder(spark, path).commit({"coefficients": self.coefficients, "intercept": self.intercept})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        return cls(**VersionedFolder(spark, path).require_latest())
 
-def fit_logistic(df: DataFrame, features: Sequence[str], label: str) -> LogisticFit:
-    """Fit an unpenalised model with an intercept to convergence. A constant feature gets 0."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = assemble(df, Features(features)).select("features", F.col(label).alias("label", metadata=two_classes))
-    model = LogisticRegression(regParam=0.0, maxIter=MAX_ITERATIONS).fit(examples)
-    coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
-    return LogisticFit(coefficients, model.intercept, model.summary.objectiveHistory[-1])
 
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``prediction``: 1 where the ``probability`` is above one half."""
+    return scored.withColumn("prediction", F.expr("CAST(probability > 0.5 AS INT)"))
 
-def odds_ratios(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per ``term``, the ``odds_ratio``: how one unit more of a feature multiplies the odds."""
-    with cached(_labelled(df, features, label)) as rows:
-        fit = fit_logistic(rows, features, label)
-    terms = [*fit.coefficients.items(), (INTERCEPT, fit.intercept)]
-    return small_table(df.sparkSession, terms, "term string, coefficient double").selectExpr("term", "exp(coefficient) AS odds_ratio")
+
+def fit_logistic(df: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+    """Fit a 0/1 label without a penalty, on the rows where it is known. A constant feature gets 0."""
+    with _regression(df, features, label) as regression:
+        *weights, intercept = regression.fit(range(len(features))).coefficients.tolist()
+    return LogisticModel(dict(zip(features, weights)), intercept)
 
 
 def eliminate_backward(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Drop the weakest feature and refit, until none is left: ``round_no``, ``features``, ``dropped``, ``log_loss``.
 
-    A feature's strength is the size of its coefficient times its standard deviation.
+    A feature's strength is the size of its coefficient times its standard deviation. ``log_loss``
+    is the mean negative log-likelihood before the drop.
     """
-    history = []
-    with cached(_labelled(df, features, label)) as rows:
-        spreads = {name: found.deviation for name, found in moments(rows, features).items()}
-        remaining = list(features)
+    history, remaining, fit = [], list(range(len(features))), None
+    with _regression(df, features, label) as regression:
         while remaining:
-            fit = fit_logistic(rows, remaining, label)
-            weakest = min(remaining, key=lambda name: abs(fit.coefficients[name]) * spreads.get(name, 0.0))
-            history.append((len(history) + 1, len(remaining), weakest, fit.log_loss))
+            fit = regression.fit(remaining, near=fit)
+            strengths = np.abs(fit.coefficients * regression.deviations)
+            weakest = remaining[strengths[remaining].argmin()]
+            history.append((len(history) + 1, len(remaining), features[weakest], fit.log_loss))
             remaining.remove(weakest)
     return small_table(df.sparkSession, history, "round_no int, features int, dropped string, log_loss double")
 
 
-def _labelled(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return spread(df.select(*features, label).dropna(subset=[label]))
+@contextmanager
+def _regression(df: DataFrame, features: Sequence[str], label: str) -> Iterator[_Regression]:
+    with cached(spread(pack(examples_of(df, features, label)))) as blocks:
+        yield _Regression(blocks, len(features))
+
+
+class _Fit(NamedTuple):
+    coefficients: np.ndarray
+    log_loss: float
+    hessian: np.ndarray
+
+
+class _Regression:
+    """Fits on any subset of the features of some cached blocks. Terms are known by their position."""
+
+    def __init__(self, blocks: DataFrame, feature_count: int) -> None:
+        self._blocks, self._intercept = blocks, feature_count
+        self._at_zero = self._derive(np.zeros(feature_count + 1))
+        # At zero every row has the weight 1/4, so the Hessian holds the sums and squares of the features.
+        sums = 4 * self._at_zero.hessian
+        self.rows = sums[-1, -1]
+        squares = sums.diagonal() - sums[-1] ** 2 / self.rows
+        self.deviations = np.sqrt(np.where(squares > _CONSTANT * sums.diagonal(), squares, 0) / max(self.rows - 1, 1))
+
+    def fit(self, features: Sequence[int], near: _Fit | None = None) -> _Fit:
+        """Fit the features that vary and the intercept, starting from a fit with more features if given."""
+        terms = [*(position for position in features if self.deviations[position]), self._intercept]
+        square = np.ix_(terms, terms)
+
+        def padded(values: np.ndarray) -> np.ndarray:
+            coefficients = np.zeros(self._intercept + 1)
+            coefficients[terms] = values
+            return coefficients
+
+        def evaluate(values: np.ndarray) -> Derivatives:
+            found = self._derive(padded(values)) if values.any() else self._at_zero
+            return Derivatives(found.loss, found.gradient[terms], found.hessian[square])
+
+        start = np.zeros(len(terms))
+        if near is not None:
+            # The remaining terms first take over what they can explain of the earlier fit's log-odds.
+            start = np.linalg.lstsq(near.hessian[square], near.hessian[terms] @ near.coefficients)[0]
+        search, found = minimize(evaluate, start)
+        if not search.settled:
+            logger.warning("The features separate the outcomes, so the regression has no finite optimum.")
+        hessian = np.zeros_like(self._at_zero.hessian)
+        hessian[square] = found.hessian
+        return _Fit(padded(search.coefficients if search.settled else search.best), search.best_loss / self.rows, hessian)
+
+    def _derive(self, coefficients: np.ndarray) -> Derivatives:
+        tried = self._blocks.selectExpr("*", f"array({', '.join(map(sql_double, coefficients))}) AS coefficients")
+        totals = [total for _, _, total in sorted(sum_derivatives(tried).collect())]
+        if not totals:
+            raise ValueError("There is no row with a known label to learn from.")
+        return Derivatives.from_flat(totals, len(coefficients))

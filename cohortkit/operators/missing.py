@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import FLOATING, columns_of, sql_double, sql_name
+from cohortkit.functions.columns import FLOATING, columns_of, sql_double, sql_is_finite, sql_name
 from cohortkit.functions.values import percent
 from cohortkit.operators.reshape import slot_text
 
@@ -25,7 +24,7 @@ def sentinel_to_null(df: DataFrame, columns: Collection[str], sentinel: float =
 def non_finite_to_null(df: DataFrame, columns: Collection[str]) -> DataFrame:
     """Turn NaN and the infinities into null, in those of ``columns`` that can hold them."""
     names = {column: sql_name(column) for column in columns_of(df, FLOATING) if column in columns}
-    return df.withColumns({c: F.expr(f"IF(abs({name}) < {sql_double(math.inf)}, {name}, NULL)") for c, name in names.items()})
+    return df.withColumns({c: F.expr(f"IF({sql_is_finite(name)}, {name}, NULL)") for c, name in names.items()})
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

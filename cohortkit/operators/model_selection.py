@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cohortkit.functions.columns import sql_name, sql_value
-from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Features, Learner, train, train_all
-from cohortkit.operators.evaluation import accuracy, roc_auc
+from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train, train_all
+from cohortkit.operators.evaluation import accuracy, probability_auc, roc_auc
 from cohortkit.operators.splitting import SEED, split
+from cohortkit.operators.vectors import Features
+from cohortkit.runtime import concurrently
 
 METRICS = {BINARY: "auc", MULTICLASS: "accuracy"}
 VALIDATION_SHARE = 0.25
+AUC_TOLERANCE = 5e-4
 
 
 class Score(NamedTuple):
@@ -45,18 +49,28 @@ def predict_all(df: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequ
 
 
 def score_all(predictions: DataFrame, classifiers: Mapping[str, Classifier]) -> dict[str, Score]:
-    """From the result of ``predict_all``: the exact AUC of binary models and the accuracy of the others."""
+    """From the result of ``predict_all``: the AUC of the binary models and the accuracy of the others."""
+
+    def accuracies() -> dict[str, Score]:
+        graded = accuracy(predictions.where("probability IS NULL"), "label", "prediction", ["model"])
+        return {row.model: Score(MULTICLASS, METRICS[MULTICLASS], row.rows, row.accuracy) for row in graded.collect()}
+
     tasks = {name: classifier.learner.task for name, classifier in classifiers.items()}
-    scored = predictions.selectExpr("model", "probability AS score", "label = 1 AS positive")
-    measure = {
-        BINARY: lambda: roc_auc(scored, ["model"]).selectExpr("model", "positives + negatives", "auc"),
-        MULTICLASS: lambda: accuracy(predictions.where("probability IS NULL"), "label", "prediction", ["model"]).select(
-            "model", "rows", "accuracy"
-        ),
-    }
-    first, *others = [measure[task]() for task in set(tasks.values())]
-    found = {name: (rows, value) for name, rows, value in (first.union(*others) if others else first).collect()}
-    return {name: Score(task, METRICS[task], *found.get(name, (0, None))) for name, task in tasks.items()}
+    measures = {BINARY: lambda: auc_scores(predictions, "label", "model"), MULTICLASS: accuracies}
+    found = ChainMap(*concurrently(predictions.sparkSession, [measures[task] for task in set(tasks.values())]))
+    return {name: found.get(name, Score(task, METRICS[task], 0, None)) for name, task in tasks.items()}
+
+
+def auc_scores(predictions: DataFrame, label: str, by: str) -> dict[Any, Score]:
+    """The AUC of ``probability`` for each of a few models or folds, to within ``AUC_TOLERANCE``.
+
+    Bins nearly always prove precise enough. The probabilities are sorted only when they do not.
+    """
+    scored = predictions.selectExpr(by, "probability AS score", f"{sql_name(label)} = 1 AS positive")
+    areas = probability_auc(scored, [by]).collect()
+    if any((area.error or 0) > AUC_TOLERANCE for area in areas):
+        areas = roc_auc(scored, [by]).collect()
+    return {area[by]: Score(BINARY, METRICS[BINARY], area.positives + area.negatives, area.auc) for area in areas}
 
 
 def evaluate(df: DataFrame, classifiers: Mapping[str, Classifier]) -> dict[str, Score]:

@@ -6,6 +6,7 @@ contiguous slices instead, work on each slice alone, and add what the earlier sl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -17,6 +18,10 @@ from cohortkit.runtime import checkpoint
 SLICE = "_slice"
 ONE_TASK_ROWS = 100_000
 
+EARLIER = (Window.unboundedPreceding, -1)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
 
@@ -33,13 +38,13 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, by: Sequence[str
     return placed.where(F.col("place") <= k) if by else placed
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], at_most: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column | str], at_most: float = math.inf) -> DataFrame:
     """Sort the whole table with one shuffle and number its rows from 1 in ``place``.
 
     ``at_most`` is a proven bound on the number of rows. A short table is numbered in one task.
     """
-    if at_most is not None and at_most <= ONE_TASK_ROWS:
-        return top_k(df, order, at_most).withColumn("place", F.col("place").cast("long"))
+    if at_most <= ONE_TASK_ROWS:
+        return top_k(df, order, int(at_most)).withColumn("place", F.col("place").cast("long"))
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = checkpoint(ordered.withColumn("_mark", F.monotonically_increasing_id()))
     slice_number = f"CAST(shiftright(_mark, {_ROW_BITS}) AS INT)"
@@ -58,17 +63,24 @@ def sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> D
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str], at_most: float = math.inf
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and ``total_<amount>`` of its group.
 
-    ``order`` must have no ties within a group, as is the case after aggregating by it.
+    ``order`` must have no ties within a group, as is the case after aggregating by it. ``at_most``
+    is a proven bound on the rows of a group; short groups need no slicing.
     """
+    if at_most <= ONE_TASK_ROWS:
+        group = Window.partitionBy(*by).orderBy(*order)
+        return df.select(
+            "*",
+            *[F.sum(amount).over(group.rowsBetween(*SO_FAR)).alias(f"running_{amount}") for amount in amounts],
+            *[F.sum(amount).over(group.rowsBetween(*WHOLE)).alias(f"total_{amount}") for amount in amounts],
+        )
     rows = checkpoint(sliced(df, by, order))
     per_slice = rows.groupBy(*by, SLICE).agg(*[F.sum(amount).alias(amount) for amount in amounts])
     group = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = group.rowsBetween(*EARLIER), group.rowsBetween(*WHOLE)
     # Each slice of a group gets an opening row with the balance carried over from earlier slices.
     openings = per_slice.select(
         *by,
@@ -77,11 +89,7 @@ def running_totals(
         *[F.sum(amount).over(earlier).alias(amount) for amount in amounts],
         *[F.sum(amount).over(whole).alias(f"_total_{amount}") for amount in amounts],
     )
-    so_far = (
-        Window.partitionBy(*by, SLICE)
-        .orderBy(F.desc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(*by, SLICE).orderBy(F.desc_nulls_last("_opening"), *order).rowsBetween(*SO_FAR)
     totals = rows.unionByName(openings, allowMissingColumns=True).select(
         *df.columns,
         "_opening",
@@ -91,7 +99,7 @@ def running_totals(
     return totals.where("_opening IS NULL").drop("_opening")
 
 
-def number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], at_most: float = math.inf) -> DataFrame:
     """Number the rows of each ``by`` group from 1 in ``place``, however large the group is."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
+    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"], at_most)
     return counted.select(F.col("running__one").alias("place"), *df.columns)

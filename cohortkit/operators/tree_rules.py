@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortkit.operators.classifiers import MAX_BINS, Classifier
+from cohortkit.operators.classifiers import Classifier
 from cohortkit.operators.encoding import CategoryCodes
+from cohortkit.operators.vectors import MAX_CATEGORIES
 from cohortkit.runtime import new_folder, small_table
 
 RULE_SCHEMA = "node int, feature string, threshold double, left_values array<string>, rows bigint, majority int, correct bigint"
@@ -37,9 +38,9 @@ def tree_rules(spark: SparkSession, tree: Classifier, codes: CategoryCodes) -> D
             yield number, feature, cut[0], None, *tallies
         else:
             listed = set(map(int, cut))
-            if codes.sizes[feature] > MAX_BINS and MAX_BINS - 1 in listed:
+            if codes.sizes[feature] > MAX_CATEGORIES and MAX_CATEGORIES - 1 in listed:
                 # The last bin stands for all rare levels, which are too many to list; turn it to the right.
-                listed, left, right = set(range(MAX_BINS)) - listed, right, left
+                listed, left, right = set(range(MAX_CATEGORIES)) - listed, right, left
             yield number, feature, None, [codes.leading[feature][code] for code in sorted(listed)], *tallies
         yield from walk(left, 2 * number)
         yield from walk(right, 2 * number + 1)

@@ -5,60 +5,26 @@ The feed may deliver a record more than once. Rows with the same ``record_id`` a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.columns import conform
-from cohortkit.operators.classifiers import Classifier, Learner, train_all
-from cohortkit.operators.preparation import Preparation
+from cohortkit.operators.classifiers import train_all
+from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.operators.records import KeyedTable, with_broken_rules
 from cohortkit.plans.features import features_of
 from cohortkit.plans.models import LEARNERS
-from cohortkit.plans.preparing import Prepared, fit_needed_columns, prepare, read_patients
+from cohortkit.plans.preparing import fit_needed_columns, prepare, read_patients
 from cohortkit.registry import ADMISSION_RULES, RECORD_VERSION, ROUTINE_CATEGORIES, ROUTINE_FEATURES
-from cohortkit.runtime import concurrently, new_folder
-from cohortkit.sources.store import VersionedFolder, store
+from cohortkit.runtime import new_folder
+from cohortkit.sources.store import store
 from cohortkit.sources.tables import PATIENT_SCHEMA, registry_table
 
 CURRENT_PATIENT_SCHEMA = f"{PATIENT_SCHEMA}, record_id bigint, recorded_at timestamp"
 SCORING_FORESTS = {"disease": LEARNERS["random_forest_binary"], "severity": LEARNERS["random_forest_multiclass"]}
 
 
-class RiskModels(NamedTuple):
-    """A preparation and the classifiers trained on its output, which are only valid together."""
-
-    preparation: Preparation
-    classifiers: dict[str, Classifier]
-
-    @classmethod
-    def train(cls, prepared: Prepared, learners: Mapping[str, Learner]) -> RiskModels:
-        fitted = train_all(prepared.rows, features_of(prepared), list(learners.values()))
-        return cls(prepared.preparation, dict(zip(learners, fitted)))
-
-    @staticmethod
-    def are_saved(spark: SparkSession, path: str) -> bool:
-        return VersionedFolder(spark, path).latest() is not None
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store all of them as the newest version in the folder ``path``, or after a stop none."""
-        folder = VersionedFolder(spark, path)
-        part = folder.new_part()
-        members = {"preparation": self.preparation, **{f"classifiers/{name}": c for name, c in self.classifiers.items()}}
-        concurrently(spark, [partial(member.save, spark, f"{folder.path_of(part)}/{name}") for name, member in members.items()])
-        folder.commit({"part": part, "classifiers": list(self.classifiers)})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RiskModels:
-        folder = VersionedFolder(spark, path)
-        saved = folder.require_latest()
-        root, names = folder.path_of(saved["part"]), saved["classifiers"]
-        classifiers = concurrently(spark, [partial(Classifier.load, spark, f"{root}/classifiers/{name}") for name in names])
-        return cls(Preparation.load(spark, f"{root}/preparation"), dict(zip(names, classifiers)))
-
-
 def read_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_table(spark, data_dir, "admissions")
 
@@ -86,11 +52,19 @@ def merge_into_patients(patients: DataFrame, batches: Iterable[DataFrame], table
     return table.read()
 
 
-def score_records(deliveries: DataFrame, models: RiskModels) -> DataFrame:
+def train_forests(patients: DataFrame) -> ModelBundle:
+    """The preparation, the ``disease`` forest and the ``severity`` forest, all learned from every patient."""
+    prepared = prepare(patients)
+    forests = train_all(prepared.rows, features_of(prepared), list(SCORING_FORESTS.values()))
+    return ModelBundle(prepared.preparation, dict(zip(SCORING_FORESTS, forests)))
+
+
+def score_records(deliveries: DataFrame, forests: ModelBundle) -> DataFrame:
     """Each record's chance of disease, prediction and severity. No gap or unseen value drops a record."""
-    prepared = models.preparation.transform(distinct_records(deliveries))
-    graded = models.classifiers["severity"].transform(prepared).withColumnRenamed("prediction", "severity")
-    return models.classifiers["disease"].transform(graded).select("record_id", "id", "probability", "prediction", "severity")
+    prepared = forests.preparation.transform(distinct_records(deliveries))
+    graded = forests.models["severity"].transform(prepared).withColumnRenamed("prediction", "severity")
+    scored = forests.models["disease"].transform(graded)
+    return scored.select("record_id", "id", "probability", "prediction", "severity")
 
 
 def validate_admissions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -117,6 +91,6 @@ def upsert_patients(spark: SparkSession, data_dir: str, folder: str | None = Non
 def score_admissions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train and save a disease and a severity forest, then load them to score and store every record."""
     folder = folder or new_folder(spark, "scoring")
-    RiskModels.train(prepare(read_patients(spark, data_dir)), SCORING_FORESTS).save(spark, f"{folder}/models")
-    scored = score_records(read_admissions(spark, data_dir), RiskModels.load(spark, f"{folder}/models"))
+    train_forests(read_patients(spark, data_dir)).save(spark, f"{folder}/models")
+    scored = score_records(read_admissions(spark, data_dir), ModelBundle.load(spark, f"{folder}/models"))
     return store(scored, f"{folder}/scores")

@@ -36,7 +36,12 @@ def standardized_densities(profile: TableProfile) -> DataFrame:
 
 
 def prepared_correlations(prepared: Prepared) -> DataFrame:
-    return correlation.correlation_matrix(prepared.rows, prepared.preparation.kept)
+    """A kept column without any value correlates with nothing, like a constant one."""
+    rows, preparation = prepared
+    # Z-scores and codes lie around 0, and the numbers that are neither lie around their median.
+    rescaled = {*preparation.scores.scales, *preparation.codes.sizes}
+    typical = [0 if column in rescaled else fill or 0 for column, fill in preparation.fill.fills.items()]
+    return correlation.correlation_matrix(rows.fillna(0, preparation.kept), preparation.kept, typical)
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators.classifiers import Features, assemble, scaled_vectors, unpack
 from cohortkit.operators.splitting import is_drawn, split
+from cohortkit.operators.vectors import Features, unpack
 from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, read_patients
 from cohortkit.registry import MEASURES, ROUTINE_FEATURES
+from cohortkit.runtime import spread
 from cohortkit.sources.tables import publish
 
 
@@ -38,15 +39,15 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's kept features as the severity models see them, as an array for use outside Spark ML."""
+    """Each patient's kept z-scores, counts and codes as one array, for use outside Spark ML."""
     prepared = prepare(read_patients(spark, data_dir))
-    return _as_array(assemble(prepared.rows, features_of(prepared)))
+    return _as_array(Features(features_of(prepared).names).assemble(prepared.rows))
 
 
 def scaled_feature_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's kept features at unit deviation, as an array for use outside Spark ML."""
     prepared = prepare(read_patients(spark, data_dir))
-    return _as_array(scaled_vectors(prepared.rows, features_of(prepared)))
+    return _as_array(features_of(prepared).scaled_over(prepared.rows).assemble(prepared.rows))
 
 
 def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +55,15 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The vectors themselves are registered as ``feature_vectors``.
     """
-    prepared = prepare_needed_columns(read_patients(spark, data_dir), ROUTINE_FEATURES, keep=["id"])
-    vectors = scaled_vectors(prepared.rows, Features(ROUTINE_FEATURES)).select("id", "features")
+    rows = spread(prepare_needed_columns(read_patients(spark, data_dir), ROUTINE_FEATURES, keep=["id"]).rows.drop("age_group"))
+    vectors = Features(ROUTINE_FEATURES).scaled_over(rows).assemble(rows).select("id", "features")
     return unpack(publish(vectors, "feature_vectors"), ["id"], ROUTINE_FEATURES)
 
 
 def measure_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each patient's five z-scores as one vector in ``measure_vectors``, and list its elements."""
     prepared = prepare_needed_columns(read_patients(spark, data_dir), MEASURES, keep=["id"])
-    vectors = assemble(prepared.rows, Features(MEASURES)).select("id", "features")
+    vectors = Features(MEASURES).assemble(prepared.rows).select("id", "features")
     return unpack(publish(vectors, "measure_vectors"), ["id"], MEASURES)
 
 

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.values import binarize
-from cohortkit.operators import logistic
-from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Features, Learner, train, train_all
-from cohortkit.operators.evaluation import roc_auc
-from cohortkit.operators.model_selection import Score, evaluate, predict_all, score_all, tune
+from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train, train_all
+from cohortkit.operators.logistic import eliminate_backward, fit_logistic
+from cohortkit.operators.model_selection import Score, auc_scores, evaluate, predict_all, score_all, tune
 from cohortkit.operators.splitting import group_folds, split
 from cohortkit.operators.tree_rules import tree_rules
+from cohortkit.operators.vectors import Features
 from cohortkit.plans.features import features_of, with_split
 from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, profile_patients, read_patients
 from cohortkit.registry import ROUTINE_FEATURES
-from cohortkit.runtime import concurrently, new_folder, small_table
+from cohortkit.runtime import concurrently, new_folder, small_table, spread
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import publish
 
@@ -60,10 +60,10 @@ class SiteValidation(NamedTuple):
         return sum(defined) / len(defined) if defined else None
 
 
-def fit_pipeline(patients: DataFrame, learner: Learner) -> PipelineModel:
-    """Learn a preparation and a classifier from these patients alone, as one model that scores raw rows."""
+def fit_pipeline(patients: DataFrame) -> PipelineModel:
+    """Learn a preparation and a logistic model from these patients alone, as one model that scores raw rows."""
     prepared = prepare(patients)
-    return PipelineModel([prepared.preparation, train(prepared.rows, features_of(prepared), learner)])
+    return PipelineModel([prepared.preparation, fit_logistic(prepared.rows, features_of(prepared).names, "target")])
 
 
 def train_named(prepared: Prepared, names: Sequence[str]) -> dict[str, Classifier]:
@@ -98,7 +98,7 @@ def validate_across_sites(patients: DataFrame, predictions_folder: str, folds: i
     described = ["id", "dataset", "fold", binarize("num").alias("target")]
 
     def predict(fold: int) -> DataFrame:
-        pipeline = fit_pipeline(diagnosed.where(F.col("fold") != fold), LEARNERS["logistic_regression"])
+        pipeline = fit_pipeline(diagnosed.where(F.col("fold") != fold))
         return pipeline.transform(diagnosed.where(F.col("fold") == fold)).select(*described, "probability")
 
     if len(in_use) > 1:
@@ -107,8 +107,8 @@ def validate_across_sites(patients: DataFrame, predictions_folder: str, folds: i
         # A single site leaves nothing to learn from, and so even odds.
         predicted = diagnosed.select(*described, F.lit(0.5).alias("probability"))
     predictions = store(predicted, predictions_folder)
-    areas = roc_auc(predictions.selectExpr("fold", "probability AS score", "target = 1 AS positive"), ["fold"])
-    return SiteValidation(predictions, dict(sorted(areas.select("fold", "auc").collect())))
+    scores = auc_scores(predictions, "target", "fold")
+    return SiteValidation(predictions, {fold: scores[fold].value for fold in sorted(scores)})
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def random_forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 def pipeline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict disease for the test patients, who here have no influence even on the fills, codes and scales."""
     training, test = split(read_patients(spark, data_dir), ["id"])
-    scored = fit_pipeline(training, LEARNERS["logistic_regression"]).transform(test.withColumn("target", binarize("num")))
+    scored = fit_pipeline(training).transform(test.withColumn("target", binarize("num")))
     return scored.select("id", "target", "probability", "prediction")
 
 
@@ -203,12 +203,12 @@ def cross_site_validation(spark: SparkSession, data_dir: str, folder: str | None
 
 def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each routine feature changes the odds of disease, by logistic regression on all patients."""
-    return logistic.odds_ratios(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target")
+    return fit_logistic(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target").odds_ratios(spark)
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the weakest feature and refit, again and again, to show how few examinations a good model needs."""
-    return logistic.eliminate_backward(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target")
+    return eliminate_backward(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target")
 
 
 def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +220,8 @@ def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared_and_split(spark: SparkSession, data_dir: str) -> Prepared:
-    return prepare(with_split(read_patients(spark, data_dir)))
+    rows, preparation = prepare(read_patients(spark, data_dir))
+    return Prepared(with_split(spread(rows.drop("age_group"))), preparation)
 
 
 def _routine_examinations(spark: SparkSession, data_dir: str) -> DataFrame:

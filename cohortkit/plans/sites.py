@@ -22,7 +22,6 @@ from cohortkit.operators.ordering import number_within, top_k
 from cohortkit.operators.reshape import melt, slot_text
 from cohortkit.plans.preparing import prepare_needed_columns, read_patients, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
-from cohortkit.runtime import concurrently
 
 TOP = 10
 LABELLED_BY_CODE = ("sex", "cp")
@@ -71,13 +70,8 @@ def site_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a site's own frequency order would give sex or chest pain other codes, and so the wrong labels."""
     patients = read_patients(spark, data_dir)
     counts = level_counts(patients, LABELLED_BY_CODE, by=["dataset"]).where("category IS NOT NULL")
-    ranked, overall = concurrently(
-        spark,
-        [
-            lambda: number_within(counts, ["dataset", "column_name"], frequency_order()),
-            lambda: CategoryIndexer(LABELLED_BY_CODE).fit(patients),
-        ],
-    )
+    overall = CategoryIndexer(LABELLED_BY_CODE).fit(patients)
+    ranked = number_within(counts, ["dataset", "column_name"], frequency_order(), at_most=max(overall.sizes.values()))
     own_column = [f"IF(column_name = '{column}', category, NULL) AS {column}" for column in LABELLED_BY_CODE]
     return (
         overall.transform(ranked.selectExpr("*", *own_column))

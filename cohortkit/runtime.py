@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,12 +11,15 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The few functions that run inside tasks travel with them, so executors need not have the library.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -56,9 +60,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly work. A large input is left alone."""
+    """Give every core a share of a small input before costly or repeated work.
+
+    The shares are checkpointed, so that the few tasks that read the input run only once. An input
+    that already has a partition for every core is returned as it is.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return checkpoint(df.repartition(cores)) if df.rdd.getNumPartitions() < cores else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A patient takes about ten bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM interprets longer methods, which is far slower than running the operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

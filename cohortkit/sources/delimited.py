@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortkit.functions.columns import sql_name
+from cohortkit.functions.columns import sql_is_finite, sql_name
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.reshape import slot_text
 from cohortkit.runtime import new_folder
@@ -61,7 +61,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
-    """Add one of the ``VERDICTS`` as ``verdict``, and the columns of ``schema`` for loaded lines.
+    """Add the columns of ``schema``, and a ``verdict`` that says whether they hold the whole line.
 
     Headers and empty lines are skipped. A line has a bad shape if it holds a stray quote or the
     wrong number of fields, and a bad value if a field is misspelled or out of its type's range.
@@ -71,21 +71,25 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     if unsupported := set(types) - {"string", *SPELLINGS}:
         raise ValueError(f"Lines cannot be parsed into {sorted(unsupported)}.")
 
-    # One pattern checks a whole good line, so only the few others need a second look.
-    well_spelled = _line_matches([_field_pattern(data_type) for data_type in types])
-    split = lines.selectExpr("*", f"IF(line_no <> 1 AND line <> '' AND {well_spelled}, {_split(len(fields))}, NULL) AS _raw")
-    texts = split.selectExpr(*lines.columns, *[f"{_unquoted(f'_raw[{n}]')} AS _text{n}" for n in range(len(fields))], "_raw")
-    values = texts.selectExpr("*", *[f"{_typed(f'_text{n}', kind)} AS _value{n}" for n, kind in enumerate(types)])
-    in_range = " AND ".join(f"(_text{n} IS NULL OR _value{n} IS NOT NULL)" for n in range(len(fields)))
+    typed = [position for position, data_type in enumerate(types) if data_type != "string"]
+    joined = f"concat_ws(','{''.join(f', _fields[{position}]' for position in typed)})"
+    well_spelled = _matches(joined, ",".join(f"(?:{SPELLINGS[types[position]]})?+" for position in typed))
+    values = [
+        f"try_cast(get(_spelled, {position}) AS {types[position]}) AS {sql_name(field.name)}"
+        for position, field in enumerate(fields)
+    ]
+    in_range = [f"(get(_spelled, {n}) IS NULL OR {_in_range(sql_name(fields[n].name), types[n])})" for n in typed]
     verdict = f"""
         CASE WHEN line_no = 1 OR line = '' THEN '{SKIPPED}'
-             WHEN _raw IS NOT NULL AND {in_range} THEN '{LOADED}'
-             WHEN {_line_matches([_ANY_FIELD] * len(fields))} THEN '{BAD_VALUE}'
-             ELSE '{BAD_SHAPE}' END"""
-    return values.selectExpr("*", f"{verdict} AS verdict").selectExpr(
-        *lines.columns,
-        "verdict",
-        *[f"IF(verdict = '{LOADED}', _value{n}, NULL) AS {sql_name(field.name)}" for n, field in enumerate(fields)],
+             WHEN _fields IS NULL THEN '{BAD_SHAPE}'
+             WHEN {" AND ".join(["_spelled IS NOT NULL", *in_range])} THEN '{LOADED}'
+             ELSE '{BAD_VALUE}' END"""
+    return (
+        _with_fields(lines, len(fields))
+        # The lambda also cuts the generated code in two; in one piece the JVM would not compile it.
+        .selectExpr("*", f"IF({well_spelled}, transform(_fields, f -> IF(f = '', NULL, f)), NULL) AS _spelled")
+        .selectExpr("*", *values)
+        .selectExpr("* EXCEPT (_fields, _spelled)", f"{verdict} AS verdict")
     )
 
 
@@ -110,22 +114,21 @@ def infer_types(lines: DataFrame, names: list[str]) -> DataFrame:
     its values share. Other lines count as empty fields, so that every file appears in the result.
     """
     bits = {data_type: 1 << position for position, data_type in enumerate(SPELLINGS)}
-    fits = {data_type: f"IF({_typed('text', data_type)} IS NULL, 0, {bit})" for data_type, bit in bits.items()}
+    fits = {kind: f"IF({_in_range(f'try_cast(text AS {kind})', kind)}, {bit}, 0)" for kind, bit in bits.items()}
+    any_number = bits["int"] + bits["bigint"] + bits["double"]
+    # No number starts with a letter, 9 digits always fit 32 bits and 18 always fit 64.
     fitting = f"""
-        CASE WHEN text IS NULL THEN NULL
-             WHEN {_spelled_as('int')} THEN
-                 IF({_typed('text', 'int')} IS NULL, {fits['bigint']} + {fits['double']},
-                    {bits['int'] + bits['bigint'] + bits['double']})
-             WHEN {_spelled_as('double')} THEN {fits['double']}
-             WHEN {_spelled_as('boolean')} THEN {bits['boolean']}
-             ELSE 0 END"""
+        CASE WHEN text = '' THEN NULL
+             WHEN text >= 'A' THEN IF(octet_length(text) <= 5 AND lower(text) IN ('true', 'false'), {bits["boolean"]}, 0)
+             WHEN NOT {_matches("text", SPELLINGS["int"])} THEN IF({_matches("text", SPELLINGS["double"])}, {fits["double"]}, 0)
+             WHEN octet_length(text) <= 9 THEN {any_number}
+             WHEN octet_length(text) > 18 THEN {fits["int"]} + {fits["bigint"]} + {fits["double"]}
+             WHEN CAST(text AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {any_number}
+             ELSE {any_number - bits["int"]} END"""
     narrowest = " ".join(f"WHEN (shared & {bit}) > 0 THEN '{data_type}'" for data_type, bit in bits.items())
-
-    counts = f"line_no <> 1 AND {_line_matches([_ANY_FIELD] * len(names))}"
-    raw_fields = f"IF({counts}, {_split(len(names))}, array_repeat('', {len(names)}))"
     return (
-        lines.selectExpr("file_id", f"posexplode({raw_fields}) AS (slot, raw)")
-        .selectExpr("file_id", "slot", f"{_unquoted('raw')} AS text")
+        _with_fields(lines, len(names))
+        .selectExpr("file_id", f"posexplode(coalesce(_fields, array_repeat('', {len(names)}))) AS (slot, text)")
         .selectExpr("file_id", "slot", f"{fitting} AS fitting")
         .groupBy("file_id", "slot")
         .agg(F.count("fitting").alias("filled"), F.bit_and("fitting").alias("shared"))
@@ -139,31 +142,26 @@ def infer_types(lines: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def _field_pattern(data_type: str) -> str:
-    if data_type == "string":
-        return _ANY_FIELD
-    return f'(?:"(?:{SPELLINGS[data_type]})?"|(?:{SPELLINGS[data_type]})?)'
-
-
-def _line_matches(field_patterns: list[str]) -> str:
-    return rf"line RLIKE r'\A{','.join(field_patterns)}\z'"
+def _with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add ``_fields``, the unquoted fields of a data line, or null if it has a bad shape.
 
-
-def _spelled_as(data_type: str) -> str:
-    return rf"text RLIKE r'\A{SPELLINGS[data_type]}\z'"
-
-
-def _split(field_count: int) -> str:
-    """The raw fields of a well-shaped line. Only a comma inside quotes calls for the slower pattern."""
-    only_separators = f"octet_length(line) - octet_length(replace(line, ',')) = {field_count - 1}"
-    return f"IF({only_separators}, split(line, ',', -1), regexp_extract_all(line || ',', r'({_ANY_FIELD}),', 1))"
+    Patterns cost several times as much as a plain split, so only a line with quotes is checked by
+    one, and only a line with a comma inside quotes is split by one.
+    """
+    well_quoted = _matches("line", ",".join([_ANY_FIELD] * count))
+    around_commas = """regexp_extract_all(line || ',', r'"?+((?<=")[^"]*+|[^",]*+)"?+,', 1)"""
+    fields = f"""
+        CASE WHEN line_no = 1 THEN NULL
+             WHEN NOT contains(line, '"') THEN IF(size(_pieces) = {count}, _pieces, NULL)
+             WHEN {well_quoted} THEN IF(size(_pieces) = {count}, _pieces, {around_commas}) END"""
+    pieces = lines.selectExpr("*", """split(replace(line, '"'), ',', -1) AS _pieces""")
+    return pieces.selectExpr("* EXCEPT (_pieces)", f"{fields} AS _fields")
 
 
-def _unquoted(raw: str) -> str:
-    return f"""CASE WHEN {raw} IN ('', '""') THEN NULL WHEN startswith({raw}, '"') THEN replace({raw}, '"') ELSE {raw} END"""
+def _matches(text: str, pattern: str) -> str:
+    return rf"({text} RLIKE r'\A{pattern}\z')"
 
 
-def _typed(text: str, data_type: str) -> str:
-    """A well-spelled value in its type, or null if it is out of range."""
-    value = f"try_cast({text} AS {data_type})"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))" if data_type == "double" else value
+def _in_range(value: str, data_type: str) -> str:
+    """Whether the cast of a well-spelled field has kept its value."""
+    return sql_is_finite(value) if data_type == "double" else f"{value} IS NOT NULL"

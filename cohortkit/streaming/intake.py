@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.plans.admissions import RiskModels, distinct_records
-from cohortkit.plans.models import LEARNERS
+from cohortkit.operators.logistic import fit_logistic
+from cohortkit.operators.model_bundle import ModelBundle
+from cohortkit.plans.admissions import distinct_records
 from cohortkit.plans.preparing import prepare_needed_columns, read_patients
 from cohortkit.plans.uploads import Load, sorted_lines
 from cohortkit.registry import ROUTINE_FEATURES
@@ -26,12 +27,13 @@ def score_feed(deliveries: DataFrame, patients: DataFrame, folder: str) -> Strea
     The model is trained on ``patients`` and saved on the first run. A resumed stream loads the same
     one, so that a score does not depend on when its record arrived.
     """
-    spark, model_folder = deliveries.sparkSession, f"{folder}/models"
-    if not RiskModels.are_saved(spark, model_folder):
-        prepared = prepare_needed_columns(patients, [*ROUTINE_FEATURES, "num"])
-        RiskModels.train(prepared, {"disease": LEARNERS["logistic_regression"]}).save(spark, model_folder)
-    preparation, classifiers = RiskModels.load(spark, model_folder)
-    scored = classifiers["disease"].transform(preparation.transform(deliveries.select("record_id", "id", *ROUTINE_FEATURES)))
+
+    def fit() -> ModelBundle:
+        rows, preparation = prepare_needed_columns(patients, [*ROUTINE_FEATURES, "num"])
+        return ModelBundle(preparation, {"disease": fit_logistic(rows, ROUTINE_FEATURES, "target")})
+
+    preparation, models = ModelBundle.load_or_fit(deliveries.sparkSession, f"{folder}/models", fit)
+    scored = models["disease"].transform(preparation.transform(deliveries.select("record_id", "id", *ROUTINE_FEATURES)))
     # Repeats are dropped after scoring, so that only these four columns are shuffled.
     return append_rows(distinct_records(scored.selectExpr("record_id", "id", "probability", "prediction = 1 AS alert")), folder)
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortkit.functions.dates import hours_between, utc_day, utc_month, utc_week
 from cohortkit.functions.values import percent
 from cohortkit.operators.missing import missing_profile
+from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.operators.preparation import KEEP_ALL_COLUMNS
 from cohortkit.operators.scaling import ZScores
-from cohortkit.plans.admissions import RiskModels, distinct_records
+from cohortkit.plans.admissions import distinct_records
 from cohortkit.plans.preparing import profile_patients, read_patients, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
 from cohortkit.runtime import new_folder
@@ -77,7 +78,8 @@ def stream_measure_drift(spark: SparkSession, data_dir: str, folder: str | None
 
 def _baseline(patients: DataFrame, path: str) -> ZScores:
     """The patients' scales as of the first run, so that a resumed stream keeps comparing like with like."""
-    spark = patients.sparkSession
-    if not RiskModels.are_saved(spark, path):
-        RiskModels(profile_patients(patients, MEASURES).preparation(MEASURES, KEEP_ALL_COLUMNS), {}).save(spark, path)
-    return RiskModels.load(spark, path).preparation.scores
+
+    def fit() -> ModelBundle:
+        return ModelBundle(profile_patients(patients, MEASURES).preparation(MEASURES, KEEP_ALL_COLUMNS), models={})
+
+    return ModelBundle.load_or_fit(patients.sparkSession, path, fit).preparation.scores
