@@ -40,7 +40,9 @@ _TREE = {"maxDepth": 5, "maxBins": MAX_CATEGORIES, "seed": SEED}
 # Each algorithm's estimator with its settings, and the class that loads its saved models.
 ALGORITHMS = {
     "logistic": (partial(LogisticRegression, maxIter=100, regParam=0.0), LogisticRegressionModel),
-    "perceptron": (partial(MultilayerPerceptronClassifier, maxIter=100, seed=SEED), MultilayerPerceptronClassificationModel),
+    "perceptron": (
+        partial(MultilayerPerceptronClassifier, maxIter=100, seed=SEED), MultilayerPerceptronClassificationModel
+    ),
     "tree": (partial(DecisionTreeClassifier, impurity="gini", **_TREE), DecisionTreeClassificationModel),
     "forest": (partial(RandomForestClassifier, numTrees=20, impurity="gini", **_TREE), RandomForestClassificationModel),
     "boosted": (partial(GBTClassifier, maxIter=20, stepSize=0.1, **_TREE), GBTClassificationModel),
@@ -82,7 +84,9 @@ class Classifier(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.learner.task == MULTICLASS:
             predicted = self._apply_model(dataset)
-            return predicted.withColumn("prediction", F.expr(f"{_array_of(self.classes)}[CAST(_output AS INT)]")).drop("_output")
+            return predicted.withColumn("prediction", F.expr(f"{_array_of(self.classes)}[CAST(_output AS INT)]")).drop(
+                "_output"
+            )
         if self.learner.algorithm == "logistic":
             # Plain arithmetic is many times faster than building a vector for each row.
             weights = zip(self.features.names, self.model.coefficients.toArray())
@@ -106,7 +110,9 @@ class Classifier(Model):
         folder = VersionedFolder(spark, path)
         part = folder.new_part()
         self.model.save(folder.path_of(part))
-        folder.commit({"model": part, "learner": asdict(self.learner), "features": asdict(self.features), "classes": self.classes})
+        folder.commit(
+            {"model": part, "learner": asdict(self.learner), "features": asdict(self.features), "classes": self.classes}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
@@ -114,7 +120,9 @@ class Classifier(Model):
         saved = folder.require_latest()
         learner = Learner(**saved["learner"])
         _, model_class = ALGORITHMS[learner.algorithm]
-        return cls(model_class.load(folder.path_of(saved["model"])), learner, Features(**saved["features"]), saved["classes"])
+        return cls(
+            model_class.load(folder.path_of(saved["model"])), learner, Features(**saved["features"]), saved["classes"]
+        )
 
 
 def train(df: DataFrame, features: Features, learner: Learner) -> Classifier:
@@ -132,12 +140,21 @@ def train_all(df: DataFrame, features: Features, learners: Sequence[Learner]) ->
     rows = spread(df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels))
     scaled, *classes = concurrently(
         spark,
-        [lambda: features.scaled_over(rows) if BINARY in tasks else None, *[partial(_classes_of, rows, label) for label in labels]],
+        [
+            lambda: features.scaled_over(rows) if BINARY in tasks else None,
+            *[partial(_classes_of, rows, label) for label in labels],
+        ],
     )
     features_for, classes_of = {BINARY: scaled, MULTICLASS: features}, dict(zip(labels, classes))
     with ExitStack() as caches:
-        vectors = {task: caches.enter_context(cached(features_for[task].assemble(rows).select("features", *labels))) for task in tasks}
-        fits = [partial(_fit, each, vectors[each.task], features_for[each.task], classes_of[each.label]) for each in learners]
+        vectors = {
+            task: caches.enter_context(cached(features_for[task].assemble(rows).select("features", *labels)))
+            for task in tasks
+        }
+        fits = [
+            partial(_fit, each, vectors[each.task], features_for[each.task], classes_of[each.label])
+            for each in learners
+        ]
         return concurrently(spark, fits)
 
 

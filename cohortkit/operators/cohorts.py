@@ -14,7 +14,9 @@ from cohortkit.functions.values import as_column, percent
 from cohortkit.operators.reshape import melt, slot_text
 
 
-def group_means(df: DataFrame, by: Sequence[Column | str], means: Mapping[str, str], decimals: int | None = 2) -> DataFrame:
+def group_means(
+    df: DataFrame, by: Sequence[Column | str], means: Mapping[str, str], decimals: int | None = 2
+) -> DataFrame:
     """Per group, the mean of each column in ``means`` under the name that is its key."""
     return df.groupBy(*by).agg(*_means(means, decimals))
 
@@ -44,7 +46,9 @@ def outcome_rate(
 def tally(df: DataFrame, by: Sequence[Column | str], outcome: Column | str) -> DataFrame:
     """``rows`` and ``cases`` per group, over the rows whose outcome is known."""
     is_case = as_column(outcome).cast("boolean")
-    return df.where(is_case.isNotNull()).groupBy(*by).agg(F.count("*").alias("rows"), F.count_if(is_case).alias("cases"))
+    return df.where(is_case.isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("rows"), F.count_if(is_case).alias("cases")
+    )
 
 
 def relative_risks(df: DataFrame, factors: Sequence[str], outcome: Column | str) -> DataFrame:

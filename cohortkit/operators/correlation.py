@@ -41,9 +41,15 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     a time. That is four times as fast as aggregating a row for each pair in SQL.
     """
     names = list(combinations(sorted(columns), 2))
-    doubles = df.selectExpr(*[f"CAST({sql_name(column)} AS DOUBLE) AS c{n}" for n, column in enumerate(sorted(columns))])
-    per_task = doubles.mapInArrow(_summarize_pairs, f"slot bigint, {', '.join(f'{s} double' for s in _PAIR_STATISTICS)}")
-    offsets = [f"mean_{v} - sum(n * mean_{v}) OVER (PARTITION BY slot) / sum(n) OVER (PARTITION BY slot) AS d{v}" for v in "xy"]
+    doubles = df.selectExpr(
+        *[f"CAST({sql_name(column)} AS DOUBLE) AS c{n}" for n, column in enumerate(sorted(columns))]
+    )
+    per_task = doubles.mapInArrow(
+        _summarize_pairs, f"slot bigint, {', '.join(f'{s} double' for s in _PAIR_STATISTICS)}"
+    )
+    offsets = [
+        f"mean_{v} - sum(n * mean_{v}) OVER (PARTITION BY slot) / sum(n) OVER (PARTITION BY slot) AS d{v}" for v in "xy"
+    ]
     ratio = "try_divide(sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy)))"
     correlated = (
         per_task.selectExpr("*", *offsets)
@@ -73,10 +79,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], typical: Sequence[
     marked = doubles.selectExpr("*", f"coalesce({sql_is_finite(' + '.join(names))}, false) AS complete")
     if typical is None:
         typical = marked.where("complete").first() or [0] * len(names)
-    shifted = [f"coalesce(IF(complete, {name} - {sql_double(value)}, 0D), 0D) AS {name}" for name, value in zip(names, typical)]
+    shifted = [
+        f"coalesce(IF(complete, {name} - {sql_double(value)}, 0D), 0D) AS {name}" for name, value in zip(names, typical)
+    ]
     terms = [*names, "one"]
     products = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(terms, 2))
-    sums = _symmetric(marked.selectExpr(*shifted, "IF(complete, 1D, 0D) AS one").selectExpr(f"array({products})").first()[0])
+    sums = _symmetric(
+        marked.selectExpr(*shifted, "IF(complete, 1D, 0D) AS one").selectExpr(f"array({products})").first()[0]
+    )
     centred = sums - np.outer(sums[-1], sums[-1]) / max(sums[-1, -1], 1)
 
     def correlation(a: int, b: int) -> float | None:

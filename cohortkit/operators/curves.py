@@ -49,8 +49,12 @@ def histograms(
         "span": slot_number(m.maximum - m.minimum for m in found.values()),
     }
     number = "IF(span = 0, 0, least(floor((value - low) * bins / span), bins - 1))"
-    values = _usable_values(df, list(found)).withColumns(layout).selectExpr("slot", f"CAST({number} AS INT) AS bin", "1L AS rows")
-    empty = slots(df, len(found)).withColumns(layout).selectExpr("slot", "explode(sequence(0, bins - 1)) AS bin", "0L AS rows")
+    values = _usable_values(df, list(found)).withColumns(layout).selectExpr(
+        "slot", f"CAST({number} AS INT) AS bin", "1L AS rows"
+    )
+    empty = slots(df, len(found)).withColumns(layout).selectExpr(
+        "slot", "explode(sequence(0, bins - 1)) AS bin", "0L AS rows"
+    )
     counted = values.unionByName(empty).groupBy("slot", "bin").agg(F.sum("rows").alias("rows"))
     return counted.withColumns({**layout, **_units(found, standardize), "measure": slot_text(found)}).selectExpr(
         "measure",

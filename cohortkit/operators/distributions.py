@@ -88,7 +88,9 @@ class Distribution:
         if low == high:
             return Moments(self.usable, low, high, low, 0.0)
         whole = _pooled(self.buckets)
-        return Moments(self.usable, low, high, whole.mean, math.sqrt(_squares(self.buckets, whole.mean) / (whole.rows - 1)))
+        return Moments(
+            self.usable, low, high, whole.mean, math.sqrt(_squares(self.buckets, whole.mean) / (whole.rows - 1))
+        )
 
     @property
     def distinct_at_most(self) -> int:
@@ -105,7 +107,9 @@ class Distribution:
     def filled(self, value: float) -> Distribution:
         """The distribution once every gap has taken ``value``, which must be an observed value."""
         fills = Bucket(value, value, self.rows - self.usable, value, 0.0)
-        buckets = (_pooled([bucket, fills]) if bucket.low <= value <= bucket.high else bucket for bucket in self.buckets)
+        buckets = (
+            _pooled([bucket, fills]) if bucket.low <= value <= bucket.high else bucket for bucket in self.buckets
+        )
         return Distribution(self.rows, 0, tuple(buckets))
 
 
@@ -188,7 +192,9 @@ def _summary_by_slot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "IF(min(value) = max(value) AND count(value) > 1, 0D, stddev_samp(value)) AS deviation",
         "IF(min(value) < max(value), skewness(value), NULL) AS skew",
     ]
-    return melt(df, columns, "double").withColumn("value", finite("value")).groupBy("slot").agg(*map(F.expr, statistics))
+    return melt(df, columns, "double").withColumn("value", finite("value")).groupBy("slot").agg(
+        *map(F.expr, statistics)
+    )
 
 
 def _values_within(df: DataFrame, buckets: Mapping[str, set[Bucket]]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's ``StringIndexer`` gives the same codes, but holds every level in one process. Here only a
 column's leading levels are held that way and written into the plan. For most columns those are all
-there are. The rarer levels of the others stay in a table and are joined.
+there are. The dictionaries of the others stay in a table and are joined.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cohortkit.functions.columns import CATEGORICAL, columns_of, sql_name, sql_t
 from cohortkit.operators.categories import Levels, frequency_order, leading_levels, level_counts
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import number_within
-from cohortkit.runtime import checkpoint, small_table
+from cohortkit.runtime import small_table, staged
 
 DICTIONARY_SCHEMA = "column_name string, category string, code double"
 _COMPARED_LEVELS = 8
@@ -26,21 +26,21 @@ _COMPARED_LEVELS = 8
 class CategoryCodes(Model):
     """Replaces categories by their codes, as doubles. Null stays null.
 
-    ``leading`` lists each column's first levels by code, ``sizes`` counts all its levels, and
-    ``rare`` is the dictionary of the other levels, if any column has some. A value that was not
-    seen in fitting takes the column's size as its code, or is an error if ``strict``.
+    ``leading`` lists each column's first levels by code, and ``sizes`` counts all its levels.
+    ``long_dictionaries`` holds every level of the columns that have more, if there are any. A value
+    that was not seen in fitting takes the column's size as its code, or is an error if ``strict``.
     """
 
     def __init__(
         self,
         leading: Mapping[str, Sequence[str]],
         sizes: Mapping[str, int],
-        rare: DataFrame | None = None,
+        long_dictionaries: DataFrame | None = None,
         strict: bool = False,
     ) -> None:
         super().__init__()
         self.leading = {column: list(levels) for column, levels in leading.items()}
-        self.sizes, self.rare, self.strict = dict(sizes), rare, strict
+        self.sizes, self.long_dictionaries, self.strict = dict(sizes), long_dictionaries, strict
 
     @classmethod
     def from_levels(cls, df: DataFrame, levels: Mapping[str, Levels], strict: bool = False) -> CategoryCodes:
@@ -51,69 +51,64 @@ class CategoryCodes(Model):
         if not incomplete:
             return cls(leading, sizes, strict=strict)
         counts = level_counts(df, incomplete).where("category IS NOT NULL")
-        beyond = " OR ".join(f"(column_name = {sql_value(column)} AND place > {sizes[column]})" for column in incomplete)
-        ranked = number_within(counts, ["column_name"], frequency_order()).where(beyond)
-        rare = checkpoint(ranked.selectExpr("column_name", "category", "CAST(place - 1 AS DOUBLE) AS code"))
-        for column, count in rare.groupBy("column_name").count().collect():
-            sizes[column] += count
-        return cls(leading, sizes, rare, strict)
+        ranked = number_within(counts, ["column_name"], frequency_order())
+        table = staged(ranked.selectExpr("column_name", "category", "CAST(place - 1 AS DOUBLE) AS code"))
+        sizes.update(table.groupBy("column_name").count().collect())
+        return cls(leading, sizes, table, strict)
 
     def dictionary(self, spark: SparkSession) -> DataFrame:
         """Every level of every column: ``column_name``, ``category`` and ``code``."""
-        rows = [(c, level, float(code)) for c, levels in self.leading.items() for code, level in enumerate(levels)]
-        leading = small_table(spark, rows, DICTIONARY_SCHEMA)
-        return leading if self.rare is None else leading.unionByName(self.rare)
+        short = {column: levels for column, levels in self.leading.items() if not self._is_long(column)}
+        rows = [(column, level, float(code)) for column, levels in short.items() for code, level in enumerate(levels)]
+        table = small_table(spark, rows, DICTIONARY_SCHEMA)
+        return table if self.long_dictionaries is None else table.unionByName(self.long_dictionaries)
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Replace codes by their values, as text. The code of unseen values becomes null."""
         decoded = coded
-        for column in self._columns_in(coded):
-            value = f"get({sql_texts(self.leading[column])}, CAST({sql_name(column)} AS INT))"
-            if self._has_rare_levels(column):
-                rare = self._rare_levels(column).selectExpr(f"code AS {sql_name(column)}", "category AS _rare")
-                decoded = lookup_join(decoded, rare, column, probe=coded)
-                value = f"coalesce(_rare, {value})"
-            decoded = decoded.withColumn(column, F.expr(value)).drop("_rare")
+        for column in (column for column in coded.columns if column in self.leading):
+            name = sql_name(column)
+            value = F.expr(f"get({sql_texts(self.leading[column])}, CAST({name} AS INT))")
+            if self._is_long(column):
+                levels = self._long_dictionary(column).selectExpr(f"code AS {name}", "category AS _category")
+                decoded, value = lookup_join(decoded, levels, column, probe=coded), F.col("_category")
+            decoded = decoded.withColumn(column, value).drop("_category")
         return decoded
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        types = dict(dataset.dtypes)
         joined, codes, helpers = dataset, {}, []
-        for column in self._columns_in(dataset):
-            name, known = sql_name(column), self._leading_code(column, types[column])
-            if self._has_rare_levels(column):
-                key, code = f"_value{len(codes)}", f"_code{len(codes)}"
-                # Rows with a leading level look nothing up, so the frequent values cannot skew the join.
-                rare_value = F.expr(f"IF({known} IS NULL, CAST({name} AS STRING), NULL)")
-                rare = self._rare_levels(column).selectExpr(f"category AS {key}", f"code AS {code}")
-                probe = dataset.select(rare_value.alias(key))
-                joined = lookup_join(joined.withColumn(key, rare_value), rare, key, probe=probe)
-                helpers += [key, code]
-                known = f"{code}, {known}"
-            codes[column] = F.expr(f"IF({name} IS NULL, NULL, coalesce({known}, {self._unseen_code(column)}))")
+        for column, data_type in dataset.dtypes:
+            if column not in self.leading:
+                continue
+            name, levels = sql_name(column), self.leading[column]
+            text = f"CAST({name} AS STRING)"
+            # The first few levels cover most rows, and direct comparisons tell them apart fastest.
+            tests = [f"{name} = {sql_value(level, data_type)}" for level in levels[:_COMPARED_LEVELS]]
+            other = self._unseen_code(column)
+            if self._is_long(column):
+                key, found = f"_value{len(codes)}", f"_code{len(codes)}"
+                # Rows with one of those levels look nothing up, so they cannot skew the join.
+                wanted = F.expr(f"IF({' OR '.join(tests)}, NULL, {text}) AS {key}")
+                lookup = self._long_dictionary(column).selectExpr(f"category AS {key}", f"code AS {found}")
+                joined = lookup_join(joined.select("*", wanted), lookup, key, probe=dataset.select(wanted))
+                helpers += [key, found]
+                other = f"coalesce({found}, {other})"
+            elif len(levels) > _COMPARED_LEVELS:
+                other = f"coalesce(nullif(array_position({sql_texts(levels)}, {text}), 0) - 1D, {other})"
+            branches = " ".join(f"WHEN {test} THEN {code}D" for code, test in enumerate(tests))
+            codes[column] = F.expr(f"CASE WHEN {name} IS NULL THEN CAST(NULL AS DOUBLE) {branches} ELSE {other} END")
         return joined.withColumns(codes).drop(*helpers)
 
-    def _leading_code(self, column: str, data_type: str) -> str:
-        """Direct comparisons are the fastest way to tell a few levels apart, and a search is the shortest."""
-        name, levels = sql_name(column), self.leading[column]
-        if not 0 < len(levels) <= _COMPARED_LEVELS:
-            return f"(nullif(array_position({sql_texts(levels)}, CAST({name} AS STRING)), 0) - 1D)"
-        branches = [f"WHEN {sql_value(level, data_type)} THEN {code}D" for code, level in enumerate(levels)]
-        return f"CASE {name} {' '.join(branches)} END"
-
     def _unseen_code(self, column: str) -> str:
         if self.strict:
             return f"raise_error({sql_value(f'Unseen value in {column}: ')} || CAST({sql_name(column)} AS STRING))"
         return f"{self.sizes[column]}D"
 
-    def _columns_in(self, df: DataFrame) -> list[str]:
-        return [column for column in df.columns if column in self.leading]
-
-    def _has_rare_levels(self, column: str) -> bool:
+    def _is_long(self, column: str) -> bool:
         return self.sizes[column] > len(self.leading[column])
 
-    def _rare_levels(self, column: str) -> DataFrame:
-        return self.rare.where(F.col("column_name") == column)
+    def _long_dictionary(self, column: str) -> DataFrame:
+        return self.long_dictionaries.where(f"column_name = {sql_value(column)}")
 
 
 class CategoryIndexer(Estimator):

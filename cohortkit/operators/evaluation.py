@@ -42,7 +42,9 @@ def probability_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     bins = _usable(scored).groupBy(*by, F.expr(f"floor(score * {PROBABILITY_BINS}) AS bin")).agg(
         *map(F.expr, _SIDES), F.expr("min(score) < max(score) AS mixed")
     )
-    doubtful = F.expr("try_divide(sum(IF(mixed, positives * (negatives / 2), 0)), sum(positives) * 1D * sum(negatives)) AS error")
+    doubtful = F.expr(
+        "try_divide(sum(IF(mixed, positives * (negatives / 2), 0)), sum(positives) * 1D * sum(negatives)) AS error"
+    )
     return _share_won(_wins(bins, by, "bin", also=[doubtful]))
 
 
@@ -141,10 +143,18 @@ def _usable(scored: DataFrame) -> DataFrame:
 
 
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES)).select(*by, "score", "positives", "negatives")
+    return _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES)).select(
+        *by, "score", "positives", "negatives"
+    )
 
 
-def _wins(counts: DataFrame, by: Sequence[str], order: str, within: str = "positives * (negatives / 2)", also: Sequence[Column] = ()) -> DataFrame:
+def _wins(
+    counts: DataFrame,
+    by: Sequence[str],
+    order: str,
+    within: str = "positives * (negatives / 2)",
+    also: Sequence[Column] = (),
+) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and the pairs that positives win, ties counting half.
 
     The positives of a row beat the negatives of all earlier rows, and win ``within`` in their own.

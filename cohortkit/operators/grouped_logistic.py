@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import lookup_join
-from cohortkit.operators.newton import MAX_STEPS, Derivatives, Search, as_block, examples_of, minimize, pack, sum_derivatives
+from cohortkit.operators.newton import (
+    MAX_STEPS,
+    Derivatives,
+    Search,
+    as_block,
+    examples_of,
+    minimize,
+    pack,
+    sum_derivatives,
+)
 from cohortkit.runtime import cached, checkpoint
 
 ONE_TASK_EXAMPLES = 200_000
@@ -54,20 +63,26 @@ def _fit_within_tasks(examples: DataFrame, penalty: float) -> DataFrame:
             raise ArithmeticError(f"The regression of group {table['key'][0]} did not converge.")
         return pa.table({"key": table["key"][:1], "rows": [table.num_rows], "coefficients": [search.coefficients]})
 
-    return examples.groupBy("key").applyInArrow(fit, f"key {examples.dtypes[0][1]}, rows bigint, coefficients array<double>")
+    return examples.groupBy("key").applyInArrow(
+        fit, f"key {examples.dtypes[0][1]}, rows bigint, coefficients array<double>"
+    )
 
 
 def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, terms: int, penalty: float) -> DataFrame:
     """Each group's ``Search`` is a row of a checkpointed table, which every pass advances by one step."""
     zeros = f"array_repeat(0D, {terms})"
-    searches = groups.selectExpr("*", f"{zeros} AS coefficients", f"{zeros} AS best", "double('inf') AS best_loss", "false AS settled")
+    searches = groups.selectExpr(
+        "*", f"{zeros} AS coefficients", f"{zeros} AS best", "double('inf') AS best_loss", "false AS settled"
+    )
     schema = ", ".join(f"{name} {data_type}" for name, data_type in searches.dtypes)
     in_order = F.expr("sort_array(collect_list(struct(entry, total))).total AS derivatives")
     for _ in range(MAX_STEPS):
         unsettled = searches.where("NOT settled")
         tried = lookup_join(blocks, unsettled.select("key", "coefficients"), "key", "inner", null_matches=True)
         sums = sum_derivatives(tried).groupBy(F.col("key").alias("summed")).agg(in_order)
-        advanced = unsettled.join(sums, F.equal_null("key", "summed")).mapInArrow(partial(_advance, penalty=penalty), schema)
+        advanced = unsettled.join(sums, F.equal_null("key", "summed")).mapInArrow(
+            partial(_advance, penalty=penalty), schema
+        )
         searches = checkpoint(searches.where("settled").unionByName(advanced))
         if searches.where("NOT settled").isEmpty():
             return searches.select("key", "rows", "coefficients")

@@ -107,10 +107,15 @@ def group_medians(df: DataFrame, group: str, columns: Sequence[str], distinct_at
     """
     values = melt(df, columns, "double", keep=[group]).where(is_finite("value"))
     counts = values.groupBy(group, "slot", "value", hash_key("value")).agg(F.count("*").alias("rows"))
-    ranked = running_totals(counts.select(group, "slot", "value", "rows"), [group, "slot"], ["value"], ["rows"], distinct_at_most)
+    ranked = running_totals(
+        counts.select(group, "slot", "value", "rows"), [group, "slot"], ["value"], ["rows"], distinct_at_most
+    )
     upper_half = ranked.where("2 * running_rows >= total_rows")
     return upper_half.groupBy(group).agg(
-        *[F.expr(f"min(value) FILTER (WHERE slot = {slot}) AS {sql_name(column)}") for slot, column in enumerate(columns)]
+        *[
+            F.expr(f"min(value) FILTER (WHERE slot = {slot}) AS {sql_name(column)}")
+            for slot, column in enumerate(columns)
+        ]
     )
 
 

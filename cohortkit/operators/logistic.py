@@ -126,7 +126,9 @@ class _Regression:
             logger.warning("The features separate the outcomes, so the regression has no finite optimum.")
         hessian = np.zeros_like(self._at_zero.hessian)
         hessian[square] = found.hessian
-        return _Fit(padded(search.coefficients if search.settled else search.best), search.best_loss / self.rows, hessian)
+        return _Fit(
+            padded(search.coefficients if search.settled else search.best), search.best_loss / self.rows, hessian
+        )
 
     def _derive(self, coefficients: np.ndarray) -> Derivatives:
         tried = self._blocks.selectExpr("*", f"array({', '.join(map(sql_double, coefficients))}) AS coefficients")

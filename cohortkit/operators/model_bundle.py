@@ -29,7 +29,9 @@ class ModelBundle(NamedTuple):
         part = folder.new_part()
         root = folder.path_of(part)
         self.preparation.save(spark, f"{root}/preparation")
-        concurrently(spark, [partial(model.save, spark, f"{root}/models/{name}") for name, model in self.models.items()])
+        concurrently(
+            spark, [partial(model.save, spark, f"{root}/models/{name}") for name, model in self.models.items()]
+        )
         folder.commit({"part": part, "models": {name: type(model).__name__ for name, model in self.models.items()}})
 
     @classmethod

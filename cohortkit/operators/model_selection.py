@@ -42,7 +42,8 @@ def predict_all(df: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequ
     results = []
     for name, classifier in classifiers.items():
         probability = "probability" if classifier.learner.task == BINARY else "CAST(NULL AS DOUBLE)"
-        fields = f"{sql_value(name)} AS model, {sql_name(classifier.learner.label)} AS label, {probability} AS probability, prediction"
+        label = sql_name(classifier.learner.label)
+        fields = f"{sql_value(name)} AS model, {label} AS label, {probability} AS probability, prediction"
         results.append(f"_result{len(results)}")
         df = classifier.transform(df).selectExpr(*map(sql_name, df.columns), f"struct({fields}) AS {results[-1]}")
     return df.selectExpr(*keep, f"inline(array({', '.join(results)}))")

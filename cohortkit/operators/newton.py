@@ -40,7 +40,11 @@ class Derivatives(NamedTuple):
         log_odds = coefficients @ design
         normalizer = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
         chance = np.exp(log_odds - normalizer)
-        return cls(normalizer.sum() - outcome @ log_odds, design @ (chance - outcome), (design * (chance * (1 - chance))) @ design.T)
+        return cls(
+            normalizer.sum() - outcome @ log_odds,
+            design @ (chance - outcome),
+            (design * (chance * (1 - chance))) @ design.T,
+        )
 
     @classmethod
     def from_flat(cls, values: Sequence[float], terms: int) -> Derivatives:
@@ -73,7 +77,9 @@ class Search(NamedTuple):
         return Search(tried - step, tried, loss, settled=bool(size.max() < LAST_STEP))
 
 
-def minimize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: float = 0.0) -> tuple[Search, Derivatives]:
+def minimize(
+    evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, penalty: float = 0.0
+) -> tuple[Search, Derivatives]:
     """Step until settled, and also return the last derivatives. Without a finite optimum it ends unsettled."""
     search = Search(start, start)
     for _ in range(MAX_STEPS):
@@ -86,7 +92,9 @@ def minimize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray, p
 
 def examples_of(df: DataFrame, features: Sequence[str], label: str, group: str | None = None) -> DataFrame:
     """The rows with a known label, as examples. A null feature reads as 0."""
-    values = [f"coalesce(CAST({sql_name(column)} AS DOUBLE), 0D) AS v{n}" for n, column in enumerate([label, *features])]
+    values = [
+        f"coalesce(CAST({sql_name(column)} AS DOUBLE), 0D) AS v{n}" for n, column in enumerate([label, *features])
+    ]
     return df.dropna(subset=[label]).selectExpr(f"{sql_name(group) if group else 0} AS key", *values)
 
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.runtime import checkpoint
+from cohortkit.runtime import staged
 
 SLICE = "_slice"
 ONE_TASK_ROWS = 100_000
@@ -46,7 +46,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], at_most: float = m
     if at_most <= ONE_TASK_ROWS:
         return top_k(df, order, int(at_most)).withColumn("place", F.col("place").cast("long"))
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = checkpoint(ordered.withColumn("_mark", F.monotonically_increasing_id()))
+    marked = staged(ordered.withColumn("_mark", F.monotonically_increasing_id()))
     slice_number = f"CAST(shiftright(_mark, {_ROW_BITS}) AS INT)"
     sizes = dict(marked.groupBy(F.expr(slice_number)).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
@@ -57,7 +57,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], at_most: float = m
 def sliced(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``SLICE``, which rises along ``by`` and ``order`` and cuts the rows into even shares.
 
-    The cuts differ from one execution to the next. Checkpoint the result before using it twice.
+    The cuts differ from one execution to the next. Stage the result before using it twice.
     """
     return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
@@ -77,7 +77,7 @@ def running_totals(
             *[F.sum(amount).over(group.rowsBetween(*SO_FAR)).alias(f"running_{amount}") for amount in amounts],
             *[F.sum(amount).over(group.rowsBetween(*WHOLE)).alias(f"total_{amount}") for amount in amounts],
         )
-    rows = checkpoint(sliced(df, by, order))
+    rows = staged(sliced(df, by, order))
     per_slice = rows.groupBy(*by, SLICE).agg(*[F.sum(amount).alias(amount) for amount in amounts])
     group = Window.partitionBy(*by).orderBy(SLICE)
     earlier, whole = group.rowsBetween(*EARLIER), group.rowsBetween(*WHOLE)
@@ -99,7 +99,9 @@ def running_totals(
     return totals.where("_opening IS NULL").drop("_opening")
 
 
-def number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], at_most: float = math.inf) -> DataFrame:
+def number_within(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], at_most: float = math.inf
+) -> DataFrame:
     """Number the rows of each ``by`` group from 1 in ``place``, however large the group is."""
     counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"], at_most)
     return counted.select(F.col("running__one").alias("place"), *df.columns)

@@ -32,7 +32,12 @@ class Preparation(Model):
     """Prepares any rows with what was learned from one table. Columns it does not know pass through."""
 
     def __init__(
-        self, zero_is_missing: Collection[str], dropped: Sequence[str], fill: GapFill, codes: CategoryCodes, scores: ZScores
+        self,
+        zero_is_missing: Collection[str],
+        dropped: Sequence[str],
+        fill: GapFill,
+        codes: CategoryCodes,
+        scores: ZScores,
     ) -> None:
         super().__init__()
         self.zero_is_missing, self.dropped = list(zero_is_missing), list(dropped)
@@ -76,19 +81,21 @@ class Preparation(Model):
             "column_name string, kept boolean, fill_number double, mean double, deviation double, "
             "fill_text string, categories array<string>",
         )
-        if self.codes.rare is None:
+        if self.codes.long_dictionaries is None:
             return state
-        in_code_order = F.expr("sort_array(collect_list(struct(code, category))).category AS rare")
-        with_rare = state.join(self.codes.rare.groupBy("column_name").agg(in_code_order), "column_name", "left")
-        return with_rare.withColumn("categories", F.expr("nvl2(rare, categories || rare, categories)")).drop("rare")
+        in_code_order = F.expr("sort_array(collect_list(struct(code, category))).category AS all_levels")
+        listed = state.join(
+            self.codes.long_dictionaries.groupBy("column_name").agg(in_code_order), "column_name", "left"
+        )
+        return listed.withColumn("categories", F.coalesce("all_levels", "categories")).drop("all_levels")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the preparation as the newest version in the folder ``path``."""
         folder = VersionedFolder(spark, path)
-        rare_levels = None
-        if self.codes.rare is not None:
-            rare_levels = folder.new_part()
-            self.codes.rare.write.parquet(folder.path_of(rare_levels))
+        part = None
+        if self.codes.long_dictionaries is not None:
+            part = folder.new_part()
+            self.codes.long_dictionaries.write.parquet(folder.path_of(part))
         folder.commit(
             {
                 "zero_is_missing": self.zero_is_missing,
@@ -96,7 +103,7 @@ class Preparation(Model):
                 "fills": self.fill.fills,
                 "leading_levels": self.codes.leading,
                 "level_counts": self.codes.sizes,
-                "rare_levels": rare_levels,
+                "long_dictionaries": part,
                 "scales": self.scores.scales,
             }
         )
@@ -105,14 +112,14 @@ class Preparation(Model):
     def load(cls, spark: SparkSession, path: str) -> Preparation:
         folder = VersionedFolder(spark, path)
         saved = folder.require_latest()
-        rare = None
-        if saved["rare_levels"]:
-            rare = spark.read.schema(DICTIONARY_SCHEMA).parquet(folder.path_of(saved["rare_levels"]))
+        table = None
+        if saved["long_dictionaries"]:
+            table = spark.read.schema(DICTIONARY_SCHEMA).parquet(folder.path_of(saved["long_dictionaries"]))
         return cls(
             saved["zero_is_missing"],
             saved["dropped"],
             GapFill(saved["fills"]),
-            CategoryCodes(saved["leading_levels"], saved["level_counts"], rare),
+            CategoryCodes(saved["leading_levels"], saved["level_counts"], table),
             ZScores({column: Scale(*scale) for column, scale in saved["scales"].items()}),
         )
 
@@ -145,7 +152,9 @@ class TableProfile:
         scaled = [column for column in numbers if column in standardize]
         moments = {column: distribution.moments for column, distribution in self.filled(scaled).items()}
         scores = ZScores({column: Scale.of(moments.get(column)) for column in scaled})
-        return Preparation(self.zero_is_missing, dropped, GapFill(fills), CategoryCodes.from_levels(self.table, levels), scores)
+        return Preparation(
+            self.zero_is_missing, dropped, GapFill(fills), CategoryCodes.from_levels(self.table, levels), scores
+        )
 
 
 def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude: Collection[str] = ()) -> TableProfile:
@@ -161,7 +170,9 @@ def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude:
     )
     counted = [found.rows for found in distributions.values()]
     counted += [found.nulls + sum(found.counts.values()) for found in levels.values() if found.complete]
-    return TableProfile(table, zero_is_missing, counted[0] if counted else df.count(), distributions, found_medians, levels)
+    return TableProfile(
+        table, zero_is_missing, counted[0] if counted else df.count(), distributions, found_medians, levels
+    )
 
 
 class Preparer(Estimator):

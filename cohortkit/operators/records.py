@@ -12,7 +12,7 @@ from cohortkit.functions.columns import sql_value
 from cohortkit.operators.joins import fits_broadcast
 from cohortkit.sources.store import StoredTable
 
-MAX_PENDING_BATCHES = 32
+MAX_PENDING_BATCHES = 16
 
 
 def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -21,7 +21,9 @@ def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     As with a SQL check constraint, a condition that comes out null is not broken.
     """
     names = ", ".join(f"IF(NOT ({condition}), {sql_value(name)}, NULL)" for name, condition in rules.items())
-    return df.selectExpr("*", f"concat_ws(',', {names}) AS broken_rules").selectExpr("*", "broken_rules = '' AS accepted")
+    return df.selectExpr("*", f"concat_ws(',', {names}) AS broken_rules").selectExpr(
+        "*", "broken_rules = '' AS accepted"
+    )
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -38,11 +40,13 @@ class KeyedTable:
 
     ``combine`` reduces any rows to one per key, and must give the same result when applied in steps.
     Merging a batch writes only that batch; it is combined with the older rows when the table is
-    read. The table is rewritten once the pending batches outweigh it or become many, so the cost of
-    a merge follows the size of the batch and not that of the table.
+    read. Many pending batches are folded into one, and the table is rewritten only once they
+    outweigh it, so the cost of merging follows the size of the changes and not that of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self.stored = StoredTable(spark, path)
         self._key, self._combine = list(key), combine
 
@@ -59,8 +63,10 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Update the keys that are known and insert the others. A stream's ``batch_id`` counts once."""
         settled, *pending = self.stored.append(self._combine(batch), batch_id).part_bytes()
-        if len(pending) >= MAX_PENDING_BATCHES or sum(pending) > settled:
+        if sum(pending) > settled:
             self.compact()
+        elif len(pending) >= MAX_PENDING_BATCHES:
+            self.stored.replace_appended(self._combine(reduce(DataFrame.unionByName, self.stored.read_parts()[1:])))
 
     def compact(self) -> None:
         """Rewrite the table with its pending batches, so that reading it is a plain scan again."""
@@ -82,7 +88,9 @@ class KeyedTable:
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys in ``batch``."""
         keys = batch.select(*self._key)
-        return self._combine(self._match(self.stored.read(), F.broadcast(keys) if fits_broadcast(keys) else keys, "left_semi"))
+        return self._combine(
+            self._match(self.stored.read(), F.broadcast(keys) if fits_broadcast(keys) else keys, "left_semi")
+        )
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.toDF(*[f"_{column}" for column in self._key])

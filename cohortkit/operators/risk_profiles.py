@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -27,42 +27,54 @@ def minimal_profiles(
     search, whose size then no longer depends on the table's.
     """
     combinations = checkpoint(tally(df, [sql_name(factor) for factor in factors], outcome))
-    total, levels = concurrently(
-        df.sparkSession,
-        [
-            lambda: combinations.selectExpr("coalesce(sum(rows), 0)").first()[0],
-            lambda: leading_levels(combinations, factors, limit=math.floor(1 / min_share), weight="rows"),
-        ],
-    )
-    min_rows = math.ceil(total * min_share)
-    common = [sql_texts(value for value, rows in levels[factor].counts.items() if rows >= min_rows) for factor in factors]
+    min_rows, common = _common_values(combinations, factors, min_share)
 
     # An item is the position of a factor's value among its common ones, and 0 leaves the factor open.
-    items = [f"item{position}" for position in range(len(factors))]
-    coded = combinations.selectExpr(
-        *[f"array_position({values}, CAST({sql_name(f)} AS STRING)) AS {item}" for f, values, item in zip(factors, common, items)],
-        "rows",
-        "cases",
-    )
-    counted = _with_parts(coded, items).groupBy(*items).agg(F.sum("rows").alias("rows"), F.sum("cases").alias("cases"))
-    qualifying = counted.where(
-        f"{' + '.join(items)} > 0 AND rows >= {min_rows} AND cases * {min_rate.denominator} >= rows * {min_rate.numerator}"
+    items = {f"item{position}": factor for position, factor in enumerate(factors)}
+    positions = [f"array_position({common[f]}, CAST({sql_name(f)} AS STRING)) AS {item}" for item, f in items.items()]
+    qualifying = checkpoint(
+        _with_parts(combinations.selectExpr(*positions, "rows", "cases"), items)
+        .groupBy(*items)
+        .agg(F.sum("rows").alias("rows"), F.sum("cases").alias("cases"))
+        .where(f"{' + '.join(items)} > 0 AND rows >= {min_rows}")
+        .where(f"cases * {min_rate.denominator} >= rows * {min_rate.numerator}")
     )
 
-    # Every qualifying profile is one of its own parts, so a minimal one has exactly one that qualifies.
-    settings = [f"{sql_value(f'{f}=')} || get({values}, CAST({item} - 1 AS INT))" for f, values, item in zip(factors, common, items)]
-    qualifying = checkpoint(qualifying)
+    settings = [f"{sql_value(f'{f}=')} || get({common[f]}, CAST({item} - 1 AS INT))" for item, f in items.items()]
     described = qualifying.selectExpr(
         "*",
         f"struct({', '.join(items)}) AS whole",
         f"concat_ws(';', {', '.join(settings)}) AS profile",
         f"{' + '.join(f'CAST({item} > 0 AS INT)' for item in items)} AS factors",
     )
-    qualifying_parts = _with_parts(described, items).join(qualifying.select(*items), items, "left_semi")
-    return qualifying_parts.groupBy("whole", "profile", "factors", "rows", "cases").count().where("count = 1").drop("whole", "count")
+    # Every qualifying profile is one of its own parts, so a minimal one has exactly one that qualifies.
+    return (
+        _with_parts(described, items)
+        .join(qualifying.select(*items), list(items), "left_semi")
+        .groupBy("whole", "profile", "factors", "rows", "cases")
+        .count()
+        .where("count = 1")
+        .drop("whole", "count")
+    )
+
+
+def _common_values(combinations: DataFrame, factors: Sequence[str], min_share: Fraction) -> tuple[int, dict[str, str]]:
+    """The rows that a profile needs, and per factor a SQL array of the values that have as many."""
+    total, levels = concurrently(
+        combinations.sparkSession,
+        [
+            lambda: combinations.selectExpr("coalesce(sum(rows), 0)").first()[0],
+            lambda: leading_levels(combinations, factors, limit=math.floor(1 / min_share), weight="rows"),
+        ],
+    )
+    min_rows = math.ceil(total * min_share)
+    return min_rows, {
+        factor: sql_texts(value for value, rows in found.counts.items() if rows >= min_rows)
+        for factor, found in levels.items()
+    }
 
 
-def _with_parts(profiles: DataFrame, items: Sequence[str]) -> DataFrame:
+def _with_parts(profiles: DataFrame, items: Iterable[str]) -> DataFrame:
     """Repeat each row once for every way of leaving some of its factors open."""
     for item in items:
         profiles = profiles.withColumn(item, F.expr(f"explode(IF({item} = 0, array(0L), array(0L, {item})))"))

@@ -6,16 +6,18 @@ survives a change of partitioning or the loss of an executor, and needs no sort.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_name, sql_texts
-from cohortkit.operators.categories import leading_levels
+from cohortkit.functions.columns import sql_name
 
 SEED = 42
 TEST_SHARE = 0.2
+_DEALT_GROUPS_PER_FOLD = 10
 
 
 def is_drawn(key: Sequence[str], share: float = TEST_SHARE, seed: int = SEED) -> Column:
@@ -23,25 +25,34 @@ def is_drawn(key: Sequence[str], share: float = TEST_SHARE, seed: int = SEED) ->
     return F.xxhash64(F.lit(seed), *key) / 2.0**64 + 0.5 < share
 
 
-def split(df: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def split(
+    df: DataFrame, key: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows. Rows with the same key stay together."""
     held_out = is_drawn(key, test_share, seed)
     return df.where(~held_out), df.where(held_out)
 
 
-def group_folds(df: DataFrame, group: str, folds: int, seed: int = SEED) -> Column:
-    """A fold number from 0 that keeps each group whole. Null is a group.
+class Folds(NamedTuple):
+    """Each row's fold ``number``, and the ``count`` of the folds that have rows, which are the first ones."""
+
+    number: Column
+    count: int
+
+
+def group_folds(df: DataFrame, group: str, folds: int) -> Folds:
+    """Divide the rows into folds that keep each group whole. Null is a group.
 
     The largest groups are dealt out one by one to the fold with the fewest rows, which evens the
     folds out and leaves none empty if there are enough groups. The others are placed by hash.
     """
-    largest = leading_levels(df, [group], limit=20 * folds)[group]
-    sizes = {**largest.counts, None: largest.nulls}
-    rows_in_fold, fold_of = [0] * folds, {}
-    for value in sorted(sizes, key=sizes.get, reverse=True):
-        fold_of[value] = rows_in_fold.index(min(rows_in_fold))
-        rows_in_fold[fold_of[value]] += sizes[value]
-    null_fold = fold_of.pop(None)
-    text = f"CAST({sql_name(group)} AS STRING)"
-    dealt = f"get(array({', '.join(map(str, fold_of.values()))}), CAST(array_position({sql_texts(fold_of)}, {text}) - 1 AS INT))"
-    return F.expr(f"IF({text} IS NULL, {null_fold}, coalesce({dealt}, pmod(hash({seed}, {text}), {folds})))")
+    tag = f"hash({sql_name(group)})"
+    sizes = df.groupBy(F.expr(f"{tag} AS tag")).count()
+    largest = sizes.orderBy(F.desc("count"), "tag").limit(_DEALT_GROUPS_PER_FOLD * folds).collect()
+    rows_in, dealt = [0] * folds, defaultdict(list)
+    for value, rows in largest:
+        emptiest = rows_in.index(min(rows_in))
+        rows_in[emptiest] += rows
+        dealt[emptiest].append(str(value))
+    choices = [f"IF({tag} IN ({', '.join(values)}), {fold}, NULL)" for fold, values in dealt.items()]
+    return Folds(F.coalesce(*map(F.expr, choices), F.expr(f"pmod({tag}, {folds})")), len(dealt))

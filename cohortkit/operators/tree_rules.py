@@ -11,7 +11,9 @@ from cohortkit.operators.encoding import CategoryCodes
 from cohortkit.operators.vectors import MAX_CATEGORIES
 from cohortkit.runtime import new_folder, small_table
 
-RULE_SCHEMA = "node int, feature string, threshold double, left_values array<string>, rows bigint, majority int, correct bigint"
+RULE_SCHEMA = (
+    "node int, feature string, threshold double, left_values array<string>, rows bigint, majority int, correct bigint"
+)
 
 
 def tree_rules(spark: SparkSession, tree: Classifier, codes: CategoryCodes) -> DataFrame:

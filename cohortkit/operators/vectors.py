@@ -38,7 +38,9 @@ class Features:
     def scaled_over(self, df: DataFrame) -> Features:
         """The same columns, codes included, as numbers of unit deviation over ``df``. They are not centred."""
         found = moments(df, self.names)
-        return Features(self.names, deviations={name: found[name].deviation if name in found else 0.0 for name in self.names})
+        return Features(
+            self.names, deviations={name: found[name].deviation if name in found else 0.0 for name in self.names}
+        )
 
     def factor(self, name: str) -> float:
         """What scaling multiplies a column by."""

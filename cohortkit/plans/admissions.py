@@ -15,20 +15,16 @@ from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.operators.records import KeyedTable, with_broken_rules
 from cohortkit.plans.features import features_of
 from cohortkit.plans.models import LEARNERS
-from cohortkit.plans.preparing import fit_needed_columns, prepare, read_patients
+from cohortkit.plans.preparing import fit_needed_columns, prepare
 from cohortkit.registry import ADMISSION_RULES, RECORD_VERSION, ROUTINE_CATEGORIES, ROUTINE_FEATURES
 from cohortkit.runtime import new_folder
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import PATIENT_SCHEMA, registry_table
+from cohortkit.sources.tables import PATIENT_SCHEMA, read_admissions, read_patients
 
 CURRENT_PATIENT_SCHEMA = f"{PATIENT_SCHEMA}, record_id bigint, recorded_at timestamp"
 SCORING_FORESTS = {"disease": LEARNERS["random_forest_binary"], "severity": LEARNERS["random_forest_multiclass"]}
 
 
-def read_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry_table(spark, data_dir, "admissions")
-
-
 def distinct_records(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["record_id"])
 

@@ -49,11 +49,11 @@ def correlation(x: str, y: str) -> str:
 
 
 def age_band(score: str) -> str:
-    return f"{AGE_LABELS}[1 + ({score} > -1.2)::INT + ({score} > -0.6)::INT + ({score} > 0)::INT + ({score} > 0.6)::INT]"
+    return f"{AGE_LABELS}[1 + {each(f'({score} > @)::INT', ['-1.2', '-0.6', '0', '0.6'], ' + ')}]"
 
 
 def cholesterol_band(score: str) -> str:
-    return f"{CHOLESTEROL_LABELS}[1 + ({score} > -1)::INT + ({score} > -0.3)::INT + ({score} > 0.3)::INT + ({score} > 1)::INT]"
+    return f"{CHOLESTEROL_LABELS}[1 + {each(f'({score} > @)::INT', ['-1', '-0.3', '0.3', '1'], ' + ')}]"
 
 
 def measured(table: str) -> str:
@@ -62,7 +62,9 @@ def measured(table: str) -> str:
 
 def codes(table: str, columns: list[str]) -> str:
     """``column_name``, ``category``, ``n`` and ``code`` of every level."""
-    counts = stacked(f"SELECT '@' AS column_name, @::VARCHAR AS category, count(*) AS n FROM {table} GROUP BY 2", columns)
+    counts = stacked(
+        f"SELECT '@' AS column_name, @::VARCHAR AS category, count(*) AS n FROM {table} GROUP BY 2", columns
+    )
     code = "row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) - 1"
     return f"SELECT *, ({code})::DOUBLE AS code FROM ({counts}) WHERE category IS NOT NULL"
 
@@ -72,7 +74,10 @@ def median_filled(table: str, columns: list[str]) -> str:
 
 
 def mode_filled(table: str, columns: list[str]) -> str:
-    return each(f"coalesce(@, (SELECT @ FROM {table} WHERE @ NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS @", columns)
+    return each(
+        f"coalesce(@, (SELECT @ FROM {table} WHERE @ NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS @",
+        columns,
+    )
 
 
 def histograms(values: str) -> str:

@@ -16,8 +16,9 @@ from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.preparation import TableProfile
 from cohortkit.operators.reshape import melt, slot_number, slot_text
 from cohortkit.operators.risk_profiles import minimal_profiles
-from cohortkit.plans.preparing import Prepared, prepare, profile_patients, read_patients
+from cohortkit.plans.preparing import Prepared, prepare, profile_patients
 from cohortkit.registry import AGE_BANDS, CHOLESTEROL_BANDS, FACTORS, MEASURES, PAIN_TYPES
+from cohortkit.sources.tables import read_patients
 
 NEGLIGIBLE_DENSITY = 1e-12
 COMMON_SHARE = Fraction(5, 1000)
@@ -26,7 +27,9 @@ BANDED_MEASURES = {"age": AGE_BANDS, "chol": CHOLESTEROL_BANDS}
 
 
 def standardized_histograms(profile: TableProfile) -> DataFrame:
-    return histograms(_filled(profile), profile.filled(MEASURES), standardize=True).withColumnRenamed("rows", "patients")
+    return histograms(_filled(profile), profile.filled(MEASURES), standardize=True).withColumnRenamed(
+        "rows", "patients"
+    )
 
 
 def standardized_densities(profile: TableProfile) -> DataFrame:
@@ -72,7 +75,9 @@ def band_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     centred = F.col("filled") - slot_number(moments.mean for moments in found.values())
     score = F.zeroifnull(F.try_divide(centred, slot_number(moments.deviation for moments in found.values())))
     labels = [F.when(F.col("measure") == measure, band(score, bands)) for measure, bands in BANDED_MEASURES.items()]
-    orders = [F.when(F.col("measure") == measure, ordinal("band", bands.labels)) for measure, bands in BANDED_MEASURES.items()]
+    orders = [
+        F.when(F.col("measure") == measure, ordinal("band", bands.labels)) for measure, bands in BANDED_MEASURES.items()
+    ]
     return (
         filled.withColumn("band", F.coalesce(*labels))
         .groupBy("measure", "band", F.coalesce(*orders).alias("band_order"))

@@ -10,9 +10,10 @@ from cohortkit.functions.columns import CATEGORICAL, columns_of
 from cohortkit.functions.values import band, binarize
 from cohortkit.operators.imputation import MedianImputer, ModeImputer
 from cohortkit.operators.ordering import top_k
-from cohortkit.plans.preparing import prepare_needed_columns, read_patients, without_sentinels
+from cohortkit.plans.preparing import prepare_needed_columns, without_sentinels
 from cohortkit.plans.reports import TOP, Labels
 from cohortkit.registry import CHOLESTEROL_BANDS, IDENTIFIERS, MEASURES
+from cohortkit.sources.tables import read_patients
 
 READABLE_NAMES = {
     "age": "age_years",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.splitting import is_drawn, split
 from cohortkit.operators.vectors import Features, unpack
-from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, read_patients
+from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns
 from cohortkit.registry import MEASURES, ROUTINE_FEATURES
 from cohortkit.runtime import spread
-from cohortkit.sources.tables import publish
+from cohortkit.sources.tables import publish, read_patients
 
 
 def features_of(prepared: Prepared) -> Features:
@@ -55,7 +55,9 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The vectors themselves are registered as ``feature_vectors``.
     """
-    rows = spread(prepare_needed_columns(read_patients(spark, data_dir), ROUTINE_FEATURES, keep=["id"]).rows.drop("age_group"))
+    rows = spread(
+        prepare_needed_columns(read_patients(spark, data_dir), ROUTINE_FEATURES, keep=["id"]).rows.drop("age_group")
+    )
     vectors = Features(ROUTINE_FEATURES).scaled_over(rows).assemble(rows).select("id", "features")
     return unpack(publish(vectors, "feature_vectors"), ["id"], ROUTINE_FEATURES)
 

@@ -14,7 +14,7 @@ from cohortkit.operators.missing import SparseColumnDropper
 from cohortkit.operators.scaling import ZScorer
 from cohortkit.registry import LAB_CATEGORIES, LAB_IDENTIFIERS
 from cohortkit.runtime import small_table
-from cohortkit.sources.tables import publish, registry_table
+from cohortkit.sources.tables import publish, read_panels
 
 PRUNED_VIEW = "pruned_lab_panels"
 DICTIONARY_VIEW = "lab_category_codes"
@@ -22,10 +22,6 @@ MEDIAN_RANK_ERROR = 0.01
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry_table(spark, data_dir, "lab_panels")
-
-
 def measures_of(panels: DataFrame) -> list[str]:
     """Every numeric column but the identifiers, so that a new assay needs no change here."""
     return columns_of(panels, NUMERIC, exclude=LAB_IDENTIFIERS)

@@ -17,7 +17,9 @@ from cohortkit.plans.common_sql import (
 _COLUMNS = ["panel_id", "id", "drawn_at", *LAB_MEASURES, *LAB_CATEGORIES, "note"]
 _MEASURE_NAMES = f"(SELECT unnest({LAB_MEASURES}) AS measure)"
 
-USABLE_VALUES = stacked("SELECT panel_id, id, '@' AS measure, @::DOUBLE AS x FROM lab_panels WHERE isfinite(x)", LAB_MEASURES)
+USABLE_VALUES = stacked(
+    "SELECT panel_id, id, '@' AS measure, @::DOUBLE AS x FROM lab_panels WHERE isfinite(x)", LAB_MEASURES
+)
 
 SCHEMA_SUMMARY = """
 SELECT ordinal_position::INT AS ordinal, column_name,

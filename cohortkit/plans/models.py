@@ -19,11 +19,11 @@ from cohortkit.operators.splitting import group_folds, split
 from cohortkit.operators.tree_rules import tree_rules
 from cohortkit.operators.vectors import Features
 from cohortkit.plans.features import features_of, with_split
-from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, profile_patients, read_patients
+from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, profile_patients
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.runtime import concurrently, new_folder, small_table, spread
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import publish
+from cohortkit.sources.tables import publish, read_patients
 
 logger = logging.getLogger(__name__)
 
@@ -85,7 +85,9 @@ def compare_models(prepared: Prepared, predictions_folder: str) -> Comparison:
     classifiers = train_named(prepared, list(LEARNERS))
     predictions = store(predict_all(prepared.rows.where("held_out"), classifiers, keep=["id"]), predictions_folder)
     scores = [(name, *score) for name, score in score_all(predictions, classifiers).items()]
-    table = small_table(predictions.sparkSession, scores, "model string, task string, metric string, test_rows bigint, score double")
+    table = small_table(
+        predictions.sparkSession, scores, "model string, task string, metric string, test_rows bigint, score double"
+    )
     return Comparison(classifiers, predictions, table.withColumn("score", F.round("score", 4)))
 
 
@@ -93,16 +95,17 @@ def validate_across_sites(patients: DataFrame, predictions_folder: str, folds: i
     """Predict each fold of whole sites with a preparation and a logistic model learned from the others."""
     spark = patients.sparkSession
     diagnosed = patients.where("num IS NOT NULL")
-    diagnosed = diagnosed.withColumn("fold", group_folds(diagnosed, "dataset", folds))
-    in_use = [fold for (fold,) in diagnosed.select("fold").distinct().collect()]
+    fold_number, in_use = group_folds(diagnosed, "dataset", folds)
+    diagnosed = diagnosed.withColumn("fold", fold_number)
     described = ["id", "dataset", "fold", binarize("num").alias("target")]
 
     def predict(fold: int) -> DataFrame:
         pipeline = fit_pipeline(diagnosed.where(F.col("fold") != fold))
         return pipeline.transform(diagnosed.where(F.col("fold") == fold)).select(*described, "probability")
 
-    if len(in_use) > 1:
-        predicted = reduce(DataFrame.unionByName, concurrently(spark, [partial(predict, fold) for fold in in_use]))
+    if in_use > 1:
+        by_fold = concurrently(spark, [partial(predict, fold) for fold in range(in_use)])
+        predicted = reduce(DataFrame.unionByName, by_fold)
     else:
         # A single site leaves nothing to learn from, and so even odds.
         predicted = diagnosed.select(*described, F.lit(0.5).alias("probability"))
@@ -173,7 +176,9 @@ def tune_forest(spark: SparkSession, data_dir: str, folder: str | None = None) -
     """
     folder = folder or new_folder(spark, "tuned-forest")
     prepared = _prepared_and_split(spark, data_dir)
-    candidates = [LEARNERS["random_forest_binary"].using(maxDepth=depth, numTrees=trees) for depth, trees in FOREST_SETTINGS]
+    candidates = [
+        LEARNERS["random_forest_binary"].using(maxDepth=depth, numTrees=trees) for depth, trees in FOREST_SETTINGS
+    ]
     tuning = tune(prepared.rows.where("NOT held_out"), ["id"], features_of(prepared), candidates)
 
     def test() -> float | None:
@@ -215,7 +220,9 @@ def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity tree of all patients as rules in clinical units, with the patients at each node."""
     patients = read_patients(spark, data_dir)
     unscaled = profile_patients(patients).preparation(standardize=())
-    tree = train(unscaled.transform(patients), Features.of(unscaled, exclude=["num"]), LEARNERS["decision_tree_multiclass"])
+    tree = train(
+        unscaled.transform(patients), Features.of(unscaled, exclude=["num"]), LEARNERS["decision_tree_multiclass"]
+    )
     return tree_rules(spark, tree, unscaled.codes).withColumnsRenamed({"rows": "patients", "majority": "severity"})
 
 

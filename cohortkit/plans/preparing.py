@@ -15,7 +15,7 @@ from cohortkit.operators.preparation import KEEP_ALL_COLUMNS, Preparation, Prepa
 from cohortkit.registry import AGE_BANDS, CLINICAL_COLUMNS, MEASURES, ZERO_IS_MISSING
 from cohortkit.runtime import new_folder
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import publish, registry_table
+from cohortkit.sources.tables import publish, read_patients
 
 CLEANED_VIEW = "cleaned_patients"
 PREPARED_VIEW = "prepared_patients"
@@ -42,10 +42,6 @@ class Prepared(NamedTuple):
         return cls(with_outcome_and_age_band(preparation.transform(patients)), preparation)
 
 
-def read_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry_table(spark, data_dir, "patients")
-
-
 def without_sentinels(patients: DataFrame) -> DataFrame:
     return sentinel_to_null(patients, ZERO_IS_MISSING)
 

@@ -1,8 +1,20 @@
 """What the jobs in ``preparing`` return, in DuckDB SQL."""
 
-from cohortkit.plans.common_sql import CATEGORIES, CLINICAL, MEASURES, NUMBERS, PREPARATION, finite, measured, percent, stacked
-
-_COUNTS = f"SELECT '@' AS column_name, count(*) AS total_rows, count(*) - count(@) AS missing_count FROM {measured('patients')}"
+from cohortkit.plans.common_sql import (
+    CATEGORIES,
+    CLINICAL,
+    MEASURES,
+    NUMBERS,
+    PREPARATION,
+    finite,
+    measured,
+    percent,
+    stacked,
+)
+
+_COUNTS = f"""
+    SELECT '@' AS column_name, count(*) AS total_rows, count(*) - count(@) AS missing_count
+    FROM {measured("patients")}"""
 
 MISSING_VALUE_PROFILE = f"""
 SELECT *, {percent("missing_count", "total_rows")} AS missing_percent, 2 * missing_count <= total_rows AS kept

@@ -16,8 +16,9 @@ from cohortkit.functions.values import band, decode, ordinal
 from cohortkit.operators.cohorts import group_means, outcome_rate
 from cohortkit.operators.ordering import number_rows, top_k
 from cohortkit.operators.preparation import Preparation
-from cohortkit.plans.preparing import Prepared, prepare_needed_columns, read_patients
+from cohortkit.plans.preparing import Prepared, prepare_needed_columns
 from cohortkit.registry import AGE_BANDS, CHOLESTEROL_BANDS, PAIN_LABELS, SEX_LABELS
+from cohortkit.sources.tables import read_patients
 
 TOP = 10
 RISK_FACTORS = ("sex", "cp", "fbs", "exang")
@@ -72,7 +73,9 @@ def risk_combination_report(prepared: Prepared, k: int = TOP) -> DataFrame:
 
 def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     rates = outcome_rate(prepared.rows, ["sex"], "target").select("*", labels.gender())
-    return rates.selectExpr("CAST(sex AS INT) AS sex_code", "gender", "rows AS total", "cases AS with_disease", "percent AS percentage")
+    return rates.selectExpr(
+        "CAST(sex AS INT) AS sex_code", "gender", "rows AS total", "cases AS with_disease", "percent AS percentage"
+    )
 
 
 def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
@@ -90,7 +93,8 @@ def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataF
 def pain_by_sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     counts = prepared.rows.groupBy("sex", "cp").count().select("*", labels.gender(), labels.chest_pain_type())
     levels = prepared.preparation.codes.sizes
-    return number_rows(counts, ["gender", "chest_pain_type", "sex", "cp"], at_most=levels["sex"] * levels["cp"]).selectExpr(
+    listed = number_rows(counts, ["gender", "chest_pain_type", "sex", "cp"], at_most=levels["sex"] * levels["cp"])
+    return listed.selectExpr(
         "CAST(place AS INT)",
         "CAST(sex AS INT) AS sex_code",
         "CAST(cp AS INT) AS cp_code",
@@ -106,7 +110,9 @@ def top_cholesterol_report(prepared: Prepared, k: int = TOP, labels: Labels = US
 
 def blood_pressure_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     means = group_means(prepared.rows, ["cp"], {"avg_resting_bp": "trestbps"})
-    return means.select(F.expr("CAST(cp AS INT) AS cp_code"), labels.chest_pain_type(default=labels.pain[-1]), "avg_resting_bp")
+    return means.select(
+        F.expr("CAST(cp AS INT) AS cp_code"), labels.chest_pain_type(default=labels.pain[-1]), "avg_resting_bp"
+    )
 
 
 def rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from cohortkit.operators import evaluation
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.reshape import melt, slot_text, with_every_slot
-from cohortkit.plans.laboratory import measures_of, read_panels
-from cohortkit.plans.preparing import read_patients
-from cohortkit.sources.tables import registry_table
+from cohortkit.plans.laboratory import measures_of
+from cohortkit.sources.tables import read_panels, read_patients, registry_table
 
 
 def with_diagnosis(findings: DataFrame, patients: DataFrame, *patient_columns: str) -> DataFrame:
     """The findings on diagnosed patients, with their ``num``, ``positive`` and any other columns asked for."""
     diagnosed = patients.where("num IS NOT NULL").select("id", "num", *patient_columns)
-    return lookup_join(findings.where("id IS NOT NULL"), diagnosed, "id", "inner").withColumn("positive", F.expr("num > 0"))
+    return lookup_join(findings.where("id IS NOT NULL"), diagnosed, "id", "inner").withColumn(
+        "positive", F.expr("num > 0")
+    )
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_score_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease rate in each tenth of a tool's screenings, from the lowest scores to the highest."""
-    return evaluation.rate_by_risk_group(_diagnosed_screenings(spark, data_dir), ["tool"], groups=10).withColumnsRenamed(
+    deciles = evaluation.rate_by_risk_group(_diagnosed_screenings(spark, data_dir), ["tool"], groups=10)
+    return deciles.withColumnsRenamed(
         {"risk_group": "decile", "rows": "screenings", "percent": "disease_percent"}
     )
 
@@ -57,7 +59,8 @@ def multiclass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which severities each tool mistakes for which."""
-    return evaluation.confusion_matrix(_diagnosed_screenings(spark, data_dir), "num", "grade", ["tool"]).withColumnsRenamed(
+    matrix = evaluation.confusion_matrix(_diagnosed_screenings(spark, data_dir), "num", "grade", ["tool"])
+    return matrix.withColumnsRenamed(
         {"rows": "screenings", "share_of_label": "share_of_num", "share_of_prediction": "share_of_grade"}
     )
 
@@ -74,4 +77,6 @@ def lab_measure_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnosed_screenings(spark: SparkSession, data_dir: str, *patient_columns: str) -> DataFrame:
-    return with_diagnosis(registry_table(spark, data_dir, "screenings"), read_patients(spark, data_dir), *patient_columns)
+    return with_diagnosis(
+        registry_table(spark, data_dir, "screenings"), read_patients(spark, data_dir), *patient_columns
+    )

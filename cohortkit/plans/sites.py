@@ -20,8 +20,9 @@ from cohortkit.operators.logistic import INTERCEPT
 from cohortkit.operators.missing import missing_profile
 from cohortkit.operators.ordering import number_within, top_k
 from cohortkit.operators.reshape import melt, slot_text
-from cohortkit.plans.preparing import prepare_needed_columns, read_patients, without_sentinels
+from cohortkit.plans.preparing import prepare_needed_columns, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
+from cohortkit.sources.tables import read_patients
 
 TOP = 10
 LABELLED_BY_CODE = ("sex", "cp")
@@ -30,7 +31,8 @@ LABELLED_BY_CODE = ("sex", "cp")
 def outcome_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's patients, disease rate and mean measures in their own units, with nothing filled in."""
     means = {f"mean_{measure}": measure for measure in ["age", "trestbps", "chol"]}
-    return outcome_rate(_measured(spark, data_dir), ["dataset"], binarize("num"), means, decimals=None).withColumnsRenamed(
+    rates = outcome_rate(_measured(spark, data_dir), ["dataset"], binarize("num"), means, decimals=None)
+    return rates.withColumnsRenamed(
         {"rows": "patients", "known": "diagnosed", "cases": "disease_cases", "percent": "disease_percent"}
     )
 
@@ -43,7 +45,9 @@ def adjusted_site_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites leave which columns empty, and which columns a site would lose on its own."""
-    return missing_profile(_measured(spark, data_dir), CLINICAL_COLUMNS, by=["dataset"]).withColumnRenamed("rows", "patients")
+    return missing_profile(_measured(spark, data_dir), CLINICAL_COLUMNS, by=["dataset"]).withColumnRenamed(
+        "rows", "patients"
+    )
 
 
 def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

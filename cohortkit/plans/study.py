@@ -44,7 +44,9 @@ def run_study(spark: SparkSession, csv_folder: str, output_folder: str, line_end
     load = load_folder(spark, csv_folder, f"{output_folder}/uploads", line_end)
     profile = profile_patients(load.patients)
     # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
-    prepared = Prepared.by(profile.preparation(MEASURES), with_split(load.patients, load.patients.columns).drop("dataset"))
+    prepared = Prepared.by(
+        profile.preparation(MEASURES), with_split(load.patients, load.patients.columns).drop("dataset")
+    )
     publish(prepared.rows.drop("held_out"), PREPARED_VIEW)
     # A report fills the columns it needs even if they are too sparse for the models.
     reported = Prepared.by(profile.preparation(MEASURES, KEEP_ALL_COLUMNS).require(REPORTED_COLUMNS), load.patients)
@@ -86,5 +88,8 @@ def _headlines(load: Load, results: dict[str, DataFrame]) -> DataFrame:
     ]
     return reduce(
         DataFrame.unionByName,
-        [conform(table.selectExpr(f"'{name}' AS section", f"{item} AS item", value), HEADLINE_SCHEMA) for name, table, item, value in sections],
+        [
+            conform(table.selectExpr(f"'{name}' AS section", f"{item} AS item", value), HEADLINE_SCHEMA)
+            for name, table, item, value in sections
+        ],
     )

@@ -20,14 +20,18 @@ PATIENT_COUNT = "SELECT count(*) AS patients FROM patients"
 
 MISSING_COUNTS = f"SELECT {each('count(*) - count(@) AS @', CLINICAL)} FROM {_MEASURED}"
 
-MISSING_PERCENTAGES = f"SELECT {each(percent('(count(*) - count(@))', 'count(*)') + ' AS @', CLINICAL)} FROM {_MEASURED}"
+MISSING_PERCENTAGES = f"""
+SELECT {each(percent("(count(*) - count(@))", "count(*)") + " AS @", CLINICAL)} FROM {_MEASURED}"""
 
 COMMONEST_FINDINGS = f"""
 SELECT column_name, category, n AS patients FROM ({codes("patients", ["dataset", *CATEGORIES])}) WHERE code = 0"""
 
-RECORDED_DENSITIES = densities(stacked(f"SELECT '@' AS measure, @::DOUBLE AS x FROM {_MEASURED} WHERE isfinite(x)", MEASURES))
+RECORDED_DENSITIES = densities(
+    stacked(f"SELECT '@' AS measure, @::DOUBLE AS x FROM {_MEASURED} WHERE isfinite(x)", MEASURES)
+)
 
-AGE_PULSE_CORRELATION = f"SELECT count(age + thalch) AS pairs, {correlation('age', 'thalch')} AS correlation FROM patients"
+AGE_PULSE_CORRELATION = f"""
+SELECT count(age + thalch) AS pairs, {correlation("age", "thalch")} AS correlation FROM patients"""
 
 RATE_BY_ECG_FINDINGS = f"""
 SELECT restecg, slope, count(*) AS patients, count(num) AS diagnosed, count(*) FILTER (num > 0) AS disease_cases,

@@ -43,6 +43,11 @@ def load_folder(spark: SparkSession, csv_folder: str, output_folder: str, line_e
     return load_lines(read_lines(spark, csv_folder, line_end), output_folder)
 
 
+def audit_folder(spark: SparkSession, csv_folder: str, line_end: str | None = None) -> DataFrame:
+    """Check a folder of CSV files without loading them: each file's header, and its lines by verdict."""
+    return audit_files(read_lines(spark, csv_folder, line_end), PATIENT_SCHEMA)
+
+
 def audit_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each uploaded file's header, and count its good lines and each kind of bad line."""
     return audit_files(registry_table(spark, data_dir, "upload_lines"), PATIENT_SCHEMA)

@@ -24,7 +24,9 @@ _FIELDS = f"""
                    WHEN 'double' THEN fits_double WHEN 'boolean' THEN fits_boolean ELSE true END) AS good
         FROM fields GROUP BY file_id, line_no)"""
 
-_VALUES = ", ".join(f"try_cast(found[{n}] AS {kind}) AS {name}" for n, (name, kind) in enumerate(zip(_NAMES, _TYPES), 1))
+_VALUES = ", ".join(
+    f"try_cast(found[{n}] AS {kind}) AS {name}" for n, (name, kind) in enumerate(zip(_NAMES, _TYPES), 1)
+)
 
 LOADED_PATIENTS = f"WITH {_FIELDS} SELECT {_VALUES} FROM judged WHERE good"
 

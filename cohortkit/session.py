@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM interprets longer methods, which is far slower than running the operators one by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Tables here are divided into a handful of folders, which a task can write without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cohortkit.functions.columns import sql_is_finite, sql_name
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.reshape import slot_text
-from cohortkit.runtime import new_folder
+from cohortkit.runtime import staged
 
 SKIPPED, BAD_SHAPE, BAD_VALUE, LOADED = VERDICTS = ("skipped", "bad_shape", "bad_value", "loaded")
 
@@ -44,10 +44,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    landing = new_folder(spark, "lines")
-    text.write.parquet(landing)
-    landed = spark.read.schema(text.schema).parquet(landing)
-
+    landed = staged(text)
     block = F.concat_ws("@", "file_id", "offset").alias("block")
     earlier_blocks = Window.partitionBy("file_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
@@ -119,8 +116,10 @@ def infer_types(lines: DataFrame, names: list[str]) -> DataFrame:
     # No number starts with a letter, 9 digits always fit 32 bits and 18 always fit 64.
     fitting = f"""
         CASE WHEN text = '' THEN NULL
-             WHEN text >= 'A' THEN IF(octet_length(text) <= 5 AND lower(text) IN ('true', 'false'), {bits["boolean"]}, 0)
-             WHEN NOT {_matches("text", SPELLINGS["int"])} THEN IF({_matches("text", SPELLINGS["double"])}, {fits["double"]}, 0)
+             WHEN text >= 'A'
+                 THEN IF(octet_length(text) <= 5 AND lower(text) IN ('true', 'false'), {bits["boolean"]}, 0)
+             WHEN NOT {_matches("text", SPELLINGS["int"])}
+                 THEN IF({_matches("text", SPELLINGS["double"])}, {fits["double"]}, 0)
              WHEN octet_length(text) <= 9 THEN {any_number}
              WHEN octet_length(text) > 18 THEN {fits["int"]} + {fits["bigint"]} + {fits["double"]}
              WHEN CAST(text AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {any_number}

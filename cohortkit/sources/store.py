@@ -109,6 +109,12 @@ class StoredTable:
         self._folder.commit({**(self._folder.latest() or {}), "schema": df.schema.jsonValue(), "parts": [part]})
         return self
 
+    def replace_appended(self, df: DataFrame) -> StoredTable:
+        """Put ``df`` in the place of all parts but the first."""
+        manifest = self._folder.require_latest()
+        self._folder.commit({**manifest, "parts": [manifest["parts"][0], self._write(df)]})
+        return self
+
     def append(self, df: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Add the rows of ``df``. A stream batch that is delivered again after a stop is ignored."""
         if batch_id is not None and self.has_batch(batch_id):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cohortkit.operators.logistic import fit_logistic
 from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.plans.admissions import distinct_records
-from cohortkit.plans.preparing import prepare_needed_columns, read_patients
+from cohortkit.plans.preparing import prepare_needed_columns
 from cohortkit.plans.uploads import Load, sorted_lines
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.runtime import new_folder
-from cohortkit.sources.tables import registry_feed
+from cohortkit.sources.tables import read_patients, registry_feed
 from cohortkit.streaming.job import StreamJob, append_rows
 
 
@@ -35,7 +35,9 @@ def score_feed(deliveries: DataFrame, patients: DataFrame, folder: str) -> Strea
     preparation, models = ModelBundle.load_or_fit(deliveries.sparkSession, f"{folder}/models", fit)
     scored = models["disease"].transform(preparation.transform(deliveries.select("record_id", "id", *ROUTINE_FEATURES)))
     # Repeats are dropped after scoring, so that only these four columns are shuffled.
-    return append_rows(distinct_records(scored.selectExpr("record_id", "id", "probability", "prediction = 1 AS alert")), folder)
+    return append_rows(
+        distinct_records(scored.selectExpr("record_id", "id", "probability", "prediction = 1 AS alert")), folder
+    )
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

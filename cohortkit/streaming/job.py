@@ -15,9 +15,11 @@ from cohortkit.operators.records import KeyedTable
 from cohortkit.runtime import small_table
 
 # No record is too late to count, so the state that tells repeats never expires and belongs on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

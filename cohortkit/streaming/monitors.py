@@ -12,10 +12,10 @@ from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.operators.preparation import KEEP_ALL_COLUMNS
 from cohortkit.operators.scaling import ZScores
 from cohortkit.plans.admissions import distinct_records
-from cohortkit.plans.preparing import profile_patients, read_patients, without_sentinels
+from cohortkit.plans.preparing import profile_patients, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
 from cohortkit.runtime import new_folder
-from cohortkit.sources.tables import registry_feed
+from cohortkit.sources.tables import read_patients, registry_feed
 from cohortkit.streaming.job import StreamJob, keep_current
 
 LATE_AFTER_HOURS = 24
@@ -37,12 +37,16 @@ def track_daily_rate(deliveries: DataFrame, folder: str) -> StreamJob:
         F.count("num").alias("diagnosed"),
         F.expr("count_if(num > 0) AS disease_cases"),
     )
-    return keep_current(daily.withColumn("disease_percent", percent("disease_cases", "diagnosed")), folder, ["recorded_on"])
+    return keep_current(
+        daily.withColumn("disease_percent", percent("disease_cases", "diagnosed")), folder, ["recorded_on"]
+    )
 
 
 def track_missing_values(deliveries: DataFrame, folder: str) -> StreamJob:
     """Per week of sending and clinical column: how many deliveries lack it. Repeats count each time."""
-    weekly = missing_profile(without_sentinels(deliveries), CLINICAL_COLUMNS, by=[utc_week("sent_at").alias("week_start")])
+    weekly = missing_profile(
+        without_sentinels(deliveries), CLINICAL_COLUMNS, by=[utc_week("sent_at").alias("week_start")]
+    )
     return keep_current(weekly.withColumnRenamed("rows", "deliveries"), folder, ["week_start", "column_name"])
 
 
@@ -54,20 +58,25 @@ def track_drift(deliveries: DataFrame, patients: DataFrame, folder: str) -> Stre
     measured = without_sentinels(deliveries).select("record_id", utc_month("sent_at").alias("month_start"), *MEASURES)
     scores = distinct_records(_baseline(patients, f"{folder}/baseline").transform(measured))
     statistics = ", ".join(
-        f"struct('{m}' AS measure, count({m}) AS records, avg({m}) AS mean_z, stddev_samp({m}) AS deviation_z)" for m in MEASURES
+        f"struct('{m}' AS measure, count({m}) AS records, avg({m}) AS mean_z, stddev_samp({m}) AS deviation_z)"
+        for m in MEASURES
     )
     monthly = scores.groupBy("month_start").agg(F.expr(f"array({statistics}) AS measures"))
-    return keep_current(monthly.selectExpr("month_start", "inline(measures)").where("records > 0"), folder, ["month_start", "measure"])
+    return keep_current(
+        monthly.selectExpr("month_start", "inline(measures)").where("records > 0"), folder, ["month_start", "measure"]
+    )
 
 
 def stream_daily_outcome_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the disease rate of each examination day current, correcting past days as late records come in."""
-    return track_daily_rate(registry_feed(spark, data_dir, "admissions"), folder or new_folder(spark, "daily-rate")).catch_up()
+    deliveries = registry_feed(spark, data_dir, "admissions")
+    return track_daily_rate(deliveries, folder or new_folder(spark, "daily-rate")).catch_up()
 
 
 def stream_missing_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch the feed's missing values week by week, and flag columns that are more than half empty."""
-    return track_missing_values(registry_feed(spark, data_dir, "admissions"), folder or new_folder(spark, "missing")).catch_up()
+    deliveries = registry_feed(spark, data_dir, "admissions")
+    return track_missing_values(deliveries, folder or new_folder(spark, "missing")).catch_up()
 
 
 def stream_measure_drift(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -12,26 +12,48 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXT, INT, LONG, DOUBLE, FLAG, MOMENT = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.bool_(), pa.timestamp("us", "UTC")
-PATIENT_FIELDS = {
-    "id": LONG, "age": INT, "sex": TEXT, "dataset": TEXT, "cp": TEXT, "trestbps": INT, "chol": INT, "fbs": FLAG,
-    "restecg": TEXT, "thalch": INT, "exang": FLAG, "oldpeak": DOUBLE, "slope": TEXT, "ca": INT, "thal": TEXT, "num": INT,
+from cohortkit.sources.tables import SCHEMAS
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "float": pa.float32(),
+    "decimal(4,1)": pa.decimal128(4, 1),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
 }
+LAB_SCHEMA = (
+    "panel_id bigint, id bigint, drawn_at timestamp, ldl double, hdl double, triglycerides double, glucose double, "
+    "creatinine double, crp double, troponin double, bnp double, homocysteine double, bmi float, hba1c decimal(4,1), "
+    "platelets bigint, ejection_pct int, dilution int, analyzer string, smoker string, drug_code string, "
+    "referrer string, fasting boolean, hemolyzed boolean, note string"
+)
 FIELDS = {
-    "patients": PATIENT_FIELDS,
-    "admissions": {"record_id": LONG, "recorded_at": MOMENT, "sent_at": MOMENT, **PATIENT_FIELDS},
-    "upload_lines": {"file_id": LONG, "line_no": INT, "line": TEXT},
-    "screenings": {"screening_id": LONG, "id": LONG, "tool": TEXT, "score": DOUBLE, "grade": INT},
-    "lab_panels": {
-        "panel_id": LONG, "id": LONG, "drawn_at": MOMENT, "ldl": DOUBLE, "hdl": DOUBLE, "triglycerides": DOUBLE,
-        "glucose": DOUBLE, "creatinine": DOUBLE, "crp": DOUBLE, "troponin": DOUBLE, "bnp": DOUBLE,
-        "homocysteine": DOUBLE, "bmi": pa.float32(), "hba1c": pa.decimal128(4, 1), "platelets": LONG,
-        "ejection_pct": INT, "dilution": INT, "analyzer": TEXT, "smoker": TEXT, "drug_code": TEXT, "referrer": TEXT,
-        "fasting": FLAG, "hemolyzed": FLAG, "note": TEXT,
-    },
+    table: {name: ARROW_TYPES[data_type] for name, data_type in map(str.split, schema.split(", "))}
+    for table, schema in {**SCHEMAS, "lab_panels": LAB_SCHEMA}.items()
 }
-HEADER = ",".join(PATIENT_FIELDS)
-ODD_TEXTS = ["", " ", "it's", 'a "b"', "back\\slash", "${spark.master}", "é", "é", "Ａ", "\U0001f600", "x" * 600]
+HEADER = ",".join(FIELDS["patients"])
+ODD_FIELDS = [
+    *"? 1.5 +7 -0 007 1e3 .5 5. . 1e 1e999 NaN Infinity 1d 0x1F ٣ yes tRuE falſe".split(),
+    *"2147483648 -2147483648 9223372036854775808 00000000000000000000001".split(),
+    *[" 1", "1 ", '""', '"12"', '"1,5"', '"a""b"', 'a"b', '"a', ",", "1\r", "a\nb", "\0"],
+]
+OUT_OF_RANGE = {"age": [0, 140], "chol": [-1], "trestbps": [-5], "ca": [4], "num": [-1, 9], "slope": ["new"]}
+ODD_TEXTS = [
+    "",
+    " ",
+    "it's",
+    'a "b"',
+    "back\\slash",
+    "${spark.master}",
+    "\xe9",
+    "e\u0301",
+    "Ａ",
+    "\U0001f600",
+    "x" * 600,
+]
 GAPS = [None, math.nan, math.inf, -math.inf]
 PATIENTS = 900
 FIRST_ID = 10**10
@@ -44,7 +66,9 @@ def write_table(folder, name, rows, files=1):
     path.mkdir(parents=True, exist_ok=True)
     share, first = math.ceil(len(rows) / files), len(list(path.iterdir()))
     for number in range(files):
-        pq.write_table(table.slice(number * share, share), path / f"part-{first + number}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(table.slice(number * share, share), folder / "draft")
+        (folder / "draft").rename(path / f"part-{first + number}.parquet")
 
 
 def write_awkward_tables(folder):
@@ -60,11 +84,17 @@ def admissions(rng):
     records = []
     for number in range(500):
         recorded = datetime(2025, 2, 20, tzinfo=UTC) + timedelta(hours=rng.randrange(0, 1200, 6))
-        patient = rng.choice([7, FIRST_ID + rng.randrange(400), _sometimes(rng, 0.1, [None], FIRST_ID + rng.randrange(60))])
+        patient = rng.choice(
+            [7, FIRST_ID + rng.randrange(400), _sometimes(rng, 0.1, [None], FIRST_ID + rng.randrange(60))]
+        )
         delay = rng.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(weeks=6)])
-        record = {"record_id": number, "recorded_at": _sometimes(rng, 0.1, [None], recorded), "sent_at": recorded + delay}
+        record = {
+            "record_id": number,
+            "recorded_at": _sometimes(rng, 0.1, [None], recorded),
+            "sent_at": recorded + delay,
+        }
         record |= _examination(rng, patient)
-        for name, values in {"age": [0, 140], "chol": [-1], "trestbps": [-5], "ca": [4], "num": [-1, 9], "slope": ["new"]}.items():
+        for name, values in OUT_OF_RANGE.items():
             record[name] = _sometimes(rng, 0.05, values, record[name])
         records.append(record)
     deliveries = records + rng.sample(records, 100) + [records[1]] * 300
@@ -73,9 +103,6 @@ def admissions(rng):
 
 
 def upload_lines(rng):
-    damage = ["?", " 1", "1 ", "1.5", "+7", "-0", "007", "1e3", ".5", "5.", ".", "1e", "1e999", "NaN", "Infinity", "1d", "0x1F",
-              "2147483648", "-2147483648", "9223372036854775808", "٣", "yes", "tRuE", "falſe", '""', '"12"', '"1,5"',
-              '"a""b"', 'a"b', '"a', ",", "1\r", "a\nb", "\0"]
     rows = []
     for file_id, length in enumerate([300, 0, 1, 2, 3, *[12] * 40]):
         lines = [rng.choice([HEADER, HEADER, HEADER.upper(), HEADER + " ", "1,2,,,,,,,,,,,,,,"])]
@@ -83,7 +110,7 @@ def upload_lines(rng):
             values = {**_examination(rng, rng.choice([number, FIRST_ID + number])), "oldpeak": rng.choice([0, 1.5])}
             fields = ["" if value is None else rng.choice(["{}", '"{}"']).format(value) for value in values.values()]
             if rng.random() < 0.4:
-                fields[rng.randrange(16)] = rng.choice(damage)
+                fields[rng.randrange(16)] = rng.choice(ODD_FIELDS)
             lines.append(_sometimes(rng, 0.08, ["", " ", HEADER, "," * 15, "," * 9000, lines[-1]], ",".join(fields)))
         first_line = 2 if file_id == 4 else 1
         rows += [{"file_id": file_id, "line_no": number, "line": line} for number, line in enumerate(lines, first_line)]
@@ -95,7 +122,9 @@ def screenings(rng):
     rows = []
     for number in range(1500):
         tool = rng.choice(["fine", "fine", "coarse", "Coarse", ""])
-        score = rng.choice([0.5, rng.gauss(0, 1), rng.gauss(0, 1)]) if tool == "fine" else rng.choice([0.0, -0.0, 1.0, 2.0])
+        score = rng.choice([0.5, rng.gauss(0, 1), rng.gauss(0, 1)]) if tool == "fine" else rng.choice(
+            [0.0, -0.0, 1.0, 2.0]
+        )
         rows.append(
             {
                 "screening_id": number,
@@ -146,8 +175,12 @@ def _examination(rng, patient):
     values = {
         "age": rng.randrange(30, 70) + 4 * severity,
         "sex": _sometimes(rng, 0.1, ODD_TEXTS, rng.choice(["Female", "Female", "Male"])),
-        "dataset": rng.choice(["Main, North", f"site {rng.randrange(40)}", rng.choice([*ODD_TEXTS, f"only {patient}"])]),
-        "cp": rng.choice(["asymptomatic", "typical angina" if severity else "non-anginal", f"other {rng.randrange(150)}"]),
+        "dataset": rng.choice(
+            ["Main, North", f"site {rng.randrange(40)}", rng.choice([*ODD_TEXTS, f"only {patient}"])]
+        ),
+        "cp": rng.choice(
+            ["asymptomatic", "typical angina" if severity else "non-anginal", f"other {rng.randrange(150)}"]
+        ),
         "trestbps": rng.choice([0, 120, 120, rng.randrange(90, 2200)]),
         "chol": rng.choice([0, 0, None, rng.randrange(100, 400), rng.randrange(100, 400)]),
         "fbs": False,

@@ -30,6 +30,11 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -7,6 +7,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from cohortkit.runtime import small_table
+
 TABLES = ["patients", "upload_lines", "admissions", "lab_panels", "screenings"]
 
 
@@ -37,6 +39,15 @@ def assert_same_rows(actual, expected, ordered=False):
         assert _is_close(tuple(found), tuple(wanted)), f"{found} is not {wanted}"
 
 
+def table(spark, schema, rows):
+    """A DataFrame of tuples, or of plain values if it has one column."""
+    return small_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+
+def frame(df):
+    return df.toArrow().to_pandas()
+
+
 def column(df, name):
     return df.select(name).toArrow().column(0).to_pylist()
 

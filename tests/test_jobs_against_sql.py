@@ -23,13 +23,20 @@ from tests.support import assert_matches_sql
 
 BATCH_MODULES = [uploads, preparing, exploration, reports, features, laboratory, screening, sites, admissions]
 MODULES = [*BATCH_MODULES, extracts, summaries, intake, monitors, current_patients]
-SORTED_JOBS = {reports.rate_by_age_band, extracts.patients_by_severity, extracts.first_patients, summaries.pain_types_in_order}
+SORTED_JOBS = {
+    reports.rate_by_age_band,
+    extracts.patients_by_severity,
+    extracts.first_patients,
+    summaries.pain_types_in_order,
+}
 
 CASES = [
     pytest.param(job, sql, id=name)
     for module in MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and (sql := getattr(import_module(f"{module.__name__}_sql"), name.upper(), None))
+    if job.__module__ == module.__name__ and (
+        sql := getattr(import_module(f"{module.__name__}_sql"), name.upper(), None)
+    )
 ]
 
 
