@@ -43,6 +43,10 @@ def sql_double(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    return f"CAST(array({', '.join(map(sql_double, values))}) AS ARRAY<DOUBLE>)"
+
+
 def sql_is_finite(expression: str) -> str:
     """False for NaN and the infinities, and null for null. Spark sorts NaN above infinity."""
     return f"(abs({expression}) < CAST('inf' AS DOUBLE))"

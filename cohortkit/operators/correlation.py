@@ -76,7 +76,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], typical: Sequence[
     """
     names = [f"c{position}" for position in range(len(columns))]
     doubles = df.selectExpr(*[f"CAST({sql_name(column)} AS DOUBLE) AS {name}" for column, name in zip(columns, names)])
-    marked = doubles.selectExpr("*", f"coalesce({sql_is_finite(' + '.join(names))}, false) AS complete")
+    marked = doubles.selectExpr("*", f"coalesce({sql_is_finite(' + '.join([*names, '0D']))}, false) AS complete")
     if typical is None:
         typical = marked.where("complete").first() or [0] * len(names)
     shifted = [

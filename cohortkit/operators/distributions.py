@@ -17,13 +17,13 @@ from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_double, sql_name
+from cohortkit.functions.columns import sql_double, sql_doubles
 from cohortkit.functions.values import finite
 from cohortkit.operators.reshape import melt, slot_text, with_every_slot
 from cohortkit.runtime import cached
@@ -97,12 +97,22 @@ class Distribution:
         """An upper bound on the number of distinct usable values."""
         return sum(1 if bucket.low == bucket.high else bucket.rows for bucket in self.buckets)
 
-    def rank_of(self, share: float) -> int:
-        """The rank, from 1, of the lower quantile at ``share``."""
-        return max(math.ceil(self.usable * share), 1)
+    def bucket_at(self, share: float) -> Bucket:
+        """The bucket that holds the lower quantile at ``share``."""
+        return self.buckets[bisect_left(self._last_ranks, math.ceil(self.usable * share))]
 
-    def bucket_at(self, rank: int) -> Bucket:
-        return self.buckets[bisect_left(self._last_ranks, rank)]
+    def too_wide(self, shares: Sequence[float], rank_error: float) -> list[Bucket]:
+        """The buckets of these quantiles that hold several values, and more rows than the error allows."""
+        wanted = {self.bucket_at(share) for share in shares}
+        return sorted(
+            bucket for bucket in wanted if bucket.low < bucket.high and bucket.rows > rank_error * self.usable
+        )
+
+    def with_cells(self, wide: Sequence[Bucket], cells: Sequence[Bucket]) -> Distribution:
+        """The same distribution, with finer ``cells`` in the place of its ``wide`` buckets."""
+        return replace(
+            self, buckets=tuple(sorted([*(bucket for bucket in self.buckets if bucket not in wide), *cells]))
+        )
 
     def filled(self, value: float) -> Distribution:
         """The distribution once every gap has taken ``value``, which must be an observed value."""
@@ -136,30 +146,11 @@ def quantiles(
     A value may stand up to ``rank_error * n`` ranks too low. Allowing 1% nearly always saves the
     second scan. With or without it, the result does not depend on how the rows are partitioned.
     """
-    known = {column: distribution for column, distribution in distributions.items() if distribution.usable}
-
-    def wanted(column: str) -> list[Bucket]:
-        return [known[column].bucket_at(known[column].rank_of(share)) for share in shares]
-
-    def too_wide() -> dict[str, set[Bucket]]:
-        wide = {
-            column: {b for b in wanted(column) if b.low < b.high and b.rows > rank_error * known[column].usable}
-            for column in known
-        }
-        return {column: buckets for column, buckets in wide.items() if buckets}
-
-    if wide := too_wide():
-        columns = list(wide)
-        candidates = _values_within(df, wide)
-        several_passes = any(bucket.rows > CELLS_PER_BUCKET // 64 for buckets in wide.values() for bucket in buckets)
-        with cached(candidates) if several_passes else nullcontext():
-            while wide:
-                cells = _split(candidates, [wide.get(column, set()) for column in columns])
-                for column, buckets in wide.items():
-                    others = [bucket for bucket in known[column].buckets if bucket not in buckets]
-                    known[column] = replace(known[column], buckets=tuple(sorted(others + cells[columns.index(column)])))
-                wide = too_wide()
-    return {column: [bucket.low for bucket in wanted(column)] for column in known}
+    columns = [column for column, distribution in distributions.items() if distribution.usable]
+    unsure = [column for column in columns if distributions[column].too_wide(shares, rank_error)]
+    narrowed = _narrow(melt(df, unsure, "double"), [distributions[c] for c in unsure], shares, rank_error) if unsure else []
+    known = {**distributions, **dict(zip(unsure, narrowed))}
+    return {column: [known[column].bucket_at(share).low for share in shares] for column in columns}
 
 
 def medians(df: DataFrame, distributions: Mapping[str, Distribution], rank_error: float = 0.0) -> dict[str, float]:
@@ -197,30 +188,31 @@ def _summary_by_slot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _values_within(df: DataFrame, buckets: Mapping[str, set[Bucket]]) -> DataFrame:
-    """The melted values that lie in the given buckets of their column."""
-    masked = []
-    for column, wanted in buckets.items():
-        value = f"CAST({sql_name(column)} AS DOUBLE)"
-        inside = " OR ".join(_holds(bucket, value) for bucket in sorted(wanted))
-        masked.append(f"IF({inside}, {value}, NULL) AS {sql_name(column)}")
-    return melt(df.selectExpr(*masked), list(buckets), "double").where("value IS NOT NULL")
-
-
-def _split(values: DataFrame, buckets_by_slot: Sequence[set[Bucket]]) -> dict[int, list[Bucket]]:
-    """Count the values of the given buckets in cells of equal width."""
-    ranges = [(slot, bucket) for slot, buckets in enumerate(buckets_by_slot) for bucket in sorted(buckets)]
-    branches = [
-        f"WHEN slot = {slot} AND {_holds(bucket, 'value')} THEN {number * (CELLS_PER_BUCKET + 1)}"
-        f" + floor((value - {sql_double(bucket.low)}) / {sql_double(bucket.high - bucket.low)} * {CELLS_PER_BUCKET})"
-        for number, (slot, bucket) in enumerate(ranges)
-    ]
-    inside = values.selectExpr("*", f"CASE {' '.join(branches)} END AS cell").where("cell IS NOT NULL")
-    return _count_buckets(inside, "cell")
-
-
-def _holds(bucket: Bucket, value: str) -> str:
-    return f"({value} >= {sql_double(bucket.low)} AND {value} <= {sql_double(bucket.high)})"
+def _narrow(
+    values: DataFrame, by_slot: list[Distribution], shares: Sequence[float], rank_error: float
+) -> list[Distribution]:
+    """Count the buckets that are too wide in finer cells, until none is."""
+    wide = [distribution.too_wide(shares, rank_error) for distribution in by_slot]
+    candidates = _in_cells(values, wide).drop("cell")
+    one_pass_is_likely = all(bucket.rows < CELLS_PER_BUCKET / 32 for buckets in wide for bucket in buckets)
+    with nullcontext(values) if one_pass_is_likely else cached(candidates) as source:
+        while any(wide):
+            cells = _count_buckets(_in_cells(source, wide), "cell")
+            by_slot = [distribution.with_cells(wide[slot], cells[slot]) for slot, distribution in enumerate(by_slot)]
+            wide = [distribution.too_wide(shares, rank_error) for distribution in by_slot]
+    return by_slot
+
+
+def _in_cells(values: DataFrame, buckets_by_slot: Sequence[Sequence[Bucket]]) -> DataFrame:
+    """The values that lie in the given buckets of their slot, with the number of their equal-width ``cell``."""
+    no_bucket = Bucket(low=1.0, high=0.0, rows=0, mean=0.0, variance=0.0)
+    branches = []
+    for number, buckets in enumerate(zip_longest(*buckets_by_slot, fillvalue=no_bucket)):
+        low = f"{sql_doubles(bucket.low for bucket in buckets)}[slot]"
+        high = f"{sql_doubles(bucket.high for bucket in buckets)}[slot]"
+        cell = f"floor((value - {low}) / ({high} - {low}) * {CELLS_PER_BUCKET})"
+        branches.append(f"WHEN value >= {low} AND value <= {high} THEN {number * (CELLS_PER_BUCKET + 1)} + {cell}")
+    return values.selectExpr("*", f"CASE {' '.join(branches)} END AS cell").where("cell IS NOT NULL")
 
 
 def _count_buckets(values: DataFrame, key: str) -> dict[int, list[Bucket]]:

@@ -12,7 +12,7 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_double, sql_name
+from cohortkit.functions.columns import sql_double, sql_doubles, sql_name
 from cohortkit.operators.newton import Derivatives, examples_of, minimize, pack, sum_derivatives
 from cohortkit.runtime import cached, small_table, spread
 from cohortkit.sources.store import VersionedFolder
@@ -131,7 +131,7 @@ class _Regression:
         )
 
     def _derive(self, coefficients: np.ndarray) -> Derivatives:
-        tried = self._blocks.selectExpr("*", f"array({', '.join(map(sql_double, coefficients))}) AS coefficients")
+        tried = self._blocks.selectExpr("*", f"{sql_doubles(coefficients)} AS coefficients")
         totals = [total for _, _, total in sorted(sum_derivatives(tried).collect())]
         if not totals:
             raise ValueError("There is no row with a known label to learn from.")

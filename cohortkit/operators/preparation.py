@@ -25,8 +25,6 @@ from cohortkit.operators.scaling import Scale, ZScores
 from cohortkit.runtime import concurrently, small_table
 from cohortkit.sources.store import VersionedFolder
 
-KEEP_ALL_COLUMNS = 100
-
 
 class Preparation(Model):
     """Prepares any rows with what was learned from one table. Columns it does not know pass through."""
@@ -139,9 +137,15 @@ class TableProfile:
         """The distributions after filling, of those of ``columns`` that have values."""
         return {c: self.distributions[c].filled(self.medians[c]) for c in columns if c in self.medians}
 
-    def preparation(self, standardize: Collection[str] = (), max_null_percent: float = MAX_NULL_PERCENT) -> Preparation:
+    def preparation(
+        self,
+        standardize: Collection[str] = (),
+        always_keep: Collection[str] = (),
+        max_null_percent: float = MAX_NULL_PERCENT,
+    ) -> Preparation:
         nulls = {column: found.nulls for column, found in {**self.distributions, **self.levels}.items()}
-        dropped = [column for column in nulls if is_too_sparse(nulls[column], self.rows, max_null_percent)]
+        sparse = [column for column in nulls if is_too_sparse(nulls[column], self.rows, max_null_percent)]
+        dropped = [column for column in sparse if column not in always_keep]
         numbers = [column for column in self.distributions if column not in dropped]
         levels = {column: found for column, found in self.levels.items() if column not in dropped}
         fills = {
@@ -176,22 +180,26 @@ def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude:
 
 
 class Preparer(Estimator):
-    """Learns a ``Preparation`` for every numeric, text and boolean column that is not in ``exclude``."""
+    """Learns a ``Preparation`` for every numeric, text and boolean column that is not in ``exclude``.
+
+    The columns in ``always_keep`` are filled however sparse they are.
+    """
 
     def __init__(
         self,
         standardize: Collection[str] = (),
         zero_is_missing: Collection[str] = (),
         exclude: Collection[str] = (),
+        always_keep: Collection[str] = (),
         max_null_percent: float = MAX_NULL_PERCENT,
     ) -> None:
         super().__init__()
         self.standardize, self.zero_is_missing = standardize, zero_is_missing
-        self.exclude, self.max_null_percent = exclude, max_null_percent
+        self.exclude, self.always_keep, self.max_null_percent = exclude, always_keep, max_null_percent
 
     def _fit(self, dataset: DataFrame) -> Preparation:
         profile = profile_table(dataset, self.zero_is_missing, self.exclude)
-        return profile.preparation(self.standardize, self.max_null_percent)
+        return profile.preparation(self.standardize, self.always_keep, self.max_null_percent)
 
 
 def _first_and_all(levels: list[str]) -> tuple[str | None, list[str]]:

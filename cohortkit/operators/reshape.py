@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_double, sql_name, sql_texts
+from cohortkit.functions.columns import sql_doubles, sql_name, sql_texts
 
 
 def melt(df: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -27,7 +27,7 @@ def slot_text(texts: Iterable[str]) -> Column:
 
 def slot_number(numbers: Iterable[float]) -> Column:
     """The entry of ``numbers``, such as the column means, that belongs to the row's slot."""
-    return F.expr(f"CAST(array({', '.join(map(sql_double, numbers))}) AS ARRAY<DOUBLE>)[slot]")
+    return F.expr(f"{sql_doubles(numbers)}[slot]")
 
 
 def slots(df: DataFrame, count: int) -> DataFrame:

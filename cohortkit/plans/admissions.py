@@ -15,7 +15,7 @@ from cohortkit.operators.model_bundle import ModelBundle
 from cohortkit.operators.records import KeyedTable, with_broken_rules
 from cohortkit.plans.features import features_of
 from cohortkit.plans.models import LEARNERS
-from cohortkit.plans.preparing import fit_needed_columns, prepare
+from cohortkit.plans.preparing import fit_columns, prepare
 from cohortkit.registry import ADMISSION_RULES, RECORD_VERSION, ROUTINE_CATEGORIES, ROUTINE_FEATURES
 from cohortkit.runtime import new_folder
 from cohortkit.sources.store import store
@@ -50,7 +50,7 @@ def merge_into_patients(patients: DataFrame, batches: Iterable[DataFrame], table
 
 def train_forests(patients: DataFrame) -> ModelBundle:
     """The preparation, the ``disease`` forest and the ``severity`` forest, all learned from every patient."""
-    prepared = prepare(patients)
+    prepared = prepare(patients, needed=["num"])
     forests = train_all(prepared.rows, features_of(prepared), list(SCORING_FORESTS.values()))
     return ModelBundle(prepared.preparation, dict(zip(SCORING_FORESTS, forests)))
 
@@ -71,7 +71,7 @@ def validate_admissions(spark: SparkSession, data_dir: str, folder: str | None =
 
 def prepare_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the records with what was learned from the patients, and count their unseen categories."""
-    preparation = fit_needed_columns(read_patients(spark, data_dir), ROUTINE_FEATURES)
+    preparation = fit_columns(read_patients(spark, data_dir), ROUTINE_FEATURES).require(ROUTINE_FEATURES)
     prepared = preparation.transform(read_admissions(spark, data_dir).select("record_id", *ROUTINE_FEATURES))
     unseen = " + ".join(f"CAST({column} = {preparation.codes.sizes[column]} AS INT)" for column in ROUTINE_CATEGORIES)
     return distinct_records(prepared).selectExpr("record_id", *ROUTINE_FEATURES, f"{unseen} AS unseen")

@@ -33,12 +33,15 @@ FROM ({densities(stacked("SELECT '@' AS measure, @ AS x FROM scaled WHERE @ NOT
 CORRELATION_MATRIX = f"""
 WITH {PREPARATION},
 numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM scaled),
-cells AS (
-    SELECT * FROM ({stacked("SELECT row_no, '@' AS column_name, @::DOUBLE AS x FROM numbered", CLINICAL)})
-    WHERE column_name IN (SELECT column_name FROM ({MISSING_VALUE_PROFILE}) WHERE kept))
-SELECT a.column_name AS column_a, b.column_name AS column_b,
-       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
-FROM cells a JOIN cells b USING (row_no) GROUP BY ALL"""
+cells AS ({stacked("SELECT row_no, '@' AS column_name, @::DOUBLE AS x FROM numbered", CLINICAL)}),
+kept AS (SELECT list(column_name) AS names FROM ({MISSING_VALUE_PROFILE}) WHERE kept)
+SELECT column_a, column_b, correlation
+FROM (SELECT column_a, unnest(names) AS column_b FROM (SELECT unnest(names) AS column_a, names FROM kept))
+LEFT JOIN (
+    SELECT a.column_name AS column_a, b.column_name AS column_b,
+           CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS correlation
+    FROM cells a JOIN cells b USING (row_no) GROUP BY ALL
+) USING (column_a, column_b)"""
 
 
 def _ranges(measure: str, band: str, labels: str) -> str:

@@ -62,7 +62,7 @@ class SiteValidation(NamedTuple):
 
 def fit_pipeline(patients: DataFrame) -> PipelineModel:
     """Learn a preparation and a logistic model from these patients alone, as one model that scores raw rows."""
-    prepared = prepare(patients)
+    prepared = prepare(patients, needed=["num"])
     return PipelineModel([prepared.preparation, fit_logistic(prepared.rows, features_of(prepared).names, "target")])
 
 
@@ -219,7 +219,7 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
 def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The severity tree of all patients as rules in clinical units, with the patients at each node."""
     patients = read_patients(spark, data_dir)
-    unscaled = profile_patients(patients).preparation(standardize=())
+    unscaled = profile_patients(patients).preparation(standardize=(), always_keep=["num"])
     tree = train(
         unscaled.transform(patients), Features.of(unscaled, exclude=["num"]), LEARNERS["decision_tree_multiclass"]
     )
@@ -227,7 +227,7 @@ def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared_and_split(spark: SparkSession, data_dir: str) -> Prepared:
-    rows, preparation = prepare(read_patients(spark, data_dir))
+    rows, preparation = prepare(read_patients(spark, data_dir), needed=["num"])
     return Prepared(with_split(spread(rows.drop("age_group"))), preparation)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import conform
 from cohortkit.functions.values import band, binarize
 from cohortkit.operators.missing import missing_profile, sentinel_to_null
-from cohortkit.operators.preparation import KEEP_ALL_COLUMNS, Preparation, Preparer, TableProfile, profile_table
+from cohortkit.operators.preparation import Preparation, Preparer, TableProfile, profile_table
 from cohortkit.registry import AGE_BANDS, CLINICAL_COLUMNS, MEASURES, ZERO_IS_MISSING
 from cohortkit.runtime import new_folder
 from cohortkit.sources.store import store
@@ -50,25 +50,24 @@ def profile_patients(patients: DataFrame, columns: Sequence[str] = CLINICAL_COLU
     return profile_table(patients.selectExpr(*columns), ZERO_IS_MISSING)
 
 
-def fit_preparation(patients: DataFrame) -> Preparation:
+def fit_preparation(patients: DataFrame, always_keep: Sequence[str] = ()) -> Preparation:
     """Learn to prepare all clinical columns, dropping those that are more than half empty."""
-    return Preparer(MEASURES, ZERO_IS_MISSING).fit(patients.selectExpr(*CLINICAL_COLUMNS))
+    return Preparer(MEASURES, ZERO_IS_MISSING, always_keep=always_keep).fit(patients.selectExpr(*CLINICAL_COLUMNS))
 
 
-def fit_needed_columns(patients: DataFrame, columns: Sequence[str]) -> Preparation:
-    """Learn to prepare just these columns, however sparse. One without any value is an error."""
-    preparer = Preparer(MEASURES, ZERO_IS_MISSING, max_null_percent=KEEP_ALL_COLUMNS)
-    return preparer.fit(patients.selectExpr(*columns)).require(columns)
+def fit_columns(patients: DataFrame, columns: Sequence[str]) -> Preparation:
+    """Learn to prepare just these columns, however sparse they are."""
+    return Preparer(MEASURES, ZERO_IS_MISSING, always_keep=columns).fit(patients.selectExpr(*columns))
 
 
-def prepare(patients: DataFrame) -> Prepared:
-    """The analysis table: ``id`` and every clinical column that is complete enough."""
-    return Prepared.by(fit_preparation(patients), patients.drop("dataset"))
+def prepare(patients: DataFrame, needed: Sequence[str] = ()) -> Prepared:
+    """The analysis table: ``id``, the ``needed`` columns, and every other that is complete enough."""
+    return Prepared.by(fit_preparation(patients, needed).require(needed), patients.drop("dataset"))
 
 
 def prepare_needed_columns(patients: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Prepared:
     """The part of the analysis table that one job needs, so that no other column is read."""
-    return Prepared.by(fit_needed_columns(patients, columns), patients.selectExpr(*keep, *columns))
+    return Prepared.by(fit_columns(patients, columns).require(columns), patients.selectExpr(*keep, *columns))
 
 
 def with_outcome_and_age_band(scaled: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cohortkit.operators.logistic import INTERCEPT
 from cohortkit.operators.missing import missing_profile
 from cohortkit.operators.ordering import number_within, top_k
 from cohortkit.operators.reshape import melt, slot_text
-from cohortkit.plans.preparing import prepare_needed_columns, without_sentinels
+from cohortkit.plans.preparing import Prepared, fit_columns, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
 from cohortkit.sources.tables import read_patients
 
@@ -93,7 +93,8 @@ def site_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small ridge logistic model for every site: how its five measures change the odds of disease there."""
-    prepared = prepare_needed_columns(read_patients(spark, data_dir), [*MEASURES, "num"], keep=["dataset"])
+    patients = read_patients(spark, data_dir)
+    prepared = Prepared.by(fit_columns(patients, [*MEASURES, "num"]), patients)
     terms = fit_per_group(prepared.rows, "dataset", MEASURES, "target").selectExpr(
         "dataset", "rows AS patients", "posexplode(coefficients) AS (slot, coefficient)"
     )

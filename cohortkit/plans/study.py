@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.columns import conform
-from cohortkit.operators.preparation import KEEP_ALL_COLUMNS
 from cohortkit.plans import reports
 from cohortkit.plans.exploration import prepared_correlations, standardized_densities, standardized_histograms
 from cohortkit.plans.features import with_split
@@ -16,7 +15,7 @@ from cohortkit.plans.models import compare_models
 from cohortkit.plans.preparing import PREPARED_VIEW, Prepared, missing_values, profile_patients
 from cohortkit.plans.uploads import Load, load_folder
 from cohortkit.registry import MEASURES
-from cohortkit.runtime import concurrently
+from cohortkit.runtime import concurrently, spread
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import publish
 
@@ -43,19 +42,25 @@ def run_study(spark: SparkSession, csv_folder: str, output_folder: str, line_end
     """
     load = load_folder(spark, csv_folder, f"{output_folder}/uploads", line_end)
     profile = profile_patients(load.patients)
-    # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
-    prepared = Prepared.by(
-        profile.preparation(MEASURES), with_split(load.patients, load.patients.columns).drop("dataset")
-    )
-    publish(prepared.rows.drop("held_out"), PREPARED_VIEW)
-    # A report fills the columns it needs even if they are too sparse for the models.
-    reported = Prepared.by(profile.preparation(MEASURES, KEEP_ALL_COLUMNS).require(REPORTED_COLUMNS), load.patients)
+    patients = load.patients.drop("dataset")
+    prepared = Prepared.by(profile.preparation(MEASURES), patients)
+    publish(prepared.rows, PREPARED_VIEW)
+
+    def keeping(needed: Sequence[str]) -> Prepared:
+        """Reports and models fill the columns that they cannot do without, even if those are sparse."""
+        if set(needed).isdisjoint(prepared.preparation.dropped):
+            return Prepared(prepared.rows, prepared.preparation.require(needed))
+        return Prepared.by(profile.preparation(MEASURES, needed).require(needed), patients)
+
+    reported, labelled = keeping(REPORTED_COLUMNS), keeping(["num"])
 
     def deliver(name: str, compute: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         return {name: store(compute(), f"{output_folder}/{name}")}
 
     def deliver_models() -> dict[str, DataFrame]:
-        comparison = compare_models(prepared, f"{output_folder}/predictions")
+        # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
+        split = with_split(spread(labelled.rows), key=labelled.rows.columns)
+        comparison = compare_models(Prepared(split, labelled.preparation), f"{output_folder}/predictions")
         forest = comparison.classifiers["random_forest_binary"]
         return {
             **deliver("model_comparison", lambda: comparison.scores),

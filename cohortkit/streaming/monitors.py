@@ -9,10 +9,9 @@ from cohortkit.functions.dates import hours_between, utc_day, utc_month, utc_wee
 from cohortkit.functions.values import percent
 from cohortkit.operators.missing import missing_profile
 from cohortkit.operators.model_bundle import ModelBundle
-from cohortkit.operators.preparation import KEEP_ALL_COLUMNS
 from cohortkit.operators.scaling import ZScores
 from cohortkit.plans.admissions import distinct_records
-from cohortkit.plans.preparing import profile_patients, without_sentinels
+from cohortkit.plans.preparing import fit_columns, without_sentinels
 from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
 from cohortkit.runtime import new_folder
 from cohortkit.sources.tables import read_patients, registry_feed
@@ -89,6 +88,6 @@ def _baseline(patients: DataFrame, path: str) -> ZScores:
     """The patients' scales as of the first run, so that a resumed stream keeps comparing like with like."""
 
     def fit() -> ModelBundle:
-        return ModelBundle(profile_patients(patients, MEASURES).preparation(MEASURES, KEEP_ALL_COLUMNS), models={})
+        return ModelBundle(fit_columns(patients, MEASURES), models={})
 
     return ModelBundle.load_or_fit(patients.sparkSession, path, fit).preparation.scores
