@@ -21,6 +21,15 @@ def columns_of(df: DataFrame, kind: tuple[type, ...], exclude: Collection[str] =
     return [field.name for field in df.schema if isinstance(field.dataType, kind) and field.name not in exclude]
 
 
+def column_roles(df: DataFrame, identifiers: Collection[str] = ()) -> dict[str, str]:
+    """How cleaning and coding treat each column: as an "identifier", "measure", "category" or "other"."""
+    return {
+        **{column: "identifier" if column in identifiers else "other" for column in df.columns},
+        **dict.fromkeys(columns_of(df, NUMERIC, exclude=identifiers), "measure"),
+        **dict.fromkeys(columns_of(df, CATEGORICAL, exclude=identifiers), "category"),
+    }
+
+
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. Those that ``df`` lacks are null."""
     present = set(df.columns)

@@ -127,35 +127,34 @@ class Classifier(Model):
 
 def train(df: DataFrame, features: Features, learner: Learner) -> Classifier:
     """Fit one learner on the rows whose label is not null."""
-    return train_all(df, features, [learner])[0]
+    (classifier,) = train_all(df, features, {learner.algorithm: learner}).values()
+    return classifier
 
 
-def train_all(df: DataFrame, features: Features, learners: Sequence[Learner]) -> list[Classifier]:
+def train_all(df: DataFrame, features: Features, learners: Mapping[str, Learner]) -> dict[str, Classifier]:
     """Fit several learners side by side, on the rows in which all their labels are known.
 
     Learners of the same task share one cached copy of the feature vectors.
     """
-    spark = df.sparkSession
-    labels, tasks = sorted({learner.label for learner in learners}), {learner.task for learner in learners}
+    labels = sorted({learner.label for learner in learners.values()})
+    tasks = {learner.task for learner in learners.values()}
     rows = spread(df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels))
-    scaled, *classes = concurrently(
-        spark,
+    classes, inputs = concurrently(
+        df.sparkSession,
         [
-            lambda: features.scaled_over(rows) if BINARY in tasks else None,
-            *[partial(_classes_of, rows, label) for label in labels],
+            lambda: {label: _classes_of(rows, label) for label in labels},
+            lambda: {task: features.scaled_over(rows) if task == BINARY else features for task in tasks},
         ],
     )
-    features_for, classes_of = {BINARY: scaled, MULTICLASS: features}, dict(zip(labels, classes))
+    vectors = {task: inputs[task].assemble(rows).select("features", *labels) for task in tasks}
+
+    def fit(learner: Learner) -> Classifier:
+        return _fit(learner, vectors[learner.task], inputs[learner.task], classes[learner.label])
+
     with ExitStack() as caches:
-        vectors = {
-            task: caches.enter_context(cached(features_for[task].assemble(rows).select("features", *labels)))
-            for task in tasks
-        }
-        fits = [
-            partial(_fit, each, vectors[each.task], features_for[each.task], classes_of[each.label])
-            for each in learners
-        ]
-        return concurrently(spark, fits)
+        for table in vectors.values():
+            caches.enter_context(cached(table))
+        return dict(zip(learners, concurrently(df.sparkSession, [partial(fit, each) for each in learners.values()])))
 
 
 def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list[int]) -> Classifier:

@@ -5,19 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.values import hash_key, is_finite
-from cohortkit.operators.distributions import Distribution, Moments, quantiles
-from cohortkit.operators.reshape import melt, slot_number, slot_text, slots
+from cohortkit.functions.values import hash_key
+from cohortkit.operators.distributions import Distribution, Moments, counted_values, moments, quantiles, usable_values
+from cohortkit.operators.reshape import slot_number, slot_text, slots
 
 MAX_BINS = 1000
 CURVE_POINTS = 200
 
 # Twelve bandwidths from its centre, a Gaussian kernel has fallen to 5e-32 of its peak.
 KERNEL_REACH = 12
-# Merging the values within 1/64 of a bandwidth changes a kernel by under 0.5% anywhere in its reach.
+# Merging the values within 1/64 of a bandwidth changes their sum by under 0.5% anywhere in reach.
 CELLS_PER_BANDWIDTH = 64
 
 
@@ -37,62 +37,79 @@ def histograms(
     Empty bins are included, and a constant column has a single bin. Without ``bins``, their number
     follows from the data. With ``standardize``, the edges are z-scores.
     """
-    found = {column: distribution.moments for column, distribution in distributions.items() if distribution.usable}
+    distributions = {column: distribution for column, distribution in distributions.items() if distribution.usable}
+    found = {column: distribution.moments for column, distribution in distributions.items()}
     if bins is None:
         quartiles = quantiles(df, distributions, [0.25, 0.75])
         counts = {column: automatic_bins(found[column], upper - lower) for column, (lower, upper) in quartiles.items()}
     else:
         counts = dict.fromkeys(found, bins)
     layout = {
-        "bins": slot_number(counts[column] if m.minimum < m.maximum else 1 for column, m in found.items()).cast("int"),
+        "bins": slot_number(counts[column] if m.varies else 1 for column, m in found.items()).cast("int"),
         "low": slot_number(m.minimum for m in found.values()),
         "span": slot_number(m.maximum - m.minimum for m in found.values()),
     }
-    number = "IF(span = 0, 0, least(floor((value - low) * bins / span), bins - 1))"
-    values = _usable_values(df, list(found)).withColumns(layout).selectExpr(
-        "slot", f"CAST({number} AS INT) AS bin", "1L AS rows"
-    )
-    empty = slots(df, len(found)).withColumns(layout).selectExpr(
-        "slot", "explode(sequence(0, bins - 1)) AS bin", "0L AS rows"
-    )
-    counted = values.unionByName(empty).groupBy("slot", "bin").agg(F.sum("rows").alias("rows"))
-    return counted.withColumns({**layout, **_units(found, standardize), "measure": slot_text(found)}).selectExpr(
-        "measure",
-        "bin",
-        "(low + span * bin / bins - origin) / unit AS lo",
-        "(low + span * (bin + 1) / bins - origin) / unit AS hi",
-        "rows",
+    number = "CAST(IF(span = 0, 0, least(floor((value - low) * bins / span), bins - 1)) AS INT) AS bin"
+    values = counted_values(df, distributions).withColumns(layout).selectExpr("slot", number, "rows")
+    every_bin = slots(df, len(found)).withColumns(layout).selectExpr("slot", "explode(sequence(0, bins - 1)) AS bin")
+    return (
+        values.unionByName(every_bin.withColumn("rows", F.lit(0)))
+        .groupBy("slot", "bin")
+        .agg(F.sum("rows").alias("rows"))
+        .withColumns({**layout, **_units(found, standardize), "measure": slot_text(found)})
+        .selectExpr(
+            "measure",
+            "bin",
+            "(low + span * bin / bins - origin) / unit AS lo",
+            "(low + span * (bin + 1) / bins - origin) / unit AS hi",
+            "rows",
+        )
     )
 
 
 def densities(
     df: DataFrame,
-    moments: Mapping[str, Moments],
+    distributions: Mapping[str, Distribution],
     points: int = CURVE_POINTS,
     bandwidth: float | None = None,
     standardize: bool = False,
-    exact: bool = True,
 ) -> DataFrame:
-    """A Gaussian kernel density for each column that varies: ``measure``, ``point``, ``x``, ``density``.
+    """The Gaussian kernel density of each described column that varies: ``measure``, ``point``, ``x``, ``density``.
 
     The points run evenly from the lowest value to the highest. The bandwidth, in the column's own
     units, defaults to Scott's (1992) rule. Equal values are counted first, and each distinct value
-    then adds to the points within its reach. Unless ``exact``, nearly equal values are merged too,
-    so that the shuffle stays small even when all values are distinct.
+    then adds to the points within its reach.
     """
-    found = {column: m for column, m in moments.items() if m.minimum < m.maximum}
+    varying = {column: each for column, each in distributions.items() if each.usable and each.moments.varies}
+    found = {column: distribution.moments for column, distribution in varying.items()}
+    masses = counted_values(df, varying).groupBy("slot", "value", hash_key("value")).agg(F.sum("rows").alias("rows"))
+    return _sum_kernels(masses, found, points, _bandwidths(found, bandwidth), standardize)
+
+
+def approx_densities(
+    df: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, bandwidth: float | None = None
+) -> DataFrame:
+    """Like ``densities``, but nearly equal values are merged, so little is shuffled even if all are distinct."""
+    found = {column: m for column, m in moments(df, columns).items() if m.varies}
+    width = _bandwidths(found, bandwidth)
+    cell = F.floor((F.col("value") - slot_number(m.minimum for m in found.values())) / width * CELLS_PER_BANDWIDTH)
+    cells = usable_values(df, list(found)).groupBy("slot", cell.alias("cell"))
+    masses = cells.agg(F.avg("value").alias("value"), F.sum("rows").alias("rows"))
+    return _sum_kernels(masses, found, points, width, standardize=False)
+
+
+def _bandwidths(found: Mapping[str, Moments], bandwidth: float | None) -> Column:
+    return slot_number(bandwidth or m.deviation * m.usable**-0.2 for m in found.values())
+
+
+def _sum_kernels(
+    masses: DataFrame, found: Mapping[str, Moments], points: int, width: Column, standardize: bool
+) -> DataFrame:
     layout = {
         "low": slot_number(m.minimum for m in found.values()),
         "step": slot_number((m.maximum - m.minimum) / (points - 1) for m in found.values()),
-        "width": slot_number(bandwidth or m.deviation * m.usable**-0.2 for m in found.values()),
+        "width": width,
     }
-    values = _usable_values(df, list(found))
-    if exact:
-        masses = values.groupBy("slot", "value", hash_key("value")).agg(F.count("*").alias("rows"))
-    else:
-        cell = F.expr(f"floor((value - low) / width * {CELLS_PER_BANDWIDTH})")
-        cells = values.withColumns(layout).groupBy("slot", cell)
-        masses = cells.agg(F.avg("value").alias("value"), F.count("*").alias("rows"))
     first = f"CAST(ceil(greatest((value - {KERNEL_REACH} * width - low) / step, 0)) AS INT)"
     last = f"CAST(floor(least((value + {KERNEL_REACH} * width - low) / step, {points - 1})) AS INT)"
     kernels = (
@@ -101,22 +118,23 @@ def densities(
         .selectExpr("slot", "point", "rows", "(low + point * step - value) / width AS distance")
         .selectExpr("slot", "point", "rows * exp(-distance * distance / 2) AS height")
     )
-    floor = slots(df, len(found)).selectExpr("slot", f"explode(sequence(0, {points - 1})) AS point", "0D AS height")
-    summed = kernels.unionByName(floor).groupBy("slot", "point").agg(F.sum("height").alias("height"))
-    totals = {"usable": slot_number(m.usable for m in found.values()), "measure": slot_text(found)}
-    return summed.withColumns({**layout, **_units(found, standardize), **totals}).selectExpr(
-        "measure",
-        "point",
-        "(low + point * step - origin) / unit AS x",
-        "height * unit / (usable * width * sqrt(2 * pi())) AS density",
+    every_point = slots(masses, len(found)).selectExpr("slot", f"explode(sequence(0, {points - 1})) AS point")
+    return (
+        kernels.unionByName(every_point.withColumn("height", F.lit(0.0)))
+        .groupBy("slot", "point")
+        .agg(F.sum("height").alias("height"))
+        .withColumns({**layout, **_units(found, standardize), "measure": slot_text(found)})
+        .withColumn("usable", slot_number(m.usable for m in found.values()))
+        .selectExpr(
+            "measure",
+            "point",
+            "(low + point * step - origin) / unit AS x",
+            "height * unit / (usable * width * sqrt(2 * pi())) AS density",
+        )
     )
 
 
-def _usable_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(df, columns, "double").where(is_finite("value"))
-
-
-def _units(found: Mapping[str, Moments], standardize: bool) -> dict:
+def _units(found: Mapping[str, Moments], standardize: bool) -> dict[str, Column]:
     """The origin and unit of each slot's output axis."""
     return {
         "origin": slot_number(m.mean if standardize else 0 for m in found.values()),

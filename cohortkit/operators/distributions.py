@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_double, sql_doubles
-from cohortkit.functions.values import finite
+from cohortkit.functions.values import finite, is_finite
 from cohortkit.operators.reshape import melt, slot_text, with_every_slot
-from cohortkit.runtime import cached
+from cohortkit.runtime import cached, small_table
 
 # A bucket is a value cut to 10 significant bits by Veltkamp's splitting, which keeps the order of
 # values. Magnitudes beyond 2^-40 and 2^60 share the end buckets, so that a column has at most about
@@ -52,6 +52,10 @@ class Moments(NamedTuple):
     mean: float
     deviation: float
 
+    @property
+    def varies(self) -> bool:
+        return self.minimum < self.maximum
+
 
 class Bucket(NamedTuple):
     """Adjacent values: the lowest and highest of them, their number, mean and variance."""
@@ -79,6 +83,10 @@ class Distribution:
     def usable(self) -> int:
         return self._last_ranks[-1] if self.buckets else 0
 
+    @property
+    def gaps(self) -> int:
+        return self.rows - self.usable
+
     @cached_property
     def moments(self) -> Moments | None:
         """None if there is no usable value."""
@@ -116,7 +124,7 @@ class Distribution:
 
     def filled(self, value: float) -> Distribution:
         """The distribution once every gap has taken ``value``, which must be an observed value."""
-        fills = Bucket(value, value, self.rows - self.usable, value, 0.0)
+        fills = Bucket(value, value, self.gaps, value, 0.0)
         buckets = (
             _pooled([bucket, fills]) if bucket.low <= value <= bucket.high else bucket for bucket in self.buckets
         )
@@ -146,11 +154,11 @@ def quantiles(
     A value may stand up to ``rank_error * n`` ranks too low. Allowing 1% nearly always saves the
     second scan. With or without it, the result does not depend on how the rows are partitioned.
     """
-    columns = [column for column, distribution in distributions.items() if distribution.usable]
-    unsure = [column for column in columns if distributions[column].too_wide(shares, rank_error)]
-    narrowed = _narrow(melt(df, unsure, "double"), [distributions[c] for c in unsure], shares, rank_error) if unsure else []
-    known = {**distributions, **dict(zip(unsure, narrowed))}
-    return {column: [known[column].bucket_at(share).low for share in shares] for column in columns}
+    known = {column: distribution for column, distribution in distributions.items() if distribution.usable}
+    if unsure := [column for column in known if known[column].too_wide(shares, rank_error)]:
+        narrowed = _narrow(melt(df, unsure, "double"), [known[column] for column in unsure], shares, rank_error)
+        known.update(zip(unsure, narrowed))
+    return {column: [distribution.bucket_at(share).low for share in shares] for column, distribution in known.items()}
 
 
 def medians(df: DataFrame, distributions: Mapping[str, Distribution], rank_error: float = 0.0) -> dict[str, float]:
@@ -158,6 +166,20 @@ def medians(df: DataFrame, distributions: Mapping[str, Distribution], rank_error
     return {column: values[0] for column, values in quantiles(df, distributions, [0.5], rank_error).items()}
 
 
+def usable_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``slot`` and ``value`` of every usable value, each standing for one of the ``rows``."""
+    return melt(df, columns, "double").where(is_finite("value")).selectExpr("*", "1L AS rows")
+
+
+def counted_values(df: DataFrame, distributions: Mapping[str, Distribution]) -> DataFrame:
+    """Like ``usable_values``, but without another scan if the buckets have already counted each value."""
+    buckets = [(slot, bucket) for slot, found in enumerate(distributions.values()) for bucket in found.buckets]
+    if any(bucket.low < bucket.high for _, bucket in buckets):
+        return usable_values(df, list(distributions))
+    counts = [(slot, bucket.low, bucket.rows) for slot, bucket in buckets]
+    return small_table(df.sparkSession, counts, "slot int, value double, rows bigint")
+
+
 def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of each column that has values, from one scan."""
     summary = _summary_by_slot(df, columns).where("usable > 0").fillna(0.0, ["deviation"])

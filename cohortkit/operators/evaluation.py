@@ -22,6 +22,7 @@ PROBABILITY_BINS = 2**14
 _SKETCH_ACCURACY = 5_000
 _SKETCHES_PER_CLASS = 32
 _SIDES = ("count_if(positive) AS positives", "count_if(NOT positive) AS negatives")
+_HALF_THE_PAIRS = "positives * (negatives / 2)"
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,13 +40,13 @@ def probability_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Only counts are shuffled. The pairs within a bin count as ties, which is wrong by at most half
     of them, and right if the bin holds a single score.
     """
-    bins = _usable(scored).groupBy(*by, F.expr(f"floor(score * {PROBABILITY_BINS}) AS bin")).agg(
-        *map(F.expr, _SIDES), F.expr("min(score) < max(score) AS mixed")
-    )
-    doubtful = F.expr(
-        "try_divide(sum(IF(mixed, positives * (negatives / 2), 0)), sum(positives) * 1D * sum(negatives)) AS error"
+    bins = (
+        _usable(scored)
+        .groupBy(*by, F.expr(f"floor(score * {PROBABILITY_BINS}) AS bin"))
+        .agg(*map(F.expr, _SIDES), F.expr("min(score) < max(score) AS mixed"))
     )
-    return _share_won(_wins(bins, by, "bin", also=[doubtful]))
+    error = f"try_divide(sum(IF(mixed, {_HALF_THE_PAIRS}, 0)), double(sum(positives)) * sum(negatives)) AS error"
+    return _share_won(_wins(bins, by, "bin", also=[F.expr(error)]))
 
 
 def approx_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = CURVE_BINS) -> DataFrame:
@@ -111,8 +112,9 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, by: Sequence[st
 
     Where the two agree, ``share_of_label`` is the recall and ``share_of_prediction`` the precision.
     """
+    counts = df.dropna(subset=[label, prediction]).groupBy(*by, label, prediction).agg(F.count("*").alias("rows"))
     rows = F.col("rows")
-    return _count_by_grades(df, label, prediction, by).select(
+    return counts.select(
         "*",
         (rows / F.sum(rows).over(Window.partitionBy(*by, label))).alias("share_of_label"),
         (rows / F.sum(rows).over(Window.partitionBy(*by, prediction))).alias("share_of_prediction"),
@@ -134,25 +136,20 @@ def accuracy(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ())
     )
 
 
-def _count_by_grades(df: DataFrame, label: str, prediction: str, by: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=[label, prediction]).groupBy(*by, label, prediction).agg(F.count("*").alias("rows"))
-
-
 def _usable(scored: DataFrame) -> DataFrame:
     return scored.where(is_finite("score") & F.isnotnull("positive"))
 
 
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES)).select(
-        *by, "score", "positives", "negatives"
-    )
+    counts = _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES))
+    return counts.select(*by, "score", "positives", "negatives")
 
 
 def _wins(
     counts: DataFrame,
     by: Sequence[str],
     order: str,
-    within: str = "positives * (negatives / 2)",
+    within: str = _HALF_THE_PAIRS,
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and the pairs that positives win, ties counting half.

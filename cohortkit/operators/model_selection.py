@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name, sql_value
 from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train, train_all
@@ -30,23 +31,26 @@ class Score(NamedTuple):
 
 
 class Tuning(NamedTuple):
-    """Each candidate's validation score, the position of the best, and the best refitted on all rows."""
+    """Each candidate's validation score, the name of the best, and the best refitted on all rows."""
 
-    scores: list[float | None]
-    chosen: int
+    scores: dict[str, float | None]
+    chosen: str
     classifier: Classifier
 
 
 def predict_all(df: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``model``, ``label``, ``probability`` and ``prediction`` per row and classifier, in one scan."""
-    results = []
-    for name, classifier in classifiers.items():
-        probability = "probability" if classifier.learner.task == BINARY else "CAST(NULL AS DOUBLE)"
-        label = sql_name(classifier.learner.label)
-        fields = f"{sql_value(name)} AS model, {label} AS label, {probability} AS probability, prediction"
-        results.append(f"_result{len(results)}")
-        df = classifier.transform(df).selectExpr(*map(sql_name, df.columns), f"struct({fields}) AS {results[-1]}")
-    return df.selectExpr(*keep, f"inline(array({', '.join(results)}))")
+    results = [f"_result{position}" for position in range(len(classifiers))]
+    for result, (name, classifier) in zip(results, classifiers.items()):
+        fields = [
+            f"{sql_value(name)} AS model",
+            f"{sql_name(classifier.learner.label)} AS label",
+            "probability" if classifier.learner.task == BINARY else "CAST(NULL AS DOUBLE) AS probability",
+            "prediction",
+        ]
+        df = classifier.transform(df).withColumn(result, F.struct(*map(F.expr, fields)))
+        df = df.drop("probability", "prediction")
+    return df.select(*keep, F.inline(F.array(*results)))
 
 
 def score_all(predictions: DataFrame, classifiers: Mapping[str, Classifier]) -> dict[str, Score]:
@@ -78,10 +82,10 @@ def evaluate(df: DataFrame, classifiers: Mapping[str, Classifier]) -> dict[str,
     return score_all(predict_all(df, classifiers), classifiers)
 
 
-def tune(training: DataFrame, key: Sequence[str], features: Features, candidates: Sequence[Learner]) -> Tuning:
+def tune(training: DataFrame, key: Sequence[str], features: Features, candidates: Mapping[str, Learner]) -> Tuning:
     """Fit every candidate on most of ``training``, and choose by its score on the rest. Ties go to the first."""
     fitting, validation = split(training, key, VALIDATION_SHARE, seed=SEED + 1)
-    fitted = {str(position): model for position, model in enumerate(train_all(fitting, features, candidates))}
-    scores = [score.value for score in evaluate(validation, fitted).values()]
-    chosen = max(range(len(scores)), key=lambda position: scores[position] or 0.0)
+    validated = evaluate(validation, train_all(fitting, features, candidates))
+    scores = {name: score.value for name, score in validated.items()}
+    chosen = max(scores, key=lambda name: scores[name] or 0.0)
     return Tuning(scores, chosen, train(training, features, candidates[chosen]))

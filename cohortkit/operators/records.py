@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,21 @@ def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     )
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, of a table or a stream in which rows with the same key are copies.
+
+    In a table, Spark drops the copies within each task before the shuffle. In a stream it does not,
+    so that is done here; otherwise a record that is resent in a loop would swamp a single task.
+    """
+    thinned = df.mapInArrow(partial(_first_of_each_key, key=key), df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates([key])
+
+
+def _first_of_each_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, one row with the greatest ``version``, in which null is earliest.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.functions.columns import conform
 from cohortkit.operators.classifiers import train_all
 from cohortkit.operators.model_bundle import ModelBundle
-from cohortkit.operators.records import KeyedTable, with_broken_rules
+from cohortkit.operators.records import KeyedTable, drop_copies, with_broken_rules
 from cohortkit.plans.features import features_of
 from cohortkit.plans.models import LEARNERS
 from cohortkit.plans.preparing import fit_columns, prepare
@@ -26,7 +26,7 @@ SCORING_FORESTS = {"disease": LEARNERS["random_forest_binary"], "severity": LEAR
 
 
 def distinct_records(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["record_id"])
+    return drop_copies(deliveries, "record_id")
 
 
 def sort_out(deliveries: DataFrame, output_folder: str) -> DataFrame:
@@ -51,8 +51,7 @@ def merge_into_patients(patients: DataFrame, batches: Iterable[DataFrame], table
 def train_forests(patients: DataFrame) -> ModelBundle:
     """The preparation, the ``disease`` forest and the ``severity`` forest, all learned from every patient."""
     prepared = prepare(patients, needed=["num"])
-    forests = train_all(prepared.rows, features_of(prepared), list(SCORING_FORESTS.values()))
-    return ModelBundle(prepared.preparation, dict(zip(SCORING_FORESTS, forests)))
+    return ModelBundle(prepared.preparation, train_all(prepared.rows, features_of(prepared), SCORING_FORESTS))
 
 
 def score_records(deliveries: DataFrame, forests: ModelBundle) -> DataFrame:

@@ -11,10 +11,11 @@ from cohortkit.functions.values import band, binarize, ordinal, percent
 from cohortkit.operators import correlation
 from cohortkit.operators.cohorts import relative_risks
 from cohortkit.operators.curves import densities, histograms
+from cohortkit.operators.distributions import counted_values
 from cohortkit.operators.imputation import GapFill, median_fills
 from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.preparation import TableProfile
-from cohortkit.operators.reshape import melt, slot_number, slot_text
+from cohortkit.operators.reshape import slot_number, slot_text
 from cohortkit.operators.risk_profiles import minimal_profiles
 from cohortkit.plans.preparing import Prepared, prepare, profile_patients
 from cohortkit.registry import AGE_BANDS, CHOLESTEROL_BANDS, FACTORS, MEASURES, PAIN_TYPES
@@ -27,14 +28,14 @@ BANDED_MEASURES = {"age": AGE_BANDS, "chol": CHOLESTEROL_BANDS}
 
 
 def standardized_histograms(profile: TableProfile) -> DataFrame:
-    return histograms(_filled(profile), profile.filled(MEASURES), standardize=True).withColumnRenamed(
-        "rows", "patients"
-    )
+    """Histograms of the filled measures, with z-scores as edges."""
+    bins = histograms(_filled(profile), profile.filled(MEASURES), standardize=True)
+    return bins.withColumnRenamed("rows", "patients")
 
 
 def standardized_densities(profile: TableProfile) -> DataFrame:
-    moments = {measure: distribution.moments for measure, distribution in profile.filled(MEASURES).items()}
-    curves = densities(_filled(profile), moments, standardize=True)
+    """Density curves over the z-scores of the filled measures."""
+    curves = densities(_filled(profile), profile.filled(MEASURES), standardize=True)
     return curves.withColumn("density", F.expr(f"IF(density < {NEGLIGIBLE_DENSITY}, 0D, density)"))
 
 
@@ -65,27 +66,30 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and mg/dl that the reports' bands really cover, and how many of their values were filled in."""
     profile = profile_patients(read_patients(spark, data_dir), list(BANDED_MEASURES))
-    found = {measure: distribution.moments for measure, distribution in profile.filled(BANDED_MEASURES).items()}
-    values = melt(profile.table, list(found), "int").groupBy("slot", "value").count()
-    filled = values.select(
-        "*",
-        slot_text(found).alias("measure"),
-        F.coalesce("value", slot_number(profile.medians[measure] for measure in found).cast("int")).alias("filled"),
+    filled = profile.filled(BANDED_MEASURES)
+    values = counted_values(_filled(profile), filled).withColumns(
+        {
+            "measure": slot_text(filled),
+            "mean": slot_number(distribution.moments.mean for distribution in filled.values()),
+            "deviation": slot_number(distribution.moments.deviation for distribution in filled.values()),
+            "fill": slot_number(profile.medians[measure] for measure in filled),
+            "gaps": slot_number(profile.distributions[measure].gaps for measure in filled),
+        }
     )
-    centred = F.col("filled") - slot_number(moments.mean for moments in found.values())
-    score = F.zeroifnull(F.try_divide(centred, slot_number(moments.deviation for moments in found.values())))
-    labels = [F.when(F.col("measure") == measure, band(score, bands)) for measure, bands in BANDED_MEASURES.items()]
-    orders = [
-        F.when(F.col("measure") == measure, ordinal("band", bands.labels)) for measure, bands in BANDED_MEASURES.items()
-    ]
+    score = F.expr("zeroifnull(try_divide(value - mean, deviation))")
+    label = order = F.lit(None)
+    for measure, bands in BANDED_MEASURES.items():
+        is_measure = F.col("measure") == measure
+        label = F.when(is_measure, band(score, bands)).otherwise(label)
+        order = F.when(is_measure, ordinal("band", bands.labels)).otherwise(order)
     return (
-        filled.withColumn("band", F.coalesce(*labels))
-        .groupBy("measure", "band", F.coalesce(*orders).alias("band_order"))
+        values.withColumn("band", label)
+        .groupBy("measure", "band", order.alias("band_order"))
         .agg(
-            F.min("filled").alias("lowest"),
-            F.max("filled").alias("highest"),
-            F.sum("count").alias("patients"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS imputed"),
+            F.expr("int(min(value)) AS lowest"),
+            F.expr("int(max(value)) AS highest"),
+            F.expr("sum(rows) AS patients"),
+            F.expr("bigint(max(IF(value = fill, gaps, 0))) AS imputed"),
         )
     )
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.functions.columns import CATEGORICAL, NUMERIC, columns_of
-from cohortkit.operators import categories, correlation
-from cohortkit.operators.curves import densities, histograms
-from cohortkit.operators.distributions import describe, medians, moments, quantiles, summarize
+from cohortkit.functions.columns import NUMERIC, column_roles, columns_of
+from cohortkit.operators import categories, correlation, curves
+from cohortkit.operators.distributions import describe, medians, quantiles, summarize
 from cohortkit.operators.encoding import CategoryIndexer
 from cohortkit.operators.imputation import MedianImputer, ModeImputer, with_gap_count
 from cohortkit.operators.missing import SparseColumnDropper
@@ -30,12 +29,8 @@ def measures_of(panels: DataFrame) -> list[str]:
 def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns with their types, and the role that each has in cleaning and coding."""
     panels = read_panels(spark, data_dir)
-    roles = {
-        **dict.fromkeys(columns_of(panels, NUMERIC), "measure"),
-        **dict.fromkeys(columns_of(panels, CATEGORICAL), "category"),
-        **dict.fromkeys(LAB_IDENTIFIERS, "identifier"),
-    }
-    rows = [(place, name, kind, roles.get(name, "other")) for place, (name, kind) in enumerate(panels.dtypes, start=1)]
+    roles = column_roles(panels, LAB_IDENTIFIERS)
+    rows = [(place, name, data_type, roles[name]) for place, (name, data_type) in enumerate(panels.dtypes, start=1)]
     return small_table(spark, rows, "ordinal int, column_name string, data_type string, role string")
 
 
@@ -88,13 +83,13 @@ def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each measure in equal-width bins, in its own units and without filling gaps."""
     panels = read_panels(spark, data_dir)
-    return histograms(panels, describe(panels, measures_of(panels))).withColumnRenamed("rows", "panels")
+    return curves.histograms(panels, describe(panels, measures_of(panels))).withColumnRenamed("rows", "panels")
 
 
 def approx_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density curve for each measure, to within 1% of its peak, however many distinct values it has."""
     panels = read_panels(spark, data_dir)
-    return densities(panels, moments(panels, measures_of(panels)), exact=False)
+    return curves.approx_densities(panels, measures_of(panels))
 
 
 def pairwise_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

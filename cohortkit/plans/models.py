@@ -1,27 +1,19 @@
-"""Predicting disease and its severity: training, testing, comparing and explaining the classifiers."""
+"""Predicting disease and its severity: training the six classifiers, testing them and comparing them."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.values import binarize
-from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train, train_all
-from cohortkit.operators.logistic import eliminate_backward, fit_logistic
-from cohortkit.operators.model_selection import Score, auc_scores, evaluate, predict_all, score_all, tune
-from cohortkit.operators.splitting import group_folds, split
-from cohortkit.operators.tree_rules import tree_rules
-from cohortkit.operators.vectors import Features
+from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train_all
+from cohortkit.operators.model_selection import Score, evaluate, predict_all, score_all
 from cohortkit.plans.features import features_of, with_split
-from cohortkit.plans.preparing import Prepared, prepare, prepare_needed_columns, profile_patients
-from cohortkit.registry import ROUTINE_FEATURES
-from cohortkit.runtime import concurrently, new_folder, small_table, spread
+from cohortkit.plans.preparing import Prepared, prepare
+from cohortkit.runtime import new_folder, small_table, spread
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import publish, read_patients
 
@@ -35,9 +27,7 @@ LEARNERS = {
     "decision_tree_multiclass": Learner("tree", "num", MULTICLASS),
     "random_forest_multiclass": Learner("forest", "num", MULTICLASS),
 }
-# Depth and number of trees, from the simplest forest to the largest.
-FOREST_SETTINGS = [(depth, trees) for depth in (3, 5, 8) for trees in (20, 40)]
-SITE_FOLDS = 5
+SCORE_SCHEMA = "model string, task string, metric string, test_rows bigint, score double"
 
 
 class Comparison(NamedTuple):
@@ -48,197 +38,84 @@ class Comparison(NamedTuple):
     scores: DataFrame
 
 
-class SiteValidation(NamedTuple):
-    """Each patient's probability from a model that never saw their site, and the AUC of each fold."""
-
-    predictions: DataFrame
-    fold_aucs: dict[int, float | None]
-
-    @property
-    def mean_auc(self) -> float | None:
-        defined = [auc for auc in self.fold_aucs.values() if auc is not None]
-        return sum(defined) / len(defined) if defined else None
-
-
-def fit_pipeline(patients: DataFrame) -> PipelineModel:
-    """Learn a preparation and a logistic model from these patients alone, as one model that scores raw rows."""
-    prepared = prepare(patients, needed=["num"])
-    return PipelineModel([prepared.preparation, fit_logistic(prepared.rows, features_of(prepared).names, "target")])
+def prepare_and_split(patients: DataFrame) -> Prepared:
+    """The analysis table with both labels, and with ``held_out`` to mark the test rows."""
+    rows, preparation = prepare(patients, needed=["num"])
+    return Prepared(with_split(spread(rows.drop("age_group"))), preparation)
 
 
 def train_named(prepared: Prepared, names: Sequence[str]) -> dict[str, Classifier]:
     """Fit some of the ``LEARNERS`` on the rows that are not held out."""
-    fitted = train_all(prepared.rows.where("NOT held_out"), features_of(prepared), [LEARNERS[name] for name in names])
-    return dict(zip(names, fitted))
+    learners = {name: LEARNERS[name] for name in names}
+    return train_all(prepared.rows.where("NOT held_out"), features_of(prepared), learners)
 
 
 def train_and_test(prepared: Prepared, name: str) -> tuple[Classifier, Score]:
     """Fit one of the ``LEARNERS`` on the training rows, and score it on the held-out rows."""
-    classifier = train_named(prepared, [name])[name]
-    score = evaluate(prepared.rows.where("held_out"), {name: classifier})[name]
+    classifiers = train_named(prepared, [name])
+    return classifiers[name], evaluate(prepared.rows.where("held_out"), classifiers)[name]
+
+
+def predict_every_patient(patients: DataFrame, name: str) -> DataFrame:
+    """Train and test one of the ``LEARNERS``, and give its prediction for training and test rows alike.
+
+    Its score on the held-out rows is logged, and registered as ``<name>_score``.
+    """
+    prepared = prepare_and_split(patients)
+    classifier, score = train_and_test(prepared, name)
     logger.info("%s: %s of %s on %d held-out patients", name, score.metric, score.value, score.rows)
-    return classifier, score
+    publish(small_table(patients.sparkSession, [(name, *score)], SCORE_SCHEMA), f"{name}_score")
+    outputs = ["probability", "prediction"] if score.task == BINARY else ["prediction"]
+    return classifier.transform(prepared.rows).select("id", "held_out", classifier.learner.label, *outputs)
 
 
 def compare_models(prepared: Prepared, predictions_folder: str) -> Comparison:
     """Fit all ``LEARNERS`` on the same training rows, and score them from their stored predictions."""
     classifiers = train_named(prepared, list(LEARNERS))
     predictions = store(predict_all(prepared.rows.where("held_out"), classifiers, keep=["id"]), predictions_folder)
-    scores = [(name, *score) for name, score in score_all(predictions, classifiers).items()]
-    table = small_table(
-        predictions.sparkSession, scores, "model string, task string, metric string, test_rows bigint, score double"
-    )
-    return Comparison(classifiers, predictions, table.withColumn("score", F.round("score", 4)))
-
-
-def validate_across_sites(patients: DataFrame, predictions_folder: str, folds: int = SITE_FOLDS) -> SiteValidation:
-    """Predict each fold of whole sites with a preparation and a logistic model learned from the others."""
-    spark = patients.sparkSession
-    diagnosed = patients.where("num IS NOT NULL")
-    fold_number, in_use = group_folds(diagnosed, "dataset", folds)
-    diagnosed = diagnosed.withColumn("fold", fold_number)
-    described = ["id", "dataset", "fold", binarize("num").alias("target")]
-
-    def predict(fold: int) -> DataFrame:
-        pipeline = fit_pipeline(diagnosed.where(F.col("fold") != fold))
-        return pipeline.transform(diagnosed.where(F.col("fold") == fold)).select(*described, "probability")
-
-    if in_use > 1:
-        by_fold = concurrently(spark, [partial(predict, fold) for fold in range(in_use)])
-        predicted = reduce(DataFrame.unionByName, by_fold)
-    else:
-        # A single site leaves nothing to learn from, and so even odds.
-        predicted = diagnosed.select(*described, F.lit(0.5).alias("probability"))
-    predictions = store(predicted, predictions_folder)
-    scores = auc_scores(predictions, "target", "fold")
-    return SiteValidation(predictions, {fold: scores[fold].value for fold in sorted(scores)})
+    rows = [(name, *score) for name, score in score_all(predictions, classifiers).items()]
+    scores = small_table(predictions.sparkSession, rows, SCORE_SCHEMA).withColumn("score", F.round("score", 4))
+    return Comparison(classifiers, predictions, scores)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict disease with logistic regression, and test it on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "logistic_regression")
+    return predict_every_patient(read_patients(spark, data_dir), "logistic_regression")
 
 
 def random_forest_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict disease with a random forest, and test it on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "random_forest_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "random_forest_binary")
 
 
 def perceptron_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict disease with a small neural network, and test it on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "perceptron_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "perceptron_binary")
 
 
 def boosted_trees_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict disease with gradient-boosted trees, and test them on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "boosted_trees_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "boosted_trees_binary")
 
 
 def decision_tree_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict severity with one decision tree, and test it on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "decision_tree_multiclass")
+    return predict_every_patient(read_patients(spark, data_dir), "decision_tree_multiclass")
 
 
 def random_forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict severity with a random forest, and test it on held-out patients."""
-    return _predict_every_patient(spark, data_dir, "random_forest_multiclass")
-
-
-def pipeline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict disease for the test patients, who here have no influence even on the fills, codes and scales."""
-    training, test = split(read_patients(spark, data_dir), ["id"])
-    scored = fit_pipeline(training).transform(test.withColumn("target", binarize("num")))
-    return scored.select("id", "target", "probability", "prediction")
+    return predict_every_patient(read_patients(spark, data_dir), "random_forest_multiclass")
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease by logistic regression and severity by one tree for each held-out patient, from a single scan."""
-    prepared = _prepared_and_split(spark, data_dir)
+    prepared = prepare_and_split(read_patients(spark, data_dir))
     classifiers = train_named(prepared, ["logistic_regression", "decision_tree_multiclass"])
     return predict_all(prepared.rows.where("held_out"), classifiers, keep=["id"])
 
 
 def model_comparison(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train all six classifiers on one split and compare them. Their predictions are stored in ``folder``."""
-    return compare_models(_prepared_and_split(spark, data_dir), folder or new_folder(spark, "predictions")).scores
-
-
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by how much the binary random forest relies on them."""
-    (forest,) = train_named(_prepared_and_split(spark, data_dir), ["random_forest_binary"]).values()
-    return forest.feature_importance(spark)
-
-
-def tune_forest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Choose the binary forest's depth and size on validation rows, then test only the winner.
-
-    The chosen forest and its held-out predictions are stored in ``folder``.
-    """
-    folder = folder or new_folder(spark, "tuned-forest")
-    prepared = _prepared_and_split(spark, data_dir)
-    candidates = [
-        LEARNERS["random_forest_binary"].using(maxDepth=depth, numTrees=trees) for depth, trees in FOREST_SETTINGS
-    ]
-    tuning = tune(prepared.rows.where("NOT held_out"), ["id"], features_of(prepared), candidates)
-
-    def test() -> float | None:
-        winner = {"tuned_forest": tuning.classifier}
-        predictions = store(predict_all(prepared.rows.where("held_out"), winner, keep=["id"]), f"{folder}/predictions")
-        return score_all(predictions, winner)["tuned_forest"].value
-
-    test_auc, _ = concurrently(spark, [test, lambda: tuning.classifier.save(spark, f"{folder}/model")])
-    rows = [
-        (*setting, auc, position == tuning.chosen, test_auc if position == tuning.chosen else None)
-        for position, (setting, auc) in enumerate(zip(FOREST_SETTINGS, tuning.scores))
-    ]
-    return small_table(spark, rows, "max_depth int, trees int, validation_auc double, chosen boolean, test_auc double")
-
-
-def cross_site_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Test whether the logistic model carries over to sites it has not seen, in five folds of whole sites.
-
-    The AUC of each fold and their mean are logged, and registered as ``cross_site_scores``.
-    """
-    validation = validate_across_sites(read_patients(spark, data_dir), folder or new_folder(spark, "cross-site"))
-    logger.info("AUC by fold of sites: %s; mean %s", validation.fold_aucs, validation.mean_auc)
-    scores = [(fold, auc, validation.mean_auc) for fold, auc in validation.fold_aucs.items()]
-    publish(small_table(spark, scores, "fold int, auc double, mean_auc double"), "cross_site_scores")
-    return validation.predictions
-
-
-def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each routine feature changes the odds of disease, by logistic regression on all patients."""
-    return fit_logistic(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target").odds_ratios(spark)
-
-
-def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the weakest feature and refit, again and again, to show how few examinations a good model needs."""
-    return eliminate_backward(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target")
-
-
-def severity_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The severity tree of all patients as rules in clinical units, with the patients at each node."""
-    patients = read_patients(spark, data_dir)
-    unscaled = profile_patients(patients).preparation(standardize=(), always_keep=["num"])
-    tree = train(
-        unscaled.transform(patients), Features.of(unscaled, exclude=["num"]), LEARNERS["decision_tree_multiclass"]
-    )
-    return tree_rules(spark, tree, unscaled.codes).withColumnsRenamed({"rows": "patients", "majority": "severity"})
-
-
-def _prepared_and_split(spark: SparkSession, data_dir: str) -> Prepared:
-    rows, preparation = prepare(read_patients(spark, data_dir), needed=["num"])
-    return Prepared(with_split(spread(rows.drop("age_group"))), preparation)
-
-
-def _routine_examinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_needed_columns(read_patients(spark, data_dir), [*ROUTINE_FEATURES, "num"]).rows
-
-
-def _predict_every_patient(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The held-out score is logged, and registered as ``<name>_score``."""
-    prepared = _prepared_and_split(spark, data_dir)
-    classifier, score = train_and_test(prepared, name)
-    publish(small_table(spark, [score], "task string, metric string, test_rows bigint, score double"), f"{name}_score")
-    outputs = ["probability", "prediction"] if score.task == BINARY else ["prediction"]
-    return classifier.transform(prepared.rows).select("id", "held_out", classifier.learner.label, *outputs)
+    prepared = prepare_and_split(read_patients(spark, data_dir))
+    return compare_models(prepared, folder or new_folder(spark, "predictions")).scores

@@ -15,7 +15,7 @@ from cohortkit.operators.preparation import Preparation, Preparer, TableProfile,
 from cohortkit.registry import AGE_BANDS, CLINICAL_COLUMNS, MEASURES, ZERO_IS_MISSING
 from cohortkit.runtime import new_folder
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import publish, read_patients
+from cohortkit.sources.tables import preview, publish, read_patients
 
 CLEANED_VIEW = "cleaned_patients"
 PREPARED_VIEW = "prepared_patients"
@@ -128,7 +128,7 @@ def view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = fit_preparation(patients).transform(patients.drop("dataset"))
     publish(scaled, PREPARED_VIEW)
     publish(with_outcome_and_age_band(scaled), PREPARED_VIEW)
-    return conform(spark.sql(f"SELECT * FROM {PREPARED_VIEW} ORDER BY id LIMIT 5"), PREPARED_SCHEMA)
+    return conform(preview(spark, PREPARED_VIEW, "id"), PREPARED_SCHEMA)
 
 
 def fit_preparation_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.functions.columns import conform
 from cohortkit.plans import reports
 from cohortkit.plans.exploration import prepared_correlations, standardized_densities, standardized_histograms
 from cohortkit.plans.features import with_split
@@ -15,11 +14,10 @@ from cohortkit.plans.models import compare_models
 from cohortkit.plans.preparing import PREPARED_VIEW, Prepared, missing_values, profile_patients
 from cohortkit.plans.uploads import Load, load_folder
 from cohortkit.registry import MEASURES
-from cohortkit.runtime import concurrently, spread
+from cohortkit.runtime import concurrently
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import publish
 
-HEADLINE_SCHEMA = "section string, item string, figure double, score double"
 COHORT_REPORTS = {
     "rate_by_age_band": reports.age_band_report,
     "rate_by_chol_band": reports.cholesterol_band_report,
@@ -42,59 +40,68 @@ def run_study(spark: SparkSession, csv_folder: str, output_folder: str, line_end
     """
     load = load_folder(spark, csv_folder, f"{output_folder}/uploads", line_end)
     profile = profile_patients(load.patients)
-    patients = load.patients.drop("dataset")
+    # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
+    patients = with_split(load.patients, key=load.patients.columns).drop("dataset")
     prepared = Prepared.by(profile.preparation(MEASURES), patients)
-    publish(prepared.rows, PREPARED_VIEW)
-
-    def keeping(needed: Sequence[str]) -> Prepared:
-        """Reports and models fill the columns that they cannot do without, even if those are sparse."""
-        if set(needed).isdisjoint(prepared.preparation.dropped):
-            return Prepared(prepared.rows, prepared.preparation.require(needed))
-        return Prepared.by(profile.preparation(MEASURES, needed).require(needed), patients)
-
-    reported, labelled = keeping(REPORTED_COLUMNS), keeping(["num"])
-
-    def deliver(name: str, compute: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        return {name: store(compute(), f"{output_folder}/{name}")}
-
-    def deliver_models() -> dict[str, DataFrame]:
-        # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
-        split = with_split(spread(labelled.rows), key=labelled.rows.columns)
-        comparison = compare_models(Prepared(split, labelled.preparation), f"{output_folder}/predictions")
-        forest = comparison.classifiers["random_forest_binary"]
-        return {
-            **deliver("model_comparison", lambda: comparison.scores),
-            **deliver("feature_importance", lambda: forest.feature_importance(spark)),
-        }
-
-    tables = {
+    publish(prepared.rows.drop("held_out"), PREPARED_VIEW)
+
+    # Reports and models fill the columns that they cannot do without, even if those are sparse.
+    reported, labelled = (
+        Prepared.by(profile.preparation(MEASURES, always_keep=needed).require(needed), patients)
+        for needed in (REPORTED_COLUMNS, ["num"])
+    )
+    descriptions = {
         "missing_value_profile": partial(missing_values, load.patients),
         "measure_histograms": partial(standardized_histograms, profile),
         "measure_densities": partial(standardized_densities, profile),
         "correlation_matrix": partial(prepared_correlations, prepared),
         **{name: partial(report, reported) for name, report in COHORT_REPORTS.items()},
     }
-    delivered = concurrently(spark, [deliver_models, *[partial(deliver, *table) for table in tables.items()]])
-    results = {name: table for tables in delivered for name, table in tables.items()}
-    return store(_headlines(load, results), f"{output_folder}/headlines")
+    modelled, described = concurrently(
+        spark, [
+            partial(_store_models, labelled, output_folder),
+            partial(_store_all, spark, descriptions, output_folder),
+        ]
+    )
+    return store(_headlines(load, {**described, **modelled}), f"{output_folder}/headlines")
+
+
+def _store_all(
+    spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    def compute_and_store(name: str) -> DataFrame:
+        return store(results[name](), f"{folder}/{name}")
+
+    return dict(zip(results, concurrently(spark, [partial(compute_and_store, name) for name in results])))
 
 
-def _headlines(load: Load, results: dict[str, DataFrame]) -> DataFrame:
+def _store_models(labelled: Prepared, folder: str) -> dict[str, DataFrame]:
+    spark = labelled.rows.sparkSession
+    comparison = compare_models(labelled, f"{folder}/predictions")
+    results = {
+        "model_comparison": lambda: comparison.scores,
+        "feature_importance": partial(comparison.classifiers["random_forest_binary"].feature_importance, spark),
+    }
+    return _store_all(spark, results, folder)
+
+
+def _headlines(load: Load, results: Mapping[str, DataFrame]) -> DataFrame:
     with_severity = results["correlation_matrix"].where("column_b = 'num'")
     sections = [
-        ("load", load.patients, "'loaded'", "count(*) AS figure"),
-        ("load", load.quarantine, "'rejected'", "count(*) AS figure"),
-        ("missing", results["missing_value_profile"], "column_name", "missing_percent AS figure"),
-        ("correlation", with_severity, "column_a", "correlation AS figure"),
-        ("age", results["rate_by_age_band"], "age_group", "disease_ratio_percent AS figure"),
-        ("cholesterol", results["rate_by_chol_band"], "chol_group", "disease_ratio_percent AS figure"),
-        ("model", results["model_comparison"], "model", "score"),
-        ("importance", results["feature_importance"], "feature", "importance AS score"),
+        _section("load", load.patients, item="'loaded'", figure="count(*)"),
+        _section("load", load.quarantine, item="'rejected'", figure="count(*)"),
+        _section("missing", results["missing_value_profile"], item="column_name", figure="missing_percent"),
+        _section("correlation", with_severity, item="column_a", figure="correlation"),
+        _section("age", results["rate_by_age_band"], item="age_group", figure="disease_ratio_percent"),
+        _section("cholesterol", results["rate_by_chol_band"], item="chol_group", figure="disease_ratio_percent"),
+        _section("model", results["model_comparison"], item="model", score="score"),
+        _section("importance", results["feature_importance"], item="feature", score="importance"),
     ]
-    return reduce(
-        DataFrame.unionByName,
-        [
-            conform(table.selectExpr(f"'{name}' AS section", f"{item} AS item", value), HEADLINE_SCHEMA)
-            for name, table, item, value in sections
-        ],
+    return reduce(DataFrame.unionByName, sections)
+
+
+def _section(name: str, table: DataFrame, item: str, figure: str = "NULL", score: str = "NULL") -> DataFrame:
+    """A ``figure`` follows from the data alone, while a ``score`` also depends on how training went."""
+    return table.selectExpr(
+        f"'{name}' AS section", f"{item} AS item", f"double({figure}) AS figure", f"double({score}) AS score"
     )

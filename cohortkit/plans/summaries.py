@@ -11,7 +11,7 @@ from cohortkit.operators.categories import frequency_order, level_counts
 from cohortkit.operators.cohorts import group_means, outcome_rate
 from cohortkit.operators.correlation import pearson
 from cohortkit.operators.curves import densities
-from cohortkit.operators.distributions import describe, medians, moments
+from cohortkit.operators.distributions import describe, medians
 from cohortkit.operators.missing import null_counts, null_percentages
 from cohortkit.operators.ordering import top_k
 from cohortkit.plans.extracts import measured_patients
@@ -57,7 +57,7 @@ def typical_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def recorded_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A density curve for each of the five measures in its own units, without the spike that filling adds."""
     patients = measured_patients(spark, data_dir)
-    return densities(patients, moments(patients, MEASURES))
+    return densities(patients, describe(patients, MEASURES))
 
 
 def age_pulse_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ overwritten or deleted. One job at a time may write to a folder.
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from contextlib import closing
 from functools import reduce
 from typing import Any
 
@@ -24,8 +25,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._versions = self._hadoop_path(f"{self.path}/_versions")
-        self._files = self._versions.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def new_part(self) -> str:
         """An unused name for a subfolder."""
@@ -35,22 +35,19 @@ class VersionedFolder:
         return f"{self.path}/{part}"
 
     def bytes_in(self, part: str) -> int:
-        return self._files.getContentSummary(self._hadoop_path(self.path_of(part))).getLength()
+        return self._files.getContentSummary(self._entry(part)).getLength()
 
     def parts(self) -> list[str]:
         """Every subfolder that was written, whether or not a manifest names it."""
-        return self._names(self._hadoop_path(self.path), r"data-[0-9a-f]{32}")
+        return [found.getPath().getName() for found in self._files.globStatus(self._entry("data-" + "[0-9a-f]" * 32))]
 
     def latest(self) -> dict[str, Any] | None:
         """The newest manifest, or None if nothing has been committed."""
-        versions = self._names(self._versions, r"\d+\.json")
-        if not versions:
+        count = self._version_count()
+        if not count:
             return None
-        stream = self._files.open(self._hadoop_path(self._versions, versions[-1]))
-        try:
+        with closing(self._files.open(self._version(count - 1))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def require_latest(self) -> dict[str, Any]:
         manifest = self.latest()
@@ -60,20 +57,28 @@ class VersionedFolder:
 
     def commit(self, manifest: dict[str, Any]) -> None:
         """Make ``manifest`` the newest. It is written under another name first, to appear whole."""
-        versions = self._names(self._versions, r"\d+\.json")
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 0
-        draft = self._hadoop_path(self._versions, f"draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        draft = self._entry(f"_versions/draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(manifest, default=str).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._hadoop_path(self._versions, f"{number:012d}.json")):
-            raise OSError(f"Version {number} of {self.path} could not be committed. Is another job writing there?")
-
-    def _names(self, folder: Any, pattern: str) -> list[str]:
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        return sorted(name for entry in entries if re.fullmatch(pattern, name := entry.getPath().getName()))
+        if not self._files.rename(draft, self._version(self._version_count())):
+            raise OSError(f"A new version of {self.path} could not be committed. Is another job writing there?")
+
+    def _version_count(self) -> int:
+        """Versions have no gaps, so a few probes count them where a long-running stream has left thousands."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version(number))
+
+        bound = 0
+        while not is_missing(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_missing)
+
+    def _version(self, number: int) -> Any:
+        return self._entry(f"_versions/{number:012d}.json")
+
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(self.path_of(name))
 
 
 class StoredTable:

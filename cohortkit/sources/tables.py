@@ -65,3 +65,13 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` for SQL under ``name``, in place of any earlier one, and return that view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def preview(spark: SparkSession, view: str, key: str, count: int = 5) -> DataFrame:
+    """The rows of a view with the lowest non-null ``key``.
+
+    The keys are found first, by reading that column alone, so that Parquet can skip nearly all the rest.
+    """
+    keys = spark.sql(f"SELECT {key} FROM {view} WHERE {key} IS NOT NULL ORDER BY {key} LIMIT {count}").collect()
+    last = keys[-1][0] if keys else None
+    return spark.sql(f"SELECT * FROM {view} WHERE {key} <= :last ORDER BY {key} LIMIT {count}", args={"last": last})

@@ -62,7 +62,7 @@ def test_histograms_include_empty_bins_and_give_a_constant_one_bin(spark):
 def test_densities_with_a_given_bandwidth_match_the_formula(spark):
     values = np.array([0.0, 0.0, 1.0, 4.0])
     df = table(spark, "x double", values.tolist())
-    curve = densities(df, moments(df, ["x"]), points=5, bandwidth=0.5).orderBy("point")
+    curve = densities(df, describe(df, ["x"]), points=5, bandwidth=0.5).orderBy("point")
     expected = [np.mean(np.exp(-(((x - values) / 0.5) ** 2) / 2)) / (0.5 * math.sqrt(2 * math.pi)) for x in range(5)]
     assert column(curve, "density") == pytest.approx(expected)
 

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from cohortkit.operators.grouped_logistic import fit_per_group
 from cohortkit.operators.logistic import fit_logistic
 from cohortkit.operators.vectors import Features
-from cohortkit.plans import admissions_sql, models, sites
+from cohortkit.plans import admissions_sql, explanation, sites
 from cohortkit.plans.common_sql import PREPARATION
 from cohortkit.registry import MEASURES, ROUTINE_FEATURES
 from cohortkit.streaming import intake
@@ -31,12 +31,12 @@ def optimum(rows, names):
 
 def test_odds_ratios(spark, data_dir, scaled):
     expected = {term: np.exp(coefficient) for term, coefficient in optimum(scaled, FEATURES)[0].items()}
-    assert dict(models.odds_ratios(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-3)
+    assert dict(explanation.odds_ratios(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-3)
 
 
 def test_elimination_drops_the_weakest_feature_of_each_fit(spark, data_dir, scaled):
     remaining = list(FEATURES)
-    for step in models.backward_feature_elimination(spark, data_dir).collect():
+    for step in explanation.backward_feature_elimination(spark, data_dir).collect():
         coefficients, log_loss = optimum(scaled, remaining)
         strengths = {name: abs(coefficients[name]) * scaled[name].std() for name in remaining}
         assert (step.round_no, step.features) == (12 - len(remaining), len(remaining))

@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from cohortkit.operators.classifiers import MULTICLASS, Classifier, Learner, train, train_all
 from cohortkit.operators.splitting import group_folds, split
 from cohortkit.operators.vectors import Features
-from cohortkit.plans import admissions, features, models, preparing
+from cohortkit.plans import admissions, explanation, features, models, preparing, validation
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import read_admissions, read_patients
@@ -97,11 +97,11 @@ def test_unusable_labels_are_refused_in_plain_words(spark):
 
 def test_every_kind_of_classifier_scores_the_same_after_loading(spark, awkward_dir, tmp_path):
     prepared = preparing.prepare(read_patients(spark, awkward_dir))
-    learners = [
-        each.using(maxIter=2) if each.algorithm in ("boosted", "perceptron") else each
-        for each in models.LEARNERS.values()
-    ]
-    for classifier in train_all(prepared.rows, features.features_of(prepared), learners):
+    learners = {
+        name: learner.using(maxIter=2) if learner.algorithm in ("boosted", "perceptron") else learner
+        for name, learner in models.LEARNERS.items()
+    }
+    for classifier in train_all(prepared.rows, features.features_of(prepared), learners).values():
         classifier.save(spark, str(tmp_path))
         loaded = Classifier.load(spark, str(tmp_path))
         assert_same_rows(loaded.transform(prepared.rows).collect(), classifier.transform(prepared.rows).collect())
@@ -123,14 +123,14 @@ def test_the_comparison_can_be_recomputed_from_its_stored_predictions(spark, sma
 
 
 def test_predictions_for_the_test_patients_alone(spark, small_dir):
-    from_raw_rows = frame(models.pipeline_predictions(spark, small_dir))
+    from_raw_rows = frame(validation.leak_free_predictions(spark, small_dir))
     side_by_side = frame(models.held_out_predictions(spark, small_dir))
     assert pairwise_auc(from_raw_rows.probability, from_raw_rows.target) >= 0.8
     assert [sorted(rows.id) for _, rows in side_by_side.groupby("model")] == [sorted(from_raw_rows.id)] * 2
 
 
 def test_importances_are_ranked_shares_that_favour_the_telling_findings(spark, medium_dir):
-    ranking = frame(models.feature_importance(spark, medium_dir)).set_index("feature")
+    ranking = frame(explanation.feature_importance(spark, medium_dir)).set_index("feature")
     assert set(ranking.index) == set(ROUTINE_FEATURES) and list(ranking.place) == list(range(1, 12))
     assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
     assert ranking.importance[["cp", "exang", "oldpeak", "thalch"]].sum() >= 0.6
@@ -138,7 +138,7 @@ def test_importances_are_ranked_shares_that_favour_the_telling_findings(spark, m
 
 
 def test_only_the_forest_that_validates_best_is_tested_and_stored(spark, small_dir, tmp_path):
-    settings = models.tune_forest(spark, small_dir, str(tmp_path)).collect()
+    settings = validation.tune_forest(spark, small_dir, str(tmp_path)).collect()
     best = max(settings, key=lambda row: (row.validation_auc, -row.max_depth, -row.trees))
     assert len(settings) == 6 and all(0.78 <= row.validation_auc <= 0.96 for row in settings)
     assert [row for row in settings if row.chosen] == [row for row in settings if row.test_auc] == [best]
@@ -149,7 +149,7 @@ def test_only_the_forest_that_validates_best_is_tested_and_stored(spark, small_d
 
 
 def test_the_logistic_model_carries_over_to_unseen_sites(spark, small_dir):
-    scored = frame(models.cross_site_validation(spark, small_dir))
+    scored = frame(validation.cross_site_validation(spark, small_dir))
     assert sorted(scored.id) == sorted(column(read_patients(spark, small_dir).where("num IS NOT NULL"), "id"))
     assert scored.groupby("dataset", dropna=False).fold.nunique().max() == 1
     assert pairwise_auc(scored.probability, scored.target) >= 0.8
@@ -161,11 +161,11 @@ def test_the_logistic_model_carries_over_to_unseen_sites(spark, small_dir):
 
 def test_a_single_site_gets_even_odds(spark, tmp_path):
     write_table(tmp_path, "patients", [{"id": number, "age": 50 + number, "num": number % 2} for number in range(4)])
-    assert column(models.cross_site_validation(spark, str(tmp_path)), "probability") == [0.5] * 4
+    assert column(validation.cross_site_validation(spark, str(tmp_path)), "probability") == [0.5] * 4
 
 
 def test_following_the_severity_rules_gives_their_counts(spark, data_dir):
-    rules = {rule.node: rule for rule in models.severity_tree_rules(spark, data_dir).collect()}
+    rules = {rule.node: rule for rule in explanation.severity_tree_rules(spark, data_dir).collect()}
     reaching = {1: frame(preparing.clean_patients(spark, data_dir))}
     for node, rule in sorted(rules.items()):
         rows = reaching.pop(node)

@@ -8,22 +8,32 @@ from pyspark.errors import PySparkException
 from cohortkit.operators.records import KeyedTable
 from cohortkit.plans import admissions, admissions_sql
 from cohortkit.runtime import new_folder, shared_folder
-from cohortkit.sources.store import StoredTable
+from cohortkit.sources.store import StoredTable, VersionedFolder
 from cohortkit.sources.tables import read_admissions, read_patients
 from tests.support import assert_matches_sql, assert_same_rows, column, table
 
 
 def fake_session(master, setting):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    context = SimpleNamespace(
+        master=master, applicationId="app", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+    )
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: setting))
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert new_folder(fake_session("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
+    assert new_folder(fake_session("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/app/job-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(fake_session("yarn", None))
 
 
+def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
+    folder = VersionedFolder(spark, f"{tmp_path}/new")
+    assert folder.latest() is None and folder.parts() == []
+    for number in range(18):
+        folder.commit({"number": number})
+        assert VersionedFolder(spark, folder.path).latest() == {"number": number}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
     stored = StoredTable(spark, str(tmp_path)).replace(spark.range(3))

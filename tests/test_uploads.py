@@ -20,13 +20,14 @@ def csv_folder(small_dir, tmp_path_factory):
     return str(folder)
 
 
-def test_lines_are_numbered_within_files_that_span_many_tasks(spark, tmp_path, as_if_large, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
+@pytest.mark.parametrize("line_end", [None, "\r\n"])
+def test_lines_are_numbered_within_files_that_span_many_tasks(spark, tmp_path, as_if_large, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "499", "spark.sql.files.openCostInBytes": "10"})
     (tmp_path / "site b").mkdir()
-    (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    (tmp_path / "long.csv").write_bytes((line_end or "\n").join(map(str, range(1, 3001))).encode())
     (tmp_path / "site b" / "short.csv").write_bytes(b"1\r\n2\r\n3")
     (tmp_path / "empty.csv").touch()
-    lines = read_lines(spark, str(tmp_path)).collect()
+    lines = read_lines(spark, str(tmp_path), line_end).collect()
     assert len(lines) == 3003 and all(row.line == str(row.line_no) for row in lines)
 
 
