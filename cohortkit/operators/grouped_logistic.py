@@ -79,7 +79,7 @@ def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, terms: int, penalty:
     for _ in range(MAX_STEPS):
         unsettled = searches.where("NOT settled")
         tried = lookup_join(blocks, unsettled.select("key", "coefficients"), "key", "inner", null_matches=True)
-        sums = sum_derivatives(tried).groupBy(F.col("key").alias("summed")).agg(in_order)
+        sums = sum_derivatives(tried, terms).groupBy(F.col("key").alias("summed")).agg(in_order)
         advanced = unsettled.join(sums, F.equal_null("key", "summed")).mapInArrow(
             partial(_advance, penalty=penalty), schema
         )

@@ -115,7 +115,7 @@ class _Regression:
 
         def evaluate(values: np.ndarray) -> Derivatives:
             found = self._derive(padded(values)) if values.any() else self._at_zero
-            return Derivatives(found.loss, found.gradient[terms], found.hessian[square])
+            return Derivatives(found.loss, found.gradient[terms], found.hessian[square], found.largest[terms])
 
         start = np.zeros(len(terms))
         if near is not None:
@@ -132,7 +132,7 @@ class _Regression:
 
     def _derive(self, coefficients: np.ndarray) -> Derivatives:
         tried = self._blocks.selectExpr("*", f"{sql_doubles(coefficients)} AS coefficients")
-        totals = [total for _, _, total in sorted(sum_derivatives(tried).collect())]
+        totals = [total for _, _, total in sorted(sum_derivatives(tried, len(coefficients)).collect())]
         if not totals:
             raise ValueError("There is no row with a known label to learn from.")
         return Derivatives.from_flat(totals, len(coefficients))

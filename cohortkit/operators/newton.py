@@ -22,17 +22,20 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
 
-# The error that remains in a coefficient is below the square of the last step.
-LAST_STEP = 1e-2
+# Once a step moves no row's log-odds by more than LAST_SHIFT, the loss is all but quadratic, and the
+# error left in a coefficient is below the step times that shift.
+LAST_SHIFT = 0.1
+TOLERANCE = 1e-3
 MAX_STEPS = 60
 
 
 class Derivatives(NamedTuple):
-    """The summed log loss at some coefficients, with its gradient and Hessian."""
+    """The summed log loss at some coefficients, its gradient and Hessian, and each term's largest size."""
 
     loss: float
     gradient: np.ndarray
     hessian: np.ndarray
+    largest: np.ndarray
 
     @classmethod
     def at(cls, coefficients: np.ndarray, block: np.ndarray) -> Derivatives:
@@ -41,18 +44,19 @@ class Derivatives(NamedTuple):
         normalizer = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
         chance = np.exp(log_odds - normalizer)
         return cls(
-            normalizer.sum() - outcome @ log_odds,
-            design @ (chance - outcome),
-            (design * (chance * (1 - chance))) @ design.T,
+            loss=normalizer.sum() - outcome @ log_odds,
+            gradient=design @ (chance - outcome),
+            hessian=(design * (chance * (1 - chance))) @ design.T,
+            largest=np.maximum(design.max(axis=1), -design.min(axis=1)),
         )
 
     @classmethod
     def from_flat(cls, values: Sequence[float], terms: int) -> Derivatives:
-        flat = np.asarray(values)
-        return cls(float(flat[0]), flat[1 : terms + 1], flat[terms + 1 :].reshape(terms, terms))
+        largest, gradient, hessian, (loss,) = np.split(np.asarray(values), [terms, 2 * terms, -1])
+        return cls(float(loss), gradient, hessian.reshape(terms, terms), largest)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([[self.loss], self.gradient, self.hessian.ravel()])
+        return np.concatenate([self.largest, self.gradient, self.hessian.ravel(), [self.loss]])
 
 
 class Search(NamedTuple):
@@ -73,8 +77,10 @@ class Search(NamedTuple):
         # Scaling the diagonal to 1 makes the units of the features irrelevant.
         unit = np.sqrt(np.maximum(hessian.diagonal(), np.finfo(float).tiny))
         step = np.linalg.lstsq(hessian / np.outer(unit, unit), (found.gradient + penalty * tried) / unit)[0] / unit
-        size = np.abs(step) * np.maximum(unit / unit[-1], 1)
-        return Search(tried - step, tried, loss, settled=bool(size.max() < LAST_STEP))
+        shift = np.abs(step) @ found.largest
+        return Search(
+            tried - step, tried, loss, settled=bool(shift < LAST_SHIFT and shift * np.abs(step).max() < TOLERANCE)
+        )
 
 
 def minimize(
@@ -108,12 +114,12 @@ def pack(examples: DataFrame) -> DataFrame:
     return examples.mapInArrow(_pack_runs, f"key {examples.dtypes[0][1]}, block binary")
 
 
-def sum_derivatives(blocks: DataFrame) -> DataFrame:
+def sum_derivatives(blocks: DataFrame, terms: int) -> DataFrame:
     """Per ``key``, the flat derivatives of all its blocks at their ``coefficients``, as ``entry`` and ``total``."""
     tried = blocks.select("key", "block", "coefficients")
     per_block = tried.mapInArrow(_derive_blocks, f"key {tried.dtypes[0][1]}, derivatives array<double>")
     entries = per_block.selectExpr("key", "posexplode(derivatives) AS (entry, part)")
-    return entries.groupBy("key", "entry").agg(F.sum("part").alias("total"))
+    return entries.groupBy("key", "entry").agg(F.expr(f"IF(entry < {terms}, max(part), sum(part)) AS total"))
 
 
 def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,7 @@ USUAL_LABELS = Labels()
 
 
 def age_band_report(prepared: Prepared) -> DataFrame:
+    """Patients, cases, rate and two mean z-scores per age band, in band order."""
     means = {"avg_cholesterol_scaled": "chol", "avg_resting_bp_scaled": "trestbps"}
     rates = outcome_rate(prepared.rows, ["age_group"], "target", means)
     ordered = rates.withColumn("age_group_order", ordinal("age_group", AGE_BANDS.labels))
@@ -58,6 +59,7 @@ def age_band_report(prepared: Prepared) -> DataFrame:
 
 
 def cholesterol_band_report(prepared: Prepared) -> DataFrame:
+    """Patients, cases, rate and three mean z-scores per cholesterol band, by falling rate."""
     means = {"avg_scaled_age": "age", "avg_resting_bp_scaled": "trestbps", "avg_max_hr_scaled": "thalch"}
     rates = outcome_rate(prepared.rows, [band("chol", CHOLESTEROL_BANDS).alias("chol_group")], "target", means)
     ranked = number_rows(rates, [F.desc("percent"), "chol_group"], at_most=len(CHOLESTEROL_BANDS.labels))
@@ -65,6 +67,7 @@ def cholesterol_band_report(prepared: Prepared) -> DataFrame:
 
 
 def risk_combination_report(prepared: Prepared, k: int = TOP) -> DataFrame:
+    """The ``k`` combinations of codes with the highest rounded rate, however few patients they hold."""
     rates = outcome_rate(prepared.rows, RISK_FACTORS, "target")
     return top_k(rates, [F.desc("percent"), *RISK_FACTORS], k).selectExpr(
         "place", *RISK_FACTORS, "rows AS patients", "cases AS disease_cases", "percent AS likelihood"
@@ -72,6 +75,7 @@ def risk_combination_report(prepared: Prepared, k: int = TOP) -> DataFrame:
 
 
 def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
+    """Patients, cases and rate per sex code."""
     rates = outcome_rate(prepared.rows, ["sex"], "target").select("*", labels.gender())
     return rates.selectExpr(
         "CAST(sex AS INT) AS sex_code", "gender", "rows AS total", "cases AS with_disease", "percent AS percentage"
@@ -79,6 +83,7 @@ def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
 
 
 def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
+    """Patients, cases and rate per chest pain code, by falling rate. A code without a label keeps its row."""
     rates = outcome_rate(prepared.rows, ["cp"], "target").select("*", labels.chest_pain_type())
     return number_rows(rates, [F.desc("percent"), "cp"], at_most=prepared.preparation.codes.sizes["cp"]).selectExpr(
         "CAST(place AS INT)",
@@ -91,6 +96,7 @@ def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataF
 
 
 def pain_by_sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
+    """Patients per pair of codes that occurs, in the order of their labels."""
     counts = prepared.rows.groupBy("sex", "cp").count().select("*", labels.gender(), labels.chest_pain_type())
     levels = prepared.preparation.codes.sizes
     listed = number_rows(counts, ["gender", "chest_pain_type", "sex", "cp"], at_most=levels["sex"] * levels["cp"])
@@ -105,10 +111,12 @@ def pain_by_sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> Dat
 
 
 def top_cholesterol_report(prepared: Prepared, k: int = TOP, labels: Labels = USUAL_LABELS) -> DataFrame:
+    """The ``k`` highest cholesterol z-scores, with ties in the order of the sex labels."""
     return top_k(prepared.rows.select(labels.gender(), "chol"), [F.desc("chol"), "gender"], k)
 
 
 def blood_pressure_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
+    """The mean blood pressure z-score per chest pain code. Here every further code takes the last label."""
     means = group_means(prepared.rows, ["cp"], {"avg_resting_bp": "trestbps"})
     return means.select(
         F.expr("CAST(cp AS INT) AS cp_code"), labels.chest_pain_type(default=labels.pain[-1]), "avg_resting_bp"

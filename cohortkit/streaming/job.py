@@ -49,7 +49,9 @@ class StreamJob:
         return self.result()
 
     def _start(self, **trigger: Any) -> StreamingQuery:
-        with _defaults(self.spark, STATE_SETTINGS):
+        # State cannot be repartitioned as it runs, and Spark's default of 200 suits neither few cores nor many.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.spark, {**STATE_SETTINGS, **partitions}):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 

@@ -8,7 +8,7 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "3"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -99,3 +99,11 @@ def test_a_feature_that_separates_the_outcomes_still_gives_a_usable_model(spark)
     df = table(spark, "x double, twin double, y int", [(x, x, int(x > 0)) for x in (-2.0, -1.0, 1.0, 2.0)])
     scored = fit_logistic(df, ["x", "twin"], "y").transform(df)
     assert column(scored, "probability") == pytest.approx([0, 0, 1, 1], abs=1e-3)
+
+
+@pytest.mark.parametrize("one_task_examples", [2, 100])
+def test_a_wild_outlier_does_not_end_the_search_early(spark, one_task_examples):
+    x, y = np.array([[600.0], [0.001], [-0.002], [0.0]]), [1, 1, 0, 0]
+    df = table(spark, "g int, x double, y int", [(0, value, outcome) for (value,), outcome in zip(x.tolist(), y)])
+    (fit,) = fit_per_group(df, "g", ["x"], "y", one_task_examples=one_task_examples).collect()
+    assert fit.coefficients == pytest.approx(newton_logistic(x, y, penalty=1.0)[0], abs=1e-3)
