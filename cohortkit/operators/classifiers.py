@@ -163,7 +163,7 @@ def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list
             raise ValueError(f"A binary label must be 0 or 1, which {learner.label} is not.")
         classes = [0, 1]
     # Spark ML wants classes numbered from 0. Declaring how many there are saves it a pass.
-    number = F.expr(f"array_position({_array_of(classes)}, {sql_name(learner.label)}) - 1D")
+    number = F.expr(f"array_position({_array_of(classes)}, CAST({sql_name(learner.label)} AS INT)) - 1D")
     label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
     model = learner.estimator(len(features.names), len(classes)).fit(vectors.select("features", label))
     # Each of a model's three outputs has its cost in every row, so only the one that is read is kept.

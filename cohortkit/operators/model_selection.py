@@ -44,7 +44,7 @@ def predict_all(df: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequ
     for result, (name, classifier) in zip(results, classifiers.items()):
         fields = [
             f"{sql_value(name)} AS model",
-            f"{sql_name(classifier.learner.label)} AS label",
+            f"CAST({sql_name(classifier.learner.label)} AS INT) AS label",
             "probability" if classifier.learner.task == BINARY else "CAST(NULL AS DOUBLE) AS probability",
             "prediction",
         ]

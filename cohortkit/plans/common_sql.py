@@ -12,7 +12,11 @@ LAB_CATEGORIES = ["analyzer", "smoker", "drug_code", "referrer", "fasting", "hem
 LAB_MEASURES = (
     "ldl hdl triglycerides glucose creatinine crp troponin bnp homocysteine bmi hba1c platelets ejection_pct dilution"
 ).split()
+
+# The bands' upper bounds as z-scores, and the labels of bands and codes.
+AGE_BOUNDS = ["-1.2", "-0.6", "0", "0.6"]
 AGE_LABELS = "['<45', '45-50', '51-55', '56-60', '60+']"
+CHOLESTEROL_BOUNDS = ["-1", "-0.3", "0.3", "1"]
 CHOLESTEROL_LABELS = "['Very Low', 'Low', 'Medium', 'High', 'Very High']"
 PAIN_ORDER = "list_position(['asymptomatic', 'non-anginal', 'atypical angina', 'typical angina'], cp)"
 GENDER = "CASE sex WHEN 0 THEN 'Male' ELSE 'Female' END"
@@ -49,11 +53,11 @@ def correlation(x: str, y: str) -> str:
 
 
 def age_band(score: str) -> str:
-    return f"{AGE_LABELS}[1 + {each(f'({score} > @)::INT', ['-1.2', '-0.6', '0', '0.6'], ' + ')}]"
+    return f"{AGE_LABELS}[1 + {each(f'({score} > @)::INT', AGE_BOUNDS, ' + ')}]"
 
 
 def cholesterol_band(score: str) -> str:
-    return f"{CHOLESTEROL_LABELS}[1 + {each(f'({score} > @)::INT', ['-1', '-0.3', '0.3', '1'], ' + ')}]"
+    return f"{CHOLESTEROL_LABELS}[1 + {each(f'({score} > @)::INT', CHOLESTEROL_BOUNDS, ' + ')}]"
 
 
 def measured(table: str) -> str:

@@ -40,6 +40,8 @@ def run_study(spark: SparkSession, csv_folder: str, output_folder: str, line_end
     """
     load = load_folder(spark, csv_folder, f"{output_folder}/uploads", line_end)
     profile = profile_patients(load.patients)
+    if not profile.rows:
+        raise ValueError(f"No line in {csv_folder} fits the schema. Their verdicts are in {output_folder}/uploads.")
     # Uploaded ids may repeat or be missing, so the split goes by whole rows, and copies stay together.
     patients = with_split(load.patients, key=load.patients.columns).drop("dataset")
     prepared = Prepared.by(profile.preparation(MEASURES), patients)

@@ -19,11 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def output_path(path: str) -> str:
+    """Refuse, before anything is written, a path that Spark would take for a pattern when reading it back."""
+    if special := sorted(set(path) & set("*?[]{}\\")):
+        raise ValueError(f"The output folder {path} must not have {' or '.join(special)} in its name.")
+    return path.rstrip("/")
+
+
 class VersionedFolder:
     """A folder, on any file system that Spark can write to, with a numbered history of manifests."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = output_path(path)
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -10,7 +10,7 @@ PATIENT_SCHEMA = (
     "restecg string, thalch int, exang boolean, oldpeak double, slope string, ca int, thal string, num int"
 )
 
-# A declared schema saves a pass over file footers, and a stream cannot do without one.
+# A declared schema saves reading file footers, and lets a stream start on an empty folder.
 SCHEMAS = {
     "patients": PATIENT_SCHEMA,
     "admissions": f"record_id bigint, recorded_at timestamp, sent_at timestamp, {PATIENT_SCHEMA}",
@@ -56,7 +56,9 @@ def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream, which picks up new files and works off a backlog in bounded batches."""
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # Opening it as a table first makes a wrong path an error, and not a stream that stays empty.
+    schema = registry_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortkit.operators.records import KeyedTable
 from cohortkit.runtime import small_table
+from cohortkit.sources.store import output_path
 
 # No record is too late to count, so the state that tells repeats never expires and belongs on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -57,7 +58,7 @@ class StreamJob:
 
 def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to a Parquet table. Spark's file sink commits every row exactly once."""
-    spark, path = stream.sparkSession, f"{folder}/table"
+    spark, path = stream.sparkSession, output_path(f"{folder}/table")
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(stream.schema).parquet(path))
 

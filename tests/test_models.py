@@ -5,6 +5,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from cohortkit.operators.classifiers import MULTICLASS, Classifier, Learner, train, train_all
+from cohortkit.operators.model_selection import evaluate
+from cohortkit.operators.preparation import Preparer
 from cohortkit.operators.splitting import group_folds, split
 from cohortkit.operators.vectors import Features
 from cohortkit.plans import admissions, explanation, features, models, preparing, validation
@@ -85,6 +87,22 @@ def test_a_tree_takes_codes_as_unordered_and_predicts_any_whole_numbers(spark):
     assert column(stump.transform(df), "prediction") == [-1, 500, -1, 500, 500] * 5
 
 
+def test_the_operators_serve_a_table_that_is_not_the_registrys(spark):
+    visits = spark.range(3000).selectExpr(
+        "id AS visit_id",
+        "20 + id % 70 AS age",
+        "CAST(IF(id % 9 = 0, 0, 18 + id % 23) AS DECIMAL(4, 1)) AS bmi",
+        "IF(id % 11 = 0, NULL, 'ward ' || id % 3) AS ward",
+        "id % 70 > 40 AS readmitted",
+    )
+    training, test = split(visits, key=["visit_id"])
+    preparer = Preparer(standardize=["age", "bmi"], zero_is_missing=["bmi"], exclude=["visit_id", "readmitted"])
+    preparation = preparer.fit(training)
+    forest = train(preparation.transform(training), Features.of(preparation), Learner("forest", "readmitted"))
+    assert forest.features.names == ["age", "bmi", "ward"]
+    assert evaluate(preparation.transform(test), {"forest": forest})["forest"].value > 0.99
+
+
 def test_unusable_labels_are_refused_in_plain_words(spark):
     df = spark.range(200).selectExpr("id AS x", "id AS label")
     with pytest.raises(ValueError, match="no row with a known label"):

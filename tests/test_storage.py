@@ -26,6 +26,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(fake_session("yarn", None))
 
 
+def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not have"):
+        StoredTable(spark, f"{tmp_path}/results [1]")
+
+
 def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
     folder = VersionedFolder(spark, f"{tmp_path}/new")
     assert folder.latest() is None and folder.parts() == []

@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cohortkit.sources.store import VersionedFolder
 from cohortkit.sources.tables import registry_feed
@@ -76,6 +76,11 @@ def test_a_resumed_stream_scores_with_the_model_that_it_started_with(spark, tmp_
     assert_same_rows(resumed.collect(), intake.stream_risk_scoring(spark, f"{tmp_path}/whole").collect())
 
 
+def test_a_feed_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        registry_feed(spark, str(tmp_path), "admissions")
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     rows = rows_of("admissions")
     (tmp_path / "admissions.parquet").mkdir()

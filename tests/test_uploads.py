@@ -111,6 +111,15 @@ def test_the_study_delivers_what_the_single_jobs_would(spark, small_dir, csv_fol
     assert StoredTable(spark, f"{output}/predictions").read().count() == pytest.approx(6 * len(loaded) / 5, rel=0.3)
 
 
+def test_a_study_without_a_good_line_points_to_the_quarantine(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id;age\n1;50\n")
+    with pytest.raises(ValueError, match="No line in .* fits the schema"):
+        study.run_study(spark, f"{tmp_path}/a.csv", f"{tmp_path}/study")
+    assert column(uploads.Load.of(StoredTable(spark, f"{tmp_path}/study/uploads").read()).quarantine, "line") == [
+        "1;50"
+    ]
+
+
 def test_the_command_line_lists_runs_and_shows_jobs(spark, small_dir, csv_folder, tmp_path, capsys):
     cli.main(["jobs"])
     assert "prevalence_by_sex: How many patients of each sex have the disease." in capsys.readouterr().out
