@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType, NumericType, StringType, StructType
 
 NUMERIC = (NumericType,)
+INTEGRAL = (IntegralType,)
 FLOATING = (FloatType, DoubleType)
 CATEGORICAL = (StringType, BooleanType)
 
 
 def columns_of(df: DataFrame, kind: tuple[type, ...], exclude: Collection[str] = ()) -> list[str]:
-    """The names of the ``NUMERIC``, ``FLOATING`` or ``CATEGORICAL`` columns, in table order."""
+    """The names of the columns of a kind, such as ``NUMERIC`` or ``CATEGORICAL``, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, kind) and field.name not in exclude]
 
 

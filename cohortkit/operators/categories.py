@@ -18,7 +18,7 @@ from cohortkit.operators.reshape import melt, slot_text, with_every_slot
 LEADING_LEVELS = 64
 
 # 2^14 registers give a standard error of 0.8% in the number of levels.
-_DISTINCT_SKETCH_BITS = 14
+_REGISTER_BITS = 14
 # Tracking 1000 values keeps every count within 0.2% of the rows.
 _TRACKED_VALUES = 1_000
 
@@ -95,9 +95,7 @@ def sketch_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.count("value").alias("filled"),
             # The sketch skips empty text, so it is given hashes.
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _DISTINCT_SKETCH_BITS)).alias(
-                "distinct_values"
-            ),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _REGISTER_BITS)).alias("distinct_values"),
             # It names no value if none stands out from its margin of error; then any value will do.
             F.expr(f"coalesce(get(approx_top_k(value, 1, {_TRACKED_VALUES}), 0).item, min(value))").alias("top_value"),
         )

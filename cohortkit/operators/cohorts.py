@@ -46,9 +46,8 @@ def outcome_rate(
 def tally(df: DataFrame, by: Sequence[Column | str], outcome: Column | str) -> DataFrame:
     """``rows`` and ``cases`` per group, over the rows whose outcome is known."""
     is_case = as_column(outcome).cast("boolean")
-    return df.where(is_case.isNotNull()).groupBy(*by).agg(
-        F.count("*").alias("rows"), F.count_if(is_case).alias("cases")
-    )
+    known = df.where(is_case.isNotNull())
+    return known.groupBy(*by).agg(F.count("*").alias("rows"), F.count_if(is_case).alias("cases"))
 
 
 def relative_risks(df: DataFrame, factors: Sequence[str], outcome: Column | str) -> DataFrame:
@@ -59,6 +58,7 @@ def relative_risks(df: DataFrame, factors: Sequence[str], outcome: Column | str)
     values = melt(df, factors, "string", keep=[as_column(outcome).alias("outcome")])
     levels = tally(values, ["slot", "value"], "outcome")
     per_factor = levels.groupBy("slot").agg(F.sum("rows").alias("all_rows"), F.sum("cases").alias("all_cases"))
+    # One row per factor is all that is broadcast.
     return levels.join(F.broadcast(per_factor), "slot").select(
         slot_text(factors).alias("factor"),
         F.col("value").alias("category"),

@@ -12,7 +12,7 @@ from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_double, sql_is_finite, sql_name
@@ -21,6 +21,7 @@ from cohortkit.runtime import small_table
 
 # What a task knows of a pair of columns. ``xx``, ``yy`` and ``xy`` sum products of deviations from the means.
 _PAIR_STATISTICS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "min_y", "max_x", "max_y")
+_PAIR_SCHEMA = ", ".join(["slot bigint", *(f"{statistic} double" for statistic in _PAIR_STATISTICS)])
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -41,18 +42,16 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     a time. That is four times as fast as aggregating a row for each pair in SQL.
     """
     names = list(combinations(sorted(columns), 2))
-    doubles = df.selectExpr(
-        *[f"CAST({sql_name(column)} AS DOUBLE) AS c{n}" for n, column in enumerate(sorted(columns))]
-    )
-    per_task = doubles.mapInArrow(
-        _summarize_pairs, f"slot bigint, {', '.join(f'{s} double' for s in _PAIR_STATISTICS)}"
-    )
-    offsets = [
-        f"mean_{v} - sum(n * mean_{v}) OVER (PARTITION BY slot) / sum(n) OVER (PARTITION BY slot) AS d{v}" for v in "xy"
-    ]
+    per_task = _as_doubles(df, sorted(columns)).mapInArrow(_summarize_pairs, _PAIR_SCHEMA)
+    # How far each task's means lie from those of all tasks.
+    pair = Window.partitionBy("slot")
+    offsets = {
+        f"d{side}": F.col(mean) - F.sum(F.col("n") * F.col(mean)).over(pair) / F.sum("n").over(pair)
+        for side, mean in [("x", "mean_x"), ("y", "mean_y")]
+    }
     ratio = "try_divide(sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx)) * sqrt(sum(yy + n * dy * dy)))"
     correlated = (
-        per_task.selectExpr("*", *offsets)
+        per_task.withColumns(offsets)
         .groupBy("slot")
         .agg(
             F.expr("CAST(sum(n) AS BIGINT) AS pairs"),
@@ -74,19 +73,21 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], typical: Sequence[
     own, by default that of the first row. This keeps the sums accurate far from zero, and makes
     those of a constant column exactly zero.
     """
-    names = [f"c{position}" for position in range(len(columns))]
-    doubles = df.selectExpr(*[f"CAST({sql_name(column)} AS DOUBLE) AS {name}" for column, name in zip(columns, names)])
-    marked = doubles.selectExpr("*", f"coalesce({sql_is_finite(' + '.join([*names, '0D']))}, false) AS complete")
+    doubles = _as_doubles(df, columns)
+    row_sum = " + ".join([*doubles.columns, "0D"])
+    marked = doubles.selectExpr("*", f"coalesce({sql_is_finite(row_sum)}, false) AS complete")
     if typical is None:
-        typical = marked.where("complete").first() or [0] * len(names)
-    shifted = [
-        f"coalesce(IF(complete, {name} - {sql_double(value)}, 0D), 0D) AS {name}" for name, value in zip(names, typical)
-    ]
-    terms = [*names, "one"]
-    products = ", ".join(f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(terms, 2))
-    sums = _symmetric(
-        marked.selectExpr(*shifted, "IF(complete, 1D, 0D) AS one").selectExpr(f"array({products})").first()[0]
+        typical = marked.where("complete").first() or [0] * len(columns)
+    # A row with a gap turns into zeros. Terms that cannot be null keep the code for the many sums short.
+    terms = marked.selectExpr(
+        *[
+            f"coalesce(IF(complete, {c} - {sql_double(value)}, 0D), 0D) AS {c}"
+            for c, value in zip(doubles.columns, typical)
+        ],
+        "IF(complete, 1D, 0D) AS one",
     )
+    products = [f"coalesce(sum({a} * {b}), 0D)" for a, b in combinations_with_replacement(terms.columns, 2)]
+    sums = _symmetric(terms.selectExpr(f"array({', '.join(products)})").first()[0])
     centred = sums - np.outer(sums[-1], sums[-1]) / max(sums[-1, -1], 1)
 
     def correlation(a: int, b: int) -> float | None:
@@ -98,6 +99,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], typical: Sequence[
     return small_table(df.sparkSession, rows, "column_a string, column_b string, correlation double")
 
 
+def _as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.selectExpr(*[f"CAST({sql_name(column)} AS DOUBLE) AS c{slot}" for slot, column in enumerate(columns)])
+
+
 def _symmetric(upper_triangle: Sequence[float]) -> np.ndarray:
     """The symmetric matrix that has these entries, row by row, on and above its diagonal."""
     size = math.isqrt(2 * len(upper_triangle))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.values import hash_key
-from cohortkit.operators.distributions import Distribution, Moments, counted_values, moments, quantiles, usable_values
+from cohortkit.operators.distributions import Distribution, counted_values, quantiles, usable_values
+from cohortkit.operators.moments import Moments, moments
 from cohortkit.operators.reshape import slot_number, slot_text, slots
 
 MAX_BINS = 1000

@@ -1,7 +1,7 @@
-"""Moments and exact order statistics of numeric columns, without sorting or shuffling their values.
+"""Distributions and exact quantiles of numeric columns, without sorting or shuffling their values.
 
 One scan counts each column in buckets of nearly equal values. The counts tell which bucket holds a
-wanted rank; if that bucket holds one distinct value, as it does for whole numbers up to 1024, the
+wanted rank; if that bucket holds one distinct value, as it does for whole numbers up to 4096, the
 answer is known. Otherwise only the values of that bucket are counted again in finer cells, until it
 does. Only bucket counts leave the tasks, and their number is bounded whatever the table's size.
 
@@ -23,40 +23,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_double, sql_doubles
-from cohortkit.functions.values import finite, is_finite
-from cohortkit.operators.reshape import melt, slot_text, with_every_slot
+from cohortkit.functions.columns import INTEGRAL, columns_of, sql_double, sql_doubles
+from cohortkit.functions.values import is_finite
+from cohortkit.operators.moments import Moments
+from cohortkit.operators.reshape import melt
 from cohortkit.runtime import cached, small_table
 
-# A bucket is a value cut to 10 significant bits by Veltkamp's splitting, which keeps the order of
-# values. Magnitudes beyond 2^-40 and 2^60 share the end buckets, so that a column has at most about
-# 100,000 buckets. Null, NaN and each infinity stay apart.
-_SPLITTER = sql_double(2.0**43 + 1)
-_BUCKET = f"""
-    CASE WHEN abs(value) < {sql_double(2.0**-40)} THEN 0D
-         WHEN abs(value) < {sql_double(2.0**60)} THEN value * {_SPLITTER} - (value * {_SPLITTER} - value)
-         WHEN abs(value) < {sql_double(math.inf)} THEN sign(value) * {sql_double(2.0**60)}
-         ELSE value END"""
+# A bucket holds the values that agree in this many leading bits. Magnitudes beyond the two limits
+# share the end buckets, so no column can have more than about 200,000; a few hundred are usual.
+FRACTION_BITS, WHOLE_NUMBER_BITS = 10, 12
+SMALLEST, LARGEST = 2.0**-40, 2.0**60
 CELLS_PER_BUCKET = 4096
 
 
-class Moments(NamedTuple):
-    """Size, range, mean and sample standard deviation of a column's usable values.
-
-    The deviation is exactly 0 if they are all equal or there is only one.
-    """
-
-    usable: int
-    minimum: float
-    maximum: float
-    mean: float
-    deviation: float
-
-    @property
-    def varies(self) -> bool:
-        return self.minimum < self.maximum
-
-
 class Bucket(NamedTuple):
     """Adjacent values: the lowest and highest of them, their number, mean and variance."""
 
@@ -66,6 +45,10 @@ class Bucket(NamedTuple):
     mean: float
     variance: float
 
+    @property
+    def is_mixed(self) -> bool:
+        return self.low < self.high
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -95,15 +78,13 @@ class Distribution:
         low, high = self.buckets[0].low, self.buckets[-1].high
         if low == high:
             return Moments(self.usable, low, high, low, 0.0)
-        whole = _pooled(self.buckets)
-        return Moments(
-            self.usable, low, high, whole.mean, math.sqrt(_squares(self.buckets, whole.mean) / (whole.rows - 1))
-        )
+        mean = _pooled(self.buckets).mean
+        return Moments(self.usable, low, high, mean, math.sqrt(_squares(self.buckets, mean) / (self.usable - 1)))
 
     @property
     def distinct_at_most(self) -> int:
         """An upper bound on the number of distinct usable values."""
-        return sum(1 if bucket.low == bucket.high else bucket.rows for bucket in self.buckets)
+        return sum(bucket.rows if bucket.is_mixed else 1 for bucket in self.buckets)
 
     def bucket_at(self, share: float) -> Bucket:
         """The bucket that holds the lower quantile at ``share``."""
@@ -111,31 +92,28 @@ class Distribution:
 
     def too_wide(self, shares: Sequence[float], rank_error: float) -> list[Bucket]:
         """The buckets of these quantiles that hold several values, and more rows than the error allows."""
-        wanted = {self.bucket_at(share) for share in shares}
-        return sorted(
-            bucket for bucket in wanted if bucket.low < bucket.high and bucket.rows > rank_error * self.usable
-        )
+        wanted, allowed_rows = {self.bucket_at(share) for share in shares}, rank_error * self.usable
+        return sorted(bucket for bucket in wanted if bucket.is_mixed and bucket.rows > allowed_rows)
 
     def with_cells(self, wide: Sequence[Bucket], cells: Sequence[Bucket]) -> Distribution:
         """The same distribution, with finer ``cells`` in the place of its ``wide`` buckets."""
-        return replace(
-            self, buckets=tuple(sorted([*(bucket for bucket in self.buckets if bucket not in wide), *cells]))
-        )
+        others = [bucket for bucket in self.buckets if bucket not in wide]
+        return replace(self, buckets=tuple(sorted([*others, *cells])))
 
     def filled(self, value: float) -> Distribution:
         """The distribution once every gap has taken ``value``, which must be an observed value."""
-        fills = Bucket(value, value, self.gaps, value, 0.0)
-        buckets = (
-            _pooled([bucket, fills]) if bucket.low <= value <= bucket.high else bucket for bucket in self.buckets
-        )
-        return Distribution(self.rows, 0, tuple(buckets))
+        (home,) = (bucket for bucket in self.buckets if bucket.low <= value <= bucket.high)
+        fills = Bucket(low=value, high=value, rows=self.gaps, mean=value, variance=0.0)
+        return replace(self.with_cells([home], [_pooled([home, fills])]), nulls=0)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
     """The distribution of each column, from one scan."""
     if not columns:
         return {}
-    found = _count_buckets(melt(df, columns, "double"), f"xxhash64({_BUCKET})")
+    whole_numbers = columns_of(df, INTEGRAL)
+    bits = [WHOLE_NUMBER_BITS if column in whole_numbers else FRACTION_BITS for column in columns]
+    found = _count_buckets(melt(df, columns, "double"), _bucket_key(bits))
     return {
         column: Distribution(
             rows=sum(bucket.rows for bucket in found[slot]),
@@ -174,40 +152,23 @@ def usable_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def counted_values(df: DataFrame, distributions: Mapping[str, Distribution]) -> DataFrame:
     """Like ``usable_values``, but without another scan if the buckets have already counted each value."""
     buckets = [(slot, bucket) for slot, found in enumerate(distributions.values()) for bucket in found.buckets]
-    if any(bucket.low < bucket.high for _, bucket in buckets):
+    if any(bucket.is_mixed for _, bucket in buckets):
         return usable_values(df, list(distributions))
     counts = [(slot, bucket.low, bucket.rows) for slot, bucket in buckets]
     return small_table(df.sparkSession, counts, "slot int, value double, rows bigint")
 
 
-def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of each column that has values, from one scan."""
-    summary = _summary_by_slot(df, columns).where("usable > 0").fillna(0.0, ["deviation"])
-    return {columns[slot]: Moments(*values) for slot, *values in summary.select("slot", *Moments._fields).collect()}
-
-
-def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``measure``: ``usable``, ``unusable``, ``minimum``, ``maximum``, ``mean``, ``deviation``, ``skew``.
+def _bucket_key(bits_by_slot: Sequence[int]) -> str:
+    """Cuts a value to its leading bits by Veltkamp's splitting, which keeps the order of values.
 
-    A statistic is null where there are too few values, or too few distinct ones, to define it.
+    Null, NaN and each infinity stay apart. The hash, which is one-to-one on doubles, groups faster.
     """
-    summary = with_every_slot(_summary_by_slot(df, columns), len(columns), zero=["usable", "unusable"])
-    return summary.select(slot_text(columns).alias("measure"), "*").drop("slot")
-
-
-def _summary_by_slot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    statistics = [
-        "count(value) AS usable",
-        "count(*) - count(value) AS unusable",
-        "min(value) AS minimum",
-        "max(value) AS maximum",
-        "IF(min(value) = max(value), min(value), avg(value)) AS mean",
-        "IF(min(value) = max(value) AND count(value) > 1, 0D, stddev_samp(value)) AS deviation",
-        "IF(min(value) < max(value), skewness(value), NULL) AS skew",
-    ]
-    return melt(df, columns, "double").withColumn("value", finite("value")).groupBy("slot").agg(
-        *map(F.expr, statistics)
-    )
+    stretched = f"value * {sql_doubles(2.0 ** (53 - bits) + 1 for bits in bits_by_slot)}[slot]"
+    return f"""xxhash64(
+        CASE WHEN abs(value) < {sql_double(SMALLEST)} THEN 0D
+             WHEN abs(value) < {sql_double(LARGEST)} THEN {stretched} - ({stretched} - value)
+             WHEN abs(value) < {sql_double(math.inf)} THEN sign(value) * {sql_double(LARGEST)}
+             ELSE value END)"""
 
 
 def _narrow(

@@ -21,6 +21,7 @@ from cohortkit.operators.newton import (
     Search,
     as_block,
     examples_of,
+    keyed_schema,
     minimize,
     pack,
     sum_derivatives,
@@ -28,6 +29,8 @@ from cohortkit.operators.newton import (
 from cohortkit.runtime import cached, checkpoint
 
 ONE_TASK_EXAMPLES = 200_000
+_FIT_FIELDS = "rows bigint, coefficients array<double>"
+_SEARCH_FIELDS = f"{_FIT_FIELDS}, best array<double>, best_loss double, settled boolean"
 
 
 def fit_per_group(
@@ -63,9 +66,7 @@ def _fit_within_tasks(examples: DataFrame, penalty: float) -> DataFrame:
             raise ArithmeticError(f"The regression of group {table['key'][0]} did not converge.")
         return pa.table({"key": table["key"][:1], "rows": [table.num_rows], "coefficients": [search.coefficients]})
 
-    return examples.groupBy("key").applyInArrow(
-        fit, f"key {examples.dtypes[0][1]}, rows bigint, coefficients array<double>"
-    )
+    return examples.groupBy("key").applyInArrow(fit, keyed_schema(examples, _FIT_FIELDS))
 
 
 def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, terms: int, penalty: float) -> DataFrame:
@@ -74,15 +75,13 @@ def _fit_across_tasks(blocks: DataFrame, groups: DataFrame, terms: int, penalty:
     searches = groups.selectExpr(
         "*", f"{zeros} AS coefficients", f"{zeros} AS best", "double('inf') AS best_loss", "false AS settled"
     )
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in searches.dtypes)
     in_order = F.expr("sort_array(collect_list(struct(entry, total))).total AS derivatives")
     for _ in range(MAX_STEPS):
         unsettled = searches.where("NOT settled")
         tried = lookup_join(blocks, unsettled.select("key", "coefficients"), "key", "inner", null_matches=True)
         sums = sum_derivatives(tried, terms).groupBy(F.col("key").alias("summed")).agg(in_order)
-        advanced = unsettled.join(sums, F.equal_null("key", "summed")).mapInArrow(
-            partial(_advance, penalty=penalty), schema
-        )
+        evaluated = unsettled.join(sums, F.equal_null("key", "summed"))
+        advanced = evaluated.mapInArrow(partial(_advance, penalty=penalty), keyed_schema(groups, _SEARCH_FIELDS))
         searches = checkpoint(searches.where("settled").unionByName(advanced))
         if searches.where("NOT settled").isEmpty():
             return searches.select("key", "rows", "coefficients")

@@ -13,9 +13,9 @@ from decimal import Decimal
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, IntegralType, LongType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, LongType
 
-from cohortkit.functions.columns import CATEGORICAL, NUMERIC, columns_of, sql_double, sql_name, sql_value
+from cohortkit.functions.columns import CATEGORICAL, INTEGRAL, NUMERIC, columns_of, sql_name, sql_value
 from cohortkit.functions.values import hash_key, is_finite
 from cohortkit.operators.categories import Levels, leading_levels
 from cohortkit.operators.distributions import describe, medians
@@ -70,18 +70,15 @@ class ModeImputer(Estimator):
 
 
 def median_fills(df: DataFrame, doubles: Mapping[str, float]) -> dict[str, Fill]:
-    """Observed values in their columns' types. One with more digits than a double is read again."""
-    fills: dict[str, Fill] = {}
-    too_long = []
-    for column, value in doubles.items():
-        data_type = df.schema[column].dataType
-        fills[column] = int(value) if isinstance(data_type, IntegralType) else value
-        if (isinstance(data_type, LongType) and abs(value) >= 2**53) or (
-            isinstance(data_type, DecimalType) and data_type.precision > 15
-        ):
-            name = sql_name(column)
-            too_long.append(f"min({name}) FILTER (WHERE CAST({name} AS DOUBLE) = {sql_double(value)}) AS {name}")
-    return {**fills, **df.selectExpr(*too_long).first().asDict()} if too_long else fills
+    """Observed values in their columns' types. One with more digits than a double holds is read again."""
+    whole_numbers = columns_of(df, INTEGRAL)
+    fills = {column: int(value) if column in whole_numbers else value for column, value in doubles.items()}
+    lookups = [
+        F.min(F.when(F.col(sql_name(column)).cast("double") == value, F.col(sql_name(column)))).alias(column)
+        for column, value in doubles.items()
+        if _may_have_lost_digits(value, df.schema[column].dataType)
+    ]
+    return {**fills, **df.agg(*lookups).first().asDict()} if lookups else fills
 
 
 def mode_fills(df: DataFrame, levels: Mapping[str, Levels]) -> dict[str, Fill]:
@@ -102,21 +99,19 @@ def with_gap_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def group_medians(df: DataFrame, group: str, columns: Sequence[str], distinct_at_most: float = math.inf) -> DataFrame:
     """One row per ``group`` that has values, with the exact lower median of each column as a double.
 
-    Equal values are counted before the shuffle. Unless no column has many distinct values, as
-    ``distinct_at_most`` may prove, each group's are then ranked in slices.
+    Equal values are counted before the shuffle, and each group's distinct values are then ranked in
+    slices. ``distinct_at_most``, a proven bound on their number, can make the slicing needless.
     """
-    values = melt(df, columns, "double", keep=[group]).where(is_finite("value"))
-    counts = values.groupBy(group, "slot", "value", hash_key("value")).agg(F.count("*").alias("rows"))
-    ranked = running_totals(
-        counts.select(group, "slot", "value", "rows"), [group, "slot"], ["value"], ["rows"], distinct_at_most
-    )
-    upper_half = ranked.where("2 * running_rows >= total_rows")
-    return upper_half.groupBy(group).agg(
-        *[
-            F.expr(f"min(value) FILTER (WHERE slot = {slot}) AS {sql_name(column)}")
-            for slot, column in enumerate(columns)
-        ]
+    counts = (
+        melt(df, columns, "double", keep=[group])
+        .where(is_finite("value"))
+        .groupBy(group, "slot", "value", hash_key("value"))
+        .agg(F.count("*").alias("rows"))
+        .select(group, "slot", "value", "rows")
     )
+    ranked = running_totals(counts, [group, "slot"], ["value"], ["rows"], distinct_at_most)
+    lowest = [f"min(value) FILTER (WHERE slot = {slot}) AS {sql_name(column)}" for slot, column in enumerate(columns)]
+    return ranked.where("2 * running_rows >= total_rows").groupBy(group).agg(*map(F.expr, lowest))
 
 
 def fill_by_group(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
@@ -131,3 +126,9 @@ def fill_by_group(df: DataFrame, group: str, columns: Sequence[str]) -> DataFram
     filled = {c: F.expr(f"coalesce({sql_name(c)}, CAST({median} AS {types[c]}))") for c, median in local.items()}
     joined = lookup_join(df, per_group, group, null_matches=True)
     return overall.transform(joined.withColumns(filled).drop(*local.values()))
+
+
+def _may_have_lost_digits(value: float, data_type: DataType) -> bool:
+    if isinstance(data_type, DecimalType):
+        return data_type.precision > 15
+    return isinstance(data_type, LongType) and abs(value) >= 2**53

@@ -89,6 +89,7 @@ class _Fit(NamedTuple):
     coefficients: np.ndarray
     log_loss: float
     hessian: np.ndarray
+    is_optimal: bool
 
 
 class _Regression:
@@ -118,7 +119,7 @@ class _Regression:
             return Derivatives(found.loss, found.gradient[terms], found.hessian[square], found.largest[terms])
 
         start = np.zeros(len(terms))
-        if near is not None:
+        if near is not None and near.is_optimal:
             # The remaining terms first take over what they can explain of the earlier fit's log-odds.
             start = np.linalg.lstsq(near.hessian[square], near.hessian[terms] @ near.coefficients)[0]
         search, found = minimize(evaluate, start)
@@ -126,9 +127,8 @@ class _Regression:
             logger.warning("The features separate the outcomes, so the regression has no finite optimum.")
         hessian = np.zeros_like(self._at_zero.hessian)
         hessian[square] = found.hessian
-        return _Fit(
-            padded(search.coefficients if search.settled else search.best), search.best_loss / self.rows, hessian
-        )
+        coefficients = padded(search.coefficients if search.settled else search.best)
+        return _Fit(coefficients, search.best_loss / self.rows, hessian, is_optimal=search.settled)
 
     def _derive(self, coefficients: np.ndarray) -> Derivatives:
         tried = self._blocks.selectExpr("*", f"{sql_doubles(coefficients)} AS coefficients")

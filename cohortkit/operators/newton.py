@@ -78,9 +78,8 @@ class Search(NamedTuple):
         unit = np.sqrt(np.maximum(hessian.diagonal(), np.finfo(float).tiny))
         step = np.linalg.lstsq(hessian / np.outer(unit, unit), (found.gradient + penalty * tried) / unit)[0] / unit
         shift = np.abs(step) @ found.largest
-        return Search(
-            tried - step, tried, loss, settled=bool(shift < LAST_SHIFT and shift * np.abs(step).max() < TOLERANCE)
-        )
+        settled = shift < LAST_SHIFT and shift * np.abs(step).max() < TOLERANCE
+        return Search(tried - step, tried, loss, bool(settled))
 
 
 def minimize(
@@ -104,6 +103,11 @@ def examples_of(df: DataFrame, features: Sequence[str], label: str, group: str |
     return df.dropna(subset=[label]).selectExpr(f"{sql_name(group) if group else 0} AS key", *values)
 
 
+def keyed_schema(keyed: DataFrame, fields: str) -> str:
+    """A schema of ``key``, in the type that it has in ``keyed``, and then ``fields``."""
+    return f"key {dict(keyed.dtypes)['key']}, {fields}"
+
+
 def as_block(examples: pa.Table | pa.RecordBatch) -> np.ndarray:
     """A matrix with a row for the outcome, one for each feature, and one of ones."""
     return np.array([*(column.to_numpy() for column in examples.columns[1:]), np.ones(examples.num_rows)])
@@ -111,13 +115,13 @@ def as_block(examples: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def pack(examples: DataFrame) -> DataFrame:
     """``key`` and ``block`` for each run of adjacent examples with the same key, up to one Arrow batch long."""
-    return examples.mapInArrow(_pack_runs, f"key {examples.dtypes[0][1]}, block binary")
+    return examples.mapInArrow(_pack_runs, keyed_schema(examples, "block binary"))
 
 
 def sum_derivatives(blocks: DataFrame, terms: int) -> DataFrame:
     """Per ``key``, the flat derivatives of all its blocks at their ``coefficients``, as ``entry`` and ``total``."""
     tried = blocks.select("key", "block", "coefficients")
-    per_block = tried.mapInArrow(_derive_blocks, f"key {tried.dtypes[0][1]}, derivatives array<double>")
+    per_block = tried.mapInArrow(_derive_blocks, keyed_schema(tried, "derivatives array<double>"))
     entries = per_block.selectExpr("key", "posexplode(derivatives) AS (entry, part)")
     return entries.groupBy("key", "entry").agg(F.expr(f"IF(entry < {terms}, max(part), sum(part)) AS total"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,21 @@ from cohortkit.operators.scaling import Scale, ZScores
 from cohortkit.runtime import concurrently, small_table
 from cohortkit.sources.store import VersionedFolder
 
+STATE_SCHEMA = (
+    "column_name string, kept boolean, fill_number double, mean double, deviation double, "
+    "fill_text string, categories array<string>"
+)
+
+
+class _ColumnState(NamedTuple):
+    column_name: str
+    kept: bool = True
+    fill_number: float | None = None
+    mean: float | None = None
+    deviation: float | None = None
+    fill_text: str | None = None
+    categories: list[str] | None = None
+
 
 class Preparation(Model):
     """Prepares any rows with what was learned from one table. Columns it does not know pass through."""
@@ -66,27 +82,23 @@ class Preparation(Model):
 
     def state(self, spark: SparkSession) -> DataFrame:
         """What was learned, one row per column, for people to read. ``categories`` is in code order."""
-        rows = [(column, False, None, None, None, None, None) for column in self.dropped]
-        for column, fill in self.fill.fills.items():
-            if column in self.codes.leading:
-                rows.append((column, True, None, None, None, *_first_and_all(self.codes.leading[column])))
-            else:
-                scale = self.scores.scales.get(column, Scale(None, None))
-                rows.append((column, True, None if fill is None else float(fill), *scale, None, None))
-        state = small_table(
-            spark,
-            rows,
-            "column_name string, kept boolean, fill_number double, mean double, deviation double, "
-            "fill_text string, categories array<string>",
-        )
+        state = small_table(spark, [self._state_of(column) for column in [*self.kept, *self.dropped]], STATE_SCHEMA)
         if self.codes.long_dictionaries is None:
             return state
         in_code_order = F.expr("sort_array(collect_list(struct(code, category))).category AS all_levels")
-        listed = state.join(
-            self.codes.long_dictionaries.groupBy("column_name").agg(in_code_order), "column_name", "left"
-        )
+        long_lists = self.codes.long_dictionaries.groupBy("column_name").agg(in_code_order)
+        listed = state.join(long_lists, "column_name", "left")
         return listed.withColumn("categories", F.coalesce("all_levels", "categories")).drop("all_levels")
 
+    def _state_of(self, column: str) -> _ColumnState:
+        if column in self.dropped:
+            return _ColumnState(column, kept=False)
+        if column in self.codes.leading:
+            levels = self.codes.leading[column]
+            return _ColumnState(column, fill_text=next(iter(levels), None), categories=levels)
+        fill, (mean, deviation) = self.fill.fills[column], self.scores.scales.get(column, (None, None))
+        return _ColumnState(column, fill_number=None if fill is None else float(fill), mean=mean, deviation=deviation)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the preparation as the newest version in the folder ``path``."""
         folder = VersionedFolder(spark, path)
@@ -143,6 +155,7 @@ class TableProfile:
         always_keep: Collection[str] = (),
         max_null_percent: float = MAX_NULL_PERCENT,
     ) -> Preparation:
+        """Derive a preparation. The table is read again only for a category with very many levels."""
         nulls = {column: found.nulls for column, found in {**self.distributions, **self.levels}.items()}
         sparse = [column for column in nulls if is_too_sparse(nulls[column], self.rows, max_null_percent)]
         dropped = [column for column in sparse if column not in always_keep]
@@ -156,9 +169,8 @@ class TableProfile:
         scaled = [column for column in numbers if column in standardize]
         moments = {column: distribution.moments for column, distribution in self.filled(scaled).items()}
         scores = ZScores({column: Scale.of(moments.get(column)) for column in scaled})
-        return Preparation(
-            self.zero_is_missing, dropped, GapFill(fills), CategoryCodes.from_levels(self.table, levels), scores
-        )
+        codes = CategoryCodes.from_levels(self.table, levels)
+        return Preparation(self.zero_is_missing, dropped, GapFill(fills), codes, scores)
 
 
 def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude: Collection[str] = ()) -> TableProfile:
@@ -174,9 +186,8 @@ def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude:
     )
     counted = [found.rows for found in distributions.values()]
     counted += [found.nulls + sum(found.counts.values()) for found in levels.values() if found.complete]
-    return TableProfile(
-        table, zero_is_missing, counted[0] if counted else df.count(), distributions, found_medians, levels
-    )
+    rows = counted[0] if counted else df.count()
+    return TableProfile(table, zero_is_missing, rows, distributions, found_medians, levels)
 
 
 class Preparer(Estimator):
@@ -200,7 +211,3 @@ class Preparer(Estimator):
     def _fit(self, dataset: DataFrame) -> Preparation:
         profile = profile_table(dataset, self.zero_is_missing, self.exclude)
         return profile.preparation(self.standardize, self.always_keep, self.max_null_percent)
-
-
-def _first_and_all(levels: list[str]) -> tuple[str | None, list[str]]:
-    return next(iter(levels), None), levels

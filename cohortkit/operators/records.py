@@ -23,9 +23,8 @@ def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     As with a SQL check constraint, a condition that comes out null is not broken.
     """
     names = ", ".join(f"IF(NOT ({condition}), {sql_value(name)}, NULL)" for name, condition in rules.items())
-    return df.selectExpr("*", f"concat_ws(',', {names}) AS broken_rules").selectExpr(
-        "*", "broken_rules = '' AS accepted"
-    )
+    checked = df.selectExpr("*", f"concat_ws(',', {names}) AS broken_rules")
+    return checked.selectExpr("*", "broken_rules = '' AS accepted")
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
@@ -105,9 +104,8 @@ class KeyedTable:
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows of the keys in ``batch``."""
         keys = batch.select(*self._key)
-        return self._combine(
-            self._match(self.stored.read(), F.broadcast(keys) if fits_broadcast(keys) else keys, "left_semi")
-        )
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+        return self._combine(self._match(self.stored.read(), keys, "left_semi"))
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         wanted = keys.toDF(*[f"_{column}" for column in self._key])

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import NUMERIC, columns_of, sql_double, sql_name
-from cohortkit.operators.distributions import Moments, moments
 from cohortkit.operators.missing import non_finite_to_null
+from cohortkit.operators.moments import Moments, moments
 
 
 class Scale(NamedTuple):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_double, sql_name
-from cohortkit.operators.distributions import moments
+from cohortkit.operators.moments import moments
 from cohortkit.operators.preparation import Preparation
 
 MAX_CATEGORIES = 32

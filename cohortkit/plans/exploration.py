@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from cohortkit.operators.distributions import counted_values
 from cohortkit.operators.imputation import GapFill, median_fills
 from cohortkit.operators.ordering import number_rows
 from cohortkit.operators.preparation import TableProfile
-from cohortkit.operators.reshape import slot_number, slot_text
 from cohortkit.operators.risk_profiles import minimal_profiles
+from cohortkit.operators.scaling import Scale, ZScores
 from cohortkit.plans.preparing import Prepared, prepare, profile_patients
-from cohortkit.registry import AGE_BANDS, CHOLESTEROL_BANDS, FACTORS, MEASURES, PAIN_TYPES
+from cohortkit.registry import AGE_BANDS, CHOLESTEROL_BANDS, COHORT_NAMES, FACTORS, MEASURES, PAIN_TYPES
 from cohortkit.sources.tables import read_patients
 
 NEGLIGIBLE_DENSITY = 1e-12
@@ -66,46 +67,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and mg/dl that the reports' bands really cover, and how many of their values were filled in."""
     profile = profile_patients(read_patients(spark, data_dir), list(BANDED_MEASURES))
-    filled = profile.filled(BANDED_MEASURES)
-    values = counted_values(_filled(profile), filled).withColumns(
-        {
-            "measure": slot_text(filled),
-            "mean": slot_number(distribution.moments.mean for distribution in filled.values()),
-            "deviation": slot_number(distribution.moments.deviation for distribution in filled.values()),
-            "fill": slot_number(profile.medians[measure] for measure in filled),
-            "gaps": slot_number(profile.distributions[measure].gaps for measure in filled),
-        }
-    )
-    score = F.expr("zeroifnull(try_divide(value - mean, deviation))")
-    label = order = F.lit(None)
-    for measure, bands in BANDED_MEASURES.items():
-        is_measure = F.col("measure") == measure
-        label = F.when(is_measure, band(score, bands)).otherwise(label)
-        order = F.when(is_measure, ordinal("band", bands.labels)).otherwise(order)
-    return (
-        values.withColumn("band", label)
-        .groupBy("measure", "band", order.alias("band_order"))
-        .agg(
-            F.expr("int(min(value)) AS lowest"),
-            F.expr("int(max(value)) AS highest"),
-            F.expr("sum(rows) AS patients"),
-            F.expr("bigint(max(IF(value = fill, gaps, 0))) AS imputed"),
-        )
-    )
+    return reduce(DataFrame.unionByName, [_ranges(profile, *banded) for banded in BANDED_MEASURES.items()])
 
 
 def outcome_rate_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease rate at every level of every clinical factor, and its risk relative to everyone else's."""
     risks = relative_risks(read_patients(spark, data_dir), FACTORS, binarize("num"))
-    return risks.withColumnsRenamed({"rows": "patients", "cases": "disease_cases", "percent": "disease_percent"})
+    return risks.withColumnsRenamed(COHORT_NAMES)
 
 
 def high_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simplest profiles that fit 0.5% of the diagnosed patients and have a disease rate of 80% or more."""
     profiles = minimal_profiles(read_patients(spark, data_dir), FACTORS, binarize("num"), COMMON_SHARE, HIGH_RISK_RATE)
-    return profiles.withColumn("disease_percent", percent("cases", "rows")).withColumnsRenamed(
-        {"rows": "patients", "cases": "disease_cases"}
-    )
+    return profiles.withColumn("percent", percent("cases", "rows")).withColumnsRenamed(COHORT_NAMES)
 
 
 def sorted_patient_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +88,24 @@ def sorted_patient_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(patients, [F.asc_nulls_last("cp_order"), F.desc_nulls_last("chol"), "id"])
 
 
+def _ranges(profile: TableProfile, measure: str, bands: Bands) -> DataFrame:
+    filled = profile.filled([measure])
+    scale = Scale.of(filled[measure].moments if filled else None)
+    values = counted_values(_filled(profile), filled).withColumn("score", F.col("value"))
+    holds_fill = F.bool_or(F.col("value") == profile.medians.get(measure))
+    return (
+        ZScores({"score": scale})
+        .transform(values)
+        .withColumn("band", band("score", bands))
+        .groupBy(F.lit(measure).alias("measure"), "band", ordinal("band", bands.labels).alias("band_order"))
+        .agg(
+            F.min("value").cast("int").alias("lowest"),
+            F.max("value").cast("int").alias("highest"),
+            F.sum("rows").alias("patients"),
+            (holds_fill.cast("long") * profile.distributions[measure].gaps).alias("imputed"),
+        )
+    )
+
+
 def _filled(profile: TableProfile) -> DataFrame:
     return GapFill(median_fills(profile.table, profile.medians)).transform(profile.table)

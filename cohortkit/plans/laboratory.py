@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.columns import NUMERIC, column_roles, columns_of
 from cohortkit.operators import categories, correlation, curves
-from cohortkit.operators.distributions import describe, medians, quantiles, summarize
+from cohortkit.operators.distributions import describe, medians, quantiles
 from cohortkit.operators.encoding import CategoryIndexer
 from cohortkit.operators.imputation import MedianImputer, ModeImputer, with_gap_count
 from cohortkit.operators.missing import SparseColumnDropper
+from cohortkit.operators.moments import summarize
 from cohortkit.operators.scaling import ZScorer
 from cohortkit.registry import LAB_CATEGORIES, LAB_IDENTIFIERS
 from cohortkit.runtime import small_table

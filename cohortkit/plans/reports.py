@@ -85,7 +85,8 @@ def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
 def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     """Patients, cases and rate per chest pain code, by falling rate. A code without a label keeps its row."""
     rates = outcome_rate(prepared.rows, ["cp"], "target").select("*", labels.chest_pain_type())
-    return number_rows(rates, [F.desc("percent"), "cp"], at_most=prepared.preparation.codes.sizes["cp"]).selectExpr(
+    ranked = number_rows(rates, [F.desc("percent"), "cp"], at_most=prepared.preparation.codes.sizes["cp"])
+    return ranked.selectExpr(
         "CAST(place AS INT)",
         "CAST(cp AS INT) AS cp_code",
         "chest_pain_type",

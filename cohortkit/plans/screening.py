@@ -6,7 +6,6 @@ A screening counts if its patient is known and diagnosed; a patient's repeated s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.operators import evaluation
 from cohortkit.operators.joins import lookup_join
@@ -18,9 +17,8 @@ from cohortkit.sources.tables import read_panels, read_patients, registry_table
 def with_diagnosis(findings: DataFrame, patients: DataFrame, *patient_columns: str) -> DataFrame:
     """The findings on diagnosed patients, with their ``num``, ``positive`` and any other columns asked for."""
     diagnosed = patients.where("num IS NOT NULL").select("id", "num", *patient_columns)
-    return lookup_join(findings.where("id IS NOT NULL"), diagnosed, "id", "inner").withColumn(
-        "positive", F.expr("num > 0")
-    )
+    matched = lookup_join(findings.where("id IS NOT NULL"), diagnosed, "id", "inner")
+    return matched.selectExpr("*", "num > 0 AS positive")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +75,5 @@ def lab_measure_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _diagnosed_screenings(spark: SparkSession, data_dir: str, *patient_columns: str) -> DataFrame:
-    return with_diagnosis(
-        registry_table(spark, data_dir, "screenings"), read_patients(spark, data_dir), *patient_columns
-    )
+    screenings = registry_table(spark, data_dir, "screenings")
+    return with_diagnosis(screenings, read_patients(spark, data_dir), *patient_columns)

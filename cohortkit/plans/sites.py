@@ -21,7 +21,7 @@ from cohortkit.operators.missing import missing_profile
 from cohortkit.operators.ordering import number_within, top_k
 from cohortkit.operators.reshape import melt, slot_text
 from cohortkit.plans.preparing import Prepared, fit_columns, without_sentinels
-from cohortkit.registry import CLINICAL_COLUMNS, MEASURES
+from cohortkit.registry import CLINICAL_COLUMNS, COHORT_NAMES, MEASURES
 from cohortkit.sources.tables import read_patients
 
 TOP = 10
@@ -32,22 +32,19 @@ def outcome_rate_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's patients, disease rate and mean measures in their own units, with nothing filled in."""
     means = {f"mean_{measure}": measure for measure in ["age", "trestbps", "chol"]}
     rates = outcome_rate(_measured(spark, data_dir), ["dataset"], binarize("num"), means, decimals=None)
-    return rates.withColumnsRenamed(
-        {"rows": "patients", "known": "diagnosed", "cases": "disease_cases", "percent": "disease_percent"}
-    )
+    return rates.withColumnsRenamed(COHORT_NAMES)
 
 
 def adjusted_site_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's cases against the number to be expected from its mix of age and sex."""
     adjusted = expected_cases(read_patients(spark, data_dir), "dataset", ["age", "sex"], binarize("num"))
-    return adjusted.withColumnsRenamed({"rows": "patients", "cases": "disease_cases"})
+    return adjusted.withColumnsRenamed(COHORT_NAMES)
 
 
 def site_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sites leave which columns empty, and which columns a site would lose on its own."""
-    return missing_profile(_measured(spark, data_dir), CLINICAL_COLUMNS, by=["dataset"]).withColumnRenamed(
-        "rows", "patients"
-    )
+    profile = missing_profile(_measured(spark, data_dir), CLINICAL_COLUMNS, by=["dataset"])
+    return profile.withColumnRenamed("rows", "patients")
 
 
 def impute_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +73,7 @@ def site_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = level_counts(patients, LABELLED_BY_CODE, by=["dataset"]).where("category IS NOT NULL")
     overall = CategoryIndexer(LABELLED_BY_CODE).fit(patients)
     ranked = number_within(counts, ["dataset", "column_name"], frequency_order(), at_most=max(overall.sizes.values()))
+    # The codes apply to columns, so each level is put back under the name of its own.
     own_column = [f"IF(column_name = '{column}', category, NULL) AS {column}" for column in LABELLED_BY_CODE]
     return (
         overall.transform(ranked.selectExpr("*", *own_column))
@@ -95,9 +93,8 @@ def site_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small ridge logistic model for every site: how its five measures change the odds of disease there."""
     patients = read_patients(spark, data_dir)
     prepared = Prepared.by(fit_columns(patients, [*MEASURES, "num"]), patients)
-    terms = fit_per_group(prepared.rows, "dataset", MEASURES, "target").selectExpr(
-        "dataset", "rows AS patients", "posexplode(coefficients) AS (slot, coefficient)"
-    )
+    fits = fit_per_group(prepared.rows, "dataset", MEASURES, "target")
+    terms = fits.selectExpr("dataset", "rows AS patients", "posexplode(coefficients) AS (slot, coefficient)")
     return terms.select(
         "dataset", slot_text([*MEASURES, INTERCEPT]).alias("term"), "patients", F.exp("coefficient").alias("odds_ratio")
     )

@@ -16,7 +16,7 @@ from cohortkit.operators.missing import null_counts, null_percentages
 from cohortkit.operators.ordering import top_k
 from cohortkit.plans.extracts import measured_patients
 from cohortkit.plans.laboratory import MEDIAN_RANK_ERROR
-from cohortkit.registry import CLINICAL_COLUMNS, MEASURES, PAIN_TYPES
+from cohortkit.registry import CLINICAL_COLUMNS, COHORT_NAMES, MEASURES, PAIN_TYPES
 from cohortkit.runtime import small_table
 from cohortkit.sources.tables import publish, read_patients
 
@@ -40,18 +40,16 @@ def commonest_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent value of each text and boolean column, and how many patients have it."""
     patients = read_patients(spark, data_dir)
     counts = level_counts(patients, columns_of(patients, CATEGORICAL)).where("category IS NOT NULL")
-    return top_k(counts, frequency_order(), 1, by=["column_name"]).selectExpr(
-        "column_name", "category", "rows AS patients"
-    )
+    modes = top_k(counts, frequency_order(), 1, by=["column_name"])
+    return modes.selectExpr("column_name", "category", "rows AS patients")
 
 
 def typical_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of each of the five measures, to within 1% in rank."""
     patients = measured_patients(spark, data_dir)
     found = medians(patients, describe(patients, MEASURES), MEDIAN_RANK_ERROR)
-    return small_table(
-        spark, [(measure, found.get(measure)) for measure in MEASURES], "measure string, median_value double"
-    )
+    rows = [(measure, found.get(measure)) for measure in MEASURES]
+    return small_table(spark, rows, "measure string, median_value double")
 
 
 def recorded_densities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +65,8 @@ def age_pulse_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_ecg_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease rate among the diagnosed, by resting ECG and ST slope."""
-    return outcome_rate(read_patients(spark, data_dir), ["restecg", "slope"], binarize("num")).withColumnsRenamed(
-        {"rows": "patients", "known": "diagnosed", "cases": "disease_cases", "percent": "disease_percent"}
-    )
+    rates = outcome_rate(read_patients(spark, data_dir), ["restecg", "slope"], binarize("num"))
+    return rates.withColumnsRenamed(COHORT_NAMES)
 
 
 def severe_cases_by_pain_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +83,16 @@ def measures_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catheter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each site's patients whose major vessels were counted."""
-    counts = read_patients(spark, data_dir).groupBy("dataset").agg(
-        F.count("*").alias("patients"), F.count("ca").alias("examined")
-    )
+    sites = read_patients(spark, data_dir).groupBy("dataset")
+    counts = sites.agg(F.count("*").alias("patients"), F.count("ca").alias("examined"))
     return counts.withColumn("examined_percent", percent("examined", "patients"))
 
 
 def pain_types_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per chest pain type in clinical order, with undeclared types last."""
     counts = read_patients(spark, data_dir).groupBy("cp").agg(F.count("*").alias("patients"))
-    return counts.select("cp", ordinal("cp", PAIN_TYPES).alias("cp_order"), "patients").orderBy(
-        F.asc_nulls_last("cp_order"), "cp"
-    )
+    listed = counts.select("cp", ordinal("cp", PAIN_TYPES).alias("cp_order"), "patients")
+    return listed.orderBy(F.asc_nulls_last("cp_order"), "cp")
 
 
 def severity_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ CHOLESTEROL_BANDS = Bands((-1.0, -0.3, 0.3, 1.0), ("Very Low", "Low", "Medium",
 SEX_LABELS = ("Male", "Female")
 PAIN_LABELS = ("Asymptomatic", "Non-Anginal Pain", "Atypical Angina", "Typical Angina")
 
+# What the jobs call the counts of the cohort operators.
+COHORT_NAMES = {"rows": "patients", "known": "diagnosed", "cases": "disease_cases", "percent": "disease_percent"}
+
 # Chest pain as sites write it, from no symptom to the classic one.
 PAIN_TYPES = ("asymptomatic", "non-anginal", "atypical angina", "typical angina")
 

@@ -25,9 +25,8 @@ def track_latest_examinations(deliveries: DataFrame, folder: str) -> StreamJob:
     spark = deliveries.sparkSession
     identified = deliveries.where("id IS NOT NULL").select(*EXAMINATION_COLUMNS)
     table = KeyedTable.of_latest(spark, f"{folder}/table", ["id"], RECORD_VERSION)
-    return StreamJob(
-        spark, folder, identified.writeStream.foreachBatch(table.merge), lambda: current_rows(table, identified)
-    )
+    writer = identified.writeStream.foreachBatch(table.merge)
+    return StreamJob(spark, folder, writer, lambda: current_rows(table, identified))
 
 
 def track_risk_combinations(deliveries: DataFrame, folder: str) -> StreamJob:

@@ -35,9 +35,8 @@ def score_feed(deliveries: DataFrame, patients: DataFrame, folder: str) -> Strea
     preparation, models = ModelBundle.load_or_fit(deliveries.sparkSession, f"{folder}/models", fit)
     scored = models["disease"].transform(preparation.transform(deliveries.select("record_id", "id", *ROUTINE_FEATURES)))
     # Repeats are dropped after scoring, so that only these four columns are shuffled.
-    return append_rows(
-        distinct_records(scored.selectExpr("record_id", "id", "probability", "prediction = 1 AS alert")), folder
-    )
+    alerts = scored.selectExpr("record_id", "id", "probability", "prediction = 1 AS alert")
+    return append_rows(distinct_records(alerts), folder)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

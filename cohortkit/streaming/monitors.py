@@ -36,9 +36,8 @@ def track_daily_rate(deliveries: DataFrame, folder: str) -> StreamJob:
         F.count("num").alias("diagnosed"),
         F.expr("count_if(num > 0) AS disease_cases"),
     )
-    return keep_current(
-        daily.withColumn("disease_percent", percent("disease_cases", "diagnosed")), folder, ["recorded_on"]
-    )
+    rates = daily.withColumn("disease_percent", percent("disease_cases", "diagnosed"))
+    return keep_current(rates, folder, ["recorded_on"])
 
 
 def track_missing_values(deliveries: DataFrame, folder: str) -> StreamJob:
@@ -61,9 +60,8 @@ def track_drift(deliveries: DataFrame, patients: DataFrame, folder: str) -> Stre
         for m in MEASURES
     )
     monthly = scores.groupBy("month_start").agg(F.expr(f"array({statistics}) AS measures"))
-    return keep_current(
-        monthly.selectExpr("month_start", "inline(measures)").where("records > 0"), folder, ["month_start", "measure"]
-    )
+    per_measure = monthly.selectExpr("month_start", "inline(measures)").where("records > 0")
+    return keep_current(per_measure, folder, ["month_start", "measure"])
 
 
 def stream_daily_outcome_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from cohortkit.operators.correlation import correlation_matrix, pairwise_correlations, pearson
 from cohortkit.operators.curves import densities, histograms
-from cohortkit.operators.distributions import describe, medians, moments, quantiles
+from cohortkit.operators.distributions import describe, medians, quantiles
+from cohortkit.operators.moments import moments
 from tests.support import column, table
 
 SHARES = [0.0, 0.25, 0.5, 0.75, 1.0]

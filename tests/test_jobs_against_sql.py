@@ -19,6 +19,7 @@ from cohortkit.plans import (
     uploads,
 )
 from cohortkit.streaming import current_patients, intake, monitors
+from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql
 
 BATCH_MODULES = [uploads, preparing, exploration, reports, features, laboratory, screening, sites, admissions]
@@ -30,22 +31,47 @@ SORTED_JOBS = {
     summaries.pain_types_in_order,
 }
 
-CASES = [
-    pytest.param(job, sql, id=name)
+
+def sql_of(job):
+    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+
+
+JOBS = [
+    job
     for module in MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and (
-        sql := getattr(import_module(f"{module.__name__}_sql"), name.upper(), None)
-    )
+    if job.__module__ == module.__name__ and not name.startswith("_") and sql_of(job)
 ]
 
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_on_the_usual_data(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), small_dir, sql, ordered=job in SORTED_JOBS)
+@pytest.mark.parametrize("job", JOBS)
+def test_on_the_usual_data(spark, small_dir, job):
+    assert_matches_sql(job(spark, small_dir), small_dir, sql_of(job), ordered=job in SORTED_JOBS)
 
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_on_awkward_data_treated_as_large(spark, awkward_dir, as_if_large, configure, job, sql):
+@pytest.mark.parametrize("job", JOBS)
+def test_on_awkward_data_treated_as_large(spark, awkward_dir, as_if_large, configure, job):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql, ordered=job in SORTED_JOBS)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_of(job), ordered=job in SORTED_JOBS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        preparing.missing_value_profile,
+        preparing.prepare_patients,
+        exploration.measure_histograms,
+        exploration.correlation_matrix,
+        exploration.band_ranges,
+        exploration.high_risk_profiles,
+        laboratory.measure_summary,
+        laboratory.pairwise_correlations,
+        screening.lab_measure_auc,
+        sites.impute_by_site,
+    ],
+)
+@pytest.mark.parametrize("rows", [0, 2], ids=["empty", "all null"])
+def test_on_tables_without_any_value(spark, tmp_path, job, rows):
+    write_table(tmp_path, "patients", [{"id": number} for number in range(rows)])
+    write_table(tmp_path, "lab_panels", [{"panel_id": number} for number in range(rows)])
+    assert_matches_sql(job(spark, str(tmp_path)), tmp_path, sql_of(job))
