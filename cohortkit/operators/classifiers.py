@@ -82,22 +82,21 @@ class Classifier(Model):
         self.model, self.learner, self.features, self.classes = model, learner, features, list(classes)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.predict_assembled(self.features.assemble(dataset)).drop("features")
+
+    def predict_assembled(self, assembled: DataFrame) -> DataFrame:
+        """Like ``transform``, for rows that already have the vector that ``features.assemble`` adds."""
         if self.learner.task == MULTICLASS:
-            predicted = self._apply_model(dataset)
-            return predicted.withColumn("prediction", F.expr(f"{_array_of(self.classes)}[CAST(_output AS INT)]")).drop(
-                "_output"
-            )
+            label = F.expr(f"{_array_of(self.classes)}[CAST(_output AS INT)]")
+            return self.model.transform(assembled).withColumn("prediction", label).drop("_output")
         if self.learner.algorithm == "logistic":
-            # Plain arithmetic is many times faster than building a vector for each row.
+            # Plain arithmetic on the columns is many times faster, and lets Spark skip building the vector.
             weights = zip(self.features.names, self.model.coefficients.toArray())
             unscaled = {name: weight * self.features.factor(name) for name, weight in weights}
-            return LogisticModel(unscaled, self.model.intercept).transform(dataset)
-        chances = self._apply_model(dataset).withColumn("probability", vector_to_array(F.col("_output"))[1])
+            return LogisticModel(unscaled, self.model.intercept).transform(assembled)
+        chances = self.model.transform(assembled).withColumn("probability", vector_to_array(F.col("_output"))[1])
         return with_prediction(chances.drop("_output"))
 
-    def _apply_model(self, dataset: DataFrame) -> DataFrame:
-        return self.model.transform(self.features.assemble(dataset)).drop("features")
-
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """A tree model's ``feature`` and ``importance``, with ``place`` from the most important."""
         shares = dict(zip(self.features.names, self.model.featureImportances.toArray().tolist()))

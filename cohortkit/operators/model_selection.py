@@ -41,14 +41,17 @@ class Tuning(NamedTuple):
 def predict_all(df: DataFrame, classifiers: Mapping[str, Classifier], keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, ``model``, ``label``, ``probability`` and ``prediction`` per row and classifier, in one scan."""
     results = [f"_result{position}" for position in range(len(classifiers))]
+    assembled_for = None
     for result, (name, classifier) in zip(results, classifiers.items()):
+        if classifier.features != assembled_for:
+            df, assembled_for = classifier.features.assemble(df.drop("features")), classifier.features
         fields = [
             f"{sql_value(name)} AS model",
             f"CAST({sql_name(classifier.learner.label)} AS INT) AS label",
             "probability" if classifier.learner.task == BINARY else "CAST(NULL AS DOUBLE) AS probability",
             "prediction",
         ]
-        df = classifier.transform(df).withColumn(result, F.struct(*map(F.expr, fields)))
+        df = classifier.predict_assembled(df).withColumn(result, F.struct(*map(F.expr, fields)))
         df = df.drop("probability", "prediction")
     return df.select(*keep, F.inline(F.array(*results)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class StreamJob:
     def _start(self, **trigger: Any) -> StreamingQuery:
         # State cannot be repartitioned as it runs, and Spark's default of 200 suits neither few cores nor many.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, {**STATE_SETTINGS, **partitions}):
+        with _STARTING, _defaults(self.spark, {**STATE_SETTINGS, **partitions}):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state, against the constant of its name in the module beside it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import import_module
 
 import pytest
@@ -44,15 +46,27 @@ JOBS = [
 ]
 
 
+@cache
+def comparisons(spark, data_dir, module_name):
+    """On small tables a job mostly waits for Spark, so those of one module are compared side by side."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job), ordered=job in SORTED_JOBS)
+
+    # The jobs in ``preparing`` register the same view, so they take turns.
+    with ThreadPoolExecutor(1 if module_name == preparing.__name__ else 4) as pool:
+        return {job: pool.submit(compare, job) for job in JOBS if job.__module__ == module_name}
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_on_the_usual_data(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, sql_of(job), ordered=job in SORTED_JOBS)
+    comparisons(spark, small_dir, job.__module__)[job].result()
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_on_awkward_data_treated_as_large(spark, awkward_dir, as_if_large, configure, job):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql_of(job), ordered=job in SORTED_JOBS)
+    comparisons(spark, awkward_dir, job.__module__)[job].result()
 
 
 @pytest.mark.parametrize(
