@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit import plans, streaming
 from cohortkit.plans.study import run_study
-from cohortkit.plans.uploads import audit_folder, load_folder
+from cohortkit.plans.uploads import Load, audit_folder, load_folder
 from cohortkit.session import build_session
 from cohortkit.sources.store import StoredTable, store
+from cohortkit.streaming.intake import ingest_folder
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -59,6 +60,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return run_study(spark, options.csv_folder, options.output_folder).orderBy("section", "item")
         case "load":
             return load_folder(spark, options.csv_folder, options.output_folder).patients
+        case "ingest":
+            return Load.of(ingest_folder(spark, options.csv_folder, options.folder).catch_up()).patients
         case "audit":
             return audit_folder(spark, options.csv_folder)
         case "show":
@@ -82,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("study", "run the whole study on a folder of CSV files", "csv_folder", "output_folder")
     command("load", "load CSV files into a typed table and a quarantine", "csv_folder", "output_folder")
+    command("ingest", "add the CSV files that are new since the last run", "csv_folder", "folder")
     command("audit", "count the good and bad lines of each CSV file", "csv_folder")
     command("show", "print a stored result", "table_folder")
     command("jobs", "list the jobs that can be run")

@@ -14,8 +14,6 @@ from cohortkit.functions.columns import sql_value
 from cohortkit.operators.joins import fits_broadcast
 from cohortkit.sources.store import StoredTable
 
-MAX_PENDING_BATCHES = 16
-
 
 def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``broken_rules``, the names of the SQL conditions that are false, and ``accepted`` if none is.
@@ -56,8 +54,8 @@ class KeyedTable:
 
     ``combine`` reduces any rows to one per key, and must give the same result when applied in steps.
     Merging a batch writes only that batch; it is combined with the older rows when the table is
-    read. Many pending batches are folded into one, and the table is rewritten only once they
-    outweigh it, so the cost of merging follows the size of the changes and not that of the table.
+    read. The table is rewritten only once the pending batches outweigh it, so the cost of merging
+    follows the size of the changes and not that of the table.
     """
 
     def __init__(
@@ -76,13 +74,12 @@ class KeyedTable:
         """The ``amounts`` of a key add up."""
         return cls(spark, path, key, lambda rows: rows.groupBy(*key).agg(*[F.sum(a).alias(a) for a in amounts]))
 
+    def exists(self) -> bool:
+        return self.stored.exists()
+
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Update the keys that are known and insert the others. A stream's ``batch_id`` counts once."""
-        settled, *pending = self.stored.append(self._combine(batch), batch_id).part_bytes()
-        if sum(pending) > settled:
-            self.compact()
-        elif len(pending) >= MAX_PENDING_BATCHES:
-            self.stored.replace_appended(self._combine(reduce(DataFrame.unionByName, self.stored.read_parts()[1:])))
+        self.stored.append(self._combine(batch), batch_id).consolidate(self._combine)
 
     def compact(self) -> None:
         """Rewrite the table with its pending batches, so that reading it is a plain scan again."""

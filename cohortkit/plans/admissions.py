@@ -41,7 +41,7 @@ def merge_into_patients(patients: DataFrame, batches: Iterable[DataFrame], table
     A patient's latest record replaces the whole row. After a stop, run it again with the same batches.
     """
     table = KeyedTable.of_latest(patients.sparkSession, table_folder, ["id"], RECORD_VERSION)
-    if not table.stored.exists():
+    if not table.exists():
         table.stored.replace(conform(patients, CURRENT_PATIENT_SCHEMA))
     for batch in batches:
         table.merge(conform(batch.where("id IS NOT NULL"), CURRENT_PATIENT_SCHEMA))

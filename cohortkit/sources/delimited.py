@@ -10,8 +10,9 @@ quoted or not, is null. Nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cohortkit.functions.columns import sql_is_finite, sql_name
@@ -32,19 +33,27 @@ _ANY_FIELD = r'(?:"[^"]*+"|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """Every line of every file under ``folder``, with the file's path as ``file_id``.
+    """Every line of every file under ``folder``, with the file's path as ``file_id``."""
+    return number_lines(read_text(spark.read, folder, line_end))
 
-    Without ``line_end``, a line may end in CR, LF or both. A task knows only the order of its own
-    lines, so they are first copied to the shared folder with that order. Counting the lines of each
-    block of a file then gives the line numbers, and the text is never shuffled to be numbered.
+
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = None) -> DataFrame:
+    """Each ``line`` with its ``file_id`` and the ``offset`` of its block in the file, as a table or a stream.
+
+    Without ``line_end``, a line may end in CR, LF or both.
     """
-    text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    return reader.text(folder, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_id", "_metadata.file_block_start AS offset", "value AS line"
     )
-    landed = staged(text)
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give the rows of ``read_text``, which must still be in their order, their ``line_no`` from 1.
+
+    A task knows only the order of its own lines, so they are first copied to the shared folder with
+    that order. Counting the lines of each block then gives the numbers, without a shuffle of the text.
+    """
+    landed = staged(text.withColumn("position", F.monotonically_increasing_id()))
     block = F.concat_ws("@", "file_id", "offset").alias("block")
     earlier_blocks = Window.partitionBy("file_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))

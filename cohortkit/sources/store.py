@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from functools import reduce
 from typing import Any
@@ -18,6 +18,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+MANY_PARTS = 16
+
 
 def output_path(path: str) -> str:
     """Refuse, before anything is written, a path that Spark would take for a pattern when reading it back."""
@@ -89,10 +91,13 @@ class VersionedFolder:
 
 
 class StoredTable:
-    """A Parquet table that is replaced or appended to in one step."""
+    """A Parquet table that is replaced or appended to in one step, each of which writes one *part*.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+    What is written gets a folder for each value of the ``partition_by`` columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+        self._spark, self._partition_by = spark, list(partition_by)
         self._folder = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -102,38 +107,24 @@ class StoredTable:
         return reduce(DataFrame.unionByName, self.read_parts())
 
     def read_parts(self) -> list[DataFrame]:
-        """What was last stored by ``replace``, and then each append since."""
+        """The table's parts, oldest first."""
         manifest = self._folder.require_latest()
-        schema = StructType.fromJson(manifest["schema"])
-        reader = self._spark.read.schema(schema)
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
         return [reader.parquet(self._folder.path_of(part["name"])) for part in manifest["parts"]]
 
-    def part_bytes(self) -> list[int]:
-        return [part["bytes"] for part in self._folder.require_latest()["parts"]]
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch of the stream that feeds the table has been stored."""
-        return batch_id <= (self._folder.latest() or {}).get("batch_id", -1)
-
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
+    def replace(self, df: DataFrame) -> StoredTable:
         """Make ``df`` the table's whole content."""
-        part = self._write(df, partition_by)
+        part = self._write(df)
         self._folder.commit({**(self._folder.latest() or {}), "schema": df.schema.jsonValue(), "parts": [part]})
         return self
 
-    def replace_appended(self, df: DataFrame) -> StoredTable:
-        """Put ``df`` in the place of all parts but the first."""
-        manifest = self._folder.require_latest()
-        self._folder.commit({**manifest, "parts": [manifest["parts"][0], self._write(df)]})
-        return self
-
     def append(self, df: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Add the rows of ``df``. A stream batch that is delivered again after a stop is ignored."""
-        if batch_id is not None and self.has_batch(batch_id):
+        manifest = self._folder.latest() or {"schema": df.schema.jsonValue(), "parts": []}
+        if batch_id is not None and batch_id <= manifest.get("batch_id", -1):
             # The batch must run all the same, or the stream's own state would miss it.
             df.write.format("noop").mode("append").save()
             return self
-        manifest = self._folder.latest() or {"schema": df.schema.jsonValue(), "parts": []}
         stored = StructType.fromJson(manifest["schema"])
         if {field.simpleString() for field in df.schema} != {field.simpleString() for field in stored}:
             raise ValueError(f"Rows of {df.schema.simpleString()} do not fit a table of {stored.simpleString()}.")
@@ -141,17 +132,31 @@ class StoredTable:
         self._folder.commit(manifest if batch_id is None else {**manifest, "batch_id": batch_id})
         return self
 
+    def consolidate(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Keep the parts few, by rewriting as one the oldest part that the later ones outweigh, and those.
+
+        It waits until that is the very first part, or until there are ``MANY_PARTS``. A row is thus
+        rewritten only when its part doubles, so a small batch never costs a rewrite of a large table.
+        """
+        manifest = self._folder.require_latest()
+        sizes = [part["bytes"] for part in manifest["parts"]]
+        first = next((position for position, size in enumerate(sizes) if sum(sizes[position + 1 :]) > size), None)
+        if first == 0 or (first is not None and len(sizes) >= MANY_PARTS):
+            rows = reduce(DataFrame.unionByName, self.read_parts()[first:])
+            part = self._write(combine(rows) if combine else rows)
+            self._folder.commit({**manifest, "parts": [*manifest["parts"][:first], part]})
+
     def unused_parts(self) -> list[str]:
         """Paths of superseded or abandoned output, which may be removed once no job uses the table."""
         used = {part["name"] for part in (self._folder.latest() or {"parts": []})["parts"]}
         return [self._folder.path_of(part) for part in self._folder.parts() if part not in used]
 
-    def _write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, Any]:
+    def _write(self, df: DataFrame) -> dict[str, Any]:
         name = self._folder.new_part()
-        df.write.parquet(self._folder.path_of(name), partitionBy=list(partition_by) or None)
+        df.write.parquet(self._folder.path_of(name), partitionBy=self._partition_by or None)
         return {"name": name, "bytes": self._folder.bytes_in(name)}
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the content of the table at ``path``, and return it as read back from there."""
-    return StoredTable(df.sparkSession, path).replace(df, partition_by).read()
+    return StoredTable(df.sparkSession, path, partition_by).replace(df).read()

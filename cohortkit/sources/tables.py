@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 PATIENT_SCHEMA = (
@@ -53,14 +54,17 @@ def read_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_table(spark, data_dir, "lab_panels")
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files that works off a backlog in batches of a size that suits the cluster."""
+    return spark.readStream.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def registry_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream, which picks up new files and works off a backlog in bounded batches."""
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    """A registry table as a stream."""
     # Opening it as a table first makes a wrong path an error, and not a stream that stays empty.
     schema = registry_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark).schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:

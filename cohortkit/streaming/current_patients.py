@@ -43,7 +43,7 @@ def track_risk_combinations(deliveries: DataFrame, folder: str) -> StreamJob:
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(latest_per_key(batch, ["id"], RECORD_VERSION)) as arrived:
             moves = _memberships(arrived, 1)
-            if patients.stored.exists():
+            if patients.exists():
                 before = patients.rows_for(arrived)
                 after = latest_per_key(before.unionByName(arrived), ["id"], RECORD_VERSION)
                 moves = _memberships(after, 1).unionByName(_memberships(before, -1))

@@ -12,8 +12,10 @@ from cohortkit.plans.preparing import prepare_needed_columns
 from cohortkit.plans.uploads import Load, sorted_lines
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.runtime import new_folder
-from cohortkit.sources.tables import read_patients, registry_feed
-from cohortkit.streaming.job import StreamJob, append_rows
+from cohortkit.sources.delimited import number_lines, read_text
+from cohortkit.sources.store import StoredTable
+from cohortkit.sources.tables import read_patients, registry_feed, stream_reader
+from cohortkit.streaming.job import StreamJob, append_rows, current_rows
 
 
 def ingest_uploads(lines: DataFrame, folder: str) -> StreamJob:
@@ -21,6 +23,18 @@ def ingest_uploads(lines: DataFrame, folder: str) -> StreamJob:
     return append_rows(sorted_lines(lines), folder, partition_by=["verdict"])
 
 
+def ingest_folder(spark: SparkSession, csv_folder: str, folder: str, line_end: str | None = None) -> StreamJob:
+    """Like ``ingest_uploads``, for the CSV files that appear in a folder. Each must appear there whole."""
+    table = StoredTable(spark, f"{folder}/table", partition_by=["verdict"])
+
+    def load(text: DataFrame, batch_id: int) -> None:
+        table.append(sorted_lines(number_lines(text)), batch_id).consolidate()
+
+    files = read_text(stream_reader(spark), csv_folder, line_end)
+    layout = sorted_lines(files.selectExpr("file_id", "0L AS line_no", "line"))
+    return StreamJob(spark, folder, files.writeStream.foreachBatch(load), lambda: current_rows(table, layout))
+
+
 def score_feed(deliveries: DataFrame, patients: DataFrame, folder: str) -> StreamJob:
     """Append each record's chance of disease, with an alert where it is more likely than not.
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortkit.operators.records import KeyedTable
 from cohortkit.runtime import small_table
-from cohortkit.sources.store import output_path
+from cohortkit.sources.store import StoredTable, output_path
 
 # No record is too late to count, so the state that tells repeats never expires and belongs on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -77,9 +77,9 @@ def keep_current(aggregated: DataFrame, folder: str, key: Sequence[str]) -> Stre
     return StreamJob(spark, folder, writer, lambda: current_rows(table, aggregated).drop("batch_id"))
 
 
-def current_rows(table: KeyedTable, like: DataFrame) -> DataFrame:
+def current_rows(table: KeyedTable | StoredTable, like: DataFrame) -> DataFrame:
     """The table's rows, or none with the columns of ``like`` if no batch has arrived yet."""
-    return table.read() if table.stored.exists() else small_table(like.sparkSession, [], like.schema.toDDL())
+    return table.read() if table.exists() else small_table(like.sparkSession, [], like.schema.toDDL())
 
 
 @contextmanager

@@ -22,6 +22,12 @@ def run_sql(data_dir, sql) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def csv_files(data_dir):
+    """The text of each uploaded file, by name."""
+    uploads = run_sql(data_dir, "SELECT file_id, list(line ORDER BY line_no) FROM upload_lines GROUP BY 1 ORDER BY 1")
+    return {f"{file_id}.csv": "\n".join(lines) + "\n" for file_id, lines in _rows(uploads)}
+
+
 def assert_matches_sql(df, data_dir, sql, ordered=False):
     """Same columns, types and rows. Doubles may differ by what the order of summation explains."""
     actual, expected = df.toArrow(), run_sql(data_dir, sql)

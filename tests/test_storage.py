@@ -62,7 +62,7 @@ def test_a_stream_batch_is_appended_once(spark, tmp_path):
 
 
 def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cohortkit.operators.records.MAX_PENDING_BATCHES", 3)
+    monkeypatch.setattr("cohortkit.sources.store.MANY_PARTS", 4)
     keyed = KeyedTable.of_sums(spark, str(tmp_path), ["k"], ["n"])
     keyed.merge(spark.range(20_000).selectExpr("nullif(id, 0) AS k", "1L AS n"))
     settled = set(keyed.read().inputFiles())

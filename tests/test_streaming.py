@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from cohortkit.plans import uploads_sql
+from cohortkit.plans.uploads import Load, load_folder
 from cohortkit.sources.store import VersionedFolder
 from cohortkit.sources.tables import registry_feed
 from cohortkit.streaming import current_patients, current_patients_sql, intake, intake_sql, monitors, monitors_sql
 from tests.awkward_tables import BUILDERS, write_table
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, csv_files
 
 STREAMS = [
     (intake.stream_file_ingest, "upload_lines", intake_sql.STREAM_FILE_INGEST),
@@ -42,6 +44,25 @@ def test_batches_and_replays_do_not_change_the_result(spark, tmp_path, job, feed
         forget_last_commit(folder)
 
 
+def test_csv_files_are_loaded_once_as_they_appear(spark, small_dir, tmp_path):
+    uploads, folder = tmp_path / "uploads", tmp_path / "job"
+    uploads.mkdir()
+
+    def catch_up():
+        return Load.of(intake.ingest_folder(spark, str(uploads), str(folder)).catch_up())
+
+    assert catch_up().patients.isEmpty()
+    files = csv_files(small_dir)
+    for names in (list(files)[:1], list(files)[1:-1], list(files)[-1:]):
+        for name in names:
+            (uploads / name).write_text(files[name], encoding="utf-8")
+        load = catch_up()
+        forget_last_commit(folder)
+    assert_matches_sql(load.patients, small_dir, uploads_sql.LOADED_PATIENTS)
+    at_once = load_folder(spark, str(uploads), f"{tmp_path}/at once")
+    assert_same_rows(load.quarantine.collect(), at_once.quarantine.collect())
+
+
 def test_a_stop_between_the_two_tables_moves_no_patient_twice(spark, tmp_path, monkeypatch):
     data_dir, folder, rows = str(tmp_path), f"{tmp_path}/job", rows_of("admissions")
     write_table(tmp_path, "admissions", rows[::2])

@@ -8,15 +8,14 @@ from cohortkit.sources.delimited import parse_lines, read_lines
 from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import read_table, registry_table
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, column, run_sql, table
+from tests.support import assert_matches_sql, column, csv_files, run_sql, table
 
 
 @pytest.fixture(scope="module")
 def csv_folder(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("uploads")
-    files = run_sql(small_dir, "SELECT file_id, list(line ORDER BY line_no) AS lines FROM upload_lines GROUP BY 1")
-    for upload in files.to_pylist():
-        (folder / f"{upload['file_id']}.csv").write_text("\n".join(upload["lines"]) + "\n", encoding="utf-8")
+    for name, text in csv_files(small_dir).items():
+        (folder / name).write_text(text, encoding="utf-8")
     return str(folder)
 
 
