@@ -16,12 +16,14 @@ from cohortkit.operators.records import KeyedTable
 from cohortkit.runtime import small_table
 from cohortkit.sources.store import StoredTable, output_path
 
-# No record is too late to count, so the state that tells repeats never expires and belongs on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # No record is too late to count, so the state that tells repeats never expires and belongs on disk.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise a small batch that is cached keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _STARTING = Lock()
 
@@ -54,7 +56,7 @@ class StreamJob:
     def _start(self, **trigger: Any) -> StreamingQuery:
         # State cannot be repartitioned as it runs, and Spark's default of 200 suits neither few cores nor many.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _STARTING, _defaults(self.spark, {**STATE_SETTINGS, **partitions}):
+        with _STARTING, _defaults(self.spark, {**STREAM_SETTINGS, **partitions}):
             return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
 

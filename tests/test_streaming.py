@@ -82,6 +82,13 @@ def test_a_stop_between_the_two_tables_moves_no_patient_twice(spark, tmp_path, m
     assert_matches_sql(resumed, data_dir, current_patients_sql.STREAM_RISK_COMBINATIONS)
 
 
+def test_a_small_batch_is_stored_in_few_files_however_many_partitions_the_session_allows(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    write_table(tmp_path, "admissions", rows_of("admissions"))
+    current_patients.stream_risk_combinations(spark, str(tmp_path), f"{tmp_path}/job")
+    assert len(list((tmp_path / "job" / "patients").rglob("*.parquet"))) == 1
+
+
 def test_a_resumed_stream_scores_with_the_model_that_it_started_with(spark, tmp_path, as_if_large):
     rows = rows_of("admissions")
     for name, delivered in [("whole", rows), ("resumed", rows[:300])]:
