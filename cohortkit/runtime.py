@@ -17,8 +17,13 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# The few functions that run inside tasks travel with them, so executors need not have the library.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+def ship_with_tasks() -> None:
+    """Let the few functions that run inside tasks travel with them, so executors need not have the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+ship_with_tasks()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +48,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host under which Spark would open it, for use outside Spark's readers."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri().toASCIIString()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its partitions in the shared folder, safe from executor loss."""
     shared_folder(df.sparkSession)
