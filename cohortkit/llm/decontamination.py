@@ -10,6 +10,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,12 @@ def find_contamination(
     return with_fields(scanned, F.col(name)).drop(name).withColumn("contaminated", contaminated)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options: Any) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean under ``options``, with their columns unchanged."""
+    rows = docs.select(F.struct("*").alias("document"), named(text).alias("text"))
+    return find_contamination(rows, benchmark, **options).where("NOT contaminated").select("document.*")
+
+
 def _scan(items: DataFrame, window: int, text: Column, earlier: Column) -> Column:
     matcher = PerWorker(items.sparkSession, WindowMatcher, list(map(tuple, items.collect())), window)
     return list_udf(lambda *columns: map(matcher.get().scan, *columns), _HITS)(text, earlier)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import whole_text
 from cohortkit.llm.decontamination import find_contamination
+from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.main_text import extract_main_text
+from cohortkit.llm.mixing import Mix, document_sizes, rotating_weights, word_count
+from cohortkit.llm.quality import PASS_MARK, QualityModel
 from cohortkit.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from cohortkit.llm.token_counts import count_tokens
 from cohortkit.llm.token_files import read_token_files, write_token_files
@@ -19,12 +22,49 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_table(spark, data_dir, "documents")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and how many others it is linked with."""
+    return JaccardJoin().classes(read_documents(spark, data_dir))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether it was held out of training."""
+    docs = read_documents(spark, data_dir)
+    scored = fit_quality(docs, registry_table(spark, data_dir, "labels")).transform(docs)
+    predicted = (F.col("score") >= PASS_MARK).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A quality model that has seen no label of the held-out third of the documents."""
+    return QualityModel.fit(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, beside its source's size and target."""
+    sizes = document_sizes(read_documents(spark, data_dir), word_count("text"))
+    assigned = plan_mix(sizes).assign(sizes, key="key")
+    return assigned.selectExpr(
+        "document.key AS doc_id", "document.size", "source_size", "target", "copies * document.size AS taken", "copies"
+    )
+
+
+def plan_mix(sizes: DataFrame) -> Mix:
+    """A mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn."""
+    return Mix.plan(sizes, rotating_weights(sizes, SOURCE_WEIGHTS))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, with a digest of those found by shape. No secret is repeated."""
 
