@@ -81,7 +81,8 @@ def _compare(old: dict | None, new: dict | None) -> tuple | None:
     if old["digest"] == new["digest"]:
         return 1.0, [], []
     sections = _sections(old), _sections(new)
-    removed, added = _differing(*([leaf for node in side for leaf in node.leaves] for side in _differing(*sections)))
+    differing = _differing(*map(_opened, sections, _differing(*sections)))
+    removed, added = map(_opened, differing, differing)
     balance = Counter()
     for sign, leaves in ((-1, removed), (1, added)):
         for leaf in leaves:
@@ -101,6 +102,12 @@ def _sections(tree: dict) -> list[_Node]:
     return sections
 
 
+def _opened(nodes: list[_Node], chosen: list[_Node]) -> list[_Node]:
+    """The nodes, with the ``chosen`` sections replaced by their paragraphs."""
+    starts = {node.start for node in chosen if node.leaves}
+    return [part for node in nodes for part in (node.leaves if node.start in starts else [node])]
+
+
 def _differing(old: list[_Node], new: list[_Node]) -> tuple[list[_Node], list[_Node]]:
     """What is left of each side when equal nodes are paired off in order, in O(n log n)."""
     for _ in ("from the front", "from the back"):
