@@ -83,10 +83,12 @@ def _good_blocks(blocks: list[Block], labels: list[int], is_marked: bool) -> Ite
     good_kinds = {(block.container, block.tag) for block, label in zip(blocks, labels) if label == GOOD}
     before, after = _nearest_decided(labels), reversed(_nearest_decided(reversed(labels)))
     for block, label, previous, following in zip(blocks, labels, before, after):
+        has_good_sibling = (block.container, block.tag) in good_kinds
         signs = (
             label == NEAR_GOOD,
             block.tag in HEADINGS and following == GOOD,
-            (block.container, block.tag) in good_kinds,
+            has_good_sibling,
+            has_good_sibling and block.tag == "p",
             is_marked,
             is_marked and not block.link_density,
         )
