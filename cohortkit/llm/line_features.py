@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from itertools import batched
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _KIND_OF_BYTE = bytes(
 _OTHER_BYTES = bytes(byte for byte in range(256) if _KIND_OF_BYTE[byte] == len(_KINDS))
 
 N_COUNTS = 4 + len(_KINDS)
+# Distinct words are counted in stretches, since even good prose repeats most of its words in the long run.
+_STRETCH_WORDS = 64
 
 
 def line_counts(line: str) -> tuple[int, ...]:
@@ -25,7 +28,8 @@ def line_counts(line: str) -> tuple[int, ...]:
     words = line.lower().split()
     kinds = line.encode().translate(_KIND_OF_BYTE, _OTHER_BYTES)
     n_stop_words = sum(map(STOP_WORDS.__contains__, words))
-    return len(line), len(words), len(set(words)), n_stop_words, *map(kinds.count, range(len(_KINDS)))
+    n_distinct = sum(map(len, map(set, batched(words, _STRETCH_WORDS))))
+    return len(line), len(words), n_distinct, n_stop_words, *map(kinds.count, range(len(_KINDS)))
 
 
 def own_features(counts: np.ndarray) -> np.ndarray:
@@ -38,8 +42,12 @@ def own_features(counts: np.ndarray) -> np.ndarray:
 
 
 def with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Each line's features, those of the lines before and after it, whether it has such lines, and a constant."""
+    """Each line's features, those of the lines before and after it, whether it has such lines, and a constant.
+
+    The neighbours' are squashed, so that an extreme line cannot outweigh what the next one plainly is.
+    """
+    squashed = np.tanh(features)
     has_previous = (positions(lengths) > 0)[:, None]
     has_next = np.roll(has_previous, -1, axis=0)
-    previous, following = np.roll(features, 1, axis=0) * has_previous, np.roll(features, -1, axis=0) * has_next
+    previous, following = np.roll(squashed, 1, axis=0) * has_previous, np.roll(squashed, -1, axis=0) * has_next
     return np.hstack([features, previous, following, has_previous, has_next, np.ones_like(has_next)])

@@ -69,7 +69,7 @@ class QualityModel:
         """Add ``line_scores`` and ``score``, from the text alone.
 
         ``line_scores`` has each line's probability of being good, and null for a blank line. ``score``
-        is their mean, weighted by the lines' lengths, and 0 for a null, empty or blank text. Long
+        is their mean, weighted by the trimmed lengths, and 0 for a null, empty or blank text. Long
         texts count whole. Every row stays, earlier columns of these names are replaced, and nothing
         is shuffled.
         """
