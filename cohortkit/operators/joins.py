@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cohortkit.functions.columns import sql_name
+from cohortkit.runtime import input_bytes
 
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 10_000
 PROBE_SHARE = 0.01
+STREAM_SALTS = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and say whether it is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark's own estimate comes from compressed file sizes, and is missing after an aggregation.
+    Spark's own estimate comes from compressed file sizes, and is missing after an aggregation. Of a
+    large table, only as many rows are read as could possibly fit.
     """
-    limit = _broadcast_limit(df.sparkSession)
-    if limit <= 0:
+    limit = broadcast_limit(df.sparkSession)
+    fixed_bytes = 8 + 8 * len(df.columns)
+    if limit <= 0 or (input_bytes(df) > limit and df.select().offset(limit // fixed_bytes).take(1)):
         return False
-    row_bytes = [f"{8 + 8 * len(df.columns)}L"]
+    row_bytes = [f"{fixed_bytes}L"]
     for field in df.schema:
         if isinstance(field.dataType, StringType):
             row_bytes.append(f"coalesce(octet_length({sql_name(field.name)}), 0)")
@@ -59,11 +63,14 @@ def lookup_join(
     hot = hot_keys(facts if probe is None else probe, key)
     if hot:
         salts = min(math.ceil(max(hot.values()) / HOT_KEY_ROWS), MAX_SALTS)
+        # In a stream any key may turn out hot, so each gets a few.
+        salts_of = [
+            F.when(_is_among(column, hot), salts).otherwise(STREAM_SALTS if facts.isStreaming else 1)
+            for column in (fact_key, lookup_key)
+        ]
         # The partition number splits even identical rows, and is the same when a task is repeated.
-        fact_salt = F.when(_is_among(fact_key, hot), F.pmod(F.spark_partition_id(), salts)).otherwise(0)
-        last_salt = F.when(_is_among(lookup_key, hot), salts - 1).otherwise(0)
-        facts = facts.withColumn("_salt", fact_salt)
-        lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
+        facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts_of[0]))
+        lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts_of[1] - 1)))
         matches &= F.col("_salt") == F.col("_copy")
     return facts.join(lookup.hint("merge"), matches, how).drop("_key", "_salt", "_copy")
 
@@ -72,7 +79,8 @@ def hot_keys(df: DataFrame, key: str) -> dict[Any, int]:
     """The keys with more rows than one task should join, and an estimate of their rows.
 
     The estimate only guides how a join is split, never what it returns. A stream cannot be probed,
-    so there only null, the key of all rows that need no lookup, is taken to be hot.
+    so there only null, the key of all rows that need no lookup, is known to be hot. A key beyond the
+    ``MAX_HOT_KEYS`` hottest has under a thousandth of the rows, and is left to Spark's own skew join.
     """
     if df.isStreaming:
         return {None: HOT_KEY_ROWS * df.sparkSession.sparkContext.defaultParallelism}
@@ -86,7 +94,7 @@ def _is_among(key: Column, values: dict[Any, int]) -> Column:
     return key.isNull() | listed if None in values else listed
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

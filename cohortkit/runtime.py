@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def ship_with_tasks() -> None:
@@ -87,6 +88,13 @@ def spread(df: DataFrame) -> DataFrame:
     return checkpoint(df.repartition(cores)) if df.rdd.getNumPartitions() < cores else df
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of the files and tables that ``df`` reads, as far as Spark knows it without reading them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
