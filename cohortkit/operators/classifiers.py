@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -26,17 +26,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
+from cohortkit.operators.distributions import Distribution, describe, quantiles
 from cohortkit.operators.logistic import LogisticModel, with_prediction
 from cohortkit.operators.splitting import SEED
-from cohortkit.operators.vectors import MAX_CATEGORIES, Features
-from cohortkit.runtime import cached, concurrently, small_table, spread
+from cohortkit.operators.vectors import Features
+from cohortkit.runtime import cached, concurrently, small_table
 from cohortkit.sources.store import VersionedFolder
 
 BINARY, MULTICLASS = "binary", "multiclass"
 HIDDEN_LAYERS = (10, 5)
 MAX_CLASSES = 100
+MEASURE_BINS = 32
+# Every node counts each class in each level, and all those counts meet in one task.
+MAX_TREE_LEVELS = 100_000
+TREES = ("tree", "forest", "boosted")
 
-_TREE = {"maxDepth": 5, "maxBins": MAX_CATEGORIES, "seed": SEED}
+# Up to REDEALT_ROWS, training rows are dealt anew into a number of partitions that follows from them alone.
+REDEALT_ROWS, PARTITION_ROWS, MIN_PARTITIONS = 50_000_000, 250_000, 8
+
+_TREE = {"maxDepth": 5, "seed": SEED}
 # Each algorithm's estimator with its settings, and the class that loads its saved models.
 ALGORITHMS = {
     "logistic": (partial(LogisticRegression, maxIter=100, regParam=0.0), LogisticRegressionModel),
@@ -65,10 +73,12 @@ class Learner:
     def using(self, **parameters: Any) -> Learner:
         return replace(self, parameters={**self.parameters, **parameters})
 
-    def estimator(self, feature_count: int, class_count: int) -> Estimator:
+    def estimator(self, features: Features, class_count: int) -> Estimator:
         build, _ = ALGORITHMS[self.algorithm]
-        layers = {"layers": [feature_count, *HIDDEN_LAYERS, class_count]} if self.algorithm == "perceptron" else {}
-        return build(**{**layers, **self.parameters})
+        sizes = {"maxBins": max(MEASURE_BINS, features.most_levels)} if self.algorithm in TREES else {}
+        if self.algorithm == "perceptron":
+            sizes["layers"] = [len(features.names), *HIDDEN_LAYERS, class_count]
+        return build(**{**sizes, **self.parameters})
 
 
 class Classifier(Model):
@@ -133,29 +143,68 @@ def train(df: DataFrame, features: Features, learner: Learner) -> Classifier:
 def train_all(df: DataFrame, features: Features, learners: Mapping[str, Learner]) -> dict[str, Classifier]:
     """Fit several learners side by side, on the rows in which all their labels are known.
 
-    Learners of the same task share one cached copy of the feature vectors.
+    The rows are read twice, however many learners there are: once for the classes, scales and cuts,
+    and once for the cached feature vectors. Every level of a category stays apart; a tree that cannot
+    hold them all fails and names the column.
     """
     labels = sorted({learner.label for learner in learners.values()})
-    tasks = {learner.task for learner in learners.values()}
-    rows = spread(df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels))
-    classes, inputs = concurrently(
-        df.sparkSession,
-        [
-            lambda: {label: _classes_of(rows, label) for label in labels},
-            lambda: {task: features.scaled_over(rows) if task == BINARY else features for task in tasks},
-        ],
-    )
-    vectors = {task: inputs[task].assemble(rows).select("features", *labels) for task in tasks}
-
-    def fit(learner: Learner) -> Classifier:
-        return _fit(learner, vectors[learner.task], inputs[learner.task], classes[learner.label])
-
-    with ExitStack() as caches:
-        for table in vectors.values():
-            caches.enter_context(cached(table))
+    rows = df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels)
+    described = describe(rows, rows.columns)
+    classes = {label: _classes_of(rows, label, described[label]) for label in labels}
+    row_count = described[labels[0]].rows
+
+    inputs = {}
+    if any(learner.task == BINARY for learner in learners.values()):
+        # The last digits follow the order of summation, and could tip a value over a tree's threshold.
+        found = {name: described[name].moments for name in features.names if described[name].usable}
+        inputs[BINARY] = features.scaled_by({name: float(f"{each.deviation:.12g}") for name, each in found.items()})
+    if algorithms := {learner.algorithm for learner in learners.values() if learner.task == MULTICLASS}:
+        inputs[MULTICLASS] = _for_trees(features, rows, described, row_count) if algorithms & set(TREES) else features
+
+    vectors = _dealt_by_content(rows, row_count)
+    for task, read in inputs.items():
+        vectors = read.assemble(vectors).withColumnRenamed("features", f"_{task}")
+    with cached(vectors.select(*[f"_{task}" for task in inputs], *labels)) as vectors:
+
+        def fit(learner: Learner) -> Classifier:
+            own = vectors.withColumnRenamed(f"_{learner.task}", "features")
+            return _fit(learner, own, inputs[learner.task], classes[learner.label])
+
         return dict(zip(learners, concurrently(df.sparkSession, [partial(fit, each) for each in learners.values()])))
 
 
+def _dealt_by_content(rows: DataFrame, row_count: int) -> DataFrame:
+    """Forests sample each partition on its own, so the same rows give the same model only if they lie alike.
+
+    A table too large to shuffle for that stays as its files divide it.
+    """
+    if row_count > REDEALT_ROWS:
+        return rows
+    content = F.xxhash64(*[F.expr(f"float({sql_name(column)})") for column in rows.columns])
+    partitions = max(MIN_PARTITIONS, math.ceil(row_count / PARTITION_ROWS))
+    return rows.repartition(partitions, content).sortWithinPartitions(content)
+
+
+def _for_trees(features: Features, rows: DataFrame, described: Mapping[str, Distribution], row_count: int) -> Features:
+    """Spark has one limit on bins. Where a category needs it raised, the measures are cut here instead."""
+    for name in features.names:
+        if features.levels.get(name, 0) > min(MAX_TREE_LEVELS, row_count):
+            raise ValueError(
+                f"A tree cannot tell the {features.levels[name]} levels of {name} apart: it takes at most "
+                f"{MAX_TREE_LEVELS}, and no more than its {row_count} training rows. Leave the column out."
+            )
+    if features.most_levels <= MEASURE_BINS:
+        return features
+    measures = {
+        name: described[name]
+        for name in features.names
+        if name not in features.levels and described[name].distinct_at_most > MEASURE_BINS
+    }
+    shares = [number / MEASURE_BINS for number in range(1, MEASURE_BINS)]
+    found = quantiles(rows, measures, shares, rank_error=0.25 / MEASURE_BINS)
+    return replace(features, cuts={name: sorted(set(cuts)) for name, cuts in found.items()})
+
+
 def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list[int]) -> Classifier:
     if learner.task == BINARY:
         if not set(classes) <= {0, 1}:
@@ -164,15 +213,17 @@ def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list
     # Spark ML wants classes numbered from 0. Declaring how many there are saves it a pass.
     number = F.expr(f"array_position({_array_of(classes)}, CAST({sql_name(learner.label)} AS INT)) - 1D")
     label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
-    model = learner.estimator(len(features.names), len(classes)).fit(vectors.select("features", label))
+    model = learner.estimator(features, len(classes)).fit(vectors.select("features", label))
     # Each of a model's three outputs has its cost in every row, so only the one that is read is kept.
     probability, prediction = ("_output", "") if learner.task == BINARY else ("", "_output")
     model.setRawPredictionCol("").setProbabilityCol(probability).setPredictionCol(prediction)
     return Classifier(model, learner, features, classes)
 
 
-def _classes_of(rows: DataFrame, label: str) -> list[int]:
-    found = [int(value) for (value,) in rows.select(label).distinct().limit(MAX_CLASSES + 1).collect()]
+def _classes_of(rows: DataFrame, label: str, described: Distribution) -> list[int]:
+    found = [int(bucket.low) for bucket in described.buckets]
+    if any(bucket.is_mixed for bucket in described.buckets):
+        found = [int(value) for (value,) in rows.select(label).distinct().limit(MAX_CLASSES + 1).collect()]
     if not found:
         raise ValueError(f"There is no row with a known {label} to learn from.")
     if len(found) > MAX_CLASSES:

@@ -8,6 +8,7 @@ there are. The dictionaries of the others stay in a table and are joined.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,23 @@ class CategoryCodes(Model):
         sizes.update(table.groupBy("column_name").count().collect())
         return cls(leading, sizes, table, strict)
 
+    @classmethod
+    def gathered(cls, sources: Mapping[str, tuple[CategoryCodes, str]]) -> CategoryCodes:
+        """Codes for new column names, each taken from some column of other codes."""
+        tables = [
+            codes._long_dictionary(column).withColumn("column_name", F.lit(name))
+            for name, (codes, column) in sources.items()
+            if codes.is_long(column)
+        ]
+        return cls(
+            {name: codes.leading[column] for name, (codes, column) in sources.items()},
+            {name: codes.sizes[column] for name, (codes, column) in sources.items()},
+            reduce(DataFrame.unionByName, tables) if tables else None,
+        )
+
     def dictionary(self, spark: SparkSession) -> DataFrame:
         """Every level of every column: ``column_name``, ``category`` and ``code``."""
-        short = {column: levels for column, levels in self.leading.items() if not self._is_long(column)}
+        short = {column: levels for column, levels in self.leading.items() if not self.is_long(column)}
         rows = [(column, level, float(code)) for column, levels in short.items() for code, level in enumerate(levels)]
         table = small_table(spark, rows, DICTIONARY_SCHEMA)
         return table if self.long_dictionaries is None else table.unionByName(self.long_dictionaries)
@@ -67,14 +82,23 @@ class CategoryCodes(Model):
         """Replace codes by their values, as text. The code of unseen values becomes null."""
         decoded = coded
         for column in (column for column in coded.columns if column in self.leading):
-            name = sql_name(column)
-            value = F.expr(f"get({sql_texts(self.leading[column])}, CAST({name} AS INT))")
-            if self._is_long(column):
-                levels = self._long_dictionary(column).selectExpr(f"code AS {name}", "category AS _category")
-                decoded, value = lookup_join(decoded, levels, column, probe=coded), F.col("_category")
-            decoded = decoded.withColumn(column, value).drop("_category")
+            decoded = self.with_value(decoded, column, into=column, probe=coded)
         return decoded
 
+    def with_value(self, coded: DataFrame, column: str, into: str, probe: DataFrame | None = None) -> DataFrame:
+        """Put the values behind one column's codes ``into`` another. Hot codes are looked for in ``probe``."""
+        name = sql_name(column)
+        if not self.is_long(column):
+            return coded.withColumn(into, F.expr(f"get({sql_texts(self.leading[column])}, CAST({name} AS INT))"))
+        levels = self._long_dictionary(column).selectExpr(f"code AS {name}", "category AS _category")
+        return lookup_join(coded, levels, column, probe=probe).withColumn(into, F.col("_category")).drop("_category")
+
+    def levels(self, column: str) -> list[str]:
+        """All of a column's levels by code. Check its entry in ``sizes`` first."""
+        if not self.is_long(column):
+            return self.leading[column]
+        return [level for _, level in sorted(self._long_dictionary(column).select("code", "category").collect())]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         joined, codes, helpers = dataset, {}, []
         for column, data_type in dataset.dtypes:
@@ -85,7 +109,7 @@ class CategoryCodes(Model):
             # The first few levels cover most rows, and direct comparisons tell them apart fastest.
             tests = [f"{name} = {sql_value(level, data_type)}" for level in levels[:_COMPARED_LEVELS]]
             other = self._unseen_code(column)
-            if self._is_long(column):
+            if self.is_long(column):
                 key, found = f"_value{len(codes)}", f"_code{len(codes)}"
                 # Rows with one of those levels look nothing up, so they cannot skew the join.
                 wanted = F.expr(f"IF({' OR '.join(tests)}, NULL, {text}) AS {key}")
@@ -104,7 +128,7 @@ class CategoryCodes(Model):
             return f"raise_error({sql_value(f'Unseen value in {column}: ')} || CAST({sql_name(column)} AS STRING))"
         return f"{self.sizes[column]}D"
 
-    def _is_long(self, column: str) -> bool:
+    def is_long(self, column: str) -> bool:
         return self.sizes[column] > len(self.leading[column])
 
     def _long_dictionary(self, column: str) -> DataFrame:

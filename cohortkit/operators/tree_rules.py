@@ -1,14 +1,19 @@
-"""A fitted decision tree as a table of rules that people can read."""
+"""Fitted trees in a form that people can read: as rules, and as what each feature adds to a row's risk."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from statistics import fmean
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import sql_doubles
 from cohortkit.operators.classifiers import Classifier
 from cohortkit.operators.encoding import CategoryCodes
-from cohortkit.operators.vectors import MAX_CATEGORIES
 from cohortkit.runtime import new_folder, small_table
 
 RULE_SCHEMA = (
@@ -23,10 +28,7 @@ def tree_rules(spark: SparkSession, tree: Classifier, codes: CategoryCodes) -> D
     ``feature``. ``rows`` counts the training rows that reach the node, ``majority`` is their most
     frequent label, the lowest in a tie, and ``correct`` counts those that have it.
     """
-    # Python has no access to a tree's nodes other than through its saved form.
-    folder = new_folder(spark, "tree")
-    tree.model.save(folder)
-    nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
+    (nodes,), levels_of = _trees(spark, tree), cache(codes.levels)
 
     def walk(node: Row, number: int) -> Iterator[tuple]:
         counts = [round(count) for count in node.impurityStats]
@@ -35,16 +37,60 @@ def tree_rules(spark: SparkSession, tree: Classifier, codes: CategoryCodes) -> D
             yield number, None, None, None, *tallies
             return
         feature, cut = tree.features.names[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-        left, right = nodes[node.leftChild], nodes[node.rightChild]
-        if node.split.numCategories < 0:
-            yield number, feature, cut[0], None, *tallies
+        if node.split.numCategories >= 0:
+            yield number, feature, None, [levels_of(feature)[int(code)] for code in sorted(cut)], *tallies
         else:
-            listed = set(map(int, cut))
-            if codes.sizes[feature] > MAX_CATEGORIES and MAX_CATEGORIES - 1 in listed:
-                # The last bin stands for all rare levels, which are too many to list; turn it to the right.
-                listed, left, right = set(range(MAX_CATEGORIES)) - listed, right, left
-            yield number, feature, None, [codes.leading[feature][code] for code in sorted(listed)], *tallies
-        yield from walk(left, 2 * number)
-        yield from walk(right, 2 * number + 1)
+            own_cuts = tree.features.cuts.get(feature)
+            yield number, feature, own_cuts[int(cut[0])] if own_cuts else cut[0], None, *tallies
+        yield from walk(nodes[node.leftChild], 2 * number)
+        yield from walk(nodes[node.rightChild], 2 * number + 1)
 
     return small_table(spark, sorted(walk(nodes[0], 1), key=lambda rule: rule[0]), RULE_SCHEMA)
+
+
+def with_credits(df: DataFrame, forest: Classifier) -> DataFrame:
+    """Add a binary forest's ``probability``, and its parts: the ``baseline`` and a struct of ``credits`` by feature.
+
+    On a row's way down a tree, each split credits its feature with the change in the share of cases.
+    That depends on the leaf alone, so the credits are looked up from the leaves that the row reaches.
+    """
+    trees, names = _trees(df.sparkSession, forest), forest.features.names
+
+    def risk(node: Row) -> float:
+        return node.impurityStats[1] / sum(node.impurityStats) if any(node.impurityStats) else 0.0
+
+    def at_leaves(nodes: dict[int, Row], node: Row, credits: dict[str, float]) -> Iterator[dict[str, float]]:
+        if node.leftChild < 0:
+            yield credits
+            return
+        name = names[node.split.featureIndex]
+        for child in (nodes[node.leftChild], nodes[node.rightChild]):
+            yield from at_leaves(nodes, child, {**credits, name: credits.get(name, 0.0) + risk(child) - risk(node)})
+
+    # A tree whose sample came out empty has no vote.
+    voting = {number: nodes for number, nodes in enumerate(trees) if any(nodes[0].impurityStats)}
+    terms = {name: ["0D"] for name in names}
+    for number, nodes in voting.items():
+        leaves = list(at_leaves(nodes, nodes[0], {}))
+        for name in set().union(*leaves):
+            shares = sql_doubles(leaf.get(name, 0.0) / len(voting) for leaf in leaves)
+            terms[name].append(f"get({shares}, get(_leaves, {number}))")
+
+    model = forest.model.copy().setLeafCol("_leaves")
+    scored = Classifier(model, forest.learner, forest.features, forest.classes).transform(df)
+    scored = scored.withColumn("_leaves", vector_to_array(F.col("_leaves")).cast("array<int>"))
+    credits = F.struct(*[F.expr(" + ".join(terms[name])).alias(name) for name in names])
+    baseline = F.lit(fmean(risk(nodes[0]) for nodes in voting.values()))
+    return scored.withColumns({"baseline": baseline, "credits": credits}).drop("_leaves")
+
+
+def _trees(spark: SparkSession, classifier: Classifier) -> list[dict[int, Row]]:
+    """The nodes of each tree by their number. Python has no access to them other than through the saved model."""
+    folder = new_folder(spark, "trees")
+    classifier.model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    numbered = saved.select("treeID", "nodeData") if "treeID" in saved.columns else saved.selectExpr("0", "struct(*)")
+    trees = defaultdict(dict)
+    for number, node in numbered.collect():
+        trees[number][node.id] = node
+    return [trees[number] for number in sorted(trees)]

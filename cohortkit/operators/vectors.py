@@ -14,33 +14,36 @@ from cohortkit.functions.columns import sql_double, sql_name
 from cohortkit.operators.moments import moments
 from cohortkit.operators.preparation import Preparation
 
-MAX_CATEGORIES = 32
-
 
 @dataclass(frozen=True)
 class Features:
     """The columns that a model reads, in order, and how it reads them.
 
-    A column in ``levels`` holds the codes of that many unordered categories. A tree has a bin for
-    each, so the levels too rare to get one of the ``MAX_CATEGORIES`` share the last. A column in
-    ``deviations`` is divided by its entry there, or reads as 0 if that is 0. Null reads as 0.
+    A column in ``levels`` holds the codes of that many unordered categories. A column in
+    ``deviations`` is divided by its entry there, or reads as 0 if that is 0. A column in ``cuts``
+    reads as the number of its rising cuts that lie below the value. Null reads as 0.
     """
 
     names: Sequence[str]
     levels: Mapping[str, int] = field(default_factory=dict)
     deviations: Mapping[str, float] = field(default_factory=dict)
+    cuts: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, preparation: Preparation, exclude: Collection[str] = ()) -> Features:
         """All that a preparation keeps, other than the label and whatever else is in ``exclude``."""
         return cls([column for column in preparation.kept if column not in exclude], preparation.codes.sizes)
 
+    @property
+    def most_levels(self) -> int:
+        return max((self.levels.get(name, 0) for name in self.names), default=0)
+
     def scaled_over(self, df: DataFrame) -> Features:
         """The same columns, codes included, as numbers of unit deviation over ``df``. They are not centred."""
-        found = moments(df, self.names)
-        return Features(
-            self.names, deviations={name: found[name].deviation if name in found else 0.0 for name in self.names}
-        )
+        return self.scaled_by({name: found.deviation for name, found in moments(df, self.names).items()})
+
+    def scaled_by(self, deviations: Mapping[str, float]) -> Features:
+        return Features(self.names, deviations={name: deviations.get(name, 0.0) for name in self.names})
 
     def factor(self, name: str) -> float:
         """What scaling multiplies a column by."""
@@ -58,12 +61,12 @@ class Features:
         value = f"coalesce(CAST({sql_name(name)} AS DOUBLE), 0D)"
         if name in self.deviations:
             return f"({value} * {sql_double(self.factor(name))})"
-        return f"least({value}, {MAX_CATEGORIES - 1}D)" if name in self.levels else value
+        return _cuts_below(value, self.cuts[name]) if name in self.cuts else value
 
     def _metadata(self) -> dict:
         attributes: dict[str, list[dict]] = {}
         for position, name in enumerate(self.names):
-            categories = min(self.levels.get(name, 0), MAX_CATEGORIES)
+            categories = self.levels.get(name, 0)
             kind, size = ("nominal", {"num_vals": categories}) if categories > 1 else ("numeric", {})
             attributes.setdefault(kind, []).append({"idx": position, "name": name, **size})
         return {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}
@@ -73,3 +76,12 @@ def unpack(df: DataFrame, keep: Sequence[str], names: Sequence[str], vector: str
     """The ``keep`` columns, and the elements of a vector as columns."""
     elements = [f"_elements[{position}] AS {sql_name(name)}" for position, name in enumerate(names)]
     return df.select(*keep, vector_to_array(F.col(vector)).alias("_elements")).selectExpr(*keep, *elements)
+
+
+def _cuts_below(value: str, cuts: Sequence[float], passed: int = 0) -> str:
+    """A binary search, written out."""
+    if not cuts:
+        return f"{passed}D"
+    middle = len(cuts) // 2
+    lower, upper = _cuts_below(value, cuts[:middle], passed), _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return f"IF({value} <= {sql_double(cuts[middle])}, {lower}, {upper})"

@@ -65,7 +65,8 @@ def decoded_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's sex and chest pain codes, with the values that those codes really stand for."""
     rows, preparation = prepare_needed_columns(read_patients(spark, data_dir), ["sex", "cp"], keep=["id"])
     reported = Labels()
-    coded = rows.select("id", reported.gender(), reported.chest_pain_type(), "sex", "cp")
+    coded = reported.with_chest_pain_type(reported.with_gender(rows))
+    coded = coded.select("id", "gender", "chest_pain_type", "sex", "cp")
     return preparation.codes.decode(coded.withColumns({"sex_code": F.col("sex"), "cp_code": F.col("cp")}))
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.values import band, decode, ordinal
 from cohortkit.operators.cohorts import group_means, outcome_rate
+from cohortkit.operators.encoding import CategoryCodes
 from cohortkit.operators.ordering import number_rows, top_k
 from cohortkit.operators.preparation import Preparation
 from cohortkit.plans.preparing import Prepared, prepare_needed_columns
@@ -32,18 +33,23 @@ class Labels(NamedTuple):
     last label. Data in another order needs ``Labels.fitted``.
     """
 
-    sex: Sequence[str] = SEX_LABELS
-    pain: Sequence[str] = PAIN_LABELS
+    codes: CategoryCodes | None = None
 
     @classmethod
     def fitted(cls, preparation: Preparation) -> Labels:
-        return cls(preparation.codes.leading.get("sex", SEX_LABELS), preparation.codes.leading.get("cp", PAIN_LABELS))
+        """Call each code by the value that it stands for, however many levels there are."""
+        return cls(preparation.codes)
 
-    def gender(self) -> Column:
-        return decode("sex", self.sex, default=self.sex[-1]).alias("gender")
+    def with_gender(self, df: DataFrame) -> DataFrame:
+        return self._labelled(df, "sex", "gender", SEX_LABELS, default=SEX_LABELS[-1])
 
-    def chest_pain_type(self, default: str | None = None) -> Column:
-        return decode("cp", self.pain, default).alias("chest_pain_type")
+    def with_chest_pain_type(self, df: DataFrame, default: str | None = None) -> DataFrame:
+        return self._labelled(df, "cp", "chest_pain_type", PAIN_LABELS, default)
+
+    def _labelled(self, df: DataFrame, column: str, into: str, usual: Sequence[str], default: str | None) -> DataFrame:
+        if self.codes is None:
+            return df.withColumn(into, decode(column, usual, default))
+        return self.codes.with_value(df, column, into)
 
 
 USUAL_LABELS = Labels()
@@ -76,7 +82,7 @@ def risk_combination_report(prepared: Prepared, k: int = TOP) -> DataFrame:
 
 def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     """Patients, cases and rate per sex code."""
-    rates = outcome_rate(prepared.rows, ["sex"], "target").select("*", labels.gender())
+    rates = labels.with_gender(outcome_rate(prepared.rows, ["sex"], "target"))
     return rates.selectExpr(
         "CAST(sex AS INT) AS sex_code", "gender", "rows AS total", "cases AS with_disease", "percent AS percentage"
     )
@@ -84,7 +90,7 @@ def sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
 
 def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     """Patients, cases and rate per chest pain code, by falling rate. A code without a label keeps its row."""
-    rates = outcome_rate(prepared.rows, ["cp"], "target").select("*", labels.chest_pain_type())
+    rates = labels.with_chest_pain_type(outcome_rate(prepared.rows, ["cp"], "target"))
     ranked = number_rows(rates, [F.desc("percent"), "cp"], at_most=prepared.preparation.codes.sizes["cp"])
     return ranked.selectExpr(
         "CAST(place AS INT)",
@@ -98,7 +104,7 @@ def pain_type_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataF
 
 def pain_by_sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
     """Patients per pair of codes that occurs, in the order of their labels."""
-    counts = prepared.rows.groupBy("sex", "cp").count().select("*", labels.gender(), labels.chest_pain_type())
+    counts = labels.with_chest_pain_type(labels.with_gender(prepared.rows.groupBy("sex", "cp").count()))
     levels = prepared.preparation.codes.sizes
     listed = number_rows(counts, ["gender", "chest_pain_type", "sex", "cp"], at_most=levels["sex"] * levels["cp"])
     return listed.selectExpr(
@@ -113,15 +119,14 @@ def pain_by_sex_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> Dat
 
 def top_cholesterol_report(prepared: Prepared, k: int = TOP, labels: Labels = USUAL_LABELS) -> DataFrame:
     """The ``k`` highest cholesterol z-scores, with ties in the order of the sex labels."""
-    return top_k(prepared.rows.select(labels.gender(), "chol"), [F.desc("chol"), "gender"], k)
+    return top_k(labels.with_gender(prepared.rows).select("gender", "chol"), [F.desc("chol"), "gender"], k)
 
 
 def blood_pressure_report(prepared: Prepared, labels: Labels = USUAL_LABELS) -> DataFrame:
-    """The mean blood pressure z-score per chest pain code. Here every further code takes the last label."""
+    """The mean blood pressure z-score per chest pain code. Of the usual labels, every further code takes the last."""
     means = group_means(prepared.rows, ["cp"], {"avg_resting_bp": "trestbps"})
-    return means.select(
-        F.expr("CAST(cp AS INT) AS cp_code"), labels.chest_pain_type(default=labels.pain[-1]), "avg_resting_bp"
-    )
+    labelled = labels.with_chest_pain_type(means, default=PAIN_LABELS[-1])
+    return labelled.selectExpr("CAST(cp AS INT) AS cp_code", "chest_pain_type", "avg_resting_bp")
 
 
 def rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
