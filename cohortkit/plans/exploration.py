@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.values import band, binarize, ordinal, percent
+from cohortkit.functions.values import Bands, band, binarize, ordinal, percent
 from cohortkit.operators import correlation
 from cohortkit.operators.cohorts import relative_risks
 from cohortkit.operators.curves import densities, histograms

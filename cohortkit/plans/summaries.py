@@ -77,7 +77,7 @@ def severe_cases_by_pain_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each measure at each severity, in its own units."""
-    means = {f"mean_{measure}": measure for measure in ["age", "trestbps", "chol", "thalch"]}
+    means = {f"mean_{measure}": measure for measure in MEASURES}
     return group_means(measured_patients(spark, data_dir), ["num"], means)
 
 

@@ -46,7 +46,7 @@ FROM patients GROUP BY cp"""
 _ROUNDED_MEAN = "round(avg(@)::DECIMAL(38, 10), 2)::DOUBLE AS mean_@"
 
 MEASURES_BY_SEVERITY = f"""
-SELECT num, {each(_ROUNDED_MEAN, ["age", "trestbps", "chol", "thalch"])} FROM {_MEASURED} GROUP BY num"""
+SELECT num, {each(_ROUNDED_MEAN, MEASURES)} FROM {_MEASURED} GROUP BY num"""
 
 CATHETER_COVERAGE = f"""
 SELECT dataset, count(*) AS patients, count(ca) AS examined, {percent("count(ca)", "count(*)")} AS examined_percent

@@ -89,3 +89,9 @@ def test_on_tables_without_any_value(spark, tmp_path, job, rows):
     write_table(tmp_path, "patients", [{"id": number} for number in range(rows)])
     write_table(tmp_path, "lab_panels", [{"panel_id": number} for number in range(rows)])
     assert_matches_sql(job(spark, str(tmp_path)), tmp_path, sql_of(job))
+
+
+def test_the_means_by_severity_cover_all_five_measures(spark, tmp_path):
+    first = {"id": 1, "num": 2, "age": 50, "trestbps": 120, "chol": 0, "thalch": 150, "oldpeak": 1.0}
+    write_table(tmp_path, "patients", [first, {**first, "id": 2, "age": 61, "chol": 200, "oldpeak": 0.5}])
+    assert summaries.measures_by_severity(spark, str(tmp_path)).collect() == [(2, 55.5, 120.0, 200.0, 150.0, 0.75)]
