@@ -7,24 +7,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortkit.sources.delimited import LOADED, SKIPPED, audit_files, infer_types, parse_lines, read_lines
+from cohortkit.sources.delimited import LOADED, SKIPPED, audit_files, infer_types, number_lines, parse_lines, read_lines
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import PATIENT_SCHEMA, registry_table
 
 
 class Load(NamedTuple):
-    """The typed rows of the good lines, and the rejected lines with their place, verdict and text."""
+    """The outcome of loading, as a stored table of ``sorted_lines`` with a folder for each verdict."""
 
-    patients: DataFrame
-    quarantine: DataFrame
+    stored: DataFrame
 
-    @classmethod
-    def of(cls, stored: DataFrame) -> Load:
-        """Both are read from their own folders of a table of ``sorted_lines`` divided by verdict."""
-        return cls(
-            stored.where(f"verdict = '{LOADED}'").selectExpr(*StructType.fromDDL(PATIENT_SCHEMA).names),
-            stored.where(f"verdict NOT IN ('{LOADED}', '{SKIPPED}')").select("file_id", "line_no", "verdict", "line"),
-        )
+    @property
+    def patients(self) -> DataFrame:
+        """The typed rows of the good lines."""
+        return self.stored.where(f"verdict = '{LOADED}'").selectExpr(*StructType.fromDDL(PATIENT_SCHEMA).names)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The rejected lines with their place, verdict and text."""
+        rejected = self.stored.where(f"verdict NOT IN ('{LOADED}', '{SKIPPED}')")
+        if "position" in rejected.columns:
+            rejected = number_lines(rejected, self.stored)
+        return rejected.select("file_id", "line_no", "verdict", "line")
 
 
 def sorted_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame, output_folder: str) -> Load:
     """Parse each line once, and store the typed table and the quarantine together or not at all."""
-    return Load.of(store(sorted_lines(lines), output_folder, partition_by=["verdict"]))
+    return Load(store(sorted_lines(lines), output_folder, partition_by=["verdict"]))
 
 
 def load_folder(spark: SparkSession, csv_folder: str, output_folder: str, line_end: str | None = None) -> Load:

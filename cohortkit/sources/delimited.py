@@ -10,6 +10,11 @@ quoted or not, is null. Nothing is trimmed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -33,8 +38,8 @@ _ANY_FIELD = r'(?:"[^"]*+"|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """Every line of every file under ``folder``, with the file's path as ``file_id``."""
-    return number_lines(read_text(spark.read, folder, line_end))
+    """Every line of every file under ``folder``, as ``place_lines`` gives it, with the file's path as ``file_id``."""
+    return place_lines(read_text(spark.read, folder, line_end))
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str | None = None) -> DataFrame:
@@ -47,23 +52,36 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str, line_end:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the rows of ``read_text``, which must still be in their order, their ``line_no`` from 1.
+def place_lines(text: DataFrame) -> DataFrame:
+    """Give the rows of ``read_text``, which must still be in their order, their ``position`` from 1 in their block.
 
-    A task knows only the order of its own lines, so they are first copied to the shared folder with
-    that order. Counting the lines of each block then gives the numbers, without a shuffle of the text.
+    That happens in the scan. A task does not know how many lines earlier blocks hold, so ``line_no``
+    is null beyond a file's first block. That is enough to tell the header; ``number_lines`` does the rest.
     """
-    landed = staged(text.withColumn("position", F.monotonically_increasing_id()))
-    block = F.concat_ws("@", "file_id", "offset").alias("block")
+    position = F.arrow_udf(_positions_in_runs, "long").asNondeterministic()
+    placed = text.withColumn("position", position(F.xxhash64("file_id", "offset")))
+    return placed.selectExpr("*", "IF(offset = 0, position, NULL) AS line_no")
+
+
+def number_lines(some: DataFrame, placed: DataFrame) -> DataFrame:
+    """Complete ``line_no`` in ``some`` of the ``placed`` lines. Of the others, only the places are read."""
+    block = F.concat_ws("@", "file_id", "offset").alias("_block")
     earlier_blocks = Window.partitionBy("file_id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
-    shifts = (
-        landed.groupBy("file_id", "offset")
-        .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-        .select(block, (lines_before + 1 - F.col("first")).alias("shift"))
-    )
-    numbered = lookup_join(landed.select("*", block), shifts, "block", "inner")
-    return numbered.selectExpr("file_id", "position + shift AS line_no", "line")
+    sizes = placed.groupBy("file_id", "offset").agg(F.max("position").alias("lines"))
+    shifts = sizes.select(block, F.sum("lines").over(earlier_blocks).alias("_before")).where("_before IS NOT NULL")
+    shifted = lookup_join(some.select("*", block), staged(shifts), "_block")
+    return shifted.withColumn("line_no", F.expr("position + coalesce(_before, 0)")).drop("_block", "_before")
+
+
+def _positions_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    last, carried = None, 0
+    for batch in batches:
+        runs = pc.run_end_encode(batch)
+        ends = runs.run_ends.to_numpy()
+        origins = np.concatenate([[-carried if batch[0].as_py() == last else 0], ends[:-1]])
+        positions = np.arange(1, len(batch) + 1) - np.repeat(origins, np.diff(ends, prepend=0))
+        last, carried = batch[-1].as_py(), positions[-1]
+        yield pa.array(positions)
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:

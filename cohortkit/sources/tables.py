@@ -29,9 +29,14 @@ def read_table(
     schema: StructType | str | None = None,
     header: bool = True,
     sep: str = ",",
+    **options: str | bool,
 ) -> DataFrame:
-    """Read files of any format that Spark knows. Without ``schema``, CSV types cost an extra pass."""
-    reader = spark.read.format(file_format)
+    """Read files of any format that Spark knows, with any further ``options`` of its reader.
+
+    Without ``schema``, CSV types cost an extra pass. Values with line breaks need ``multiLine=True``,
+    which is off by default because it keeps a file from being split.
+    """
+    reader = spark.read.format(file_format).options(**options)
     if file_format == "csv":
         reader = reader.options(header=header, sep=sep, inferSchema=schema is None)
     return reader.load(path, schema=schema)

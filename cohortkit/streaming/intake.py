@@ -12,14 +12,14 @@ from cohortkit.plans.preparing import prepare_needed_columns
 from cohortkit.plans.uploads import Load, sorted_lines
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.runtime import new_folder
-from cohortkit.sources.delimited import number_lines, read_text
+from cohortkit.sources.delimited import place_lines, read_text
 from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import read_patients, registry_feed, stream_reader
 from cohortkit.streaming.job import StreamJob, append_rows, current_rows
 
 
 def ingest_uploads(lines: DataFrame, folder: str) -> StreamJob:
-    """Append good lines to the typed table and bad ones to the quarantine. ``Load.of`` reads the result."""
+    """Append good lines to the typed table and bad ones to the quarantine. ``Load`` reads the result."""
     return append_rows(sorted_lines(lines), folder, partition_by=["verdict"])
 
 
@@ -28,10 +28,10 @@ def ingest_folder(spark: SparkSession, csv_folder: str, folder: str, line_end: s
     table = StoredTable(spark, f"{folder}/table", partition_by=["verdict"])
 
     def load(text: DataFrame, batch_id: int) -> None:
-        table.append(sorted_lines(number_lines(text)), batch_id).consolidate()
+        table.append(sorted_lines(place_lines(text)), batch_id).consolidate()
 
     files = read_text(stream_reader(spark), csv_folder, line_end)
-    layout = sorted_lines(files.selectExpr("file_id", "0L AS line_no", "line"))
+    layout = sorted_lines(place_lines(files))
     return StreamJob(spark, folder, files.writeStream.foreachBatch(load), lambda: current_rows(table, layout))
 
 
@@ -57,7 +57,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     """Load the uploaded lines as they arrive, and summarise the growing typed table by site."""
     job = ingest_uploads(registry_feed(spark, data_dir, "upload_lines"), folder or new_folder(spark, "ingest"))
     return (
-        Load.of(job.catch_up())
+        Load(job.catch_up())
         .patients.groupBy("dataset")
         .agg(
             F.count("*").alias("loaded"),

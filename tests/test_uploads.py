@@ -4,7 +4,7 @@ import pytest
 
 from cohortkit import cli
 from cohortkit.plans import exploration_sql, preparing_sql, reports_sql, study, uploads, uploads_sql
-from cohortkit.sources.delimited import parse_lines, read_lines
+from cohortkit.sources.delimited import number_lines, parse_lines, read_lines
 from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import read_table, registry_table
 from tests.awkward_tables import write_table
@@ -26,10 +26,24 @@ def test_lines_are_numbered_within_files_that_span_many_tasks(spark, tmp_path, a
     (tmp_path / "long.csv").write_bytes((line_end or "\n").join(map(str, range(1, 3001))).encode())
     (tmp_path / "site b" / "short.csv").write_bytes(b"1\r\n2\r\n3")
     (tmp_path / "empty.csv").touch()
-    lines = read_lines(spark, str(tmp_path), line_end).collect()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    placed = read_lines(spark, str(tmp_path), line_end)
+    lines = number_lines(placed, placed).collect()
     assert len(lines) == 3003 and all(row.line == str(row.line_no) for row in lines)
 
 
+def test_only_a_files_first_line_is_its_header_and_far_lines_keep_their_number(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"})
+    (tmp_path / "in").mkdir()
+    for name, count in [("long.csv", 1_000), ("short.csv", 3), ("shorter.csv", 2)]:
+        lines = ["damaged" if number % 400 == 0 else f"{number}{',' * 15}" for number in range(1, count + 1)]
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    load = uploads.load_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert sorted(column(load.patients, "id")) == sorted([2, 2, 3, *set(range(2, 1_001)) - {400, 800}])
+    rejected = sorted((row.file_id.split("/")[-1], row.line_no) for row in load.quarantine.collect())
+    assert rejected == [("long.csv", 400), ("long.csv", 800)]
+
+
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     verdicts = {
         "n,text,x": "skipped",
@@ -114,7 +128,7 @@ def test_a_study_without_a_good_line_points_to_the_quarantine(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id;age\n1;50\n")
     with pytest.raises(ValueError, match="No line in .* fits the schema"):
         study.run_study(spark, f"{tmp_path}/a.csv", f"{tmp_path}/study")
-    assert column(uploads.Load.of(StoredTable(spark, f"{tmp_path}/study/uploads").read()).quarantine, "line") == [
+    assert column(uploads.Load(StoredTable(spark, f"{tmp_path}/study/uploads").read()).quarantine, "line") == [
         "1;50"
     ]
 
