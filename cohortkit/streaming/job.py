@@ -16,6 +16,9 @@ from cohortkit.operators.records import KeyedTable
 from cohortkit.runtime import small_table
 from cohortkit.sources.store import StoredTable, output_path
 
+MIN_STATE_PARTITIONS = 200
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
     # No record is too late to count, so the state that tells repeats never expires and belongs on disk.
@@ -32,7 +35,8 @@ _STARTING = Lock()
 class StreamJob:
     """A stream that keeps its progress and output in ``folder``, and resumes from what it finds there.
 
-    ``result`` reads the output as it stands, and may be called while the stream runs.
+    ``result`` reads the output as it stands, and may be called while the stream runs. The first run
+    fixes ``state_partitions`` for good, so choose it for the records that the stream will ever see.
     """
 
     spark: SparkSession
@@ -40,24 +44,36 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
         """Keep looking for new input until the returned query is stopped."""
-        return self._start(processingTime=interval)
+        return self._start(state_partitions, processingTime=interval)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Work off all input that has arrived, stop, and return the result."""
-        query = self._start(availableNow=True)
+        query = self._start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
-    def _start(self, **trigger: Any) -> StreamingQuery:
-        # State cannot be repartitioned as it runs, and Spark's default of 200 suits neither few cores nor many.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _STARTING, _defaults(self.spark, {**STREAM_SETTINGS, **partitions}):
-            return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+    def _start(self, state_partitions: int | None, **trigger: Any) -> StreamingQuery:
+        with _STARTING:
+            unset = {name: value for name, value in STREAM_SETTINGS.items() if not self.spark.conf.get(name, None)}
+            partitions = state_partitions or default_state_partitions(self.spark)
+            # A stream copies the session's settings when it starts.
+            with _configured(self.spark, {**unset, _PARTITIONS: str(partitions)}):
+                return self.writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions if it sets them, and otherwise one per core.
+
+    A cluster may start with a few cores and grow, so there it is at least ``MIN_STATE_PARTITIONS``.
+    """
+    context = spark.sparkContext
+    floor = 1 if context.master.partition("[")[0] == "local" else MIN_STATE_PARTITIONS
+    return int(spark.conf.get(_PARTITIONS, None) or max(context.defaultParallelism, floor))
 
 
 def append_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
@@ -85,13 +101,15 @@ def current_rows(table: KeyedTable | StoredTable, like: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

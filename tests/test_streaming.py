@@ -1,6 +1,7 @@
 """Streams that get their input in several batches, in any order, and are stopped at the worst moment."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -10,6 +11,7 @@ from cohortkit.plans.uploads import Load, load_folder
 from cohortkit.sources.store import VersionedFolder
 from cohortkit.sources.tables import registry_feed
 from cohortkit.streaming import current_patients, current_patients_sql, intake, intake_sql, monitors, monitors_sql
+from cohortkit.streaming.job import default_state_partitions
 from tests.awkward_tables import BUILDERS, write_table
 from tests.support import assert_matches_sql, assert_same_rows, csv_files
 
@@ -49,7 +51,7 @@ def test_csv_files_are_loaded_once_as_they_appear(spark, small_dir, tmp_path):
     uploads.mkdir()
 
     def catch_up():
-        return Load.of(intake.ingest_folder(spark, str(uploads), str(folder)).catch_up())
+        return Load(intake.ingest_folder(spark, str(uploads), str(folder)).catch_up())
 
     assert catch_up().patients.isEmpty()
     files = csv_files(small_dir)
@@ -123,3 +125,19 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    ("master", "cores", "setting", "partitions"),
+    [("yarn", 2, None, 200), ("yarn", 900, None, 900), ("yarn", 2, "30", 30), ("local[2]", 2, None, 2)],
+)
+def test_state_on_a_cluster_is_not_sized_by_the_cores_at_start_up(master, cores, setting, partitions):
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: setting))
+    assert default_state_partitions(session) == partitions
+
+
+def test_the_state_partitions_can_be_chosen(spark, small_dir, tmp_path):
+    monitors.track_daily_rate(registry_feed(spark, small_dir, "admissions"), str(tmp_path)).catch_up(state_partitions=3)
+    assert sorted(path.name for path in (tmp_path / "progress" / "state" / "0").glob("[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
