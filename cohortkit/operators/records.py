@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
@@ -10,10 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import sql_value
-from cohortkit.operators.joins import fits_broadcast
+from cohortkit.functions.columns import INTEGRAL, columns_of, sql_name, sql_value
+from cohortkit.operators.joins import broadcast_limit, fits_broadcast
+from cohortkit.runtime import input_bytes
+from cohortkit.sources.buckets import Buckets
 from cohortkit.sources.store import StoredTable
 
+BUCKET_BYTES = 32 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+LISTED_KEYS = 10_000
+
 
 def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add ``broken_rules``, the names of the SQL conditions that are false, and ``accepted`` if none is.
@@ -56,13 +63,17 @@ class KeyedTable:
     Merging a batch writes only that batch; it is combined with the older rows when the table is
     read. The table is rewritten only once the pending batches outweigh it, so the cost of merging
     follows the size of the changes and not that of the table.
+
+    A part that is too large to broadcast is rewritten in buckets by key. From then on only the
+    changes are shuffled, and looking up a few keys reads only their buckets.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         self.stored = StoredTable(spark, path)
-        self._key, self._combine = list(key), combine
+        self._spark, self._key, self._combine = spark, list(key), combine
+        self._lacks_key = F.expr(" OR ".join(f"{sql_name(column)} IS NULL" for column in key))
 
     @classmethod
     def of_latest(cls, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str]) -> KeyedTable:
@@ -77,33 +88,70 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.stored.exists()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start the table from ``rows``, which have one row per key."""
+        buckets = self._buckets_for(input_bytes(rows))
+        self.stored.replace(buckets.deal(rows) if buckets else rows, buckets=buckets)
+
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Update the keys that are known and insert the others. A stream's ``batch_id`` counts once."""
-        self.stored.append(self._combine(batch), batch_id).consolidate(self._combine)
-
-    def compact(self) -> None:
-        """Rewrite the table with its pending batches, so that reading it is a plain scan again."""
-        self.stored.replace(self.read())
+        settled, *pending = self.stored.append(self._combine(batch), batch_id).parts()
+        if pending and not settled.buckets and self._buckets_for(settled.bytes):
+            self.compact()
+        elif (first := self.stored.outweighed()) is not None:
+            self.compact(keep=first)
+
+    def settle(self) -> None:
+        """Finish merging on disk, unless the changed keys are so few that reading merely broadcasts them."""
+        _, *pending = self.stored.read_parts()
+        if pending and not fits_broadcast(reduce(DataFrame.unionByName, pending).select(*self._key)):
+            self.compact()
+
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite all but the ``keep`` oldest parts as one, so that reading them is a plain scan again."""
+        parts = self.stored.parts()[keep:]
+        untouched, merged = self._merged(self.stored.read_parts()[keep:])
+        present, buckets = parts[0].buckets, self._buckets_for(sum(part.bytes for part in parts))
+        if present and buckets and buckets.count < 2 * present.count:
+            self.stored.replace(untouched.unionByName(present.deal(merged)), keep, present)
+        else:
+            rows = untouched.unionByName(merged)
+            self.stored.replace(buckets.deal(rows) if buckets else rows.hint("rebalance"), keep, buckets)
 
     def read(self) -> DataFrame:
-        """The current rows. If few keys have changed, only those are shuffled."""
-        settled, *pending = self.stored.read_parts()
-        if not pending:
-            return settled
-        changes = reduce(DataFrame.unionByName, pending)
-        changed_keys = changes.select(*self._key)
-        if not fits_broadcast(changed_keys):
-            return self._combine(settled.unionByName(changes))
-        changed_keys = F.broadcast(changed_keys)
-        merged = self._combine(self._match(settled, changed_keys, "left_semi").unionByName(changes))
-        return self._match(settled, changed_keys, "left_anti").unionByName(merged)
+        """The current rows. Only those of the changed keys are combined."""
+        parts = self.stored.read_parts()
+        return DataFrame.unionByName(*self._merged(parts)) if len(parts) > 1 else parts[0]
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``batch``."""
-        keys = batch.select(*self._key)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
-        return self._combine(self._match(self.stored.read(), keys, "left_semi"))
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.toDF(*[f"_{column}" for column in self._key])
-        return rows.join(wanted, [F.equal_null(column, f"_{column}") for column in self._key], how)
+        """The current rows of the keys in ``batch``, which is read more than once."""
+        keys, parts = batch.select(*self._key), self.stored.read_parts()
+        if len(self._key) == 1 and columns_of(keys, INTEGRAL):
+            listed = [key for (key,) in keys.take(LISTED_KEYS + 1)]
+            if 0 < len(listed) <= LISTED_KEYS and None not in listed:
+                wanted = F.expr(f"{sql_name(*self._key)} IN ({', '.join(map(str, listed))})")
+                return self._combine(reduce(DataFrame.unionByName, parts).where(wanted))
+        lookup, renamed = self._as_lookup(keys), keys.where(self._lacks_key).toDF(*[f"_{c}" for c in self._key])
+        found = [part.join(lookup, self._key, "left_semi") for part in parts]
+        # A join that lets nulls match cannot use the buckets, so keys with a null are joined apart.
+        lacking = reduce(DataFrame.unionByName, parts).where(self._lacks_key)
+        found.append(lacking.join(renamed, [F.equal_null(c, f"_{c}") for c in self._key], "left_semi"))
+        return self._combine(reduce(DataFrame.unionByName, found))
+
+    def _merged(self, parts: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the first part that no later one touches, and the current rows of all other keys."""
+        settled, *pending = parts
+        changes = reduce(DataFrame.unionByName, pending, settled.limit(0))
+        lookup = self._as_lookup(changes.select(*self._key))
+        touched = settled.join(lookup, self._key, "left_semi").unionByName(settled.where(self._lacks_key))
+        untouched = settled.where(~self._lacks_key).join(lookup, self._key, "left_anti")
+        return untouched.select(*map(sql_name, settled.columns)), self._combine(touched.unionByName(changes))
+
+    def _as_lookup(self, keys: DataFrame) -> DataFrame:
+        # Spark keeps the partitioning of a side that ends in no shuffle, which must be the stored one.
+        return F.broadcast(keys) if fits_broadcast(keys) else keys.repartition(*self._key).hint("merge")
+
+    def _buckets_for(self, size: int) -> Buckets | None:
+        if size <= broadcast_limit(self._spark):
+            return None
+        return Buckets(self._key, min(max(math.ceil(size / BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS))

@@ -42,9 +42,10 @@ def merge_into_patients(patients: DataFrame, batches: Iterable[DataFrame], table
     """
     table = KeyedTable.of_latest(patients.sparkSession, table_folder, ["id"], RECORD_VERSION)
     if not table.exists():
-        table.stored.replace(conform(patients, CURRENT_PATIENT_SCHEMA))
+        table.replace(conform(patients, CURRENT_PATIENT_SCHEMA))
     for batch in batches:
         table.merge(conform(batch.where("id IS NOT NULL"), CURRENT_PATIENT_SCHEMA))
+    table.settle()
     return table.read()
 
 

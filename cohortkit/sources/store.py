@@ -2,7 +2,7 @@
 
 Output goes into a new subfolder, and counts only once a small manifest names it. A reader follows
 the newest manifest, so it sees the old result or the new one and never a mix. Nothing is ever
-overwritten or deleted. One job at a time may write to a folder.
+overwritten, and nothing is removed but on request. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from contextlib import closing
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortkit.sources.buckets import Buckets
+
 MANY_PARTS = 16
 
+_OWN_PARTS: set[str] = set()
+
 
 def output_path(path: str) -> str:
     """Refuse, before anything is written, a path that Spark would take for a pattern when reading it back."""
@@ -38,7 +42,16 @@ class VersionedFolder:
 
     def new_part(self) -> str:
         """An unused name for a subfolder."""
-        return f"data-{uuid.uuid4().hex}"
+        part = f"data-{uuid.uuid4().hex}"
+        _OWN_PARTS.add(self.path_of(part))
+        return part
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a subfolder if this very process has made it, and say whether it did."""
+        if path not in _OWN_PARTS:
+            return False
+        _OWN_PARTS.remove(path)
+        return self._files.delete(self._hadoop_path(path), True)
 
     def path_of(self, part: str) -> str:
         return f"{self.path}/{part}"
@@ -90,6 +103,14 @@ class VersionedFolder:
         return self._hadoop_path(self.path_of(name))
 
 
+class Part(NamedTuple):
+    """One write of a table. Its ``path`` is a plain Parquet folder, which any reader can open."""
+
+    path: str
+    bytes: int
+    buckets: Buckets | None
+
+
 class StoredTable:
     """A Parquet table that is replaced or appended to in one step, each of which writes one *part*.
 
@@ -106,16 +127,31 @@ class StoredTable:
     def read(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.read_parts())
 
+    def parts(self) -> list[Part]:
+        """The parts that make up the table now, oldest first."""
+        return self._parts_of(self._folder.require_latest())
+
     def read_parts(self) -> list[DataFrame]:
-        """The table's parts, oldest first."""
+        """The rows of each of the ``parts``."""
         manifest = self._folder.require_latest()
-        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return [reader.parquet(self._folder.path_of(part["name"])) for part in manifest["parts"]]
-
-    def replace(self, df: DataFrame) -> StoredTable:
-        """Make ``df`` the table's whole content."""
-        part = self._write(df)
-        self._folder.commit({**(self._folder.latest() or {}), "schema": df.schema.jsonValue(), "parts": [part]})
+        schema = StructType.fromJson(manifest["schema"])
+        return [
+            buckets.read(self._spark, path, schema) if buckets else self._spark.read.schema(schema).parquet(path)
+            for path, _, buckets in self._parts_of(manifest)
+        ]
+
+    def replace(
+        self, df: DataFrame, keep: int = 0, buckets: Buckets | None = None, enclose: Callable[[str], None] | None = None
+    ) -> StoredTable:
+        """Make ``df`` the table's content, after its ``keep`` oldest parts.
+
+        ``enclose`` is given the new part's path, to write whatever must appear together with the rows.
+        """
+        part = self._write(df, buckets)
+        if enclose:
+            enclose(self._folder.path_of(part["name"]))
+        manifest = self._folder.latest() or {"parts": []}
+        self._folder.commit({**manifest, "schema": df.schema.jsonValue(), "parts": [*manifest["parts"][:keep], part]})
         return self
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> StoredTable:
@@ -132,29 +168,46 @@ class StoredTable:
         self._folder.commit(manifest if batch_id is None else {**manifest, "batch_id": batch_id})
         return self
 
-    def consolidate(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Keep the parts few, by rewriting as one the oldest part that the later ones outweigh, and those.
+    def outweighed(self) -> int | None:
+        """The position from which the parts are due to be rewritten as one: the oldest that the later ones outweigh.
 
-        It waits until that is the very first part, or until there are ``MANY_PARTS``. A row is thus
+        None until that is the very first part, or until there are ``MANY_PARTS``. A row is thus
         rewritten only when its part doubles, so a small batch never costs a rewrite of a large table.
         """
-        manifest = self._folder.require_latest()
-        sizes = [part["bytes"] for part in manifest["parts"]]
+        sizes = [part.bytes for part in self.parts()]
         first = next((position for position, size in enumerate(sizes) if sum(sizes[position + 1 :]) > size), None)
-        if first == 0 or (first is not None and len(sizes) >= MANY_PARTS):
-            rows = reduce(DataFrame.unionByName, self.read_parts()[first:])
-            part = self._write(combine(rows) if combine else rows)
-            self._folder.commit({**manifest, "parts": [*manifest["parts"][:first], part]})
+        return first if first == 0 or len(sizes) >= MANY_PARTS else None
+
+    def consolidate(self) -> None:
+        """Keep the parts few."""
+        if (first := self.outweighed()) is not None:
+            self.replace(reduce(DataFrame.unionByName, self.read_parts()[first:]), keep=first)
 
     def unused_parts(self) -> list[str]:
         """Paths of superseded or abandoned output, which may be removed once no job uses the table."""
         used = {part["name"] for part in (self._folder.latest() or {"parts": []})["parts"]}
         return [self._folder.path_of(part) for part in self._folder.parts() if part not in used]
 
-    def _write(self, df: DataFrame) -> dict[str, Any]:
+    def retire_unused(self) -> list[str]:
+        """Remove the unused parts that this process wrote, and return their paths. Those of earlier runs stay.
+
+        DataFrames that were opened on a removed part can no longer be read.
+        """
+        return [path for path in self.unused_parts() if self._folder.remove_own(path)]
+
+    def _parts_of(self, manifest: dict[str, Any]) -> list[Part]:
+        return [
+            Part(self._folder.path_of(part["name"]), part["bytes"], part.get("buckets") and Buckets(*part["buckets"]))
+            for part in manifest["parts"]
+        ]
+
+    def _write(self, df: DataFrame, buckets: Buckets | None = None) -> dict[str, Any]:
         name = self._folder.new_part()
-        df.write.parquet(self._folder.path_of(name), partitionBy=self._partition_by or None)
-        return {"name": name, "bytes": self._folder.bytes_in(name)}
+        if buckets:
+            buckets.write(df, self._folder.path_of(name))
+        else:
+            df.write.parquet(self._folder.path_of(name), partitionBy=self._partition_by or None)
+        return {"name": name, "bytes": self._folder.bytes_in(name), "buckets": buckets}
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

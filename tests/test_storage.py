@@ -49,6 +49,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert len(stored.unused_parts()) == 2 and (tmp_path / "notes.txt").exists()
 
 
+def test_only_superseded_parts_that_this_process_wrote_are_retired(spark, tmp_path):
+    of_another_run = tmp_path / f"data-{'0' * 32}"
+    of_another_run.mkdir()
+    stored = StoredTable(spark, str(tmp_path)).replace(spark.range(3))
+    (superseded,) = stored.parts()
+    (current,) = stored.replace(spark.range(1)).parts()
+    assert stored.retire_unused() == [superseded.path] and stored.unused_parts() == [str(of_another_run)]
+    assert column(spark.read.parquet(current.path), "id") == [0]
+
+
 def test_a_stream_batch_is_appended_once(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
