@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.ordering import running_totals, top_k
 from cohortkit.operators.reshape import melt, slot_text, with_every_slot
+from cohortkit.operators.subsets import PART, Subsets
 
 LEADING_LEVELS = 64
 
@@ -61,17 +62,29 @@ def leading_levels(
     """Each column's null count and its ``limit`` most frequent values, from one scan."""
     if not columns:
         return {}
+    (levels,) = _leading(level_counts(df, columns, weight=weight).withColumn("subset", F.lit(0)), columns, 1, limit)
+    return levels
+
+
+def leading_levels_of_subsets(df: DataFrame, columns: Sequence[str], subsets: Subsets) -> list[dict[str, Levels]]:
+    """The ``leading_levels`` of each subset, all from one scan."""
+    counts = subsets.hand_out(level_counts(df, columns, by=[PART]))
+    pooled = counts.groupBy("subset", "column_name", "category").agg(F.sum("rows").alias("rows"))
+    return _leading(pooled, columns, subsets.count, LEADING_LEVELS)
+
+
+def _leading(counts: DataFrame, columns: Sequence[str], subsets: int, limit: int) -> list[dict[str, Levels]]:
+    def as_levels(found: dict[str | None, int]) -> Levels:
+        nulls = found.pop(None, 0)
+        return Levels(nulls, dict(list(found.items())[:limit]), complete=len(found) <= limit)
+
     null_first = [F.isnotnull("category"), *frequency_order()]
     # Beyond the limit, one row is for null and one shows that there are more values.
-    leaders = top_k(level_counts(df, columns, weight=weight), null_first, limit + 2, by=["column_name"])
-    found: dict[str, dict[str | None, int]] = {column: {} for column in columns}
-    for _, column, category, rows in sorted(leaders.collect(), key=lambda row: row.place):
-        found[column][category] = rows
-    levels = {}
-    for column, counts in found.items():
-        nulls = counts.pop(None, 0)
-        levels[column] = Levels(nulls, dict(list(counts.items())[:limit]), complete=len(counts) <= limit)
-    return levels
+    leaders = top_k(counts, null_first, limit + 2, by=["subset", "column_name"])
+    by_subset = [{column: {} for column in columns} for _ in range(subsets)]
+    for row in sorted(leaders.collect(), key=lambda row: row.place):
+        by_subset[row.subset][row.column_name][row.category] = row.rows
+    return [{column: as_levels(found) for column, found in subset.items()} for subset in by_subset]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,13 +20,14 @@ from functools import cached_property
 from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import INTEGRAL, columns_of, sql_double, sql_doubles
 from cohortkit.functions.values import is_finite
 from cohortkit.operators.moments import Moments
 from cohortkit.operators.reshape import melt
+from cohortkit.operators.subsets import PART, Subsets
 from cohortkit.runtime import cached, small_table
 
 # A bucket holds the values that agree in this many leading bits. Magnitudes beyond the two limits
@@ -58,6 +59,15 @@ class Distribution:
     nulls: int
     buckets: tuple[Bucket, ...]
 
+    @classmethod
+    def of(cls, counted: Sequence[Bucket]) -> Distribution:
+        """From all of a column's buckets, among them those of null, NaN and the infinities."""
+        return cls(
+            rows=sum(bucket.rows for bucket in counted),
+            nulls=sum(bucket.rows for bucket in counted if bucket.low is None),
+            buckets=tuple(sorted(b for b in counted if b.low is not None and math.isfinite(b.low))),
+        )
+
     @cached_property
     def _last_ranks(self) -> list[int]:
         return list(accumulate(bucket.rows for bucket in self.buckets))
@@ -92,7 +102,7 @@ class Distribution:
 
     def too_wide(self, shares: Sequence[float], rank_error: float) -> list[Bucket]:
         """The buckets of these quantiles that hold several values, and more rows than the error allows."""
-        wanted, allowed_rows = {self.bucket_at(share) for share in shares}, rank_error * self.usable
+        wanted, allowed_rows = {self.bucket_at(share) for share in shares if self.buckets}, rank_error * self.usable
         return sorted(bucket for bucket in wanted if bucket.is_mixed and bucket.rows > allowed_rows)
 
     def with_cells(self, wide: Sequence[Bucket], cells: Sequence[Bucket]) -> Distribution:
@@ -111,17 +121,31 @@ def describe(df: DataFrame, columns: Sequence[str]) -> dict[str, Distribution]:
     """The distribution of each column, from one scan."""
     if not columns:
         return {}
-    whole_numbers = columns_of(df, INTEGRAL)
-    bits = [WHOLE_NUMBER_BITS if column in whole_numbers else FRACTION_BITS for column in columns]
-    found = _count_buckets(melt(df, columns, "double"), _bucket_key(bits))
-    return {
-        column: Distribution(
-            rows=sum(bucket.rows for bucket in found[slot]),
-            nulls=sum(bucket.rows for bucket in found[slot] if bucket.low is None),
-            buckets=tuple(sorted(b for b in found[slot] if b.low is not None and math.isfinite(b.low))),
-        )
-        for slot, column in enumerate(columns)
-    }
+    found = _count_buckets(melt(df, columns, "double"), _bucket_key(df, columns))
+    return {column: Distribution.of(found[slot]) for slot, column in enumerate(columns)}
+
+
+def describe_subsets(df: DataFrame, columns: Sequence[str], subsets: Subsets) -> list[dict[str, Distribution]]:
+    """For each subset, distributions fine enough to show their medians. All subsets share every scan."""
+
+    def by_subset(per_part: DataFrame) -> DataFrame:
+        return subsets.hand_out(per_part).withColumn("slot", F.expr(f"subset * {len(columns)} + slot"))
+
+    values = melt(df, columns, "double", keep=[PART])
+    counts = _bucket_statistics(values, [PART, "slot", F.expr(_bucket_key(df, columns)).alias("key")])
+    mean = "sum(rows * mean) / sum(rows)"
+    pooled = [
+        "min(low) AS low",
+        "max(high) AS high",
+        "sum(rows) AS rows",
+        f"IF(min(low) = max(high), min(low), {mean}) AS mean",
+        f"IF(min(low) = max(high), 0D, sum(rows * (variance + mean * mean)) / sum(rows) - pow({mean}, 2)) AS variance",
+    ]
+    found = _collect_buckets(by_subset(counts).groupBy("slot", "key").agg(*map(F.expr, pooled)))
+    by_slot = [Distribution.of(found[slot]) for slot in range(subsets.count * len(columns))]
+    if any(distribution.too_wide([0.5], 0.0) for distribution in by_slot):
+        by_slot = _narrow(by_subset(values).select("slot", "value"), by_slot, [0.5], 0.0)
+    return [dict(zip(columns, by_slot[subset * len(columns) :])) for subset in range(subsets.count)]
 
 
 def quantiles(
@@ -158,11 +182,13 @@ def counted_values(df: DataFrame, distributions: Mapping[str, Distribution]) ->
     return small_table(df.sparkSession, counts, "slot int, value double, rows bigint")
 
 
-def _bucket_key(bits_by_slot: Sequence[int]) -> str:
+def _bucket_key(df: DataFrame, columns: Sequence[str]) -> str:
     """Cuts a value to its leading bits by Veltkamp's splitting, which keeps the order of values.
 
     Null, NaN and each infinity stay apart. The hash, which is one-to-one on doubles, groups faster.
     """
+    whole_numbers = columns_of(df, INTEGRAL)
+    bits_by_slot = [WHOLE_NUMBER_BITS if column in whole_numbers else FRACTION_BITS for column in columns]
     stretched = f"value * {sql_doubles(2.0 ** (53 - bits) + 1 for bits in bits_by_slot)}[slot]"
     return f"""xxhash64(
         CASE WHEN abs(value) < {sql_double(SMALLEST)} THEN 0D
@@ -199,6 +225,10 @@ def _in_cells(values: DataFrame, buckets_by_slot: Sequence[Sequence[Bucket]]) ->
 
 
 def _count_buckets(values: DataFrame, key: str) -> dict[int, list[Bucket]]:
+    return _collect_buckets(_bucket_statistics(values, ["slot", F.expr(key)]))
+
+
+def _bucket_statistics(values: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     statistics = [
         "min(value) AS low",
         "max(value) AS high",
@@ -206,7 +236,11 @@ def _count_buckets(values: DataFrame, key: str) -> dict[int, list[Bucket]]:
         "IF(min(value) = max(value), min(value), avg(value)) AS mean",
         "IF(min(value) = max(value), 0D, var_pop(value)) AS variance",
     ]
-    table = values.groupBy("slot", F.expr(key)).agg(*map(F.expr, statistics)).toArrow().to_pydict()
+    return values.groupBy(*by).agg(*map(F.expr, statistics))
+
+
+def _collect_buckets(statistics: DataFrame) -> dict[int, list[Bucket]]:
+    table = statistics.toArrow().to_pydict()
     found = defaultdict(list)
     for slot, *fields in zip(table["slot"], *[table[field] for field in Bucket._fields]):
         found[slot].append(Bucket(*fields))

@@ -101,6 +101,8 @@ def rate_by_risk_group(scored: DataFrame, by: Sequence[str] = (), groups: int =
             F.sum("rows").alias("rows"),
             F.sum("positives").alias("positives"),
             F.min("score").alias("min_score"),
+            # Rounding must not carry the mean of equal scores beyond them.
+            F.expr("least(greatest(sum(score * rows) / sum(rows), min(score)), max(score)) AS mean_score"),
             F.max("score").alias("max_score"),
         )
         .withColumn("percent", percent("positives", "rows"))

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_double, sql_doubles, sql_name
-from cohortkit.operators.newton import Derivatives, examples_of, minimize, pack, sum_derivatives
+from cohortkit.operators.newton import (
+    MAX_STEPS,
+    Derivatives,
+    Search,
+    examples_of,
+    minimize,
+    pack,
+    sum_derivatives,
+    sum_derivatives_by_model,
+)
+from cohortkit.operators.subsets import PART, Subsets
 from cohortkit.runtime import cached, small_table, spread
 from cohortkit.sources.store import VersionedFolder
 
@@ -62,6 +72,53 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str) -> Logistic
     return LogisticModel(dict(zip(features, weights)), intercept)
 
 
+def fit_logistic_subsets(
+    df: DataFrame, subsets: Subsets, features: Sequence[Sequence[str]], label: str
+) -> list[LogisticModel]:
+    """Like ``fit_logistic`` for each subset and its own ``features``. All share one cached copy and every pass."""
+    columns = list(dict.fromkeys(name for own in features for name in own))
+    examples = examples_of(df, columns, label, PART).sortWithinPartitions("key")
+    packed = pack(examples).withColumnRenamed("key", PART).selectExpr("block", f"{subsets.members} AS models")
+    # A block's rows are the outcome, the columns and the constant.
+    height = len(columns) + 2
+    rows = [np.array([*(columns.index(name) + 1 for name in own), height - 1]) for own in features]
+    searches = {model: Search(np.zeros(len(own)), np.zeros(len(own))) for model, own in enumerate(rows)}
+    unsettled = list(searches)
+    with cached(spread(packed)) as blocks:
+        for step in range(MAX_STEPS):
+            trials = {model: ([0, *rows[model]], searches[model].coefficients) for model in unsettled}
+            derived = sum_derivatives_by_model(blocks, height, trials)
+            for model, found in derived.items():
+                if step == 0:
+                    terms = [*np.flatnonzero(_deviations(found)), len(rows[model]) - 1]
+                    rows[model], found = rows[model][terms], found.of_terms(terms)
+                    searches[model] = Search(np.zeros(len(terms)), np.zeros(len(terms)))
+                searches[model] = searches[model].advance(found)
+            if not (unsettled := [model for model in derived if not searches[model].settled]):
+                break
+        else:
+            logger.warning("The features separate the outcomes in the subsets %s.", unsettled)
+
+    models = []
+    for own, search in zip(rows, searches.values()):
+        *weights, intercept = (search.coefficients if search.settled else search.best).tolist()
+        models.append(LogisticModel({columns[row - 1]: weight for row, weight in zip(own, weights)}, intercept))
+    return models
+
+
+def probability_by_model(models: Sequence[LogisticModel], number: str) -> Column:
+    """The probability under the model whose position is in the column ``number``."""
+
+    def chosen(values: Iterable[float]) -> str:
+        return f"{sql_doubles(values)}[{sql_name(number)}]"
+
+    terms = [
+        f"{chosen(model.coefficients.get(name, 0) for model in models)} * coalesce({sql_name(name)}, 0)"
+        for name in dict.fromkeys(name for model in models for name in model.coefficients)
+    ]
+    return F.expr(f"1 / (1 + exp(-({' + '.join([*terms, chosen(model.intercept for model in models)])})))")
+
+
 def eliminate_backward(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Drop the weakest feature and refit, until none is left: ``round_no``, ``features``, ``dropped``, ``log_loss``.
 
@@ -85,6 +142,14 @@ def _regression(df: DataFrame, features: Sequence[str], label: str) -> Iterator[
         yield _Regression(blocks, len(features))
 
 
+def _deviations(at_zero: Derivatives) -> np.ndarray:
+    """At zero every row has the weight 1/4, so the Hessian holds the sums and squares of the features."""
+    sums = 4 * at_zero.hessian
+    rows = sums[-1, -1]
+    squares = sums.diagonal() - sums[-1] ** 2 / rows
+    return np.sqrt(np.where(squares > _CONSTANT * sums.diagonal(), squares, 0) / max(rows - 1, 1))
+
+
 class _Fit(NamedTuple):
     coefficients: np.ndarray
     log_loss: float
@@ -98,11 +163,7 @@ class _Regression:
     def __init__(self, blocks: DataFrame, feature_count: int) -> None:
         self._blocks, self._intercept = blocks, feature_count
         self._at_zero = self._derive(np.zeros(feature_count + 1))
-        # At zero every row has the weight 1/4, so the Hessian holds the sums and squares of the features.
-        sums = 4 * self._at_zero.hessian
-        self.rows = sums[-1, -1]
-        squares = sums.diagonal() - sums[-1] ** 2 / self.rows
-        self.deviations = np.sqrt(np.where(squares > _CONSTANT * sums.diagonal(), squares, 0) / max(self.rows - 1, 1))
+        self.rows, self.deviations = 4 * self._at_zero.hessian[-1, -1], _deviations(self._at_zero)
 
     def fit(self, features: Sequence[int], near: _Fit | None = None) -> _Fit:
         """Fit the features that vary and the intercept, starting from a fit with more features if given."""
@@ -115,8 +176,7 @@ class _Regression:
             return coefficients
 
         def evaluate(values: np.ndarray) -> Derivatives:
-            found = self._derive(padded(values)) if values.any() else self._at_zero
-            return Derivatives(found.loss, found.gradient[terms], found.hessian[square], found.largest[terms])
+            return (self._derive(padded(values)) if values.any() else self._at_zero).of_terms(terms)
 
         start = np.zeros(len(terms))
         if near is not None and near.is_optimal:

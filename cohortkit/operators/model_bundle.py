@@ -6,9 +6,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortkit.operators.classifiers import Classifier
+from cohortkit.functions.columns import sql_name
+from cohortkit.operators.classifiers import BINARY, Classifier
 from cohortkit.operators.logistic import LogisticModel
 from cohortkit.operators.preparation import Preparation
 from cohortkit.runtime import concurrently
@@ -48,3 +51,31 @@ class ModelBundle(NamedTuple):
         if VersionedFolder(spark, path).latest() is None:
             fit().save(spark, path)
         return cls.load(spark, path)
+
+
+class RawRowModel(Model):
+    """A preparation and any classifier as one model.
+
+    It adds ``probability``, which is null for a multiclass model, and ``prediction`` to raw rows, and
+    leaves their own columns as they are. The rows need only the features, not the label.
+    """
+
+    def __init__(self, preparation: Preparation, classifier: Classifier) -> None:
+        super().__init__()
+        self.preparation, self.classifier = preparation, classifier
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        raw = dataset.drop("probability", "prediction")
+        inputs = raw.select(F.struct("*").alias("_raw"), *map(sql_name, self.classifier.features.names))
+        scored = self.classifier.transform(self.preparation.transform(inputs))
+        probability = "probability" if self.classifier.learner.task == BINARY else "double(NULL) AS probability"
+        return scored.selectExpr("_raw.*", probability, "prediction")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the newest version in the folder ``path``."""
+        ModelBundle(self.preparation, {"classifier": self.classifier}).save(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RawRowModel:
+        preparation, models = ModelBundle.load(spark, path)
+        return cls(preparation, models["classifier"])

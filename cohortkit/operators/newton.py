@@ -11,7 +11,8 @@ Coefficients are in the order of the features, with the intercept last.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,9 @@ class Derivatives(NamedTuple):
         largest, gradient, hessian, (loss,) = np.split(np.asarray(values), [terms, 2 * terms, -1])
         return cls(float(loss), gradient, hessian.reshape(terms, terms), largest)
 
+    def of_terms(self, terms: Sequence[int]) -> Derivatives:
+        return Derivatives(self.loss, self.gradient[terms], self.hessian[np.ix_(terms, terms)], self.largest[terms])
+
     def flat(self) -> np.ndarray:
         return np.concatenate([self.largest, self.gradient, self.hessian.ravel(), [self.loss]])
 
@@ -126,6 +130,30 @@ def sum_derivatives(blocks: DataFrame, terms: int) -> DataFrame:
     return entries.groupBy("key", "entry").agg(F.expr(f"IF(entry < {terms}, max(part), sum(part)) AS total"))
 
 
+def sum_derivatives_by_model(
+    blocks: DataFrame, height: int, trials: Mapping[int, tuple[Sequence[int], np.ndarray]]
+) -> dict[int, Derivatives]:
+    """The derivatives of several models in one pass over blocks of ``height`` rows, each with a list of its ``models``.
+
+    A model's trial names the rows of a block that it reads, the outcome first, and its coefficients.
+    """
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, models in zip(batch["block"], batch["models"].to_pylist()):
+                matrix = np.frombuffer(block.as_buffer()).reshape(height, -1)
+                for model in trials.keys() & models:
+                    rows, tried = trials[model]
+                    found = Derivatives.at(tried, matrix[rows]).flat()
+                    yield pa.record_batch({"model": [model], "terms": [len(tried)], "derivatives": [found]})
+
+    per_block = blocks.select("block", "models").mapInArrow(derive, "model long, terms long, derivatives array<double>")
+    entries = per_block.selectExpr("model", "terms", "posexplode(derivatives) AS (entry, part)")
+    sums = entries.groupBy("model", "terms", "entry").agg(F.expr("IF(entry < terms, max(part), sum(part)) AS total"))
+    by_model = groupby(sorted(sums.collect()), key=lambda row: (row.model, row.terms))
+    return {model: Derivatives.from_flat([row.total for row in rows], terms) for (model, terms), rows in by_model}
+
+
 def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = pc.run_end_encode(batch["key"])

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import CATEGORICAL, NUMERIC, columns_of, sql_name
-from cohortkit.operators.categories import Levels, leading_levels
-from cohortkit.operators.distributions import Distribution, describe, medians
+from cohortkit.operators.categories import Levels, leading_levels, leading_levels_of_subsets
+from cohortkit.operators.distributions import Distribution, describe, describe_subsets, medians
 from cohortkit.operators.encoding import DICTIONARY_SCHEMA, CategoryCodes
 from cohortkit.operators.imputation import GapFill, median_fills, mode_fills
 from cohortkit.operators.missing import MAX_NULL_PERCENT, is_too_sparse, sentinel_to_null
 from cohortkit.operators.scaling import Scale, ZScores
+from cohortkit.operators.subsets import PART, Subsets
 from cohortkit.runtime import concurrently, small_table
 from cohortkit.sources.store import VersionedFolder
 
@@ -184,10 +185,32 @@ def profile_table(df: DataFrame, zero_is_missing: Collection[str] = (), exclude:
     (distributions, found_medians), levels = concurrently(
         df.sparkSession, [profile_numbers, lambda: leading_levels(table, columns_of(table, CATEGORICAL, exclude))]
     )
+    rows = _row_count(table, distributions, levels)
+    return TableProfile(table, zero_is_missing, rows, distributions, found_medians, levels)
+
+
+def profile_subsets(df: DataFrame, subsets: Subsets, zero_is_missing: Collection[str] = ()) -> list[TableProfile]:
+    """The profile of each subset, from as many scans as that of one table takes."""
+    table = sentinel_to_null(df, zero_is_missing)
+    counted = concurrently(
+        df.sparkSession,
+        [
+            lambda: describe_subsets(table, columns_of(table, NUMERIC, [PART]), subsets),
+            lambda: leading_levels_of_subsets(table, columns_of(table, CATEGORICAL), subsets),
+        ],
+    )
+    profiles = []
+    for subset, (described, levels) in enumerate(zip(*counted)):
+        own = subsets.rows_of(table, subset)
+        rows = _row_count(own, described, levels)
+        profiles.append(TableProfile(own, zero_is_missing, rows, described, medians(own, described), levels))
+    return profiles
+
+
+def _row_count(table: DataFrame, distributions: dict[str, Distribution], levels: dict[str, Levels]) -> int:
     counted = [found.rows for found in distributions.values()]
     counted += [found.nulls + sum(found.counts.values()) for found in levels.values() if found.complete]
-    rows = counted[0] if counted else df.count()
-    return TableProfile(table, zero_is_missing, rows, distributions, found_medians, levels)
+    return counted[0] if counted else table.count()
 
 
 class Preparer(Estimator):

@@ -4,6 +4,7 @@ from cohortkit.functions.values import Bands
 
 # What a site records of a patient, in table order. ``num`` is the diagnosed severity, 0 to 4.
 CLINICAL_COLUMNS = tuple("age sex cp trestbps chol fbs restecg thalch exang oldpeak slope ca thal num".split())
+FINDINGS = CLINICAL_COLUMNS[:-1]
 IDENTIFIERS = ("id", "dataset")
 MEASURES = ("age", "trestbps", "chol", "thalch", "oldpeak")
 FACTORS = ("sex", "cp", "fbs", "restecg", "exang", "slope", "ca", "thal")
