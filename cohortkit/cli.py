@@ -12,7 +12,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit import plans, streaming
-from cohortkit.plans.study import run_study
+from cohortkit.plans.saved_models import score_with_saved
+from cohortkit.plans.study import run_published_study, run_study
 from cohortkit.plans.uploads import Load, audit_folder, load_folder
 from cohortkit.session import build_session
 from cohortkit.sources.store import StoredTable, store
@@ -25,6 +26,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
+        if not module.name.endswith("_sql")
     ]
     return {
         name: function
@@ -58,10 +60,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     match options.command:
         case "study":
             return run_study(spark, options.csv_folder, options.output_folder).orderBy("section", "item")
+        case "restudy":
+            return run_published_study(spark, options.published_folder).orderBy("report", "item")
+        case "score":
+            scored = score_with_saved(options.model_folder, spark.read.parquet(options.parquet_path))
+            return store(scored, options.output_folder)
         case "load":
             return load_folder(spark, options.csv_folder, options.output_folder).patients
         case "ingest":
-            return Load.of(ingest_folder(spark, options.csv_folder, options.folder).catch_up()).patients
+            return Load(ingest_folder(spark, options.csv_folder, options.folder).catch_up()).patients
         case "audit":
             return audit_folder(spark, options.csv_folder)
         case "show":
@@ -84,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("study", "run the whole study on a folder of CSV files", "csv_folder", "output_folder")
+    command("restudy", "run the reports and models on a published analysis table", "published_folder")
+    command("score", "score raw rows with a saved model", "model_folder", "parquet_path", "output_folder")
     command("load", "load CSV files into a typed table and a quarantine", "csv_folder", "output_folder")
     command("ingest", "add the CSV files that are new since the last run", "csv_folder", "folder")
     command("audit", "count the good and bad lines of each CSV file", "csv_folder")

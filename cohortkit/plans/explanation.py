@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortkit.functions.columns import conform
 from cohortkit.operators.classifiers import train
 from cohortkit.operators.logistic import eliminate_backward, fit_logistic
-from cohortkit.operators.tree_rules import tree_rules
+from cohortkit.operators.tree_rules import tree_rules, with_credits
 from cohortkit.operators.vectors import Features
 from cohortkit.plans.models import LEARNERS, prepare_and_split, train_named
 from cohortkit.plans.preparing import prepare_needed_columns, profile_patients
-from cohortkit.registry import ROUTINE_FEATURES
+from cohortkit.registry import FINDINGS, ROUTINE_FEATURES
 from cohortkit.sources.tables import read_patients
 
 
@@ -20,6 +21,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.feature_importance(spark)
 
 
+def explain_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every patient, how much each finding raises or lowers the risk that the binary forest gives them."""
+    prepared = prepare_and_split(read_patients(spark, data_dir))
+    (forest,) = train_named(prepared, ["random_forest_binary"]).values()
+    explained = with_credits(prepared.rows, forest).select("id", "held_out", "probability", "baseline", "credits.*")
+    credits = ", ".join(f"{finding} double" for finding in FINDINGS)
+    return conform(explained, f"id bigint, held_out boolean, probability double, baseline double, {credits}")
+
+
 def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each routine feature changes the odds of disease, by logistic regression on all patients."""
     return fit_logistic(_routine_examinations(spark, data_dir), ROUTINE_FEATURES, "target").odds_ratios(spark)

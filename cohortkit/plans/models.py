@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.classifiers import BINARY, MULTICLASS, Classifier, Learner, train_all
+from cohortkit.operators.model_bundle import RawRowModel
 from cohortkit.operators.model_selection import Score, evaluate, predict_all, score_all
 from cohortkit.plans.features import features_of, with_split
 from cohortkit.plans.preparing import Prepared, prepare
-from cohortkit.runtime import new_folder, small_table, spread
+from cohortkit.runtime import concurrently, new_folder, small_table, spread
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import publish, read_patients
 
@@ -56,13 +58,21 @@ def train_and_test(prepared: Prepared, name: str) -> tuple[Classifier, Score]:
     return classifiers[name], evaluate(prepared.rows.where("held_out"), classifiers)[name]
 
 
-def predict_every_patient(patients: DataFrame, name: str) -> DataFrame:
+def save_models(spark: SparkSession, models: Mapping[str, RawRowModel], folder: str) -> None:
+    """Keep each model under its name in ``folder``."""
+    concurrently(spark, [partial(model.save, spark, f"{folder}/{name}") for name, model in models.items()])
+
+
+def predict_every_patient(patients: DataFrame, name: str, model_folder: str | None = None) -> DataFrame:
     """Train and test one of the ``LEARNERS``, and give its prediction for training and test rows alike.
 
-    Its score on the held-out rows is logged, and registered as ``<name>_score``.
+    Its score on the held-out rows is logged, and registered as ``<name>_score``. Given a
+    ``model_folder``, it is kept there with its preparation, ready to score raw rows.
     """
     prepared = prepare_and_split(patients)
     classifier, score = train_and_test(prepared, name)
+    if model_folder:
+        RawRowModel(prepared.preparation, classifier).save(patients.sparkSession, model_folder)
     logger.info("%s: %s of %s on %d held-out patients", name, score.metric, score.value, score.rows)
     publish(small_table(patients.sparkSession, [(name, *score)], SCORE_SCHEMA), f"{name}_score")
     outputs = ["probability", "prediction"] if score.task == BINARY else ["prediction"]
@@ -78,34 +88,34 @@ def compare_models(prepared: Prepared, predictions_folder: str) -> Comparison:
     return Comparison(classifiers, predictions, scores)
 
 
-def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_regression(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict disease with logistic regression, and test it on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "logistic_regression")
+    return predict_every_patient(read_patients(spark, data_dir), "logistic_regression", folder)
 
 
-def random_forest_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_binary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict disease with a random forest, and test it on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "random_forest_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "random_forest_binary", folder)
 
 
-def perceptron_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+def perceptron_binary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict disease with a small neural network, and test it on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "perceptron_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "perceptron_binary", folder)
 
 
-def boosted_trees_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_binary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict disease with gradient-boosted trees, and test them on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "boosted_trees_binary")
+    return predict_every_patient(read_patients(spark, data_dir), "boosted_trees_binary", folder)
 
 
-def decision_tree_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree_multiclass(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict severity with one decision tree, and test it on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "decision_tree_multiclass")
+    return predict_every_patient(read_patients(spark, data_dir), "decision_tree_multiclass", folder)
 
 
-def random_forest_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_multiclass(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict severity with a random forest, and test it on held-out patients."""
-    return predict_every_patient(read_patients(spark, data_dir), "random_forest_multiclass")
+    return predict_every_patient(read_patients(spark, data_dir), "random_forest_multiclass", folder)
 
 
 def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +126,13 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Train all six classifiers on one split and compare them. Their predictions are stored in ``folder``."""
+    """Train all six classifiers on one split and compare them.
+
+    Given a ``folder``, their held-out predictions are stored there, and the models in its ``models``.
+    """
     prepared = prepare_and_split(read_patients(spark, data_dir))
-    return compare_models(prepared, folder or new_folder(spark, "predictions")).scores
+    comparison = compare_models(prepared, folder or new_folder(spark, "predictions"))
+    if folder:
+        models = {name: RawRowModel(prepared.preparation, each) for name, each in comparison.classifiers.items()}
+        save_models(spark, models, f"{folder}/models")
+    return comparison.scores

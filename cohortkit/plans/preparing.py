@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,14 +12,20 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import conform
 from cohortkit.functions.values import band, binarize
 from cohortkit.operators.missing import missing_profile, sentinel_to_null
+from cohortkit.operators.moments import summarize
+from cohortkit.operators.power_transform import PowerFitter
 from cohortkit.operators.preparation import Preparation, Preparer, TableProfile, profile_table
 from cohortkit.registry import AGE_BANDS, CLINICAL_COLUMNS, MEASURES, ZERO_IS_MISSING
-from cohortkit.runtime import new_folder
-from cohortkit.sources.store import store
+from cohortkit.runtime import new_folder, small_table
+from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import preview, publish, read_patients
 
+logger = logging.getLogger(__name__)
+
 CLEANED_VIEW = "cleaned_patients"
 PREPARED_VIEW = "prepared_patients"
+# Parquet readers skip a subfolder whose name starts with an underscore.
+_PREPARATION = "_preparation"
 
 # Which columns are dropped depends on the data. Results keep these layouts, with nulls in their place.
 CLEANED_SCHEMA = (
@@ -87,11 +94,18 @@ def missing_values(patients: DataFrame) -> DataFrame:
 
 
 def store_prepared(patients: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by the analysis table, with a folder for each age band."""
-    rows, preparation = prepare(patients)
+    """Replace the table at ``path`` by the analysis table, with a folder for each age band, and its preparation."""
+    spark, (rows, preparation) = patients.sparkSession, prepare(patients)
     if lost := {"age", "num"}.intersection(preparation.dropped):
         raise ValueError(f"The prepared table cannot be stored without {' and '.join(sorted(lost))}.")
-    return store(rows, path, partition_by=["age_group"])
+    table = StoredTable(spark, path, partition_by=["age_group"])
+    return table.replace(rows, enclose=lambda part: preparation.save(spark, f"{part}/{_PREPARATION}")).read()
+
+
+def load_prepared(spark: SparkSession, path: str) -> Prepared:
+    """What ``store_prepared`` left at ``path``, ready for any report or model."""
+    table = StoredTable(spark, path)
+    return Prepared(table.read(), Preparation.load(spark, f"{table.parts()[0].path}/{_PREPARATION}"))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +162,22 @@ def publish_prepared_table(spark: SparkSession, data_dir: str, folder: str | Non
         F.max("id").alias("max_id"),
         F.avg("age").alias("mean_age_scaled"),
     )
+
+
+def transform_skewed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring each measure's z-scores closer to normal with a power of its own.
+
+    Each power, with the skew before and after, is logged and registered as ``measure_powers``.
+    """
+    patients = read_patients(spark, data_dir).select("id", *MEASURES)
+    preparation = Preparer(MEASURES, ZERO_IS_MISSING, exclude=["id"]).fit(patients)
+    kept, scaled = preparation.kept, preparation.transform(patients)
+    fitted = PowerFitter(kept).fit(scaled)
+
+    both = fitted.transform(scaled.withColumns({f"{measure}_before": F.col(measure) for measure in kept}))
+    skews = dict(summarize(both, both.drop("id").columns).select("measure", "skew").collect())
+    powers = [(measure, power, skews[f"{measure}_before"], skews[measure]) for measure, power in fitted.powers.items()]
+    logger.info("Power, skew before and skew after, by measure: %s", powers)
+    schema = "measure string, power double, skew_before double, skew_after double"
+    publish(small_table(spark, powers, schema), "measure_powers")
+    return conform(both, ", ".join(["id bigint", *[f"{measure} double" for measure in MEASURES]]))

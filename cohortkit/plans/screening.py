@@ -44,7 +44,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_by_score_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disease rate in each tenth of a tool's screenings, from the lowest scores to the highest."""
     deciles = evaluation.rate_by_risk_group(_diagnosed_screenings(spark, data_dir), ["tool"], groups=10)
-    return deciles.withColumnsRenamed(
+    return deciles.drop("mean_score").withColumnsRenamed(
         {"risk_group": "decile", "rows": "screenings", "percent": "disease_percent"}
     )
 

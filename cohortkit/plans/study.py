@@ -1,4 +1,4 @@
-"""The whole study in one run: from a folder of CSV files to reports, models and their explanation."""
+"""The whole study in one run: from CSV files or a published table to reports, models and their explanation."""
 
 from __future__ import annotations
 
@@ -11,12 +11,19 @@ from cohortkit.plans import reports
 from cohortkit.plans.exploration import prepared_correlations, standardized_densities, standardized_histograms
 from cohortkit.plans.features import with_split
 from cohortkit.plans.models import compare_models
-from cohortkit.plans.preparing import PREPARED_VIEW, Prepared, missing_values, profile_patients
+from cohortkit.plans.preparing import (
+    PREPARED_VIEW,
+    Prepared,
+    load_prepared,
+    missing_values,
+    profile_patients,
+    store_prepared,
+)
 from cohortkit.plans.uploads import Load, load_folder
 from cohortkit.registry import MEASURES
-from cohortkit.runtime import concurrently
+from cohortkit.runtime import concurrently, new_folder
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import publish
+from cohortkit.sources.tables import publish, read_patients
 
 COHORT_REPORTS = {
     "rate_by_age_band": reports.age_band_report,
@@ -28,6 +35,17 @@ COHORT_REPORTS = {
     "top_cholesterol": reports.top_cholesterol_report,
     "mean_bp_by_pain_type": reports.blood_pressure_report,
 }
+# What names a row of each report, and its main figure.
+REPORT_HEADLINES = {
+    "rate_by_age_band": ("age_group", "disease_ratio_percent"),
+    "rate_by_chol_band": ("chol_group", "disease_ratio_percent"),
+    "top_risk_combinations": ("place", "likelihood"),
+    "prevalence_by_sex": ("sex_code", "percentage"),
+    "rate_by_pain_type": ("cp_code", "percent_with_disease"),
+    "pain_type_by_sex": ("place", "total"),
+    "top_cholesterol": ("place", "chol"),
+    "mean_bp_by_pain_type": ("cp_code", "avg_resting_bp"),
+}
 REPORTED_COLUMNS = ("age", "trestbps", "chol", "thalch", "num", *reports.RISK_FACTORS)
 
 
@@ -68,6 +86,36 @@ def run_study(spark: SparkSession, csv_folder: str, output_folder: str, line_end
     return store(_headlines(load, {**described, **modelled}), f"{output_folder}/headlines")
 
 
+def run_published_study(spark: SparkSession, published_folder: str, output_folder: str | None = None) -> DataFrame:
+    """Run the cohort reports and the model comparison on a published analysis table, and return their main figures.
+
+    Nothing else is read, and nothing is prepared again. The table is registered as ``prepared_patients``.
+    Each report and the held-out predictions are stored in ``output_folder``, by default its ``study``.
+    """
+    output_folder = output_folder or f"{published_folder}/study"
+    prepared = load_prepared(spark, published_folder)
+    prepared.preparation.require(REPORTED_COLUMNS)
+    publish(prepared.rows, PREPARED_VIEW)
+    cohorts = {name: partial(report, prepared) for name, report in COHORT_REPORTS.items()}
+    modelled, reported = concurrently(
+        spark,
+        [
+            partial(_store_models, prepared._replace(rows=with_split(prepared.rows)), output_folder),
+            partial(_store_all, spark, cohorts, output_folder),
+        ],
+    )
+    sections = [_section(name, reported[name], *columns) for name, columns in REPORT_HEADLINES.items()]
+    sections.append(_section("model_comparison", modelled["model_comparison"], item="model", score="score"))
+    return reduce(DataFrame.unionByName, sections).withColumnRenamed("section", "report")
+
+
+def study_from_published(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Prepare and publish the patients once in ``folder``, then run all reports and classifiers from that copy."""
+    folder = folder or new_folder(spark, "published")
+    store_prepared(read_patients(spark, data_dir), folder)
+    return run_published_study(spark, folder)
+
+
 def _store_all(
     spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
@@ -105,5 +153,5 @@ def _headlines(load: Load, results: Mapping[str, DataFrame]) -> DataFrame:
 def _section(name: str, table: DataFrame, item: str, figure: str = "NULL", score: str = "NULL") -> DataFrame:
     """A ``figure`` follows from the data alone, while a ``score`` also depends on how training went."""
     return table.selectExpr(
-        f"'{name}' AS section", f"{item} AS item", f"double({figure}) AS figure", f"double({score}) AS score"
+        f"'{name}' AS section", f"string({item}) AS item", f"double({figure}) AS figure", f"double({score}) AS score"
     )

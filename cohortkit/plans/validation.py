@@ -1,26 +1,32 @@
-"""How far the disease models can be trusted: on tuned settings, on unseen sites, and without any leak."""
+"""How far the disease models can be trusted: their settings, their calibration, unseen sites and further features."""
 
 from __future__ import annotations
 
 import logging
-from functools import partial, reduce
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.values import binarize
-from cohortkit.operators.logistic import fit_logistic
+from cohortkit.operators.classifiers import BINARY
+from cohortkit.operators.evaluation import rate_by_risk_group
+from cohortkit.operators.logistic import fit_logistic_subsets
 from cohortkit.operators.model_selection import auc_scores, predict_all, score_all, tune
-from cohortkit.operators.splitting import group_folds, split
-from cohortkit.plans.features import features_of
-from cohortkit.plans.models import LEARNERS, prepare_and_split
-from cohortkit.plans.preparing import prepare
-from cohortkit.runtime import concurrently, new_folder, small_table
+from cohortkit.operators.preparation import Preparer
+from cohortkit.operators.records import latest_per_key
+from cohortkit.operators.refitting import refit
+from cohortkit.operators.splitting import group_folds
+from cohortkit.operators.subsets import PART, Subsets
+from cohortkit.plans.features import features_of, with_split
+from cohortkit.plans.laboratory import measures_of
+from cohortkit.plans.models import LEARNERS, prepare_and_split, train_named
+from cohortkit.registry import FINDINGS, MEASURES, ZERO_IS_MISSING
+from cohortkit.runtime import concurrently, new_folder, small_table, staged
 from cohortkit.sources.store import store
-from cohortkit.sources.tables import publish, read_patients
+from cohortkit.sources.tables import publish, read_panels, read_patients
 
 logger = logging.getLogger(__name__)
 
@@ -41,28 +47,20 @@ class SiteValidation(NamedTuple):
         return fmean(defined) if defined else None
 
 
-def fit_pipeline(patients: DataFrame) -> PipelineModel:
-    """Learn a preparation and a logistic model from these patients alone, as one model that scores raw rows."""
-    prepared = prepare(patients, needed=["num"])
-    return PipelineModel([prepared.preparation, fit_logistic(prepared.rows, features_of(prepared).names, "target")])
-
-
 def validate_across_sites(patients: DataFrame, predictions_folder: str, folds: int = SITE_FOLDS) -> SiteValidation:
-    """Predict each fold of whole sites with a preparation and a logistic model learned from the others."""
+    """Predict each fold of whole sites with a preparation and a logistic model learned from the others.
+
+    All folds share their scans. A single site leaves nothing to learn from: it gets even odds and no AUC.
+    """
     diagnosed = patients.where("num IS NOT NULL")
     fold_number, fold_count = group_folds(diagnosed, "dataset", folds)
-    diagnosed = diagnosed.withColumns({"fold": fold_number, "target": binarize("num")})
-
-    def predict(fold: int) -> DataFrame:
-        return fit_pipeline(diagnosed.where(f"fold <> {fold}")).transform(diagnosed.where(f"fold = {fold}"))
-
-    if fold_count > 1:
-        by_fold = concurrently(patients.sparkSession, [partial(predict, fold) for fold in range(fold_count)])
-    else:
-        # A single site leaves nothing to learn from, and so even odds.
-        by_fold = [diagnosed.withColumn("probability", F.lit(0.5))]
-    predicted = [rows.select("id", "dataset", "fold", "target", "probability") for rows in by_fold]
-    predictions = store(reduce(DataFrame.unionByName, predicted), predictions_folder)
+    diagnosed = diagnosed.withColumns({PART: fold_number, "target": binarize("num")})
+    refits = refit(diagnosed, Subsets.leaving_one_out(fold_count), FINDINGS, "target", ZERO_IS_MISSING)
+    predicted = refits.predict(diagnosed, PART).selectExpr("id", "dataset", f"{PART} AS fold", "target", "probability")
+    predictions = store(predicted, predictions_folder)
+    if fold_count == 1:
+        logger.warning("All diagnosed patients are of one site, so no model could be tested on another.")
+        return SiteValidation(predictions, {0: None})
     scores = auc_scores(predictions, "target", by="fold")
     return SiteValidation(predictions, {fold: scores[fold].value for fold in sorted(scores)})
 
@@ -79,11 +77,57 @@ def cross_site_validation(spark: SparkSession, data_dir: str, folder: str | None
     return validation.predictions
 
 
-def leak_free_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict disease for the test patients, who here have no influence even on the fills, codes and scales."""
-    training, test = split(read_patients(spark, data_dir), ["id"])
-    scored = fit_pipeline(training).transform(test.withColumn("target", binarize("num")))
-    return scored.select("id", "target", "probability", "prediction")
+def calibration_by_decile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Compare each disease model's probabilities with the rates observed in each tenth of the held-out patients.
+
+    The held-out probabilities themselves are stored in ``folder``.
+    """
+    prepared = prepare_and_split(read_patients(spark, data_dir))
+    classifiers = train_named(prepared, [name for name, learner in LEARNERS.items() if learner.task == BINARY])
+    predicted = predict_all(prepared.rows.where("held_out"), classifiers, keep=["id"])
+    stored = store(predicted, folder or new_folder(spark, "calibration"))
+    deciles = rate_by_risk_group(stored.selectExpr("model", "probability AS score", "label = 1 AS positive"), ["model"])
+    return deciles.selectExpr(
+        "model",
+        "risk_group AS decile",
+        "rows AS patients",
+        "positives AS disease_cases",
+        "min_score AS min_probability",
+        "mean_score AS mean_probability",
+        "max_score AS max_probability",
+        "positives / rows AS observed_rate",
+        "mean_score - positives / rows AS gap",
+    )
+
+
+def lab_added_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each patient's latest laboratory panel improves the logistic model of disease.
+
+    Both models' AUC on the held-out patients and the gain are logged, and registered as ``lab_value_scores``.
+    """
+    panels = read_panels(spark, data_dir).where("id IS NOT NULL")
+    assays = measures_of(panels)
+    latest = latest_per_key(panels.select("id", "drawn_at", "panel_id", *assays), ["id"], ["drawn_at", "panel_id"])
+    diagnosed = with_split(read_patients(spark, data_dir).where("num IS NOT NULL"))
+    own_columns = ["id", "panel_id", "held_out", "target"]
+    joined = diagnosed.withColumn("target", binarize("num")).join(latest.hint("merge"), "id")
+    rows = staged(joined.select(*own_columns, *FINDINGS, *assays))
+
+    preparation = Preparer([*MEASURES, *assays], ZERO_IS_MISSING, exclude=own_columns).fit(rows.where("NOT held_out"))
+    features = {"base": [column for column in preparation.kept if column not in assays], "lab": preparation.kept}
+    scored = preparation.transform(rows)
+    training = scored.where("NOT held_out").withColumn(PART, F.lit(0))
+    models = fit_logistic_subsets(training, Subsets(2, "array(0, 1)"), list(features.values()), "target")
+    for name, model in zip(features, models):
+        scored = model.transform(scored).withColumnRenamed("probability", name)
+
+    tested = scored.where("held_out").unpivot("target", list(features), "model", "probability")
+    found = auc_scores(tested, "target", by="model")
+    base, lab = (found[name].value if name in found else None for name in features)
+    logger.info("AUC without the laboratory values: %s; with them: %s", base, lab)
+    aucs = small_table(spark, [(base, lab)], "base_auc double, lab_auc double")
+    publish(aucs.selectExpr("*", "lab_auc - base_auc AS gain"), "lab_value_scores")
+    return scored.selectExpr(*own_columns, "base AS base_probability", "lab AS lab_probability")
 
 
 def tune_forest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortkit.operators.model_selection import evaluate
 from cohortkit.operators.preparation import Preparer
 from cohortkit.operators.splitting import group_folds, split
 from cohortkit.operators.vectors import Features
-from cohortkit.plans import admissions, explanation, features, models, preparing, validation
+from cohortkit.plans import admissions, explanation, features, models, preparing, reports, saved_models, validation
 from cohortkit.registry import ROUTINE_FEATURES
 from cohortkit.sources.store import StoredTable
 from cohortkit.sources.tables import read_admissions, read_patients
@@ -87,6 +87,41 @@ def test_a_tree_takes_codes_as_unordered_and_predicts_any_whole_numbers(spark):
     assert column(stump.transform(df), "prediction") == [-1, 500, -1, 500, 500] * 5
 
 
+@pytest.mark.parametrize("levels", [40, 80])
+def test_the_rarest_of_many_levels_are_predicted_listed_and_labelled_apart(spark, tmp_path, levels):
+    pains = [f"pain {level:02d}" for level in range(levels) for _ in range(110 - level)]
+    grave = {f"pain {level:02d}" for level in range(levels - 8, levels, 2)}
+    rows = [{"id": n, "cp": pain, "trestbps": 90 + n % 97, "num": 4 * (pain in grave)} for n, pain in enumerate(pains)]
+    write_table(tmp_path, "patients", rows)
+
+    assert models.decision_tree_multiclass(spark, str(tmp_path)).where("num <> prediction").isEmpty()
+    listed = set(explanation.severity_tree_rules(spark, str(tmp_path)).first().left_values)
+    assert grave in (listed, set(pains) - listed)
+    prepared = preparing.prepare(read_patients(spark, str(tmp_path)))
+    report = reports.blood_pressure_report(prepared, reports.Labels.fitted(prepared.preparation))
+    assert column(report.orderBy("cp_code"), "chest_pain_type") == sorted(set(pains))
+    unseen = prepared.preparation.transform(table(spark, "trestbps int, cp string", [(120, "new")]))
+    assert features.features_of(prepared).assemble(unseen).first().features[1] == levels
+
+
+def test_measures_keep_to_32_bins_beside_a_category_with_more(spark):
+    df = spark.range(2_000).selectExpr("double(id % 50) AS code", "id / 7 AS x", "int(id >= 1000) AS grade")
+    tree = train(df, Features(["code", "x"], {"code": 50}), Learner("tree", "grade", MULTICLASS))
+    assert len({vector[1] for (vector,) in tree.features.assemble(df).select("features").collect()}) == 32
+    assert tree.transform(df).where("grade <> prediction").count() <= 20
+    with pytest.raises(ValueError, match="5000 levels of code"):
+        train(df, Features(["code"], {"code": 5_000}), Learner("tree", "grade", MULTICLASS))
+
+
+def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, small_dir):
+    prepared = preparing.prepare_and_split(read_patients(spark, small_dir))
+    forests = [
+        train(prepared.rows.repartition(count), features.features_of(prepared), models.LEARNERS["random_forest_binary"])
+        for count in (2, 4)
+    ]
+    assert_same_rows(*[forest.transform(prepared.rows).collect() for forest in forests])
+
+
 def test_the_operators_serve_a_table_that_is_not_the_registrys(spark):
     visits = spark.range(3000).selectExpr(
         "id AS visit_id",
@@ -141,11 +176,18 @@ def test_the_comparison_can_be_recomputed_from_its_stored_predictions(spark, sma
 
 
 def test_predictions_for_the_test_patients_alone(spark, small_dir):
-    from_raw_rows = frame(validation.leak_free_predictions(spark, small_dir))
+    from_raw_rows = frame(saved_models.leak_free_predictions(spark, small_dir))
     side_by_side = frame(models.held_out_predictions(spark, small_dir))
     assert pairwise_auc(from_raw_rows.probability, from_raw_rows.target) >= 0.8
     assert [sorted(rows.id) for _, rows in side_by_side.groupby("model")] == [sorted(from_raw_rows.id)] * 2
 
+    by_model = {name: rows.set_index("id").sort_index() for name, rows in side_by_side.groupby("model")}
+    for job, label in [(models.logistic_regression, "target"), (models.decision_tree_multiclass, "num")]:
+        alone = frame(job(spark, small_dir).where("held_out").orderBy("id"))
+        beside = by_model[job.__name__]
+        assert (list(beside.label), list(beside.prediction)) == (list(alone[label]), list(alone.prediction))
+        assert list(beside.probability.dropna()) == pytest.approx(list(alone.get("probability", [])), abs=1e-6)
+
 
 def test_importances_are_ranked_shares_that_favour_the_telling_findings(spark, medium_dir):
     ranking = frame(explanation.feature_importance(spark, medium_dir)).set_index("feature")
@@ -155,6 +197,17 @@ def test_importances_are_ranked_shares_that_favour_the_telling_findings(spark, m
     assert ranking.importance[["fbs", "restecg"]].between(0, 0.05).all()
 
 
+def test_a_patients_credits_add_up_to_their_risk(spark, small_dir):
+    explained = frame(explanation.explain_patient_risk(spark, small_dir).orderBy("id"))
+    patients = frame(preparing.prepare_patients(spark, small_dir).orderBy("id"))
+    credits = explained[list(ROUTINE_FEATURES)]
+    assert list(explained.baseline + credits.sum(axis=1)) == pytest.approx(list(explained.probability), abs=1e-9)
+    assert list(set(explained.baseline)) == pytest.approx([patients.target[~explained.held_out].mean()], abs=0.02)
+    shares = credits.abs().sum() / credits.abs().sum().sum()
+    assert shares[["cp", "exang", "oldpeak", "thalch"]].sum() >= 0.6 and shares[["fbs", "restecg"]].max() < 0.05
+    assert credits.thalch.corr(patients.thalch) < -0.5 and explained[["ca", "thal"]].isna().all(axis=None)
+
+
 def test_only_the_forest_that_validates_best_is_tested_and_stored(spark, small_dir, tmp_path):
     settings = validation.tune_forest(spark, small_dir, str(tmp_path)).collect()
     best = max(settings, key=lambda row: (row.validation_auc, -row.max_depth, -row.trees))
@@ -177,9 +230,10 @@ def test_the_logistic_model_carries_over_to_unseen_sites(spark, small_dir):
     assert reported.mean_auc[0] == pytest.approx(np.mean(by_fold), abs=5e-4)
 
 
-def test_a_single_site_gets_even_odds(spark, tmp_path):
+def test_a_single_site_gets_even_odds_and_no_score(spark, tmp_path, caplog):
     write_table(tmp_path, "patients", [{"id": number, "age": 50 + number, "num": number % 2} for number in range(4)])
     assert column(validation.cross_site_validation(spark, str(tmp_path)), "probability") == [0.5] * 4
+    assert spark.table("cross_site_scores").collect() == [(0, None, None)] and "one site" in caplog.text
 
 
 def test_following_the_severity_rules_gives_their_counts(spark, data_dir):

@@ -6,9 +6,12 @@ import uuid
 import pytest
 
 from cohortkit.operators.correlation import correlation_matrix
+from cohortkit.operators.joins import fits_broadcast
 from cohortkit.operators.preparation import Preparer
-from cohortkit.plans import admissions, exploration, preparing, reports, screening, sites, uploads
-from cohortkit.sources.tables import registry_feed, registry_table
+from cohortkit.operators.records import KeyedTable
+from cohortkit.plans import admissions, exploration, preparing, reports, screening, sites, uploads, validation
+from cohortkit.sources.delimited import read_lines
+from cohortkit.sources.tables import read_patients, registry_feed, registry_table
 from tests.awkward_tables import write_table
 
 JIT_LIMIT = 8000
@@ -91,3 +94,53 @@ def test_a_record_resent_in_a_loop_is_thinned_out_before_a_streams_shuffle(spark
     query.awaitTermination()
     (state,) = query.lastProgress["stateOperators"]
     assert (state["numRowsUpdated"], state["customMetrics"]["numDroppedDuplicateRows"]) == (10, 0)
+
+
+def test_csv_files_are_parsed_in_their_scan(spark, tmp_path, plan_of, as_if_large):
+    (tmp_path / "a.csv").write_text("header\nline\n")
+    plan = plan_of(uploads.sorted_lines(read_lines(spark, str(tmp_path))))
+    assert re.findall(r"FileScan \w+", plan) == ["FileScan text"] and not re.search("Exchange|Join|Sort", plan)
+
+
+def test_more_folds_take_no_more_scans_of_the_patients(spark, small_dir, tmp_path):
+    patients, rows_read = read_patients(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    scans = []
+    for folds in (2, 7):
+        rows_read.value = 0
+        validation.validate_across_sites(patients.mapInArrow(counting, patients.schema), str(tmp_path), folds)
+        scans.append(rows_read.value / patients.count())
+    assert scans == [5, 5]
+
+
+def test_a_large_lookup_is_not_read_to_its_end_to_learn_that_it_is_large(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert not fits_broadcast(spark.range(0, 10**12, 1, 1_000).where("IF(id < 10000, true, raise_error('too far'))"))
+
+
+def test_the_settled_rows_of_a_keyed_table_are_not_shuffled_and_few_are_read(spark, tmp_path, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "13"})
+    keyed = KeyedTable.of_latest(spark, f"{tmp_path}/it's 100% kept", ["id"], ["version"])
+    keyed.replace(spark.range(50_000).selectExpr("id", "0 AS version"))
+    keyed.merge(spark.range(0, 60_000, 100).selectExpr("nullif(id, 0) AS id", "1 AS version"))
+
+    def joins_in_place(df):
+        left_sides = re.findall(r"SortMergeJoin(.*?FileScan[^\n]*)", plan_of(df), re.DOTALL)
+        settled = [side for side in left_sides if "Bucketed: true" in side]
+        assert settled and not any("Exchange" in side for side in settled)
+        return len(settled)
+
+    assert joins_in_place(keyed.read()) == 2
+    assert joins_in_place(keyed.rows_for(spark.range(20_000).distinct())) == 1
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(keyed.rows_for(spark.range(7, 8)))
+    merged = sorted(keyed.read().collect(), key=str)
+    keyed.settle()
+    assert "Join" not in plan_of(keyed.read()) and sorted(keyed.read().collect(), key=str) == merged
+    assert (len(merged), sum(row.version for row in merged)) == (50_101, 600)
+    assert sorted(keyed.rows_for(spark.range(99, 101)).collect()) == [(99, 0), (100, 1)]
+    assert all(entry.isTemporary for entry in spark.catalog.listTables())
