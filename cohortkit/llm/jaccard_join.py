@@ -4,48 +4,31 @@
    become one node, so exact copies cost nothing from here on.
 2. The nodes are shuffled on their band hashes. The lowest node of a bucket is its hub, and the
    buckets of one hub form a group. Near copies that meet in many bands thus travel once.
-3. Only nodes in a group fetch their text. A large group is cut into tiles of bounded size, so that
-   it spreads over many tasks.
-4. A tile verifies its candidates on their full n-gram sets. A pair belongs to the hub of the first
-   band in which it meets, and so counts once. Tiles return counts and spanning trees, never pairs.
+3. Only nodes in a group fetch their text. In a crowded group each is first compared with the hub.
+   Those close enough are *anchored* to it, and need no comparing with each other.
+4. For the other pairs, a group is cut into tiles of bounded size, which verify them on their full
+   n-gram sets. A pair belongs to the hub of the first band in which it meets, and so counts once.
+   Tiles return counts and spanning trees, never pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, groupby
-from typing import NamedTuple
+from functools import cached_property, partial
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import named, whole_text
-from cohortkit.llm.components import connected_components, local_components
+from cohortkit.llm.components import connected_components
 from cohortkit.llm.minhash import Banding, jaccard_of_pairs, ngram_set
-from cohortkit.llm.workers import list_udf, rows_of
+from cohortkit.llm.tiles import LINK_SCHEMA, Member, verify_tiles
+from cohortkit.llm.workers import list_udf
 from cohortkit.operators.joins import lookup_join
 from cohortkit.runtime import staged
 
-_RESULT_ROWS = 10_000
-
-
-class _Member(NamedTuple):
-    """A node in the tile that compares the blocks ``low`` and ``high`` of the group around ``hub``."""
-
-    hub: int
-    low: int
-    high: int
-    block: int
-    node: int
-    copies: int
-    hubs: list[int]
-    text: str
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -81,7 +64,8 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar enough, exact copies included.
         """
         signatures = self._signatures(docs)
-        nodes = self._linked_nodes(docs, signatures)
+        # Jaccard distance is a metric, so nodes within half the allowed distance of a hub all link with each other.
+        nodes = self._linked_nodes(docs, signatures, anchor_at=(1 + self.threshold) / 2)
         leaders = staged(nodes.groupBy("component").agg(F.min("row")["key"].alias("class_id")))
         nodes = staged(lookup_join(nodes, leaders, "component").select("digest", "class_id", "n_links"))
         rows = signatures.select(F.col("row.key").alias("key"), "digest")
@@ -89,7 +73,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, the one with the lowest key, with all the columns of ``docs``."""
-        nodes = self._linked_nodes(docs, self._signatures(docs))
+        nodes = self._linked_nodes(docs, self._signatures(docs), anchor_at=self.threshold)
         leaders = nodes.groupBy("component").agg(F.min("row").alias("row")).select("row")
         rows = docs.select(self._row().alias("row"), F.struct("*").alias("document"))
         once = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("row").orderBy("row")))
@@ -110,20 +94,24 @@ class JaccardJoin:
         signed = docs.select(self._row().alias("row"), signature(whole_text(self.text)).alias("signature"))
         return staged(signed.select("row", "signature.*"))
 
-    def _linked_nodes(self, docs: DataFrame, signatures: DataFrame) -> DataFrame:
-        """Each distinct n-gram set: its ``digest``, lowest ``row``, ``component`` and ``n_links``."""
+    def _linked_nodes(self, docs: DataFrame, signatures: DataFrame, anchor_at: float) -> DataFrame:
+        """Each distinct n-gram set: its ``digest``, lowest ``row``, ``component`` and ``n_links``.
+
+        Nodes whose similarity to the same hub is ``anchor_at`` or more count as linked.
+        """
         distinct_sets = signatures.groupBy("digest", "n_grams", "bands").agg(
             F.min("row").alias("row"), F.count("*").alias("copies")
         )
         nodes = staged(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
-        found = staged(self._tiles(docs, nodes).mapInArrow(self._verify, "node long, joins long, n_links long"))
+        members = self._members(docs, staged(self._candidates(nodes)), anchor_at)
+        seats = members.select("node", "anchor", "copies", "n_grams", "groups").distinct()
+        verify = partial(verify_tiles, n=self.n, threshold=self.threshold)
+        found = staged(self._tiles(members, seats).mapInArrow(verify, LINK_SCHEMA).union(_anchored_links(seats)))
         components = connected_components(found.selectExpr("node AS a", "joins AS b"))
         links = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
-        return staged(
-            nodes.join(links, "node", "left").selectExpr(
-                "digest", "row", "coalesce(component, node) AS component", "copies - 1 + coalesce(n_links, 0) AS n_links"
-            )
-        )
+        n_links = "copies - 1 + coalesce(n_links, 0) AS n_links"
+        linked = nodes.join(links, "node", "left")
+        return staged(linked.selectExpr("digest", "row", "coalesce(component, node) AS component", n_links))
 
     def _candidates(self, nodes: DataFrame) -> DataFrame:
         """The nodes that share a bucket, with their ``groups`` and with ``hubs``: their hub in each band."""
@@ -140,52 +128,60 @@ class JaccardJoin:
             f"transform(sequence(0, {self.banding.bands - 1}), band -> coalesce(hub_of[band], node)) AS hubs",
         )
 
-    def _tiles(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Rows of ``_Member``, with each tile's rows next to each other in one partition."""
-        candidates = staged(self._candidates(nodes))
-        seats = candidates.select("node", "n_grams", F.explode("groups").alias("hub"))
-        load = F.greatest(F.count("*") / self.block_nodes, F.sum("n_grams") / self.block_ngrams)
-        groups = staged(seats.groupBy("hub").agg(F.least(F.ceil(load), F.count("*")).alias("blocks")))
-        seats = lookup_join(seats, groups, "hub").groupBy("node")
-        seated = candidates.join(seats.agg(F.collect_list(F.struct("hub", "blocks")).alias("seats")), "node")
-
+    def _members(self, docs: DataFrame, candidates: DataFrame, anchor_at: float) -> DataFrame:
+        """The candidates with their ``text`` and ``anchor``: a hub, or else a negative number of their own."""
         texts = docs.select(self._row().alias("row"), whole_text(self.text).alias("text"))
-        members = texts.join(seated.hint("merge"), "row").select("node", "copies", "hubs", "text", F.inline("seats"))
-        members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        seats = candidates.select("node", "n_grams", F.explode("groups").alias("hub"))
+        crowded = staged(seats.groupBy("hub").agg(self._load()).where("load > 1"))
+        if crowded.isEmpty():
+            return staged(texts.join(candidates.hint("merge"), "row").withColumn("anchor", -1 - F.col("node")))
+
+        hubs = candidates.join(crowded, F.expr("node = hub")).selectExpr("hub", "row AS hub_row", "row.text_hash")
+        hub_texts = lookup_join(texts.select("*", "row.text_hash"), staged(hubs), "text_hash", "inner")
+        hub_texts = hub_texts.where("row = hub_row").select("hub", F.col("text").alias("hub_text")).distinct()
+        homes = lookup_join(seats, crowded, "hub", "inner").groupBy("node")
+        homes = homes.agg(F.max(F.struct("load", "hub"))["hub"].alias("hub"))
+        homed = candidates.join(homes, "node", "left")
+        members = lookup_join(texts.join(homed.hint("merge"), "row"), staged(hub_texts), "hub", probe=homed)
+        is_close = list_udf(partial(map, self._similarity), "double")("text", "hub_text") >= anchor_at
+        anchor = F.when(is_close, F.col("hub")).otherwise(-1 - F.col("node"))
+        return staged(members.withColumn("anchor", anchor).drop("hub", "hub_text"))
+
+    def _tiles(self, members: DataFrame, seats: DataFrame) -> DataFrame:
+        """Rows of ``Member``, with each tile's rows next to each other in one partition.
+
+        A group's first ``open`` blocks meet all its ``blocks``. The others hold the nodes of its
+        commonest anchor, its ``core``, and meet only the open ones.
+        """
+        by_anchor = seats.withColumn("hub", F.explode("groups")).groupBy("hub", "anchor").agg(self._load())
+        commonest = F.max(F.struct("load", "anchor")).alias("top")
+        crowded = by_anchor.groupBy("hub").agg(commonest, F.sum("load").alias("load")).where("load > 1")
+        groups = crowded.selectExpr(
+            "hub", "top.anchor AS core", "ceil(load - top.load) AS open", "open + ceil(top.load) AS blocks"
+        )
+        seated = lookup_join(members.withColumn("hub", F.explode("groups")), staged(groups), "hub")
+        seated = seated.fillna(1, ["open", "blocks"]).where("open > 0").selectExpr(
+            "*",
+            "IF(anchor = core, open + pmod(xxhash64(node), blocks - open), pmod(xxhash64(node), open)) AS block",
+            "explode(sequence(0, IF(anchor = core, open, blocks) - 1)) AS other",
+        )
+        seated = seated.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         tile = ["hub", "low", "high"]
-        return members.select(*_Member._fields).repartition(*tile).sortWithinPartitions(*tile)
-
-    def _verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby(map(_Member._make, rows_of(batches)), lambda member: (member.hub, member.low, member.high))
-        # A repeated row brings its node's text more than once.
-        distinct = (list({member.node: member for member in members}.values()) for _, members in tiles)
-        for rows in batched((row for members in distinct for row in self._links_in_tile(members)), _RESULT_ROWS):
-            yield pa.record_batch(list(np.array(rows).T), ["node", "joins", "n_links"])
-
-    def _links_in_tile(self, members: list[_Member]) -> Iterable[tuple[int, int, int]]:
-        """For each linked node: itself, the lowest node it is connected with here, and the rows it links to."""
-        members.sort(key=lambda member: member.node)
-        left, right = _own_pairs(members)
-        if not len(left):
-            return ()
-        similar = jaccard_of_pairs([ngram_set(member.text, self.n) for member in members], left, right) >= self.threshold
-        left, right = left[similar], right[similar]
-        nodes, copies = np.array([(member.node, member.copies) for member in members]).T
-        n_links = np.zeros(len(members), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        joins = nodes[local_components(len(members), left, right)]
-        return np.column_stack([nodes, joins, n_links])[n_links > 0].tolist()
-
-
-def _own_pairs(members: list[_Member]) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the pairs across a tile's two blocks whose first common bucket has the tile's hub."""
-    tile = members[0]
-    blocks, hubs = np.array([member.block for member in members]), np.array([member.hubs for member in members])
-    lows, highs = np.flatnonzero(blocks == tile.low), np.flatnonzero(blocks == tile.high)
-    together = hubs[lows, None, :] == hubs[None, highs, :]
-    owned = together.any(axis=2) & (np.take_along_axis(hubs[lows], together.argmax(axis=2), axis=1) == tile.hub)
-    left, right = np.nonzero(np.triu(owned, 1) if tile.low == tile.high else owned)
-    return lows[left], highs[right]
+        return seated.select(*Member._fields).repartition(*tile).sortWithinPartitions(*tile)
+
+    def _load(self) -> Column:
+        """How many blocks some nodes fill."""
+        share = F.greatest(F.lit(1 / self.block_nodes), F.col("n_grams") / self.block_ngrams)
+        return F.sum(F.least(share, F.lit(1.0))).alias("load")
+
+    def _similarity(self, text: str, other: str | None) -> float | None:
+        if other is None:
+            return None
+        return jaccard_of_pairs([ngram_set(text, self.n), ngram_set(other, self.n)], np.array([0]), np.array([1]))[0]
+
+
+def _anchored_links(seats: DataFrame) -> DataFrame:
+    """The links among the nodes of each anchor, in the form that tiles return, from a count alone."""
+    anchored = seats.where("anchor >= 0")
+    totals = staged(anchored.groupBy("anchor").agg(F.sum("copies").alias("total")))
+    return lookup_join(anchored, totals, "anchor").selectExpr("node", "anchor AS joins", "total - copies AS n_links")

@@ -9,7 +9,7 @@ from cohortkit.llm.components import connected_components
 from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.minhash import Banding, jaccard_of_pairs, ngram_set
 from tests.llm.samples import ODD_TEXTS, documents, invented_words, sample_texts
-from tests.support import table
+from tests.support import column, table
 
 
 def brute_force(rows):
@@ -40,14 +40,28 @@ def test_the_job_against_brute_force(spark, small_dir):
 
 
 def test_a_group_cut_into_many_tiles_loses_and_doubles_no_link(spark, as_if_large):
-    base, chain = invented_words(150, seed=0), [invented_words(150, seed=1)]
+    base, chain = invented_words(260, seed=0), [invented_words(150, seed=1)]
     for step in range(25):
         chain.append(edited(chain[-1], 2, seed=100 + step))
-    near_copies = [edited(base, 1 + seed % 3, seed) for seed in range(2, 90)]
+    near_copies = [edited(base, (1, 1, 1, 3, 5)[seed % 5], seed) for seed in range(2, 90)]
     at_threshold = [base[:9], base[:8], base[:7]]
     texts = [*map(" ".join, near_copies + near_copies[:9] * 3 + chain + at_threshold), *ODD_TEXTS, "WORD", "word word"]
-    found = JaccardJoin(block_nodes=16, block_ngrams=2_000).classes(documents(spark, texts))
-    assert sorted(map(tuple, found.collect())) == brute_force(list(enumerate(texts)))
+    join, wanted = JaccardJoin(block_nodes=16, block_ngrams=2_000), brute_force(list(enumerate(texts)))
+    assert sorted(map(tuple, join.classes(documents(spark, texts)).collect())) == wanted
+
+
+def test_a_crowd_of_close_copies_is_never_compared_pair_by_pair(spark, monkeypatch):
+    base = invented_words(400, seed=0)
+    texts = [" ".join(edited(base, 1, seed)) for seed in range(1, 600)] + ["another text"]
+    tiles, build = [], JaccardJoin._tiles
+
+    def noted(*arguments):
+        tiles.append(build(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", noted)
+    assert sorted(column(JaccardJoin(block_nodes=1).deduplicate(documents(spark, texts)), "doc_id")) == [0, 599]
+    assert [rows.count() for rows in tiles] == [0]
 
 
 def test_null_and_repeated_keys_and_clashing_columns(spark):
