@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from cohortkit.llm.token_files import read_token_files, write_token_files
 from cohortkit.runtime import new_folder
 from cohortkit.sources.tables import registry_table
 
+logger = logging.getLogger(__name__)
+
 SECRET_RANKS = "byte_bpe_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -102,6 +106,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "tokens")
     write_token_files(docs, folder, TRAINING_TOKENIZER, END_ID)
+    logger.info("The token files are in %s", folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
