@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.plan_mix(document_sizes(docs, word_count("text"))).take(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files in the shared folder, and list what they hold for each."""
-    return jobs.export_tokens(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row to token files, by default in the shared folder, and list what they hold for each."""
+    return jobs.export_tokens(docs, folder)
 
 
 STAGES = [
@@ -51,9 +51,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        options = {"folder": token_folder} if stage is write_tokens else {}
+        docs = staged(stage(spark, docs, sf_dir, **options))
     return docs
