@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from cohortkit.runtime import small_table
 
-TABLES = ["patients", "upload_lines", "admissions", "lab_panels", "screenings"]
+TABLES = ["patients", "upload_lines", "admissions", "lab_panels", "screenings", "documents"]
 
 
 def run_sql(data_dir, sql) -> pa.Table:

@@ -114,7 +114,7 @@ def test_measures_keep_to_32_bins_beside_a_category_with_more(spark):
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, small_dir):
-    prepared = preparing.prepare_and_split(read_patients(spark, small_dir))
+    prepared = models.prepare_and_split(read_patients(spark, small_dir))
     forests = [
         train(prepared.rows.repartition(count), features.features_of(prepared), models.LEARNERS["random_forest_binary"])
         for count in (2, 4)
