@@ -44,6 +44,8 @@ _CONTENT_NAME = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story)(?:
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{500,}")
 
 
 class Block(NamedTuple):
@@ -68,7 +70,7 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with character references decoded and single spaces."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     parser.close()
     return parser.blocks
 

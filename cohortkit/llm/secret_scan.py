@@ -49,6 +49,8 @@ _JOINER = re.compile(r"[-_/+=]")
 _WORD_OR_NUMBER = re.compile(r"(?:[A-Z]?[a-z]*|[A-Z]+)[0-9]*|[0-9]+T[0-9]+Z?")
 _HARMLESS_LEAD = re.compile(r"(?:md5|sha-?\d+|checksum|digest|etag|commit|;base64)\W{1,4}\Z", re.IGNORECASE)
 _LEAD_CHARS = 16
+# Merging takes quadratic time, so a very long run is encoded in stretches.
+_STRETCH_CHARS = 1024
 
 
 def scan_secrets(
@@ -81,7 +83,8 @@ class SecretScanner:
         return sorted([*shaped, *self._random_spans(text, shaped)], key=_start)
 
     def chars_per_token(self, string: str) -> float:
-        return len(string) / len(self._encoding.encode_ordinary(string))
+        stretches = (string[start : start + _STRETCH_CHARS] for start in range(0, len(string), _STRETCH_CHARS))
+        return len(string) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
 
     def _random_spans(self, text: str, shaped: list[Span]) -> Iterator[Span]:
         covered_to = list(accumulate((end for _, _, end in shaped), max, initial=0))

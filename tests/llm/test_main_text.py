@@ -49,7 +49,8 @@ def test_without_telling_markup_short_blocks_follow_their_neighbours():
 )
 @pytest.mark.parametrize("container", ["article", "main", "div"])
 def test_furniture_goes_wherever_it_stands(furniture, container):
-    page = f"<body class='sidebar'>{furniture}<{container}><p>{FIRST}</p>{furniture}<p>Yes.</p></{container}>{furniture}"
+    article = f"<{container}><p>{FIRST}</p>{furniture}<p>Yes.</p></{container}>"
+    page = f"<body class='sidebar'>{furniture}{article}{furniture}"
     assert main_text(page) == f"{FIRST}\nYes."
 
 
@@ -73,6 +74,7 @@ def test_blocks(page, text):
 
 def test_very_long_and_deep_pages_are_read_whole():
     assert main_text("<article>" + "<div><b>line" * 20_000) == "\n".join(["line"] * 20_000)
+    assert main_text(f"<article>a&#{'9' * 20_000};b") == "a\N{REPLACEMENT CHARACTER}b"
 
 
 @settings(deadline=None)

@@ -79,3 +79,7 @@ def test_digests_and_identifiers_are_left_alone(scanner, harmless):
 
 def test_a_random_value_that_its_shape_already_covers_is_reported_once(scanner):
     assert scanner.scan("token = Zq3xV9kPw7LmT2rB8nYc4HdJ") == [("assign", 0, 32)]
+
+
+def test_a_very_long_random_run_is_one_span(scanner):
+    assert scanner.scan("".join(random.Random(1).choices(string.ascii_letters, k=10**6))) == [("random", 0, 10**6)]
