@@ -73,7 +73,8 @@ class Mix:
         drawn = sizes.where("size > 0").select("source", "size", _draw(F.col("key"), seed).alias("hash"))
         unmet = quotas.where("wanted > 0").select("source", "quota", "wanted")
         thresholds = _thresholds(lookup_join(drawn, unmet, "source", "inner", null_matches=True).drop("source"))
-        return cls(staged(quotas.join(thresholds, "quota", "left").fillna(0, "threshold").drop("quota", "wanted")), seed)
+        quotas = quotas.join(thresholds, "quota", "left").fillna(0, "threshold")
+        return cls(staged(quotas.drop("quota", "wanted")), seed)
 
     def assign(self, docs: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
         """For each row and budget: the row as the struct ``document``, its quota, and how many ``copies`` to take."""

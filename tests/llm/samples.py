@@ -12,8 +12,9 @@ ODD_TEXTS = [
     " \t\r\n\n ",
     "word",
     "It's  two   spaces,\n\n\nthree breaks \n and a tail  ",
-    "Ünïcödé ΟΔΟΣ İstanbul straße 漢字かな 🙂👍🏽 e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x",
-    "wide\N{NO-BREAK SPACE} \N{EM SPACE} spaces\N{IDEOGRAPHIC SPACE}\n\x85 and \x1c controls\x00 here",
+    "Ünïcödé ΟΔΟΣ İstanbul straße 漢字かな 🙂👍🏽",
+    "loose accents: e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x",
+    "wide\xa0 \N{EM SPACE} spaces\N{IDEOGRAPHIC SPACE}\n\x85 and \x1c controls\x00 here",
     "before  <|endoftext|>  after<|startoftext|>.",
     "x" * 5_000,
     "one long line of many words, " * 8_000,

@@ -64,7 +64,8 @@ def test_odd_items_and_texts_give_the_same_in_one_automaton_and_in_several(spark
     ]
     docs, benchmark = documents(spark, texts), table(spark, ITEMS, items + items)
     whole = find_contamination(docs, benchmark).collect()
-    assert [(row.n_words, row.n_hit, row["items"], row.contaminated) for row in whole] == list(brute_force(texts, items))
+    found = [(row.n_words, row.n_hit, row["items"], row.contaminated) for row in whole]
+    assert found == list(brute_force(texts, items))
     assert [row.contaminated for row in whole[-4:]] == [False, True, True, False]
     assert find_contamination(docs, benchmark, automaton_bytes=150).orderBy("doc_id").collect() == whole
 

@@ -18,7 +18,8 @@ def reshared(sizes, weights, budget):
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        left = budget - sum(full.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
         over = {source: 3 * sizes[source] for source, share in shares.items() if share > 3 * sizes[source]}
         if not over:
             return full | shares

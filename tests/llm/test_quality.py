@@ -49,7 +49,8 @@ def test_held_out_accuracy(spark, medium_dir):
         assert (row.held_out, row.predicted) == (zlib.crc32(str(doc_id).encode()) % 3 == 1, row.score >= 0.5)
     labels = [row for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist() if found[row["doc_id"]].held_out]
     for quality in (0, 1):
-        assert np.mean([found[row["doc_id"]].predicted == quality for row in labels if row["quality"] == quality]) > 0.95
+        right = [found[row["doc_id"]].predicted == quality for row in labels if row["quality"] == quality]
+        assert np.mean(right) > 0.95
 
 
 def test_held_out_labels_and_partitioning_have_no_influence(spark, medium_dir, model):
