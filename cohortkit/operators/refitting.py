@@ -11,7 +11,6 @@ from collections.abc import Collection, Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
 from cohortkit.operators.encoding import CategoryCodes

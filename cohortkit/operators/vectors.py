@@ -83,5 +83,6 @@ def _cuts_below(value: str, cuts: Sequence[float], passed: int = 0) -> str:
     if not cuts:
         return f"{passed}D"
     middle = len(cuts) // 2
-    lower, upper = _cuts_below(value, cuts[:middle], passed), _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    lower = _cuts_below(value, cuts[:middle], passed)
+    upper = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
     return f"IF({value} <= {sql_double(cuts[middle])}, {lower}, {upper})"

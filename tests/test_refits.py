@@ -24,7 +24,8 @@ def plain_probabilities(training, rows, features):
             pair = [values.fillna(pair[0].quantile(0.5, "lower")) for values in pair]
         else:
             counts = fitted.value_counts().to_dict()
-            codes = {level: code for code, level in enumerate(sorted(counts, key=lambda level: (-counts[level], level)))}
+            levels = sorted(counts, key=lambda level: (-counts[level], level))
+            codes = {level: code for code, level in enumerate(levels)}
             pair = [pd.Series([0 if pd.isna(v) else codes.get(v, len(codes)) for v in own]) for own in (fitted, scored)]
         if pair[0].nunique() > 1:
             columns.append([(values - pair[0].mean()) / pair[0].std() for values in pair])
@@ -77,7 +78,8 @@ def test_laboratory_values_extend_the_model_of_the_same_patients(spark, medium_d
     training, test, reported = rows[~scored.held_out], scored[scored.held_out], spark.table("lab_value_scores").first()
     for model, features in [("base", FINDINGS), ("lab", [*FINDINGS, *rows.loc[:, "ldl":"dilution"]])]:
         kept = [name for name in features if training[name].isna().mean() <= 0.5]
-        assert list(scored[f"{model}_probability"]) == pytest.approx(plain_probabilities(training, rows, kept), abs=1e-3)
+        wanted = plain_probabilities(training, rows, kept)
+        assert list(scored[f"{model}_probability"]) == pytest.approx(wanted, abs=1e-3)
         auc = pairwise_auc(test[f"{model}_probability"], test.target)
         assert reported[f"{model}_auc"] == pytest.approx(auc, abs=5e-4)
     assert reported.gain == reported.lab_auc - reported.base_auc

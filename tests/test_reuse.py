@@ -37,8 +37,9 @@ def test_a_model_of_raw_rows_scores_the_same_after_loading(spark, awkward_dir, t
 
 
 def test_the_command_line_keeps_a_model_and_scores_with_it(spark, small_dir, tmp_path):
-    cli.main(["run", "logistic_regression", small_dir, "--folder", f"{tmp_path}/model", "--output", f"{tmp_path}/first"])
-    cli.main(["score", f"{tmp_path}/model", f"{small_dir}/patients.parquet", f"{tmp_path}/later"])
+    model = f"{tmp_path}/model"
+    cli.main(["run", "logistic_regression", small_dir, "--folder", model, "--output", f"{tmp_path}/first"])
+    cli.main(["score", model, f"{small_dir}/patients.parquet", f"{tmp_path}/later"])
     first, later = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("first", "later"))
     assert_same_rows(later.select("id", "probability").collect(), first.select("id", "probability").collect())
 
