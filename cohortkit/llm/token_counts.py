@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cohortkit.llm.columns import whole_text
-from cohortkit.llm.vocabulary import WordMemo, load_tokenizer, pre_tokenizer, read_vocabulary, word_splitter
-from cohortkit.llm.workers import PerWorker, list_udf
+from cohortkit.llm.vocabulary import WordMemo, chunks, load_tokenizer, pre_tokenizer, read_vocabulary
+from cohortkit.llm.workers import PerWorker, array_udf
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -18,7 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     """
     definition = read_vocabulary(tokenizer_file)
     counter = PerWorker(docs.sparkSession, TokenCounter, definition, whole_tokens(load_tokenizer(definition)))
-    count = list_udf(lambda texts: map(counter.get().count, texts), "long")
+    count = array_udf(lambda texts: map(counter.get().count, chunks(texts)), "long")
     return docs.withColumn("n_tokens", count(whole_text(text)))
 
 
@@ -37,18 +39,17 @@ class TokenCounter:
     """Counts the pre-tokens in ``whole`` directly and merges only the rest."""
 
     def __init__(self, definition: str, whole: frozenset[str]) -> None:
-        self._tokenizer = load_tokenizer(definition)
-        self._whole = whole
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._merge = self._tokenizer.model.tokenize
-        self._pre_tokens = pre_tokenizer(self._tokenizer)
-        self._words = word_splitter(self._tokenizer)
-        self._counts = WordMemo(self._count_word)
-
-    def count(self, text: str) -> int:
-        return sum(map(self._counts.__getitem__, self._words(text)))
-
-    def _count_word(self, word: str) -> int:
-        if any(special in word for special in self._special):
-            return len(self._tokenizer.encode(word, add_special_tokens=False))
-        return sum(1 if piece in self._whole else len(self._merge(piece)) for piece in self._pre_tokens(word))
+        tokenizer = load_tokenizer(definition)
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        pre_tokens, merge = pre_tokenizer(tokenizer), tokenizer.model.tokenize
+
+        def count_word(word: str) -> int:
+            if any(map(word.__contains__, special)):
+                return len(tokenizer.encode(word, add_special_tokens=False))
+            return sum(1 if piece in whole else len(merge(piece)) for piece in pre_tokens(word))
+
+        self._memo = WordMemo(tokenizer, lambda words: pa.array(map(count_word, words), pa.int64()))
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        counts, bounds = self._memo.look_up(texts)
+        return pa.array(np.diff(np.cumulative_sum(counts.to_numpy(), include_initial=True)[bounds]))

@@ -13,10 +13,10 @@ Only the files in the manifest count, so what a lost or repeated task leaves beh
 from __future__ import annotations
 
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched
+from functools import partial
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,16 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortkit.llm.columns import named, whole_text
-from cohortkit.llm.vocabulary import WordMemo, load_tokenizer, read_vocabulary, word_splitter
+from cohortkit.llm.vocabulary import WordMemo, chunks, load_tokenizer, read_vocabulary
 from cohortkit.llm.workers import SLICE_ROWS, PerWorker, rows_of
 from cohortkit.operators.ordering import running_totals
 from cohortkit.runtime import full_uri, staged
 
 BATCH_SEQUENCES = 512
+_WORDS_AT_ONCE = 256
 
 
 def write_token_files(
@@ -40,7 +42,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     sequence_length: int = 2048,
-    file_tokens: int = 2**25,
+    file_tokens: int = 2**24,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -60,7 +62,7 @@ def write_token_files(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for part, content in enumerate(_fill_files(rows_of(batches), encoder.get(), file_tokens)):
+        for part, content in enumerate(_fill_files(batches, encoder.get(), file_tokens)):
             file = f"part-{task:06d}-{part:04d}-{uuid.uuid4().hex}.arrows"
             sequences = content.sequences(sequence_length)
             _write_stream(uri, file, sequences)
@@ -140,18 +142,28 @@ class SequenceFile:
 
 
 class Encoder:
-    """Turns a text into packed ids, asking the tokenizer only about words that it has not met yet."""
+    """Turns texts into packed ids, asking the tokenizer only about words that it has not met lately."""
 
     def __init__(self, definition: str, end_id: int) -> None:
         tokenizer = load_tokenizer(definition)
         self.id_type = np.dtype(np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32)
-        code = self.id_type.char
-        self._end = array(code, [end_id]).tobytes()
-        self._words = word_splitter(tokenizer)
-        self._ids = WordMemo(lambda word: array(code, tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+        self._end = self.id_type.type(end_id).tobytes()
+        self._memo = WordMemo(tokenizer, partial(_encode_words, tokenizer, self.id_type))
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._ids.__getitem__, self._words(text))) + self._end
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        by_word, bounds = self._memo.look_up(texts)
+        ids = by_word.values.to_numpy()
+        return (ids[start:end].tobytes() + self._end for start, end in pairwise(by_word.offsets.to_numpy()[bounds]))
+
+
+def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, words: list[str]) -> pa.Array:
+    # The library's batch calls would start a thread for every core of the machine, in every task.
+    ids, lengths = [np.empty(0, id_type)], [[0]]
+    for part in batched(words, _WORDS_AT_ONCE):
+        encoded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoded.ids, id_type))
+        lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(part)))
+    return pa.LargeListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(ids))
 
 
 @dataclass
@@ -185,13 +197,14 @@ class _FileContent:
         )
 
 
-def _fill_files(documents: Iterable[tuple], encoder: Encoder, file_tokens: int) -> Iterator[_FileContent]:
+def _fill_files(batches: Iterable[pa.RecordBatch], encoder: Encoder, file_tokens: int) -> Iterator[_FileContent]:
     content = _FileContent(encoder.id_type)
-    for key, text in documents:
-        content.add(key, encoder.encode(text))
-        if content.n_tokens >= file_tokens:
-            yield content
-            content = _FileContent(encoder.id_type)
+    for keys, texts in (batch.columns for batch in batches):
+        for key, packed in zip(keys.to_pylist(), chain.from_iterable(map(encoder.encode, chunks(texts)))):
+            content.add(key, packed)
+            if content.n_tokens >= file_tokens:
+                yield content
+                content = _FileContent(encoder.id_type)
     if content.keys:
         yield content
 

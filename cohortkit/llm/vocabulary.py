@@ -1,21 +1,24 @@
-"""Tokenizer files, and remembering what a tokenizer made of each word."""
+"""Tokenizer files, and asking a tokenizer about each distinct word only once."""
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from itertools import chain, product
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise, product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 1_000_000
-MEMO_WORD_CHARS = 40
+MEMO_BYTES = 2**24
+CHUNK_BYTES = 2**23
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# The last byte but one of each white space character beyond ASCII.
+_IN_WIDE_SPACES = b"\xc2\x9a\x80\x81"
 
 
 def read_vocabulary(file: str, folder: str | None = None) -> str:
@@ -46,32 +49,72 @@ def pre_tokenizer(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     return pre_tokens
 
 
-def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
-    """The function that cuts a text into parts whose tokens, put together, are those of the text.
+def chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``CHUNK_BYTES``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    firsts = np.unique(ends // CHUNK_BYTES, return_index=True)[1]
+    return (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
 
-    A part is a word with the white space before it. The tokenizer is tried on every mix of four
-    kinds of characters. If it ever joins across the end of a word, its texts stay in one part.
-    """
-    pre_tokens = pre_tokenizer(tokenizer)
-    trial = "".join(chain.from_iterable(product(["s", "É", "1", ".", "'", " ", "\n", "\xa0"], repeat=4)))
-    by_word = list(chain.from_iterable(map(pre_tokens, _SPACED_WORD.findall(trial))))
-    reaches_over = any(
-        token.rstrip or re.search(r"\s", token.content) for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return _SPACED_WORD.findall if by_word == pre_tokens(trial) and not reaches_over else lambda text: [text]
 
+class WordMemo:
+    """Cuts texts into words whose tokens, put together, are those of the text, and gives each word's value.
 
-class WordMemo(dict):
-    """Computes a word's value on first use. It starts afresh when full, which bounds its memory."""
+    ``compute`` is asked only about words that were not met lately. The most recent ones are kept, up
+    to ``MEMO_BYTES`` of them. If the tokenizer ever joins across the end of a word, each text is one word.
+    """
 
-    def __init__(self, compute: Callable[[str], object]) -> None:
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-
-    def __missing__(self, word: str) -> object:
-        value = self._compute(word)
-        if len(word) <= MEMO_WORD_CHARS:
-            if len(self) >= MEMO_WORDS:
-                self.clear()
-            self[word] = value
-        return value
+        self._may_cut = _respects_word_ends(tokenizer)
+        self._words, self._values = pa.array([], pa.large_string()), compute([])
+
+    def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The values of all words in order, and where those of each text begin and those of the last end."""
+        texts = texts.cast(pa.large_string())
+        words, bounds = _cut_into_words(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
+        coded = words.dictionary_encode()
+        codes = pc.index_in(self._words, coded.dictionary)
+        is_met, known_codes = codes.is_valid(), codes.drop_null().to_numpy()
+        is_new = np.ones(len(coded.dictionary), bool)
+        is_new[known_codes] = False
+        new_words = coded.dictionary.filter(is_new)
+
+        words, values = (
+            pa.concat_arrays([known.filter(is_met), new, known.filter(pc.invert(is_met))])
+            for known, new in ((self._words, new_words), (self._values, self._compute(new_words.to_pylist())))
+        )
+        n_kept = np.searchsorted(np.cumsum(pc.binary_length(words).to_numpy()), MEMO_BYTES)
+        self._words, self._values = words[:n_kept], values[:n_kept]
+        slots = np.empty(len(is_new), np.int32)
+        slots[np.concatenate([known_codes, np.flatnonzero(is_new)])] = np.arange(len(slots))
+        return values.take(slots[coded.indices.to_numpy()]), bounds
+
+
+def _cut_into_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each run of white space, and between a letter and a full stop or comma, without copying."""
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    data_buffer = data_buffer[offsets[0] : offsets[-1]]
+    data, offsets = np.frombuffer(data_buffer, np.uint8), offsets - offsets[0]
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_space = among(string.whitespace.encode())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-1] = is_space[2:] & ~is_space[1:-1] & ~among(_IN_WIDE_SPACES)[:-2]
+    is_cut[1:-1] |= among(b".,")[1:] & among(string.ascii_letters.encode())[:-1]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer), cuts.searchsorted(offsets)
+
+
+def _respects_word_ends(tokenizer: Tokenizer) -> bool:
+    """Try the tokenizer on every mix of four kinds of characters, and look for added tokens that span a cut."""
+    pre_tokens = pre_tokenizer(tokenizer)
+    trial = "".join(chain.from_iterable(product(["s", "É", "1", ".", "'", " ", "\n", "\xa0"], repeat=4)))
+    words, _ = _cut_into_words(pa.array([trial], pa.large_string()))
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.rstrip or token.single_word or re.search(r"[\s.,]", token.content) for token in added):
+        return False
+    return list(chain.from_iterable(map(pre_tokens, words.to_pylist()))) == pre_tokens(trial)

@@ -33,19 +33,28 @@ class PerWorker[T]:
         return slot["tool"]
 
 
-def list_udf(function: Callable[..., Iterable[Any]], schema: str) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``function`` a short list per argument, for one result per row."""
+def array_udf(function: Callable[..., Iterable[pa.Array]], schema: str) -> Callable[..., Column]:
+    """An Arrow UDF whose ``function`` returns the results for a batch in several parts."""
     spark_type = DataType.fromDDL(schema)
-    arrow_type = to_arrow_type(spark_type)
+    nothing = pa.array([], to_arrow_type(spark_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array(list(function(*values)), arrow_type) for values in _slices(columns)]
-        return pa.concat_arrays(parts or [pa.array([], arrow_type)])
+        return pa.concat_arrays([nothing, *function(*columns)])
 
     # Spark copies a deterministic function into each filter on its result, and so runs it twice.
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
+def list_udf(function: Callable[..., Iterable[Any]], schema: str) -> Callable[..., Column]:
+    """An Arrow UDF that hands ``function`` a short list per argument, for one result per row."""
+    arrow_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def parts(*columns: pa.Array) -> Iterator[pa.Array]:
+        return (pa.array(list(function(*values)), arrow_type) for values in _slices(columns))
+
+    return array_udf(parts, schema)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for values in _slices(batch.columns):
