@@ -90,8 +90,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 def input_bytes(df: DataFrame) -> int:
     """The size of the files and tables that ``df`` reads, as far as Spark knows it without reading them."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    found = df._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = map(found.apply, range(found.size()))
+    # A checkpoint's size is a guess, which every join before it has multiplied.
+    sizes = [int(leaf.stats().sizeInBytes()) for leaf in leaves if leaf.nodeName() != "LogicalRDD"]
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
