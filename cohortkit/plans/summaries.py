@@ -12,7 +12,7 @@ from cohortkit.operators.cohorts import group_means, outcome_rate
 from cohortkit.operators.correlation import pearson
 from cohortkit.operators.curves import densities
 from cohortkit.operators.distributions import describe, medians
-from cohortkit.operators.missing import null_counts, null_percentages
+from cohortkit.operators.missing import non_finite_to_null, null_counts, null_percentages
 from cohortkit.operators.ordering import top_k
 from cohortkit.plans.extracts import measured_patients
 from cohortkit.plans.laboratory import MEDIAN_RANK_ERROR
@@ -76,9 +76,9 @@ def severe_cases_by_pain_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of each measure at each severity, in its own units."""
+    """The mean of each measure at each severity, in its own units. Gaps, NaN and infinities are left out."""
     means = {f"mean_{measure}": measure for measure in MEASURES}
-    return group_means(measured_patients(spark, data_dir), ["num"], means)
+    return group_means(non_finite_to_null(measured_patients(spark, data_dir), MEASURES), ["num"], means)
 
 
 def catheter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ SELECT cp, count(*) AS patients, count(*) FILTER (num >= 3) AS severe_cases,
        {percent("severe_cases", "count(*)")} AS severe_percent
 FROM patients GROUP BY cp"""
 
-_ROUNDED_MEAN = "round(avg(@)::DECIMAL(38, 10), 2)::DOUBLE AS mean_@"
+_ROUNDED_MEAN = "round(avg(if(isfinite(@), @, NULL))::DECIMAL(38, 10), 2)::DOUBLE AS mean_@"
 
 MEASURES_BY_SEVERITY = f"""
 SELECT num, {each(_ROUNDED_MEAN, MEASURES)} FROM {_MEASURED} GROUP BY num"""
