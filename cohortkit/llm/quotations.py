@@ -19,7 +19,6 @@ UNKNOWN_ROLE = "unknown"
 _QUOTE_MARKS = r"^[ \t>]*>"
 _ATTRIBUTION = r"\n[^\n]* wrote:[ \t]*(?=\n\n?[ \t]*>)"
 _CODE_FENCE = r"\n(?=```)"
-_SENTENCE_END = r"[.!?]\s|\n[ \t]*\n"
 
 
 def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
@@ -27,7 +26,7 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are left out. A line
     that starts with ">" is quoted, once for each mark, unless it lies in a code fence. Quoted lines
-    and sentences are compared without case, punctuation or wrapping, and each is traced to the first
+    and sentences are compared without case, punctuation or spacing, and each is traced to the first
     message of the conversation that said it. The result has one row per message, with:
 
     - ``text``: what the message itself says, without quotes and their "... wrote:" lines.
@@ -50,7 +49,8 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
     nodes = hashed.groupBy("message").agg(F.min("node").alias("node"))
     nodes = nodes.join(_quoted_messages(hashed, min_quoted_chars), "node", "left")
     nodes = staged(nodes.selectExpr("*", "message.conv_id AS thread", "quotes[0].original AS parent"))
-    places = reading_order(nodes.drop("quotes"), [F.asc_nulls_last("message.turn"), "message.digest"])
+    tree = nodes.selectExpr("thread", "node", "parent", "message.*", "message.turn IS NULL AS lacks_turn")
+    places = reading_order(tree, ["lacks_turn", "turn", "digest"])
 
     own = parsed.select("message", "role", _own_text(F.col("lines")).alias("text"))
     own = own.withColumn("repeat", F.row_number().over(Window.partitionBy("message").orderBy("role")))
@@ -95,7 +95,8 @@ def _lines(text: Column) -> Column:
 
         return F.transform(F.split(stretch, "\n"), parsed)
 
-    plain = F.regexp_replace(F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n"))), _ATTRIBUTION, "")
+    text = F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n")))
+    plain = F.when(text.contains(" wrote:"), F.regexp_replace(text, _ATTRIBUTION, "")).otherwise(text)
     # Every second stretch lies inside a code fence.
     return F.flatten(F.transform(F.split(plain, _CODE_FENCE), of_stretch))
 
@@ -104,15 +105,21 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.array_join(F.filter(lines, lambda line: line.depth == 0)["body"], "\n"), F.lit("\n"))
 
 
+def _normalised(text: Column) -> Column:
+    """Only letters in lower case, digits and line breaks, with a full stop where a sentence or paragraph ends."""
+    unspaced = F.replace(F.lower(text), F.lit(" "))
+    return F.regexp_replace(F.regexp_replace(unspaced, r"[!?。]|\n(?=\n)", "."), r"[^\p{L}\p{N}.\n]+", "")
+
+
 def _passages(lines: Column, conversation: Column) -> Column:
     """The distinct normalised lines and sentences at each ``depth``, as a hash in ``passage`` and ``n_chars``."""
 
-    def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+    def lines_and_sentences(normal: Column) -> Column:
+        return F.concat(F.split(F.replace(normal, F.lit(".")), "\n"), F.split(F.replace(normal, F.lit("\n")), r"\."))
 
     def at_depth(depth: Column) -> Column:
         body = F.array_join(F.transform(lines, lambda line: F.when(line.depth == depth, line.body).otherwise("")), "\n")
-        passages = F.transform(F.array_union(F.split(body, "\n"), F.split(body, _SENTENCE_END)), normalised)
+        passages = F.transform(F.array(_normalised(body)), lines_and_sentences)[0]
         return F.transform(
             F.array_except(passages, F.array(F.lit(""))),
             lambda passage: F.struct(

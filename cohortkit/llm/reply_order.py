@@ -1,31 +1,52 @@
-"""Numbering the nodes of many trees in reading order, without gathering any tree in one task.
+"""Numbering the nodes of many trees in reading order, without gathering a large tree in one task.
 
-A node's place is the sum, along its path from the top, of one plus the sizes of the subtrees of its
-earlier siblings. Sizes and sums both come from pointer doubling, in log2(depth) joins each.
+A short thread is ordered within one row, by sorting each node's path from the top. In a long one, a
+node's place is the sum, along that path, of one plus the sizes of the subtrees of its earlier
+siblings. Sizes and sums both come from pointer doubling, in log2(depth) joins each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import running_totals
 from cohortkit.runtime import staged
 
+ONE_ROW_NODES = 1_000
 
-def reading_order(nodes: DataFrame, siblings_by: Sequence[Column | str]) -> DataFrame:
+
+def reading_order(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """``node`` and its ``place`` from 1 in its thread, where each node is followed by all that is below it.
 
     ``nodes`` is a stored table with ``thread``, a unique long ``node``, and ``parent``, which is null
-    at the top. ``siblings_by`` must order the nodes under one parent without ties.
+    at the top. The columns ``order`` must sort a thread without ties, and parents before their children.
     """
+    sizes = nodes.groupBy("thread").agg(F.count("*").alias("_size"))
+    long_threads = staged(sizes.where(F.col("_size") > ONE_ROW_NODES))
+    if long_threads.isEmpty():
+        return _by_paths(nodes, order)
+    marked = staged(lookup_join(nodes, long_threads, "thread", null_matches=True))
+    return _by_paths(marked.where("_size IS NULL"), order).union(_by_doubling(marked.where("_size > 0"), order))
+
+
+def _by_paths(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct(*order, "node", "parent"))).alias("members")
+    threads = nodes.groupBy("thread").agg(members).select("members.node", "members.parent")
+    above = "coalesce(get(paths, int(array_position(node, own_parent)) - 1), array())"
+    extended = f"array_append(paths, array_append({above}, size(paths)))"
+    paths = f"aggregate(parent, CAST(array() AS ARRAY<ARRAY<INT>>), (paths, own_parent) -> {extended})"
+    ordered = threads.selectExpr(f"posexplode(transform(sort_array({paths}), path -> node[element_at(path, -1)]))")
+    return ordered.selectExpr("col AS node", "pos + 1L AS place")
+
+
+def _by_doubling(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     sizes = _doubled(nodes.selectExpr("node", "parent AS ancestor", "1L AS amount"), _add_descendants)
-    sized = staged(nodes.join(sizes.select("node", "amount"), "node"))
-    most_siblings = nodes.groupBy("thread", "parent").count().agg(F.max("count")).first()[0] or 0
-    running = running_totals(sized, ["thread", "parent"], siblings_by, ["amount"], at_most=most_siblings)
+    sized = nodes.join(sizes.select("node", "amount"), "node")
+    running = running_totals(sized, ["thread", "parent"], order, ["amount"])
     steps = staged(running.selectExpr("node", "parent AS ancestor", "running_amount - amount + 1 AS amount"))
     return _doubled(steps, _add_ancestors).selectExpr("node", "amount AS place")
 

@@ -41,7 +41,8 @@ def test_quotes_are_linked_and_removed_and_replies_follow_their_originals(spark)
     assert "Python" not in physical_plan(chats)
 
 
-def test_a_deep_and_wide_thread_against_a_plain_walk(spark, as_if_large):
+def test_a_short_and_a_long_thread_against_a_plain_walk(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("cohortkit.llm.reply_order.ONE_ROW_NODES", 200)
     draw = random.Random(1)
     own = [prose(24, seed) for seed in range(300)]
     parents = [None, *[draw.choice([None, 0, turn - 1, turn - 1, draw.randrange(turn)]) for turn in range(1, 300)]]
@@ -51,18 +52,22 @@ def test_a_deep_and_wide_thread_against_a_plain_walk(spark, as_if_large):
         lines = [part for line in quoted for part in ([line] if line.startswith(">") else textwrap.wrap(line, 40))]
         texts.append("\n".join([*[f"> {line}" for line in lines], text]))
 
-    def walk(parent):
-        return [turn for child in range(300) if parents[child] == parent for turn in [child, *walk(child)]]
+    def walk(parent, length):
+        return [turn for child in range(length) if parents[child] == parent for turn in [child, *walk(child, length)]]
 
-    linked = link_replies(table(spark, MESSAGES, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
-    assert sorted(linked.select("place", "turn", "reply_to", "text").collect()) == [
-        (place, turn, parents[turn], own[turn]) for place, turn in enumerate(walk(None), 1)
+    rows = [(length, turn, "user", texts[turn]) for length in (200, 300) for turn in range(length)]
+    linked = link_replies(table(spark, MESSAGES, rows))
+    assert sorted(linked.select("conv_id", "place", "turn", "reply_to", "text").collect()) == [
+        (length, place, turn, parents[turn], own[turn])
+        for length in (200, 300)
+        for place, turn in enumerate(walk(None, length), 1)
     ]
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     said = "Words that are said first."
-    rows = [(None, 0, None, said)] * 3 + [(None, 1, "a", None), (None, 1, "b", f"> {said}"), (None, None, "c", f">{said}")]
+    rows = [(None, 0, None, said)] * 3
+    rows += [(None, 1, "a", None), (None, 1, "b", f"> {said}"), (None, None, "c", f">{said}")]
     rows += [(2, turn, "user", text) for turn, text in enumerate(ODD_TEXTS)] + [(3, 0, "user", ">" * 50_000)]
     linked = link_replies(table(spark, MESSAGES, rows).withColumns({"message": F.lit(1), "place": F.lit(2)}))
     chats = {row.conv_id: row for row in format_chats(linked).collect()}
