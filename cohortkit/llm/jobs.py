@@ -70,7 +70,7 @@ def plan_mix(sizes: DataFrame) -> Mix:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, with a digest of those found by shape. No secret is repeated."""
+    """Where each document holds credentials, with a digest of those found by shape. Only places are returned."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
