@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
+from cohortkit.operators.records import latest_per_key
 
 
 def named(column: Column | str) -> Column:
@@ -29,3 +30,10 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     name = unused_name(df, "fields")
     packed = df.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
+
+
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """Any one row for each value of the struct ``key``, partitioned so that a join on it need not shuffle again."""
+    # Every field of a stored struct may be null. Spark would otherwise cast the key for the join, and shuffle by that.
+    keyed = df.withColumn(key, F.col(key).cast(df.schema[key].dataType.toNullable()))
+    return latest_per_key(keyed, [key], version=[key])

@@ -18,10 +18,10 @@ from functools import cached_property, partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import named, whole_text
+from cohortkit.llm.columns import named, one_row_per, whole_text
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.minhash import Banding, jaccard_of_pairs, ngram_set
 from cohortkit.llm.tiles import LINK_SCHEMA, Member, verify_tiles
@@ -76,8 +76,7 @@ class JaccardJoin:
         nodes = self._linked_nodes(docs, self._signatures(docs), anchor_at=self.threshold)
         leaders = nodes.groupBy("component").agg(F.min("row").alias("row")).select("row")
         rows = docs.select(self._row().alias("row"), F.struct("*").alias("document"))
-        once = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("row").orderBy("row")))
-        return once.where("repeat = 1").join(leaders.hint("merge"), "row", "left_semi").select("document.*")
+        return one_row_per(rows, "row").join(leaders.hint("merge"), "row", "left_semi").select("document.*")
 
     def _row(self) -> Column:
         """What finds a row again, even if keys are null or repeated."""

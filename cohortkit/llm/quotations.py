@@ -5,10 +5,10 @@ Only built-in functions are used, and no conversation is ever gathered whole in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import whole_text
+from cohortkit.llm.columns import one_row_per, whole_text
 from cohortkit.llm.reply_order import reading_order
 from cohortkit.operators.joins import lookup_join
 from cohortkit.runtime import staged
@@ -53,8 +53,7 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
     places = reading_order(tree, ["lacks_turn", "turn", "digest"])
 
     own = parsed.select("message", "role", _own_text(F.col("lines")).alias("text"))
-    own = own.withColumn("repeat", F.row_number().over(Window.partitionBy("message").orderBy("role")))
-    linked = own.where("repeat = 1").join(nodes.join(places, "node").hint("merge"), "message")
+    linked = one_row_per(own, "message").join(nodes.join(places, "node").hint("merge"), "message")
     return linked.selectExpr(
         "message.conv_id",
         "place",

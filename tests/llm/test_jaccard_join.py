@@ -8,7 +8,7 @@ from cohortkit.llm import jobs
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.minhash import Banding, jaccard_of_pairs, ngram_set
-from tests.llm.samples import ODD_TEXTS, documents, invented_words, sample_texts
+from tests.llm.samples import ODD_TEXTS, documents, invented_words, physical_plan, sample_texts
 from tests.support import column, table
 
 
@@ -71,7 +71,9 @@ def test_null_and_repeated_keys_and_clashing_columns(spark):
     docs = table(spark, "doc_id long, text string, row int, document int", [(*row, 1, 2) for row in rows])
     found = sorted(map(tuple, JaccardJoin().classes(docs).collect()), key=str)
     assert found == [(3, 3, 0), (5, 5, 2), (5, 5, 2), (7, 5, 2), (7, 7, 0), (9, None, 2), *[(None, None, 2)] * 2]
-    kept = sorted(map(tuple, JaccardJoin().deduplicate(docs).collect()), key=str)
+    unique = JaccardJoin().deduplicate(docs)
+    assert physical_plan(unique).partition("Scan")[0].count("Exchange") == 1
+    kept = sorted(map(tuple, unique.collect()), key=str)
     assert kept == [(3, None, 1, 2), (5, text, 1, 2), (7, other, 1, 2), (None, "alone", 1, 2)]
 
 
