@@ -52,7 +52,7 @@ def lookup_join(
     A lookup table that measures small enough is broadcast, so the facts are not shuffled. Otherwise
     both sides are shuffled, and each hot key is split over many tasks. ``lookup`` is read twice and
     should be stored or checkpointed. Hot keys are looked for in ``probe``, if the same keys are
-    cheaper to read there than in ``facts``. ``how`` is "left" or "inner".
+    cheaper to read there than in ``facts``. ``how`` is "left", "inner", "semi" or "anti".
     """
     lookup = lookup.withColumnRenamed(key, "_key")
     fact_key, lookup_key = F.col(sql_name(key)), F.col("_key")
