@@ -1,27 +1,37 @@
 """Turning threads that quote each other, as in mail and forums, into chats in reply order.
 
-Only built-in functions are used, and no conversation is ever gathered whole in one task.
+Only built-in functions are used. Conversations are counted first. The short ones are shuffled once,
+and all later steps reuse that partitioning. A long one is never gathered in one task: its passages
+are joined by their hashes across the cluster.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import one_row_per, whole_text
-from cohortkit.llm.reply_order import reading_order
+from cohortkit.llm.reply_order import order_long_threads, order_short_threads
 from cohortkit.operators.joins import lookup_join
 from cohortkit.runtime import staged
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "unknown"
+MIN_QUOTED_CHARS = 10
+PART_MESSAGES = 512
 
 _QUOTE_MARKS = r"^[ \t>]*>"
 _ATTRIBUTION = r"\n[^\n]* wrote:[ \t]*(?=\n\n?[ \t]*>)"
 _CODE_FENCE = r"\n(?=```)"
+_ORDER = ("lacks_turn", "turn", "digest")
 
 
-def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
+def link_replies(
+    messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS, part_messages: int = PART_MESSAGES
+) -> DataFrame:
     """Find which message each one answers from what it quotes, and strip the quotes.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are left out. A line
@@ -39,33 +49,23 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = 10) -> DataFrame:
     A null text is empty. Identical rows are one message. Different messages with the same turn all
     stay, in the order of a hash. A null turn comes last and is never linked, and the null
     ``conv_id`` is a conversation like any other. An empty table gives an empty result.
+    ``part_messages`` is the most rows that count as a short conversation, and never changes the result.
     """
-    text = whole_text("text")
-    identity = F.struct("conv_id", "turn", F.xxhash64("role", text).alias("digest"))
-    parsed = messages.select(identity.alias("message"), "role", _lines(text).alias("lines"))
-    hashed = parsed.select("message", _passages(F.col("lines"), F.col("message.conv_id")).alias("passages"))
-    hashed = staged(hashed.withColumn("node", F.monotonically_increasing_id()))
+    return reduce(DataFrame.union, _linked_by_length(messages, min_quoted_chars, part_messages))
 
-    nodes = hashed.groupBy("message").agg(F.min("node").alias("node"))
-    nodes = nodes.join(_quoted_messages(hashed, min_quoted_chars), "node", "left")
-    nodes = staged(nodes.selectExpr("*", "message.conv_id AS thread", "quotes[0].original AS parent"))
-    tree = nodes.selectExpr("thread", "node", "parent", "message.*", "message.turn IS NULL AS lacks_turn")
-    places = reading_order(tree, ["lacks_turn", "turn", "digest"])
 
-    own = parsed.select("message", "role", _own_text(F.col("lines")).alias("text"))
-    linked = one_row_per(own, "message").join(nodes.join(places, "node").hint("merge"), "message")
-    return linked.selectExpr(
-        "message.conv_id",
-        "place",
-        "message.turn",
-        "role",
-        "text",
-        "quotes[0].turn AS reply_to",
-        "transform(coalesce(quotes, array()), quote -> struct(quote.depth AS depth, quote.turn AS turn)) AS quotes",
-    )
+def build_chats(
+    messages: DataFrame,
+    template: str = CHAT_TEMPLATE,
+    min_quoted_chars: int = MIN_QUOTED_CHARS,
+    part_messages: int = PART_MESSAGES,
+) -> DataFrame:
+    """``link_replies`` and then ``format_chats``, with one shuffle of the short conversations for both."""
+    linked = _linked_by_length(messages, min_quoted_chars, part_messages)
+    return reduce(DataFrame.union, (format_chats(share, template, part_messages) for share in linked))
 
 
-def format_chats(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = 512) -> DataFrame:
+def format_chats(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages: int = PART_MESSAGES) -> DataFrame:
     """The result of ``link_replies`` as one row per conversation: its ``messages`` in order, and its ``chat``.
 
     ``chat`` puts each role and text into ``template``, with "unknown" for a null role. A conversation
@@ -81,6 +81,71 @@ def format_chats(linked: DataFrame, template: str = CHAT_TEMPLATE, part_messages
     return parts.withColumn("chat", F.array_join(F.transform("messages", rendered), ""))
 
 
+def _linked_by_length(messages: DataFrame, min_quoted_chars: int, part_messages: int) -> Iterator[DataFrame]:
+    """The linked messages of the short conversations, and those of the long ones if there are any."""
+    messages = messages.select("conv_id", "turn", "role", whole_text("text").alias("text"))
+    long_ones = staged(messages.groupBy("conv_id").count().where(F.col("count") > part_messages).drop("count"))
+    if not long_ones.isEmpty():
+        yield _link_long(lookup_join(messages, long_ones, "conv_id", "semi", null_matches=True), min_quoted_chars)
+        messages = lookup_join(messages, long_ones, "conv_id", "anti", null_matches=True)
+    yield _link_short(messages, min_quoted_chars)
+
+
+def _link_short(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """Passages meet their originals in a window over their hash. One more row per message carries its ``own`` words."""
+    parsed = _parsed(messages.repartition("conv_id").distinct()).withColumn("node", F.xxhash64("turn", "digest"))
+    keys = ["conv_id", "turn", "digest", "node"]
+    entries = F.array_append(_passages(F.col("lines"), F.col("conv_id")), F.lit(None))
+    own = F.when(F.isnull("entry"), F.struct("role", _own_text(F.col("lines")).alias("text")))
+    passages = parsed.withColumn("entry", F.explode(entries)).select(*keys, "entry.*", own.alias("own"))
+
+    said = F.expr("IF(depth = 0 AND turn IS NOT NULL, struct(turn, digest, node), NULL)")
+    traced = passages.withColumn("source", F.min(said).over(Window.partitionBy("conv_id", "passage")))
+    traced = traced.where("own IS NOT NULL OR (depth > 0 AND source.turn < turn)")
+    nodes = _with_parent(_quoted_messages(traced, keys, min_quoted_chars, carried=["own"]))
+    return _linked_messages(order_short_threads(nodes, "conv_id", _ORDER).select("*", "own.*"))
+
+
+def _link_long(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """Hashes are joined and ordered without the texts, which come back at the end."""
+    parsed = _parsed(messages).withColumn("message", F.struct("conv_id", "turn", "digest"))
+    hashed = parsed.select("message", _passages(F.col("lines"), F.col("conv_id")).alias("passages"))
+    hashed = staged(hashed.withColumn("node", F.monotonically_increasing_id()))
+
+    passages = hashed.where("message.turn IS NOT NULL").select("node", "message.*", F.inline("passages"))
+    said = F.struct("conv_id", "turn", "digest", "node")
+    first_said = staged(passages.where("depth = 0").groupBy("passage").agg(F.min(said).alias("source")))
+    traced = lookup_join(passages.where("depth > 0"), first_said, "passage", "inner")
+    traced = traced.where("source.conv_id <=> conv_id AND source.turn < turn")
+
+    nodes = hashed.groupBy("message").agg(F.min("node").alias("node"))
+    nodes = staged(nodes.join(_quoted_messages(traced, ["node"], min_quoted_chars), "node", "left"))
+    places = order_long_threads(_with_parent(nodes.select("node", "quotes", "message.*")), "conv_id", _ORDER)
+    own = parsed.select("message", "role", _own_text(F.col("lines")).alias("text"))
+    linked = one_row_per(own, "message").join(nodes.join(places, "node").hint("merge"), "message")
+    return _linked_messages(linked.select("*", "message.*"))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    return messages.withColumns({"digest": F.xxhash64("role", "text"), "lines": _lines(F.col("text"))}).drop("text")
+
+
+def _with_parent(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "get(quotes, 0).original AS parent", "turn IS NULL AS lacks_turn")
+
+
+def _linked_messages(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr(
+        "conv_id",
+        "place",
+        "turn",
+        "role",
+        "text",
+        "get(quotes, 0).turn AS reply_to",
+        "transform(coalesce(quotes, array()), quote -> struct(quote.depth AS depth, quote.turn AS turn)) AS quotes",
+    )
+
+
 def _lines(text: Column) -> Column:
     """Each line's quote ``depth`` and its ``body`` after the marks."""
 
@@ -131,14 +196,16 @@ def _passages(lines: Column, conversation: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(lines["depth"]), at_depth))
 
 
-def _quoted_messages(hashed: DataFrame, min_quoted_chars: int) -> DataFrame:
-    """For each ``node`` that quotes others, ``quotes``: the ``turn`` and ``original`` node by rising ``depth``."""
-    passages = hashed.where("message.turn IS NOT NULL").select("node", "message", F.inline("passages"))
-    first_said = passages.where("depth = 0").groupBy("passage").agg(F.min(F.struct("message", "node")).alias("source"))
-    traced = lookup_join(passages.where("depth > 0"), staged(first_said), "passage", "inner")
-    traced = traced.where("source.message.conv_id <=> message.conv_id AND source.message.turn < message.turn")
-    votes = traced.groupBy("node", "depth", "source").agg(F.sum("n_chars").alias("n_chars"))
-    votes = votes.where(F.col("n_chars") >= min_quoted_chars)
-    winners = votes.groupBy("node", "depth").agg(F.max(F.struct("n_chars", "source"))["source"].alias("source"))
-    quote = F.expr("struct(depth, source.message.turn AS turn, source.node AS original)")
-    return winners.groupBy("node").agg(F.sort_array(F.collect_list(quote)).alias("quotes"))
+def _quoted_messages(
+    traced: DataFrame, keys: Sequence[str], min_quoted_chars: int, carried: Sequence[str] = ()
+) -> DataFrame:
+    """For the message that ``keys`` name, ``quotes``: the ``turn`` and ``original`` node by rising ``depth``.
+
+    Each ``carried`` column is filled in one of the message's rows, and keeps that value.
+    """
+    kept = [F.first(name, ignorenulls=True).alias(name) for name in carried]
+    votes = traced.groupBy(*keys, "depth", "source").agg(F.sum("n_chars").alias("n_chars"), *kept)
+    candidate = F.when(F.col("n_chars") >= min_quoted_chars, F.struct("n_chars", "source"))
+    winners = votes.groupBy(*keys, "depth").agg(F.max(candidate)["source"].alias("source"), *kept)
+    quote = F.when(F.isnotnull("source"), F.expr("struct(depth, source.turn AS turn, source.node AS original)"))
+    return winners.groupBy(*keys).agg(F.sort_array(F.collect_list(quote)).alias("quotes"), *kept)

@@ -3,6 +3,9 @@
 A short thread is ordered within one row, by sorting each node's path from the top. In a long one, a
 node's place is the sum, along that path, of one plus the sizes of the subtrees of its earlier
 siblings. Sizes and sums both come from pointer doubling, in log2(depth) joins each.
+
+Both ways take rows with a ``thread`` column, a long ``node`` and a ``parent``, which is null at the top.
+The columns ``order`` must sort a thread without ties, and parents before their children.
 """
 
 from __future__ import annotations
@@ -16,37 +19,26 @@ from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.ordering import running_totals
 from cohortkit.runtime import staged
 
-ONE_ROW_NODES = 1_000
-
 
-def reading_order(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``node`` and its ``place`` from 1 in its thread, where each node is followed by all that is below it.
+def order_short_threads(nodes: DataFrame, thread: str, order: Sequence[str]) -> DataFrame:
+    """Add ``place``, from 1 in each thread, so that each node is followed by all that is below it.
 
-    ``nodes`` is a stored table with ``thread``, a unique long ``node``, and ``parent``, which is null
-    at the top. The columns ``order`` must sort a thread without ties, and parents before their children.
+    Each thread must fit in one row. Rows that are already partitioned by thread are not shuffled.
     """
-    sizes = nodes.groupBy("thread").agg(F.count("*").alias("_size"))
-    long_threads = staged(sizes.where(F.col("_size") > ONE_ROW_NODES))
-    if long_threads.isEmpty():
-        return _by_paths(nodes, order)
-    marked = staged(lookup_join(nodes, long_threads, "thread", null_matches=True))
-    return _by_paths(marked.where("_size IS NULL"), order).union(_by_doubling(marked.where("_size > 0"), order))
-
-
-def _by_paths(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct(*order, "node", "parent"))).alias("members")
-    threads = nodes.groupBy("thread").agg(members).select("members.node", "members.parent")
-    above = "coalesce(get(paths, int(array_position(node, own_parent)) - 1), array())"
+    member = F.struct(*order, *nodes.drop(thread, *order).columns)
+    threads = nodes.groupBy(thread).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    above = "coalesce(get(paths, int(array_position(members.node, parent)) - 1), array())"
     extended = f"array_append(paths, array_append({above}, size(paths)))"
-    paths = f"aggregate(parent, CAST(array() AS ARRAY<ARRAY<INT>>), (paths, own_parent) -> {extended})"
-    ordered = threads.selectExpr(f"posexplode(transform(sort_array({paths}), path -> node[element_at(path, -1)]))")
-    return ordered.selectExpr("col AS node", "pos + 1L AS place")
+    paths = f"aggregate(members.parent, CAST(array() AS ARRAY<ARRAY<INT>>), (paths, parent) -> {extended})"
+    ordered = f"transform(sort_array({paths}), path -> members[element_at(path, -1)])"
+    return threads.selectExpr(thread, f"posexplode({ordered})").selectExpr(thread, "col.*", "pos + 1L AS place")
 
 
-def _by_doubling(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
+def order_long_threads(nodes: DataFrame, thread: str, order: Sequence[str]) -> DataFrame:
+    """``node`` and the same ``place`` for a stored table of threads of any size, in which no node is repeated."""
     sizes = _doubled(nodes.selectExpr("node", "parent AS ancestor", "1L AS amount"), _add_descendants)
-    sized = nodes.join(sizes.select("node", "amount"), "node")
-    running = running_totals(sized, ["thread", "parent"], order, ["amount"])
+    sized = nodes.select(thread, "node", "parent", *order).join(sizes.select("node", "amount"), "node")
+    running = running_totals(sized, [thread, "parent"], order, ["amount"])
     steps = staged(running.selectExpr("node", "parent AS ancestor", "running_amount - amount + 1 AS amount"))
     return _doubled(steps, _add_ancestors).selectExpr("node", "amount AS place")
 

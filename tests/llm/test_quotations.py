@@ -3,9 +3,10 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.llm.quotations import format_chats, link_replies
+from cohortkit.llm.quotations import build_chats, format_chats, link_replies
 from tests.llm.samples import ODD_TEXTS, physical_plan, prose
 from tests.support import table
 
@@ -41,8 +42,7 @@ def test_quotes_are_linked_and_removed_and_replies_follow_their_originals(spark)
     assert "Python" not in physical_plan(chats)
 
 
-def test_a_short_and_a_long_thread_against_a_plain_walk(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("cohortkit.llm.reply_order.ONE_ROW_NODES", 200)
+def test_a_short_and_a_long_thread_against_a_plain_walk(spark, as_if_large):
     draw = random.Random(1)
     own = [prose(24, seed) for seed in range(300)]
     parents = [None, *[draw.choice([None, 0, turn - 1, turn - 1, draw.randrange(turn)]) for turn in range(1, 300)]]
@@ -56,7 +56,7 @@ def test_a_short_and_a_long_thread_against_a_plain_walk(spark, as_if_large, monk
         return [turn for child in range(length) if parents[child] == parent for turn in [child, *walk(child, length)]]
 
     rows = [(length, turn, "user", texts[turn]) for length in (200, 300) for turn in range(length)]
-    linked = link_replies(table(spark, MESSAGES, rows))
+    linked = link_replies(table(spark, MESSAGES, rows), part_messages=200)
     assert sorted(linked.select("conv_id", "place", "turn", "reply_to", "text").collect()) == [
         (length, place, turn, parents[turn], own[turn])
         for length in (200, 300)
@@ -64,12 +64,28 @@ def test_a_short_and_a_long_thread_against_a_plain_walk(spark, as_if_large, monk
     ]
 
 
-def test_nulls_ties_repeats_and_clashing_columns(spark):
+def test_short_conversations_are_shuffled_once_from_messages_to_chats(spark):
+    messages = table(spark, MESSAGES, [(conv_id, *message) for conv_id in (1, 2) for message in THREAD])
+    chats = build_chats(messages)
+    assert physical_plan(chats).count("Exchange") == 1 and "Python" not in physical_plan(chats)
+    assert sorted(chats.collect()) == sorted(format_chats(link_replies(messages, part_messages=1)).collect())
+
+
+@pytest.mark.parametrize("part_messages", [1, 512])
+def test_a_repeated_row_does_not_make_a_short_quote_count(spark, part_messages):
+    rows = [(1, 0, "ann", "Yes sir")] + [(1, 1, "bob", "> Yes sir\nGood.")] * 5
+    linked = link_replies(table(spark, MESSAGES, rows), part_messages=part_messages)
+    assert sorted(linked.select("place", "text", "reply_to").collect()) == [(1, "Yes sir", None), (2, "Good.", None)]
+
+
+@pytest.mark.parametrize("part_messages", [1, 512])
+def test_nulls_ties_repeats_and_clashing_columns(spark, part_messages):
     said = "Words that are said first."
     rows = [(None, 0, None, said)] * 3
     rows += [(None, 1, "a", None), (None, 1, "b", f"> {said}"), (None, None, "c", f">{said}")]
     rows += [(2, turn, "user", text) for turn, text in enumerate(ODD_TEXTS)] + [(3, 0, "user", ">" * 50_000)]
-    linked = link_replies(table(spark, MESSAGES, rows).withColumns({"message": F.lit(1), "place": F.lit(2)}))
+    clashing = dict.fromkeys(["message", "place", "own", "count", "node"], F.lit(1))
+    linked = link_replies(table(spark, MESSAGES, rows).withColumns(clashing), part_messages=part_messages)
     chats = {row.conv_id: row for row in format_chats(linked).collect()}
     assert [message[:5] for message in chats[None].messages] == [
         (1, 0, None, said, None),
