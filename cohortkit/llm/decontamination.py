@@ -2,17 +2,22 @@
 
 A word is a run of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. So
 case, punctuation and spacing do not hide a passage.
+
+An automaton over all overlapping windows would hold each word of the benchmark thirteen times. This
+one holds anchors instead: runs of a few words, spaced so that every window contains one. Where the
+scan meets an anchor, the windows around it are checked.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import ahocorasick
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +25,8 @@ from cohortkit.llm.columns import named, unused_name, whole_text, with_fields
 from cohortkit.llm.workers import PerWorker, list_udf
 from cohortkit.runtime import staged
 
+ANCHOR_WORDS = 5
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
@@ -36,7 +43,7 @@ def find_contamination(
     text: str = "text",
     item_key: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 2**19,
+    automaton_bytes: int = 2**23,
 ) -> DataFrame:
     """Mark every word that lies in an occurrence of ``window`` consecutive words of a benchmark text.
 
@@ -52,7 +59,7 @@ def find_contamination(
     row stays, earlier columns of these names are replaced, and the texts are not shuffled.
 
     The benchmark is measured before it is broadcast. One automaton takes ``automaton_bytes`` of its
-    text, and about 600 times that in each worker's memory. A larger benchmark is dealt to several
+    text, and about 30 times that in each worker's memory. A larger benchmark is dealt to several
     automata that scan one after the other, with the same result.
     """
     items = benchmark.select(
@@ -83,32 +90,30 @@ def _scan(items: DataFrame, window: int, text: Column, earlier: Column) -> Colum
 
 
 class WindowMatcher:
-    """One automaton over all windows of the given (key, text) items."""
-
-    def __init__(self, items: Iterable[tuple[str | None, str]], window: int) -> None:
-        owners = defaultdict(set)
-        for item, text in items:
+    """One automaton over the anchors of the given (key, text) items, and the sorted digests of all their windows."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window: int) -> None:
+        self._window, self._anchor = window, min(window, ANCHOR_WORDS)
+        self._keys = [key for key, _ in items]
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        packed, n_windows = bytearray(), []
+        for _, text in items:
             words = _normal_words(text)
-            for first in range(max(len(words) - window + 1, 1) if words else 0):
-                owners[_spaced(words[first : first + window])].add(item)
-        self._owners = list(owners.values())
-        self._automaton = ahocorasick.Automaton()
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, (number, pattern.count(" ") - 1))
+            firsts = range(max(len(words) - window + 1, 1) if words else 0)
+            packed += b"".join(_digest(words[first : first + window]) for first in firsts)
+            n_windows.append(len(firsts))
+            for anchor in self._anchors(words):
+                self._automaton.add_word(_spaced(anchor), len(anchor))
         self._automaton.make_automaton()
+        digests = np.frombuffer(packed, "S16")
+        order = np.argsort(digests)
+        self._digests = digests[order]
+        self._owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)[order]
 
     def scan(self, text: str, earlier: dict | None = None) -> tuple:
         """The hits in ``text``, together with those that ``earlier`` automata found."""
         words = _normal_words(text)
-        normal = _spaced(words)
-        runs, patterns = [], set()
-        position = words_passed = 0
-        for last, (number, n_words) in self._automaton.iter(normal) if self._owners else ():
-            words_passed += normal.count(" ", position, last)
-            position = last
-            runs.append((words_passed - n_words, words_passed))
-            patterns.add(number)
-        items = {item for number in patterns for item in self._owners[number] if item is not None}
+        runs, items = self._confirmed(words, list(set(self._candidates(words))))
         if earlier:
             runs += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
             items.update(earlier["items"])
@@ -118,6 +123,38 @@ class WindowMatcher:
         spans = [(places[first][0], places[end - 1][1], first, end) for first, end in runs]
         return len(words), sum(end - first for first, end in runs), sorted(items), spans
 
+    def _anchors(self, words: list[bytes]) -> list[list[bytes]]:
+        """Runs of an item's words, of which each of its windows contains one. A short item is its own anchor."""
+        if len(words) < self._window:
+            return [words] if words else []
+        stride = self._window - self._anchor + 1
+        return [words[end - self._anchor : end] for end in range(self._window, len(words) + 1, stride)]
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Scan once, and give the first and end word of each anchor met and of each window around it."""
+        normal = _spaced(words)
+        position = end = 0
+        for last, n_words in self._automaton.iter(normal) if len(self._automaton) else ():
+            end += normal.count(" ", position, last)
+            position = last
+            yield end - n_words, end
+            if n_words == self._anchor:
+                for first in range(max(end - self._window, 0), min(end - n_words, len(words) - self._window) + 1):
+                    yield first, first + self._window
+
+    def _confirmed(self, words: list[bytes], runs: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The runs of words that are windows of the benchmark, and the keys of the items that have them."""
+        if not runs:
+            return [], set()
+        digests = np.array([_digest(words[first:end]) for first, end in runs], "S16")
+        lows, highs = (self._digests.searchsorted(digests, side).tolist() for side in ("left", "right"))
+        keys = {self._keys[owner] for low, high in set(zip(lows, highs)) for owner in self._owners[low:high].tolist()}
+        return [run for run, low, high in zip(runs, lows, highs) if low < high], keys - {None}
+
+
+def _digest(words: list[bytes]) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words))
+
 
 def _normal_words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL_BYTES).split()

@@ -2,26 +2,29 @@ import hashlib
 import re
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cohortkit.llm import jobs
-from cohortkit.llm.decontamination import drop_contaminated, find_contamination
+from cohortkit.llm.decontamination import WindowMatcher, drop_contaminated, find_contamination
 from tests.llm.samples import ODD_TEXTS, by_id, documents, invented_words, sample_texts
 from tests.support import column, table
 
 ITEMS = "item_id long, text string"
 PASSAGE = invented_words(30, seed=1)
+FEW_WORDS = st.text("ab", max_size=40).map(" ".join) | st.text("ab", min_size=20, max_size=60).map(" ".join)
 
 
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
-def brute_force(texts, items):
+def brute_force(texts, items, window=13):
     windows = {}
     for item_id, item in items:
         words = words_of(item)
-        for first in range(max(len(words) - 12, 1) if words else 0):
-            windows.setdefault(tuple(words[first : first + 13]), set()).add(item_id)
+        for first in range(max(len(words) - window + 1, 1) if words else 0):
+            windows.setdefault(tuple(words[first : first + window]), set()).add(item_id)
     for words in map(words_of, texts):
         hit, found = set(), set()
         for length in set(map(len, windows)):
@@ -70,6 +73,22 @@ def test_odd_items_and_texts_give_the_same_in_one_automaton_and_in_several(spark
     assert find_contamination(docs, benchmark, automaton_bytes=150).orderBy("doc_id").collect() == whole
 
 
+def test_every_stretch_of_an_item_is_found_wherever_its_anchors_lie():
+    item = invented_words(45, seed=2)
+    matcher = WindowMatcher([("item", " ".join(item))], 13)
+    for first in range(len(item)):
+        for end in range(first, len(item) + 1):
+            n_hit = matcher.scan(" ".join(["before", *item[first:end], "after"]))[1]
+            assert n_hit == (end - first if end - first >= 13 else 0)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(FEW_WORDS, max_size=4), FEW_WORDS, st.integers(1, 13))
+def test_overlapping_and_nested_matches_against_brute_force(items, text, window):
+    items = [(str(number), item) for number, item in enumerate(items)]
+    assert WindowMatcher(items, window).scan(text)[:3] == next(brute_force([text], items, window))[:3]
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     benchmark = table(spark, "item_id string, question string, answer string", [("q", "what is ß?", "sharp s")])
     text = "🙂 ... WHAT -- is\n\nß!  It is a  (Sharp)   S, they say."
