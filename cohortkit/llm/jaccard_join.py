@@ -103,7 +103,7 @@ class JaccardJoin:
         )
         nodes = staged(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
         members = self._members(docs, staged(self._candidates(nodes)), anchor_at)
-        seats = members.select("node", "anchor", "copies", "n_grams", "groups").distinct()
+        seats = members.select("node", "anchor", "copies", "n_grams", "groups")
         verify = partial(verify_tiles, n=self.n, threshold=self.threshold)
         found = staged(self._tiles(members, seats).mapInArrow(verify, LINK_SCHEMA).union(_anchored_links(seats)))
         components = connected_components(found.selectExpr("node AS a", "joins AS b"))
@@ -130,10 +130,12 @@ class JaccardJoin:
     def _members(self, docs: DataFrame, candidates: DataFrame, anchor_at: float) -> DataFrame:
         """The candidates with their ``text`` and ``anchor``: a hub, or else a negative number of their own."""
         texts = docs.select(self._row().alias("row"), whole_text(self.text).alias("text"))
+        # Each task drops the repeats of a row before the shuffle, so that they cannot swamp its join or its tiles.
+        once = one_row_per(texts, "row")
         seats = candidates.select("node", "n_grams", F.explode("groups").alias("hub"))
         crowded = staged(seats.groupBy("hub").agg(self._load()).where("load > 1"))
         if crowded.isEmpty():
-            return staged(texts.join(candidates.hint("merge"), "row").withColumn("anchor", -1 - F.col("node")))
+            return staged(once.join(candidates.hint("merge"), "row").withColumn("anchor", -1 - F.col("node")))
 
         hubs = candidates.join(crowded, F.expr("node = hub")).selectExpr("hub", "row AS hub_row", "row.text_hash")
         hub_texts = lookup_join(texts.select("*", "row.text_hash"), staged(hubs), "text_hash", "inner")
@@ -141,7 +143,7 @@ class JaccardJoin:
         homes = lookup_join(seats, crowded, "hub", "inner").groupBy("node")
         homes = homes.agg(F.max(F.struct("load", "hub"))["hub"].alias("hub"))
         homed = candidates.join(homes, "node", "left")
-        members = lookup_join(texts.join(homed.hint("merge"), "row"), staged(hub_texts), "hub", probe=homed)
+        members = lookup_join(once.join(homed.hint("merge"), "row"), staged(hub_texts), "hub", probe=homed)
         is_close = list_udf(partial(map, self._similarity), "double")("text", "hub_text") >= anchor_at
         anchor = F.when(is_close, F.col("hub")).otherwise(-1 - F.col("node"))
         return staged(members.withColumn("anchor", anchor).drop("hub", "hub_text"))

@@ -34,9 +34,7 @@ class Member(NamedTuple):
 def verify_tiles(batches: Iterable[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each linked node of each tile: the lowest node that it ``joins`` there, and the rows that it links to."""
     tiles = groupby(map(Member._make, rows_of(batches)), lambda member: (member.hub, member.low, member.high))
-    # A repeated row brings its node's text more than once.
-    distinct = (list({member.node: member for member in members}.values()) for _, members in tiles)
-    for rows in batched((row for members in distinct for row in _links(members, n, threshold)), _RESULT_ROWS):
+    for rows in batched((row for _, members in tiles for row in _links(list(members), n, threshold)), _RESULT_ROWS):
         yield pa.record_batch(list(np.array(rows).T), ["node", "joins", "n_links"])
 
 

@@ -50,16 +50,30 @@ def test_a_group_cut_into_many_tiles_loses_and_doubles_no_link(spark, as_if_larg
     assert sorted(map(tuple, join.classes(documents(spark, texts)).collect())) == wanted
 
 
-def test_a_crowd_of_close_copies_is_never_compared_pair_by_pair(spark, monkeypatch):
-    base = invented_words(400, seed=0)
-    texts = [" ".join(edited(base, 1, seed)) for seed in range(1, 600)] + ["another text"]
-    tiles, build = [], JaccardJoin._tiles
+@pytest.fixture
+def tiles(monkeypatch):
+    """The rows that each join sends to be verified."""
+    sent, build = [], JaccardJoin._tiles
 
     def noted(*arguments):
-        tiles.append(build(*arguments))
-        return tiles[-1]
+        sent.append(build(*arguments))
+        return sent[-1]
 
     monkeypatch.setattr(JaccardJoin, "_tiles", noted)
+    return sent
+
+
+def test_a_much_repeated_row_is_verified_once_and_counted_in_full(spark, tiles):
+    words = invented_words(200, seed=1)
+    rows = [(1, " ".join(words))] * 500 + [(2, " ".join(edited(words, 1, seed=3)))]
+    found = JaccardJoin().classes(table(spark, "doc_id long, text string", rows))
+    assert sorted(found.collect()) == [(1, 1, 500)] * 500 + [(2, 1, 500)]
+    assert [rows.count() for rows in tiles] == [2]
+
+
+def test_a_crowd_of_close_copies_is_never_compared_pair_by_pair(spark, tiles):
+    base = invented_words(400, seed=0)
+    texts = [" ".join(edited(base, 1, seed)) for seed in range(1, 600)] + ["another text"]
     assert sorted(column(JaccardJoin(block_nodes=1).deduplicate(documents(spark, texts)), "doc_id")) == [0, 599]
     assert [rows.count() for rows in tiles] == [0]
 
