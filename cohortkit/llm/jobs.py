@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import whole_text
 from cohortkit.llm.decontamination import find_contamination
+from cohortkit.llm.fingerprints import fingerprint
 from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.main_text import extract_main_text
 from cohortkit.llm.mixing import Mix, document_sizes, rotating_weights, word_count
 from cohortkit.llm.quality import PASS_MARK, QualityModel
+from cohortkit.llm.quotations import build_chats
 from cohortkit.llm.secret_scan import SHAPE_KINDS, scan_secrets
 from cohortkit.llm.token_counts import count_tokens
 from cohortkit.llm.token_files import read_token_files, write_token_files
@@ -38,6 +40,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().classes(read_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle tree, to compare with that of a later version without keeping the text."""
+    return fingerprint(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in reply order and without quotes, as messages and as one text."""
+    return build_chats(registry_table(spark, data_dir, "conversations"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether it was held out of training."""
     docs = read_documents(spark, data_dir)
