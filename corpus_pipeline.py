@@ -7,13 +7,18 @@ empty input gives an empty result at every stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm import jobs
 from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.mixing import document_sizes, word_count
-from cohortkit.runtime import staged
+from cohortkit.runtime import full_uri, small_table, staged
+from cohortkit.session import build_session
+from cohortkit.sources.store import VersionedFolder
 from cohortkit.sources.tables import registry_table
 
 
@@ -58,3 +63,43 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         options = {"folder": token_folder} if stage is write_tokens else {}
         docs = staged(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+def run_in_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, keeping every result in ``folder``. A job that was stopped goes on after its last whole stage.
+
+    Returns each ``stage`` with ``rows_in``, ``rows_out`` and its ``path``, where its result is the
+    Parquet table ``rows``. The last stage's path also holds the token files. A folder belongs to one
+    input, which must not change between attempts; another ``data_dir`` is refused.
+    """
+    output, source = VersionedFolder(spark, folder), full_uri(spark, data_dir)
+    progress = output.latest() or {"source": source, "parts": {}}
+    if progress.get("source") != source:
+        raise ValueError(f"{folder} holds the results of another input than {source}.")
+
+    docs, report = jobs.read_documents(spark, data_dir), []
+    for name, stage in STAGES:
+        part = progress["parts"].get(name) or output.new_part()
+        path = output.path_of(part)
+        if name not in progress["parts"]:
+            options = {"folder": path} if stage is write_tokens else {}
+            stage(spark, docs, data_dir, **options).write.parquet(f"{path}/rows")
+            progress["parts"][name] = part
+            output.commit(progress)
+        kept = spark.read.parquet(f"{path}/rows")
+        report.append((name, docs.count(), kept.count(), path))
+        docs = kept
+    return small_table(spark, report, "stage string, rows_in long, rows_out long, path string")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files. Run it again to resume.")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_folder")
+    options = parser.parse_args(arguments)
+    run_in_folder(build_session(options.master), options.data_dir, options.output_folder).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
