@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortkit.llm.jobs import read_documents
+from cohortkit.llm.token_files import read_token_files
 from cohortkit.runtime import staged
 from tests.llm.samples import ODD_TEXTS, prose
 from tests.support import column, table
@@ -58,6 +59,35 @@ def test_the_files_hold_every_copy_that_the_mix_took(results):
     assert [row.start for row in written] == list(accumulate((row.n_tokens for row in written[:-1]), initial=0))
 
 
+def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_long(spark, docs, data_dir):
+        calls.append("long")
+        return docs.where("n_chars > 500")
+
+    def stop_once(spark, docs, data_dir):
+        calls.append("stop")
+        if calls.count("stop") == 1:
+            raise InterruptedError
+        return docs
+
+    stages = [("long", keep_long), ("stop", stop_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_in_folder(spark, small_dir, str(tmp_path))
+    report = corpus_pipeline.run_in_folder(spark, small_dir, str(tmp_path)).collect()
+    assert corpus_pipeline.run_in_folder(spark, small_dir, str(tmp_path)).collect() == report
+    assert calls == ["long", "stop", "stop"]
+
+    lengths = column(read_documents(spark, small_dir), "n_chars")
+    n_long = sum(length > 500 for length in lengths)
+    assert [row[1:3] for row in report] == [(len(lengths), n_long), (n_long, n_long), (n_long, n_long)]
+    assert read_token_files(spark, report[-1].path).count() == n_long
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run_in_folder(spark, medium_dir, str(tmp_path))
+
+
 def test_empty_tables_go_through_all_stages(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
