@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from cohortkit import plans, streaming
 from cohortkit.plans.saved_models import score_with_saved
 from cohortkit.plans.study import run_published_study, run_study
 from cohortkit.plans.uploads import Load, audit_folder, load_folder
+from cohortkit.runtime import scratch_space
 from cohortkit.session import build_session
 from cohortkit.sources.store import StoredTable, store
 from cohortkit.streaming.intake import ingest_folder
@@ -74,8 +76,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         case "show":
             return StoredTable(spark, options.table_folder).read()
         case _:
-            result = jobs()[options.job](spark, options.data_dir, *([options.folder] if options.folder else []))
-            return store(result, options.output) if options.output else result
+            job = partial(jobs()[options.job], spark, options.data_dir, *([options.folder] if options.folder else []))
+            if not options.output:
+                return job()
+            with scratch_space(spark):
+                return store(job(), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 _UNKNOWN_BYTES = 2**63 - 1
+_SCRATCH_PROPERTY = "cohortkit.scratch"
 
 
 def ship_with_tasks() -> None:
@@ -63,11 +64,29 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table. That costs more to set up, and far less for each row read."""
-    folder = new_folder(df.sparkSession, "staged")
+    scratch = df.sparkSession.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    folder = f"{scratch}/staged-{uuid.uuid4().hex}" if scratch else new_folder(df.sparkSession, "staged")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block has staged when it ends, so its result must be written elsewhere by then.
+
+    That covers the calling thread and the actions that it runs ``concurrently``, but no other thread.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Lost blocks are recomputed from the lineage."""

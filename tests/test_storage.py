@@ -1,5 +1,8 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from cohortkit.operators.records import KeyedTable
 from cohortkit.plans import admissions, admissions_sql
-from cohortkit.runtime import new_folder, shared_folder
+from cohortkit.runtime import concurrently, new_folder, scratch_space, shared_folder, staged
 from cohortkit.sources.store import StoredTable, VersionedFolder
 from cohortkit.sources.tables import read_admissions, read_patients
 from tests.support import assert_matches_sql, assert_same_rows, column, table
@@ -26,6 +29,24 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(fake_session("yarn", None))
 
 
+def staged_file(spark):
+    return Path(urlparse(staged(spark.range(1)).inputFiles()[0]).path)
+
+
+def test_a_scratch_space_removes_what_was_staged_in_it_and_nothing_else(spark):
+    kept = [staged_file(spark)]
+    with pytest.raises(InterruptedError), scratch_space(spark), ThreadPoolExecutor(1) as other_job:
+        removed = concurrently(spark, [lambda: staged_file(spark)])
+        with scratch_space(spark):
+            inner = staged_file(spark)
+        removed.append(staged_file(spark))
+        kept.append(other_job.submit(staged_file, spark).result())
+        assert not inner.exists() and all(map(Path.exists, removed))
+        raise InterruptedError
+    kept.append(staged_file(spark))
+    assert all(map(Path.exists, kept)) and not any(map(Path.exists, removed))
+
+
 def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must not have"):
         StoredTable(spark, f"{tmp_path}/results [1]")
