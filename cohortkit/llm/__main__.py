@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from cohortkit.llm import jobs
+from cohortkit.runtime import scratch_space
 from cohortkit.session import build_session
 from cohortkit.sources.store import output_path, store
 
@@ -34,9 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("output_folder", type=output_path)
     options = parser.parse_args(arguments)
 
-    job = JOBS[options.job]
+    spark, job = build_session(options.master), JOBS[options.job]
     settings = {"folder": f"{options.output_folder}/tokens"} if job is jobs.document_token_files else {}
-    result = store(job(build_session(options.master), options.data_dir, **settings), options.output_folder)
+    with scratch_space(spark):
+        result = store(job(spark, options.data_dir, **settings), options.output_folder)
     print(f"{result.count()} rows are in {options.output_folder}")
 
 

@@ -8,7 +8,7 @@ empty input gives an empty result at every stage.
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from cohortkit.llm import jobs
 from cohortkit.llm.decontamination import drop_contaminated
 from cohortkit.llm.jaccard_join import JaccardJoin
 from cohortkit.llm.mixing import document_sizes, word_count
-from cohortkit.runtime import full_uri, small_table, staged
+from cohortkit.runtime import full_uri, new_folder, scratch_space, small_table
 from cohortkit.session import build_session
 from cohortkit.sources.store import VersionedFolder
 from cohortkit.sources.tables import registry_table
@@ -59,9 +59,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        options = {"folder": token_folder} if stage is write_tokens else {}
-        docs = staged(stage(spark, docs, sf_dir, **options))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        _write_stage(stage, docs, sf_dir, path, token_folder)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -82,8 +83,7 @@ def run_in_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
         part = progress["parts"].get(name) or output.new_part()
         path = output.path_of(part)
         if name not in progress["parts"]:
-            options = {"folder": path} if stage is write_tokens else {}
-            stage(spark, docs, data_dir, **options).write.parquet(f"{path}/rows")
+            _write_stage(stage, docs, data_dir, f"{path}/rows", token_folder=path)
             progress["parts"][name] = part
             output.commit(progress)
         kept = spark.read.parquet(f"{path}/rows")
@@ -92,6 +92,15 @@ def run_in_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return small_table(spark, report, "stage string, rows_in long, rows_out long, path string")
 
 
+def _write_stage(
+    stage: Callable[..., DataFrame], docs: DataFrame, data_dir: str, path: str, token_folder: str | None
+) -> None:
+    """Write a stage's result to ``path``. Its intermediate tables are gone before the next stage needs room."""
+    options = {"folder": token_folder} if stage is write_tokens else {}
+    with scratch_space(docs.sparkSession):
+        stage(docs.sparkSession, docs, data_dir, **options).write.parquet(path)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files. Run it again to resume.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")

@@ -88,7 +88,10 @@ def test_a_stopped_job_goes_on_after_its_last_whole_stage(spark, small_dir, medi
         corpus_pipeline.run_in_folder(spark, medium_dir, str(tmp_path))
 
 
-def test_empty_tables_go_through_all_stages(spark, small_dir, tmp_path):
+def test_empty_tables_go_through_all_stages_and_only_results_stay(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortkit.runtime.shared_folder", lambda spark: f"{tmp_path}/shared")
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    left = {folder.name.partition("-")[0] for folder in tmp_path.glob("shared/*/*")}
+    assert left == {*dict(corpus_pipeline.STAGES), "tokens"}
