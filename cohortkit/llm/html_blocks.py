@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # What the markup says of the part of the page that a block lies in, from least to most promising.
@@ -39,6 +41,8 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that name what holds an article, as in "content-sidebar-wrap".
+WRAPPER_NAMES = frozenset("article container content entry layout main page post wrap wrapper".split())
 _CONTENT_NAME = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]?(?:body|content|text))?(?!\S)")
 # A name such as "has-sidebar" describes a layout or a topic, and not the element itself.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
@@ -67,18 +71,21 @@ class _Element(NamedTuple):
     container: int = 0
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's non-empty blocks in order, with character references decoded and single spaces."""
-    parser = _BlockParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("&#0", html))
-    parser.close()
-    return parser.blocks
+def text_blocks(html: str, unwrap: bool = False) -> list[Block]:
+    """The page's non-empty blocks in order, with character references decoded and single spaces.
+
+    With ``unwrap``, a form, article or wrapper around a main headline is no furniture, whatever else it is called.
+    """
+    parser = _BlockParser().read(html)
+    return (_BlockParser(parser.around_headlines).read(html) if unwrap else parser).blocks
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, may_wrap: Container[int] = ()) -> None:
         super().__init__()
         self.blocks: list[Block] = []
+        self.around_headlines: set[int] = set()
+        self._may_wrap = may_wrap
         self._path = [_Element()]
         self._open = Counter()
         self._opened = 0
@@ -86,6 +93,11 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
         self._after_break = False
 
+    def read(self, html: str) -> _BlockParser:
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html))
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
@@ -93,10 +105,13 @@ class _BlockParser(HTMLParser):
             self._end_block()
         while tag in ENDED_BY.get(self._path[-1].block_tag, ()):
             self.handle_endtag(self._path[-1].block_tag)
+        if tag == "h1":
+            above = (element.block for element in reversed(self._path))
+            self.around_headlines |= set(takewhile(lambda block: block not in self.around_headlines, above))
         if tag not in VOID:
             self._opened += 1
             self._open[tag] += 1
-            self._path.append(_child(self._path[-1], tag, dict(attrs), self._opened))
+            self._path.append(_child(self._path[-1], tag, dict(attrs), self._opened, self._opened in self._may_wrap))
 
     def handle_endtag(self, tag: str) -> None:
         while self._open[tag]:
@@ -141,8 +156,8 @@ class _BlockParser(HTMLParser):
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
-    region = _region(parent.region, tag, attributes)
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number: int, may_wrap: bool) -> _Element:
+    region = _region(parent.region, tag, attributes, may_wrap)
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_unseen = parent.is_unseen or is_hidden or tag in UNSEEN
     in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -153,16 +168,17 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number
     return _Element(tag, parent.region, is_unseen, in_link, parent.block_tag, parent.block, parent.container)
 
 
-def _region(outer: int, tag: str, attributes: dict[str, str | None]) -> int:
+def _region(outer: int, tag: str, attributes: dict[str, str | None], may_wrap: bool) -> int:
     if tag == "main" or attributes.get("role") == "main":
         return max(outer, MAIN)
     if tag == "header" and outer >= MAIN:
         return ARTICLE_HEADER
-    if outer == FURNITURE or tag in FURNISHING:
+    if outer == FURNITURE or (tag in FURNISHING and not (may_wrap and tag == "form")):
         return FURNITURE
     if attributes and tag not in ("html", "body"):
         names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-        if not FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_WORD.findall(names))):
+        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        if words & FURNITURE_NAMES and not (may_wrap and {tag, *words} & WRAPPER_NAMES):
             return FURNITURE
         if outer == UNMARKED and _CONTENT_NAME.search(names.lower()):
             outer = MAIN

@@ -58,7 +58,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html:
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = text_blocks(html)
+    """A page that seems to be all furniture is read again, in case its layout wraps a headline and clear prose."""
+    if text := _article(text_blocks(html), rules):
+        return text
+    unwrapped = text_blocks(html, unwrap=True)
+    return _article(unwrapped, rules) if GOOD in map(rules.judge, unwrapped) else ""
+
+
+def _article(blocks: list[Block], rules: BlockRules) -> str:
     labels = [rules.judge(block) for block in blocks]
     region = _article_region([block for block, label in zip(blocks, labels) if label != BAD], rules)
     labels = [label if block.region in (region, ARTICLE_HEADER) else BAD for block, label in zip(blocks, labels)]

@@ -72,6 +72,28 @@ def test_blocks(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id='page-form'>",
+        "<div class='content-sidebar-wrap'><article>",
+        "<form><span><div class='page menu-closed'>",
+        "<article class='comments-open'>",
+    ],
+)
+def test_a_layout_that_looks_like_furniture_does_not_hide_its_article(wrapper):
+    page = (
+        f"<div class='header'><h1>The site</h1><p>{COMMENT}</div>{wrapper}{MENU}<h1>Title</h1><p>{FIRST}<p>{SECOND}"
+        f"<div class='sidebar-content'>{COMMENT}</div><form>{COMMENT}</form>"
+    )
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("furniture", ["<header>", "<div class='masthead'>", "<section id='comments'>"])
+def test_a_headline_does_not_make_furniture_an_article(furniture):
+    assert main_text(f"<form><h1>Sign in</h1><p>Your name</form>{furniture}<h1>Hello</h1><p>{COMMENT}") == ""
+
+
 def test_very_long_and_deep_pages_are_read_whole():
     assert main_text("<article>" + "<div><b>line" * 20_000) == "\n".join(["line"] * 20_000)
     assert main_text(f"<article>a&#{'9' * 20_000};b") == "a\N{REPLACEMENT CHARACTER}b"
