@@ -77,7 +77,7 @@ def fit_logistic_subsets(
 ) -> list[LogisticModel]:
     """Like ``fit_logistic`` for each subset and its own ``features``. All share one cached copy and every pass."""
     columns = list(dict.fromkeys(name for own in features for name in own))
-    examples = examples_of(df, columns, label, PART).sortWithinPartitions("key")
+    examples = examples_of(df, columns, label, PART)
     packed = pack(examples).withColumnRenamed("key", PART).selectExpr("block", f"{subsets.members} AS models")
     # A block's rows are the outcome, the columns and the constant.
     height = len(columns) + 2
@@ -87,7 +87,7 @@ def fit_logistic_subsets(
     with cached(spread(packed)) as blocks:
         for step in range(MAX_STEPS):
             trials = {model: ([0, *rows[model]], searches[model].coefficients) for model in unsettled}
-            derived = sum_derivatives_by_model(blocks, height, trials)
+            derived = sum_derivatives_by_model(blocks, trials)
             for model, found in derived.items():
                 if step == 0:
                     terms = [*np.flatnonzero(_deviations(found)), len(rows[model]) - 1]

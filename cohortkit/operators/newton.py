@@ -5,7 +5,7 @@ one for each site, or one for each set of features. Newton's method serves those
 because it can start from a nearby solution and then doubles its correct digits with every step.
 
 The *examples* are a table of a group ``key``, the 0/1 outcome and the features, in that order. They
-are packed into matrices once, and each pass sums the derivatives of the loss over these blocks.
+are packed into compact blocks once, and each pass sums the derivatives of the loss over them.
 Coefficients are in the order of the features, with the intercept last.
 """
 
@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
+from cohortkit.operators.blocks import decode, encode, gathered
 
 # Once a step moves no row's log-odds by more than LAST_SHIFT, the loss is all but quadratic, and the
 # error left in a coefficient is below the step times that shift.
 LAST_SHIFT = 0.1
 TOLERANCE = 1e-3
 MAX_STEPS = 60
+# A task sorts GROUPED_ROWS by key at a time. A block, once it is a matrix again, fits the processor's cache.
+GROUPED_ROWS, BLOCK_ROWS = 2**17, 2**13
 
 
 class Derivatives(NamedTuple):
@@ -59,6 +62,10 @@ class Derivatives(NamedTuple):
     def of_terms(self, terms: Sequence[int]) -> Derivatives:
         return Derivatives(self.loss, self.gradient[terms], self.hessian[np.ix_(terms, terms)], self.largest[terms])
 
+    def plus(self, other: Derivatives) -> Derivatives:
+        loss, largest = self.loss + other.loss, np.maximum(self.largest, other.largest)
+        return Derivatives(loss, self.gradient + other.gradient, self.hessian + other.hessian, largest)
+
     def flat(self) -> np.ndarray:
         return np.concatenate([self.largest, self.gradient, self.hessian.ravel(), [self.loss]])
 
@@ -118,8 +125,8 @@ def as_block(examples: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def pack(examples: DataFrame) -> DataFrame:
-    """``key`` and ``block`` for each run of adjacent examples with the same key, up to one Arrow batch long."""
-    return examples.mapInArrow(_pack_runs, keyed_schema(examples, "block binary"))
+    """``key`` and ``block`` for up to ``BLOCK_ROWS`` nearby examples with the same key. They need no sorting."""
+    return examples.mapInArrow(_pack_by_key, keyed_schema(examples, "block binary"))
 
 
 def sum_derivatives(blocks: DataFrame, terms: int) -> DataFrame:
@@ -131,21 +138,24 @@ def sum_derivatives(blocks: DataFrame, terms: int) -> DataFrame:
 
 
 def sum_derivatives_by_model(
-    blocks: DataFrame, height: int, trials: Mapping[int, tuple[Sequence[int], np.ndarray]]
+    blocks: DataFrame, trials: Mapping[int, tuple[Sequence[int], np.ndarray]]
 ) -> dict[int, Derivatives]:
-    """The derivatives of several models in one pass over blocks of ``height`` rows, each with a list of its ``models``.
+    """The derivatives of several models in one pass over blocks, each with a list of its ``models``.
 
     A model's trial names the rows of a block that it reads, the outcome first, and its coefficients.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
         for batch in batches:
             for block, models in zip(batch["block"], batch["models"].to_pylist()):
-                matrix = np.frombuffer(block.as_buffer()).reshape(height, -1)
+                matrix = decode(block.as_buffer())
                 for model in trials.keys() & models:
                     rows, tried = trials[model]
-                    found = Derivatives.at(tried, matrix[rows]).flat()
-                    yield pa.record_batch({"model": [model], "terms": [len(tried)], "derivatives": [found]})
+                    found = Derivatives.at(tried, matrix[rows])
+                    totals[model] = totals[model].plus(found) if model in totals else found
+        for model, found in totals.items():
+            yield pa.record_batch({"model": [model], "terms": [len(found.gradient)], "derivatives": [found.flat()]})
 
     per_block = blocks.select("block", "models").mapInArrow(derive, "model long, terms long, derivatives array<double>")
     entries = per_block.selectExpr("model", "terms", "posexplode(derivatives) AS (entry, part)")
@@ -154,17 +164,21 @@ def sum_derivatives_by_model(
     return {model: Derivatives.from_flat([row.total for row in rows], terms) for (model, terms), rows in by_model}
 
 
-def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = pc.run_end_encode(batch["key"])
-        blocks = np.split(as_block(batch), runs.run_ends.to_numpy()[:-1], axis=1)
-        yield pa.record_batch({"key": runs.values, "block": [block.tobytes() for block in blocks]})
+def _pack_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for nearby in gathered(batches, GROUPED_ROWS):
+        order = pc.sort_indices(nearby["key"])
+        runs = pc.run_end_encode(nearby["key"].take(order).combine_chunks())
+        values, ends = nearby.drop_columns("key").combine_chunks(), runs.run_ends.to_pylist()
+        for run, (start, end) in enumerate(zip([0, *ends], ends)):
+            for first in range(start, end, BLOCK_ROWS):
+                block = encode(values.take(order[first : min(first + BLOCK_ROWS, end)]))
+                yield pa.record_batch({"key": runs.values[run : run + 1], "block": [block]})
 
 
 def _derive_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [
-            Derivatives.at(np.array(tried), np.frombuffer(block.as_buffer()).reshape(len(tried) + 1, -1)).flat()
+            Derivatives.at(np.array(tried), decode(block.as_buffer())).flat()
             for block, tried in zip(batch["block"], batch["coefficients"].to_pylist())
         ]
         yield pa.record_batch({"key": batch["key"], "derivatives": found})

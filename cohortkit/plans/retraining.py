@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from cohortkit.sources.tables import publish, read_admissions, read_patients
 
 logger = logging.getLogger(__name__)
 
+SORTED_ROWS = 500_000
+
 
 def monthly_retraining(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each admission record with a logistic model of all that was known before the month it was sent in.
@@ -54,10 +57,13 @@ def monthly_retraining(spark: SparkSession, data_dir: str, folder: str | None =
 def _history(patients: DataFrame, records: DataFrame, months: int) -> DataFrame:
     """Every row that was some patient's latest at the start of a month. ``PART`` codes the first and last such month.
 
-    A row is stored once, however many months it lasts.
+    A row is stored once, however many months it lasts. A task sorts up to about ``SORTED_ROWS``, however many there are.
     """
     arrivals = latest_per_key(records.where("id IS NOT NULL"), ["id", "month"], RECORD_VERSION)
     rows = patients.withColumn("month", F.lit(-1)).unionByName(arrivals, allowMissingColumns=True)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil((patients.count() + records.count()) / (cores * SORTED_ROWS)), 1)
+    rows = rows.repartition(cores * waves, "id")
     in_turn, version = Window.partitionBy("id").orderBy("month"), F.struct(*RECORD_VERSION)
     winners = rows.withColumn("wins", version == F.max(version).over(in_turn.rowsBetween(*SO_FAR))).where("wins")
     lasting = winners.withColumns({"first": F.col("month") + 1, "last": F.lead("month", 1, months - 1).over(in_turn)})
