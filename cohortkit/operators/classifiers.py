@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -26,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_name
-from cohortkit.operators.distributions import Distribution, describe, quantiles
+from cohortkit.operators.compact_training import CompactTrainer, can_fit
+from cohortkit.operators.distributions import Distribution, describe, quantiles, refined
 from cohortkit.operators.logistic import LogisticModel, with_prediction
+from cohortkit.operators.passes import kept_blocks
 from cohortkit.operators.splitting import SEED
 from cohortkit.operators.vectors import Features
 from cohortkit.runtime import cached, concurrently, small_table
@@ -37,12 +40,15 @@ BINARY, MULTICLASS = "binary", "multiclass"
 HIDDEN_LAYERS = (10, 5)
 MAX_CLASSES = 100
 MEASURE_BINS = 32
+_BIN_SHARES, _BIN_ERROR = [number / MEASURE_BINS for number in range(1, MEASURE_BINS)], 0.25 / MEASURE_BINS
 # Every node counts each class in each level, and all those counts meet in one task.
 MAX_TREE_LEVELS = 100_000
 TREES = ("tree", "forest", "boosted")
 
 # Up to REDEALT_ROWS, training rows are dealt anew into a number of partitions that follows from them alone.
 REDEALT_ROWS, PARTITION_ROWS, MIN_PARTITIONS = 50_000_000, 250_000, 8
+# More training rows than this are packed into compact blocks, and not into a vector each.
+COMPACT_ROWS = 500_000
 
 _TREE = {"maxDepth": 5, "seed": SEED}
 # Each algorithm's estimator with its settings, and the class that loads its saved models.
@@ -144,8 +150,8 @@ def train_all(df: DataFrame, features: Features, learners: Mapping[str, Learner]
     """Fit several learners side by side, on the rows in which all their labels are known.
 
     The rows are read twice, however many learners there are: once for the classes, scales and cuts,
-    and once for the cached feature vectors. Every level of a category stays apart; a tree that cannot
-    hold them all fails and names the column.
+    and once for the cached feature vectors or, above ``COMPACT_ROWS``, compact blocks. Every level of a
+    category stays apart; a tree that cannot hold them all fails and names the column.
     """
     labels = sorted({learner.label for learner in learners.values()})
     rows = df.selectExpr(*map(sql_name, [*features.names, *labels])).dropna(subset=labels)
@@ -161,16 +167,86 @@ def train_all(df: DataFrame, features: Features, learners: Mapping[str, Learner]
     if algorithms := {learner.algorithm for learner in learners.values() if learner.task == MULTICLASS}:
         inputs[MULTICLASS] = _for_trees(features, rows, described, row_count) if algorithms & set(TREES) else features
 
+    plans = {name: _Plan.of(each, inputs[each.task], classes[each.label]) for name, each in learners.items()}
+    compact = {name: plan for name, plan in plans.items() if row_count > COMPACT_ROWS and plan.is_compact(described)}
+    others = {name: plan for name, plan in plans.items() if name not in compact}
+    models = _fit_on_blocks(rows, row_count, compact, described) if compact else {}
+    models |= _fit_on_vectors(rows, row_count, others) if others else {}
+    return {name: plan.classifier(models[name]) for name, plan in plans.items()}
+
+
+class _Plan(NamedTuple):
+    """A learner, the features as it reads them, and the classes that it tells apart."""
+
+    learner: Learner
+    features: Features
+    classes: list[int]
+
+    @classmethod
+    def of(cls, learner: Learner, features: Features, found: list[int]) -> _Plan:
+        if learner.task == BINARY and not set(found) <= {0, 1}:
+            raise ValueError(f"A binary label must be 0 or 1, which {learner.label} is not.")
+        return cls(learner, features, [0, 1] if learner.task == BINARY else found)
+
+    def is_compact(self, described: Mapping[str, Distribution]) -> bool:
+        fits = can_fit(self.learner.algorithm, self.learner.parameters, self.features, self.classes, described)
+        return fits and self.learner.label not in self.features.names
+
+    def estimator(self) -> Estimator:
+        return self.learner.estimator(self.features, len(self.classes))
+
+    def classifier(self, model: Model) -> Classifier:
+        # Each of a model's three outputs has its cost in every row, so only the one that is read is kept.
+        probability, prediction = ("_output", "") if self.learner.task == BINARY else ("", "_output")
+        model.setRawPredictionCol("").setProbabilityCol(probability).setPredictionCol(prediction)
+        return Classifier(model, *self)
+
+
+def _fit_on_vectors(rows: DataFrame, row_count: int, plans: Mapping[str, _Plan]) -> dict[str, Model]:
+    inputs = {plan.learner.task: plan.features for plan in plans.values()}
+    labels = sorted({plan.learner.label for plan in plans.values()})
     vectors = _dealt_by_content(rows, row_count)
     for task, read in inputs.items():
         vectors = read.assemble(vectors).withColumnRenamed("features", f"_{task}")
     with cached(vectors.select(*[f"_{task}" for task in inputs], *labels)) as vectors:
 
-        def fit(learner: Learner) -> Classifier:
+        def fit(plan: _Plan) -> Model:
+            learner, _, classes = plan
+            # Spark ML wants classes numbered from 0. Declaring how many there are saves it a pass.
+            number = F.expr(f"array_position({_array_of(classes)}, CAST({sql_name(learner.label)} AS INT)) - 1D")
+            label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
             own = vectors.withColumnRenamed(f"_{learner.task}", "features")
-            return _fit(learner, own, inputs[learner.task], classes[learner.label])
+            return plan.estimator().fit(own.select("features", label))
+
+        return dict(zip(plans, concurrently(rows.sparkSession, [partial(fit, plan) for plan in plans.values()])))
+
+
+def _fit_on_blocks(
+    rows: DataFrame, row_count: int, plans: Mapping[str, _Plan], described: Mapping[str, Distribution]
+) -> dict[str, Model]:
+    if any(plan.learner.algorithm in TREES for plan in plans.values()):
+        described = refined(rows, described, _BIN_SHARES, _BIN_ERROR)
+    labels = {plan.learner.label for plan in plans.values()}
+    doubles = [
+        f"coalesce(double({'int' if column in labels else 'double'}({sql_name(column)})), 0D) AS {sql_name(column)}"
+        for column in rows.columns
+    ]
+    # Forests that differ only in depth and size are parts of the largest, so their shared nodes are grown once.
+    families = defaultdict(dict)
+    for name, plan in plans.items():
+        learner, estimator, family = plan.learner, plan.estimator(), name
+        if learner.algorithm == "forest":
+            family = learner.label, learner.task, estimator.getSeed(), estimator.getNumTrees() > 1
+        families[family][name] = estimator
+
+    with kept_blocks(_dealt_by_content(rows, row_count).selectExpr(*doubles), row_count) as blocks:
 
-        return dict(zip(learners, concurrently(df.sparkSession, [partial(fit, each) for each in learners.values()])))
+        def fit(estimators: Mapping[str, Estimator]) -> dict[str, Model]:
+            learner, features, classes = plans[next(iter(estimators))]
+            trainer = CompactTrainer(rows.sparkSession, blocks, features, described, learner.label, classes)
+            return dict(zip(estimators, trainer.fit(learner.algorithm, list(estimators.values()))))
+
+        return dict(ChainMap(*concurrently(rows.sparkSession, [partial(fit, each) for each in families.values()])))
 
 
 def _dealt_by_content(rows: DataFrame, row_count: int) -> DataFrame:
@@ -200,26 +276,10 @@ def _for_trees(features: Features, rows: DataFrame, described: Mapping[str, Dist
         for name in features.names
         if name not in features.levels and described[name].distinct_at_most > MEASURE_BINS
     }
-    shares = [number / MEASURE_BINS for number in range(1, MEASURE_BINS)]
-    found = quantiles(rows, measures, shares, rank_error=0.25 / MEASURE_BINS)
+    found = quantiles(rows, measures, _BIN_SHARES, _BIN_ERROR)
     return replace(features, cuts={name: sorted(set(cuts)) for name, cuts in found.items()})
 
 
-def _fit(learner: Learner, vectors: DataFrame, features: Features, classes: list[int]) -> Classifier:
-    if learner.task == BINARY:
-        if not set(classes) <= {0, 1}:
-            raise ValueError(f"A binary label must be 0 or 1, which {learner.label} is not.")
-        classes = [0, 1]
-    # Spark ML wants classes numbered from 0. Declaring how many there are saves it a pass.
-    number = F.expr(f"array_position({_array_of(classes)}, CAST({sql_name(learner.label)} AS INT)) - 1D")
-    label = number.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
-    model = learner.estimator(features, len(classes)).fit(vectors.select("features", label))
-    # Each of a model's three outputs has its cost in every row, so only the one that is read is kept.
-    probability, prediction = ("_output", "") if learner.task == BINARY else ("", "_output")
-    model.setRawPredictionCol("").setProbabilityCol(probability).setPredictionCol(prediction)
-    return Classifier(model, learner, features, classes)
-
-
 def _classes_of(rows: DataFrame, label: str, described: Distribution) -> list[int]:
     found = [int(bucket.low) for bucket in described.buckets]
     if any(bucket.is_mixed for bucket in described.buckets):

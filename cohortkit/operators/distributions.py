@@ -156,11 +156,19 @@ def quantiles(
     A value may stand up to ``rank_error * n`` ranks too low. Allowing 1% nearly always saves the
     second scan. With or without it, the result does not depend on how the rows are partitioned.
     """
-    known = {column: distribution for column, distribution in distributions.items() if distribution.usable}
+    known = {column: found for column, found in refined(df, distributions, shares, rank_error).items() if found.usable}
+    return {column: [distribution.bucket_at(share).low for share in shares] for column, distribution in known.items()}
+
+
+def refined(
+    df: DataFrame, distributions: Mapping[str, Distribution], shares: Sequence[float], rank_error: float
+) -> dict[str, Distribution]:
+    """The same distributions, in buckets fine enough to show these quantiles to within ``rank_error``."""
+    known = dict(distributions)
     if unsure := [column for column in known if known[column].too_wide(shares, rank_error)]:
         narrowed = _narrow(melt(df, unsure, "double"), [known[column] for column in unsure], shares, rank_error)
         known.update(zip(unsure, narrowed))
-    return {column: [distribution.bucket_at(share).low for share in shares] for column, distribution in known.items()}
+    return known
 
 
 def medians(df: DataFrame, distributions: Mapping[str, Distribution], rank_error: float = 0.0) -> dict[str, float]:
