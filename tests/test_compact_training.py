@@ -66,3 +66,11 @@ def test_a_setting_that_only_spark_ml_knows_is_still_followed(rows, monkeypatch)
     tree = Learner("tree", "target")
     fitted = train_all(rows, FEATURES, {"root": tree.using(minInfoGain=1.0), "whole": tree})
     assert [each.model.depth for each in fitted.values()] == [0, 5]
+
+
+def test_the_published_study_caches_no_vectors(spark, small_dir, go_compact, tmp_path):
+    go_compact()
+    preparing.publish_prepared_table(spark, small_dir, str(tmp_path))
+    scores = frame(study.run_published_study(spark, str(tmp_path))).set_index("item").score.dropna()
+    assert set(scores.index) == set(models.LEARNERS)
+    assert all(score >= (0.48 if "multiclass" in name else 0.8) for name, score in scores.items())
