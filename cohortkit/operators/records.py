@@ -17,7 +17,8 @@ from cohortkit.runtime import input_bytes
 from cohortkit.sources.buckets import Buckets
 from cohortkit.sources.store import StoredTable
 
-BUCKET_BYTES = 32 * 2**20
+# A task sorts a whole bucket, and a row in memory can take twenty times its bytes in Parquet, so both are limited.
+BUCKET_BYTES, BUCKET_ROWS = 32 * 2**20, 500_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 LISTED_KEYS = 10_000
 
@@ -90,13 +91,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, which have one row per key."""
-        buckets = self._buckets_for(input_bytes(rows))
+        buckets = self._buckets_for(input_bytes(rows), [rows])
         self.stored.replace(buckets.deal(rows) if buckets else rows, buckets=buckets)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Update the keys that are known and insert the others. A stream's ``batch_id`` counts once."""
         settled, *pending = self.stored.append(self._combine(batch), batch_id).parts()
-        if pending and not settled.buckets and self._buckets_for(settled.bytes):
+        if pending and not settled.buckets and settled.bytes > broadcast_limit(self._spark):
             self.compact()
         elif (first := self.stored.outweighed()) is not None:
             self.compact(keep=first)
@@ -109,9 +110,9 @@ class KeyedTable:
 
     def compact(self, keep: int = 0) -> None:
         """Rewrite all but the ``keep`` oldest parts as one, so that reading them is a plain scan again."""
-        parts = self.stored.parts()[keep:]
-        untouched, merged = self._merged(self.stored.read_parts()[keep:])
-        present, buckets = parts[0].buckets, self._buckets_for(sum(part.bytes for part in parts))
+        parts, contents = self.stored.parts()[keep:], self.stored.read_parts()[keep:]
+        untouched, merged = self._merged(contents)
+        present, buckets = parts[0].buckets, self._buckets_for(sum(part.bytes for part in parts), contents)
         if present and buckets and buckets.count < 2 * present.count:
             self.stored.replace(untouched.unionByName(present.deal(merged)), keep, present)
         else:
@@ -151,7 +152,8 @@ class KeyedTable:
         # Spark keeps the partitioning of a side that ends in no shuffle, which must be the stored one.
         return F.broadcast(keys) if fits_broadcast(keys) else keys.repartition(*self._key).hint("merge")
 
-    def _buckets_for(self, size: int) -> Buckets | None:
+    def _buckets_for(self, size: int, contents: Sequence[DataFrame]) -> Buckets | None:
         if size <= broadcast_limit(self._spark):
             return None
-        return Buckets(self._key, min(max(math.ceil(size / BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS))
+        needed = max(size / BUCKET_BYTES, reduce(DataFrame.unionByName, contents).count() / BUCKET_ROWS)
+        return Buckets(self._key, min(max(math.ceil(needed), MIN_BUCKETS), MAX_BUCKETS))

@@ -123,3 +123,14 @@ def test_every_record_is_stored_once_and_unchanged_on_its_side(spark, awkward_di
     stored = admissions.sort_out(deliveries, str(tmp_path))
     assert_same_rows(stored.select(*deliveries.columns).collect(), deliveries.distinct().collect())
     assert {path.split("/")[-2] for path in stored.inputFiles()} == {"accepted=true", "accepted=false"}
+
+
+def test_buckets_grow_in_number_with_rows_that_compress_well(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.records.BUCKET_ROWS", 100)
+    keyed = KeyedTable.of_sums(spark, str(tmp_path), ["k"], ["n"])
+    keyed.replace(spark.range(1_000).selectExpr("id AS k", "1L AS n"))
+    assert [part.buckets.count for part in keyed.stored.parts()] == [10]
+    keyed.merge(spark.range(500, 2_000).selectExpr("id AS k", "1L AS n"))
+    keyed.settle()
+    assert [part.buckets.count for part in keyed.stored.parts()] == [25]
+    assert dict(keyed.read().collect()) == {key: 1 + (500 <= key < 1_000) for key in range(2_000)}
