@@ -74,3 +74,14 @@ def test_the_published_study_caches_no_vectors(spark, small_dir, go_compact, tmp
     scores = frame(study.run_published_study(spark, str(tmp_path))).set_index("item").score.dropna()
     assert set(scores.index) == set(models.LEARNERS)
     assert all(score >= (0.48 if "multiclass" in name else 0.8) for name, score in scores.items())
+
+
+def test_forests_of_several_sizes_share_their_passes_and_equal_those_fitted_alone(rows, go_compact, monkeypatch):
+    go_compact()
+    forest = Learner("forest", "target")
+    learners = {"deep": forest.using(maxDepth=8, numTrees=3), "wide": forest.using(maxDepth=3, numTrees=6)}
+    alone = [column(train(rows, FEATURES, each).transform(rows), "probability") for each in learners.values()]
+    passes, total = [], tree_growth.total
+    monkeypatch.setattr(tree_growth, "total", lambda *arguments: passes.append(1) or total(*arguments))
+    together = train_all(rows, FEATURES, learners)
+    assert [column(each.transform(rows), "probability") for each in together.values()] == alone and len(passes) == 8
