@@ -40,3 +40,7 @@ def test_unsorted_keys_are_packed_into_few_blocks_that_lose_nothing(spark):
 
 def test_monthly_models_keep_their_rows_compact(cached_bytes_per_patient):
     assert cached_bytes_per_patient(retraining.monthly_retraining) < 60
+
+
+def test_elimination_keeps_its_rows_compact(cached_bytes_per_patient):
+    assert cached_bytes_per_patient(explanation.backward_feature_elimination) < 20
