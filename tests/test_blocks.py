@@ -44,3 +44,7 @@ def test_monthly_models_keep_their_rows_compact(cached_bytes_per_patient):
 
 def test_elimination_keeps_its_rows_compact(cached_bytes_per_patient):
     assert cached_bytes_per_patient(explanation.backward_feature_elimination) < 20
+
+
+def test_odds_ratios_keep_their_rows_compact(cached_bytes_per_patient):
+    assert cached_bytes_per_patient(explanation.odds_ratios) < 20
