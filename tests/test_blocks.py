@@ -48,3 +48,7 @@ def test_elimination_keeps_its_rows_compact(cached_bytes_per_patient):
 
 def test_odds_ratios_keep_their_rows_compact(cached_bytes_per_patient):
     assert cached_bytes_per_patient(explanation.odds_ratios) < 20
+
+
+def test_folds_of_sites_keep_their_rows_compact(cached_bytes_per_patient):
+    assert cached_bytes_per_patient(validation.cross_site_validation) < 40
