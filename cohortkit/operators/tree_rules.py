@@ -7,11 +7,13 @@ from collections.abc import Iterator
 from functools import cache
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortkit.functions.columns import sql_doubles
 from cohortkit.operators.classifiers import Classifier
 from cohortkit.operators.encoding import CategoryCodes
 from cohortkit.runtime import new_folder, small_table
@@ -69,17 +71,21 @@ def with_credits(df: DataFrame, forest: Classifier) -> DataFrame:
 
     # A tree whose sample came out empty has no vote.
     voting = {number: nodes for number, nodes in enumerate(trees) if any(nodes[0].impurityStats)}
-    terms = {name: ["0D"] for name in names}
+    shares = {}
     for number, nodes in voting.items():
-        leaves = list(at_leaves(nodes, nodes[0], {}))
-        for name in set().union(*leaves):
-            shares = sql_doubles(leaf.get(name, 0.0) / len(voting) for leaf in leaves)
-            terms[name].append(f"get({shares}, get(_leaves, {number}))")
+        leaves = [[leaf.get(name, 0.0) for name in names] for leaf in at_leaves(nodes, nodes[0], {})]
+        shares[number] = np.array(leaves) / len(voting)
+
+    # As SQL, a lookup for every tree and feature makes a method too long for the JVM to compile.
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
+    def credits_at(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().reshape(len(leaves), -1).astype(int)
+        sums = sum(own.take(reached[:, number], axis=0) for number, own in shares.items())
+        return pa.StructArray.from_arrays(list(sums.T), list(names))
 
     model = forest.model.copy().setLeafCol("_leaves")
     scored = Classifier(model, forest.learner, forest.features, forest.classes).transform(df)
-    scored = scored.withColumn("_leaves", vector_to_array(F.col("_leaves")).cast("array<int>"))
-    credits = F.struct(*[F.expr(" + ".join(terms[name])).alias(name) for name in names])
+    credits = credits_at(vector_to_array(F.col("_leaves")))
     baseline = F.lit(fmean(risk(nodes[0]) for nodes in voting.values()))
     return scored.withColumns({"baseline": baseline, "credits": credits}).drop("_leaves")
 

@@ -85,3 +85,12 @@ def test_forests_of_several_sizes_share_their_passes_and_equal_those_fitted_alon
     monkeypatch.setattr(tree_growth, "total", lambda *arguments: passes.append(1) or total(*arguments))
     together = train_all(rows, FEATURES, learners)
     assert [column(each.transform(rows), "probability") for each in together.values()] == alone and len(passes) == 8
+
+
+def test_credits_add_up_to_the_risk(rows, go_compact):
+    go_compact()
+    forest = train(rows, FEATURES, Learner("forest", "target"))
+    explained = frame(with_credits(rows, forest).select("probability", "baseline", "credits.*"))
+    parts = explained.drop(columns="probability").sum(axis=1)
+    assert list(parts) == pytest.approx(column(forest.transform(rows), "probability"), abs=1e-9)
+    assert list(parts) == pytest.approx(list(explained.probability), abs=1e-9) and not explained.same.any()
