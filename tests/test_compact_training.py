@@ -94,3 +94,12 @@ def test_credits_add_up_to_the_risk(rows, go_compact):
     parts = explained.drop(columns="probability").sum(axis=1)
     assert list(parts) == pytest.approx(column(forest.transform(rows), "probability"), abs=1e-9)
     assert list(parts) == pytest.approx(list(explained.probability), abs=1e-9) and not explained.same.any()
+
+
+def test_saved_forests_score_every_admission(spark, small_dir, go_compact):
+    go_compact()
+    records = frame(read_admissions(spark, small_dir).select("record_id", "num").distinct())
+    scored = frame(admissions.score_admissions(spark, small_dir))
+    assert sorted(scored.record_id) == sorted(records.record_id) and scored.severity.notna().all()
+    diagnosed = scored.merge(records.dropna())
+    assert pairwise_auc(diagnosed.probability, diagnosed.num > 0) >= 0.8
