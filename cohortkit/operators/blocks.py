@@ -6,6 +6,7 @@ Nothing is rounded. Measurements and codes then take about an eighth of their si
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -14,6 +15,9 @@ import pyarrow as pa
 # Columns by name, each with a function to apply to its values.
 Readings = Mapping[str, Callable[[np.ndarray], np.ndarray]]
 
+# A block of fewer rows is mostly Arrow's headers, so it is compressed. The first byte tells the two kinds apart.
+_FEW_ROWS, _ARROW_START = 1024, 0xFF
+
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of ``rows`` each, and a last one with the rest."""
@@ -41,12 +45,13 @@ def encode(table: pa.Table) -> bytes:
     batch, sink = pa.record_batch(columns, names=table.column_names), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as writer:
         writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+    block = sink.getvalue().to_pybytes()
+    return zlib.compress(block, 1) if batch.num_rows < _FEW_ROWS else block
 
 
 def decode(block: bytes | pa.Buffer, readings: Readings | None = None, dtype: type = np.float64) -> np.ndarray:
     """A matrix with a row for each column of the block, or for each of the ``readings``, and one of ones."""
-    batch = pa.ipc.open_stream(block).read_next_batch()
+    batch = pa.ipc.open_stream(block if block[0] == _ARROW_START else zlib.decompress(block)).read_next_batch()
     readings = readings or dict.fromkeys(batch.column_names, np.asarray)
     matrix = np.empty((len(readings) + 1, batch.num_rows), dtype)
     matrix[-1] = 1

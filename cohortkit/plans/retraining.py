@@ -57,7 +57,7 @@ def monthly_retraining(spark: SparkSession, data_dir: str, folder: str | None =
 def _history(patients: DataFrame, records: DataFrame, months: int) -> DataFrame:
     """Every row that was some patient's latest at the start of a month. ``PART`` codes the first and last such month.
 
-    A row is stored once, however many months it lasts. A task sorts up to about ``SORTED_ROWS``, however many there are.
+    A row is stored once, however many months it lasts. A task sorts up to about ``SORTED_ROWS``.
     """
     arrivals = latest_per_key(records.where("id IS NOT NULL"), ["id", "month"], RECORD_VERSION)
     rows = patients.withColumn("month", F.lit(-1)).unionByName(arrivals, allowMissingColumns=True)
