@@ -76,6 +76,15 @@ def test_the_published_study_caches_no_vectors(spark, small_dir, go_compact, tmp
     assert all(score >= (0.48 if "multiclass" in name else 0.8) for name, score in scores.items())
 
 
+def test_forests_are_as_good_as_spark_mls_however_the_rows_are_partitioned(rows, go_compact):
+    learners = {name: learner for name, learner in models.LEARNERS.items() if learner.algorithm == "forest"}
+    wanted = evaluate(rows, train_all(rows, FEATURES, learners))
+    go_compact()
+    found, again = (evaluate(rows, train_all(df, FEATURES, learners)) for df in (rows, rows.repartition(5)))
+    assert found == again
+    assert [found[name].value for name in learners] == pytest.approx([s.value for s in wanted.values()], abs=0.02)
+
+
 def test_forests_of_several_sizes_share_their_passes_and_equal_those_fitted_alone(rows, go_compact, monkeypatch):
     go_compact()
     forest = Learner("forest", "target")
