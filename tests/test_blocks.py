@@ -50,5 +50,9 @@ def test_odds_ratios_keep_their_rows_compact(cached_bytes_per_patient):
     assert cached_bytes_per_patient(explanation.odds_ratios) < 20
 
 
+def test_the_streams_model_keeps_its_rows_compact(cached_bytes_per_patient):
+    assert cached_bytes_per_patient(intake.stream_risk_scoring) < 20
+
+
 def test_folds_of_sites_keep_their_rows_compact(cached_bytes_per_patient):
     assert cached_bytes_per_patient(validation.cross_site_validation) < 40
