@@ -96,6 +96,16 @@ def test_forests_of_several_sizes_share_their_passes_and_equal_those_fitted_alon
     assert [column(each.transform(rows), "probability") for each in together.values()] == alone and len(passes) == 8
 
 
+def test_the_study_of_uploads_caches_no_vectors(spark, medium_dir, go_compact, tmp_path):
+    go_compact()
+    (tmp_path / "csv").mkdir()
+    for name, text in csv_files(medium_dir).items():
+        (tmp_path / "csv" / name).write_text(text)
+    scores = frame(study.run_study(spark, f"{tmp_path}/csv", f"{tmp_path}/out")).set_index(["section", "item"]).score
+    assert len(scores["model"]) == 6 and scores["importance"].sum() == pytest.approx(1)
+    assert all(score >= 0.65 for name, score in scores["model"].items() if "multiclass" not in name)
+
+
 def test_credits_add_up_to_the_risk(rows, go_compact):
     go_compact()
     forest = train(rows, FEATURES, Learner("forest", "target"))
