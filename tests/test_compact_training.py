@@ -106,6 +106,13 @@ def test_the_study_of_uploads_caches_no_vectors(spark, medium_dir, go_compact, t
     assert all(score >= 0.65 for name, score in scores["model"].items() if "multiclass" not in name)
 
 
+def test_calibration_counts_the_same_patients_for_every_model(spark, small_dir, go_compact):
+    go_compact()
+    by_model = frame(validation.calibration_by_decile(spark, small_dir).orderBy("decile")).groupby("model")
+    assert len(by_model) == 4 and len(by_model[["patients", "disease_cases"]].sum().drop_duplicates()) == 1
+    assert (by_model.observed_rate.last() - by_model.observed_rate.first()).min() >= 0.5
+
+
 def test_credits_add_up_to_the_risk(rows, go_compact):
     go_compact()
     forest = train(rows, FEATURES, Learner("forest", "target"))
