@@ -122,6 +122,25 @@ def test_credits_add_up_to_the_risk(rows, go_compact):
     assert list(parts) == pytest.approx(list(explained.probability), abs=1e-9) and not explained.same.any()
 
 
+def test_the_perceptron_descends_the_loss_of_spark_mls_network(rows, go_compact):
+    learner = Learner("perceptron", "target").using(maxIter=30)
+    wanted = evaluate(rows, {"net": train(rows, FEATURES, learner)})["net"].value
+    go_compact()
+    network = train(rows, FEATURES, learner)
+    assert evaluate(rows, {"net": network})["net"].value >= wanted - 0.02
+
+    scored, weights = frame(network.transform(rows)).fillna(0), network.model.weights.toArray()
+    inputs = [scored[name] * network.features.factor(name) for name in FEATURES.names]
+    matrix, layers = np.array([scored.target, *inputs, np.ones(len(scored))]), [5, 10, 5, 2]
+    _, loss, *gradient = loss_and_gradient(layers, weights, matrix)
+    assert loss == pytest.approx(-np.log(np.where(scored.target, scored.probability, 1 - scored.probability)).sum())
+    above, below = (
+        np.array([loss_and_gradient(layers, weights + step, matrix)[1] for step in size * np.eye(len(weights))])
+        for size in (1e-5, -1e-5)
+    )
+    assert gradient == pytest.approx(list((above - below) / 2e-5), abs=1e-3)
+
+
 def test_saved_forests_score_every_admission(spark, small_dir, go_compact):
     go_compact()
     records = frame(read_admissions(spark, small_dir).select("record_id", "num").distinct())
