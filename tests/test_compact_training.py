@@ -141,6 +141,15 @@ def test_the_perceptron_descends_the_loss_of_spark_mls_network(rows, go_compact)
     assert gradient == pytest.approx(list((above - below) / 2e-5), abs=1e-3)
 
 
+def test_boosted_trees_are_those_of_spark_ml(rows, go_compact):
+    learner = Learner("boosted", "target").using(maxIter=4, maxDepth=3)
+    wanted = train(rows, FEATURES, learner)
+    go_compact()
+    found = train(rows, FEATURES, learner)
+    assert column(found.transform(rows), "probability") == pytest.approx(column(wanted.transform(rows), "probability"))
+    assert found.model.featureImportances.toArray() == pytest.approx(wanted.model.featureImportances.toArray())
+
+
 def test_saved_forests_score_every_admission(spark, small_dir, go_compact):
     go_compact()
     records = frame(read_admissions(spark, small_dir).select("record_id", "num").distinct())
