@@ -22,6 +22,8 @@ _FALL, _SLOPE = 1e-4, 0.9
 _TRIED_LENGTHS = 20
 # The layers of this many rows fit the processor's cache.
 _SLICE_ROWS = 6000
+# Beyond these log-odds against the true class the loss is linear to the last digit, and the odds could overflow.
+_LINEAR_LOSS = 60
 
 
 def fit_weights(
@@ -37,34 +39,61 @@ def fit_weights(
 
 
 def loss_and_gradient(layers: Sequence[int], weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The number of examples, their summed loss and its gradient. A slice has the matrix's precision, sums double."""
-    network, gradient, loss = list(_by_layer(layers, weights.astype(matrix.dtype))), np.zeros(len(weights)), 0.0
-    slopes, classes = list(_by_layer(layers, gradient)), np.arange(layers[-1], dtype=matrix.dtype)[:, None]
-    halved, hidden = [links.T / 2 for links in network[:-1]], []
+    """The number of examples, their summed loss and its gradient. A slice has the matrix's precision, sums double.
+
+    A sigmoid is (1 + tanh(x / 2)) / 2. All of that but the tanh is applied to the weights, and not to every row.
+    """
+    # Each layer is computed with the links ``before @ links @ after``. Two classes need only their difference.
+    before = [np.eye(layers[0] + 1), *map(_from_tanh, layers[1:-1])]
+    after = [np.eye(units) / 2 for units in layers[1:-1]]
+    after.append(np.array([[-1.0], [1.0]]) if layers[-1] == 2 else np.eye(layers[-1]))
+    network = [(b @ links @ a).astype(matrix.dtype) for b, links, a in zip(before, _by_layer(layers, weights), after)]
+    slopes, loss, hidden = [np.zeros(links.shape) for links in network], 0.0, []
+    judge = _logistic_loss if layers[-1] == 2 else _softmax_loss
     for first in range(0, matrix.shape[1], _SLICE_ROWS):
         rows = matrix[:, first : first + _SLICE_ROWS]
         if not first or rows.shape[1] < _SLICE_ROWS:
             hidden = [np.ones((units + 1, rows.shape[1]), matrix.dtype) for units in layers[1:-1]]
         inputs = [rows[1:], *hidden]
-        for links, (below, above) in zip(halved, pairwise(inputs)):
-            # The sigmoid by way of tanh, which cannot overflow.
-            units = np.matmul(links, below, out=above[:-1])
+        for links, (below, above) in zip(network, pairwise(inputs)):
+            units = np.matmul(links.T, below, out=above[:-1])
             np.tanh(units, out=units)
-            units *= 0.5
-            units += 0.5
-        scores = network[-1].T @ inputs[-1]
-        scores -= scores.max(axis=0)
-        odds, is_true = np.exp(scores), (rows[0] == classes).astype(matrix.dtype)
-        normalizer = odds.sum(axis=0)
-        loss += float(np.log(normalizer).sum()) - float((scores * is_true).sum())
-        errors = odds / normalizer - is_true
+        own_loss, errors = judge(network[-1].T @ inputs[-1], rows[0])
+        loss += own_loss
         for layer in reversed(range(len(network))):
             slopes[layer] += inputs[layer] @ errors.T
             if layer:
-                errors, units = network[layer][:-1] @ errors, inputs[layer][:-1]
-                errors *= units
+                links, units = network[layer][:-1], inputs[layer][:-1]
+                errors = links @ errors if len(errors) > 1 else links * errors
+                units *= units
                 errors *= np.subtract(1, units, out=units)
-    return np.concatenate([[matrix.shape[1], loss], gradient])
+    gradient = [(b.T @ slope @ a.T).ravel() for b, slope, a in zip(before, slopes, after)]
+    return np.concatenate([[matrix.shape[1], loss], *gradient])
+
+
+def _from_tanh(units: int) -> np.ndarray:
+    """Turns the links from that many sigmoids and the constant into links from their tanh and the constant."""
+    change = np.eye(units + 1) / 2
+    change[-1] += 0.5
+    return change
+
+
+def _logistic_loss(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss of two classes, and its slope in each row's log-odds."""
+    sign = 1 - 2 * labels
+    against = log_odds * sign
+    bounded = np.minimum(against, _LINEAR_LOSS)
+    odds = np.exp(bounded)
+    normalizer = 1 + odds
+    return float((np.log(normalizer) + (against - bounded)).sum()), sign * odds / normalizer
+
+
+def _softmax_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss of any number of classes, and its slope in each score."""
+    scores = scores - scores.max(axis=0)
+    odds, is_true = np.exp(scores), labels == np.arange(len(scores), dtype=labels.dtype)[:, None]
+    normalizer = odds.sum(axis=0)
+    return float(np.log(normalizer).sum()) - float((scores * is_true).sum()), odds / normalizer - is_true
 
 
 def _by_layer(layers: Sequence[int], weights: np.ndarray) -> Iterator[np.ndarray]:
