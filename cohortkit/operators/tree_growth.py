@@ -7,6 +7,7 @@ every fit. A tree is a dict of nodes, in which the root is 1 and node k has the
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -22,6 +23,8 @@ BINS, MAX_DEPTH = 32, 8
 # Up to this many levels, every way to divide a category is tried. More are put in order first.
 UNORDERED_LEVELS = 5
 _PASS_CELLS = 2**21
+# A joint histogram of this many cells fits the processor's cache. Small groups are worth joining even beyond that.
+_JOINT_CELLS, _SMALL_GROUP = 2**13, 256
 _PREFIXES = np.tri(BINS - 1, BINS)
 
 
@@ -41,6 +44,44 @@ Tree = dict[int, Node]
 Splits = dict[int, tuple[int, np.ndarray | int]]
 
 
+class JointBins:
+    """A block's features in ``groups``, for histograms by a key below ``keys``.
+
+    A row's bins within a group make one number, so one sum over the rows serves all features of the group.
+    """
+
+    def __init__(self, bins: np.ndarray, keys: int) -> None:
+        self.keys, self.widths, self.groups = keys, (bins.max(axis=1) + 1).tolist(), []
+        room = max(_JOINT_CELLS // keys, _SMALL_GROUP)
+        for feature in sorted(range(len(bins)), key=self.widths.__getitem__, reverse=True):
+            if group := next((group for group in self.groups if self._cells([*group, feature]) <= room), None):
+                group.append(feature)
+            else:
+                self.groups.append([feature])
+        self._first_cells = [self._numbered(bins, group) for group in self.groups]
+
+    def histograms(self, key: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        """The sums of the rows' ``amounts`` by feature, bin and key."""
+        sums = np.zeros((len(self.widths), BINS, self.keys), amounts.dtype)
+        for group, first_cells in zip(self.groups, self._first_cells):
+            joint = np.zeros(self._cells(group) * self.keys, amounts.dtype)
+            np.add.at(joint, (first_cells + key).astype(np.intp), amounts)
+            for feature in group:
+                joint = joint.reshape(self.widths[feature], -1, self.keys)
+                sums[feature, : len(joint)], joint = np.einsum("brk->bk", joint), joint.sum(axis=0, dtype=joint.dtype)
+        return sums
+
+    def _cells(self, group: Sequence[int]) -> int:
+        return math.prod(self.widths[feature] for feature in group)
+
+    def _numbered(self, bins: np.ndarray, group: Sequence[int]) -> np.ndarray:
+        numbers = np.zeros(bins.shape[1], np.min_scalar_type(self._cells(group) * self.keys))
+        for feature in group:
+            numbers *= self.widths[feature]
+            numbers += bins[feature]
+        return numbers * self.keys
+
+
 def gini(counts: np.ndarray) -> np.ndarray:
     return 1 - (counts**2).sum(axis=-1) / np.maximum(counts.sum(axis=-1), 1) ** 2
 
@@ -128,16 +169,18 @@ def _count_classes(
     """Rows by tree, node, offered feature, bin and class. With ``seeds``, each tree draws them with replacement."""
     (trees, nodes, tried), size, content = offers.shape, bins.shape[1], zlib.crc32(bins)
     counts = np.empty((trees, nodes, tried, BINS, classes), np.int64)
-    cells = (bins[:features] * np.uint16(classes) + bins[features]).astype(np.min_scalar_type(BINS * classes - 1))
+    joint, drawn = JointBins(bins[:features], nodes * classes), np.ones(size, np.int32)
     for tree, own in enumerate(splits):
-        rows = np.random.default_rng([*seeds[tree], content]).integers(size, size=size) if seeds else np.arange(size)
-        places = _places(own, level, bins).take(rows, mode="clip").astype(np.intp)
-        first_cells = places * (BINS * classes)
-        for choice, offered in enumerate(offers[tree].T):
-            index = (offered * size).take(places, mode="clip")
-            index += rows
-            np.add(first_cells, cells.take(index, mode="clip"), out=index)
-            counts[tree, :, choice] = np.bincount(index, minlength=nodes * BINS * classes).reshape(nodes, BINS, classes)
+        if seeds:
+            rows = np.random.default_rng([*seeds[tree], content]).integers(size, size=size)
+            drawn[:] = np.bincount(rows, minlength=size)
+        places, counted, wanted = _places(own, level, bins), joint, offers[tree]
+        # Among very many features, picking out those that a row's node is offered costs less than counting all.
+        if len(joint.groups) > 2 * tried:
+            offered = np.take_along_axis(bins, wanted.T.take(places, axis=1), axis=0)
+            counted, wanted = JointBins(offered, nodes * classes), np.arange(tried)
+        found = counted.histograms(places * np.uint16(classes) + bins[features], drawn)
+        counts[tree] = found.reshape(-1, BINS, nodes, classes)[wanted, :, np.arange(nodes)[:, None]]
     return counts
 
 

@@ -1,13 +1,17 @@
 """The work that a pass does on one block: its sums against plain arithmetic, and how often it goes over the rows."""
 
+import zlib
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from cohortkit.operators import tree_growth
 from cohortkit.operators.perceptron import loss_and_gradient
+from cohortkit.operators.tree_growth import BINS
 
 ROWS = 7000
+WIDTHS = (32, 2, 5, 32, 32, 2, 5, 32, 2, 20, 4, 1)
 
 
 @pytest.fixture
@@ -63,3 +67,43 @@ def test_two_classes_take_one_exponential_a_row_which_does_not_overflow(watched,
     found = loss_and_gradient(layers, weights, matrix.astype(np.float32))
     assert found[1] == pytest.approx(wanted, rel=1e-4) and np.isfinite(found).all()
     assert watched.per_row("exp") == 1
+
+
+def random_bins(widths, classes):
+    rng = np.random.default_rng(1)
+    return np.array([rng.integers(width, size=ROWS) for width in (*widths, classes)], np.uint8)
+
+
+def random_splits(level, seed):
+    """Splits at one of three thresholds or by one division of a category. Node 3 is an early leaf."""
+    rng, choices = np.random.default_rng(seed), [(0, 9), (3, 16), (9, 7), (2, np.arange(BINS) % 2 == 1)]
+    return {number: choices[rng.integers(4)] for number in range(1, 2**level) if not bin(number).startswith("0b11")}
+
+
+def plain_places(splits, level, bins):
+    numbers = np.ones(ROWS, int)
+    for number in range(1, 2**level):
+        feature, right = splits.get(number, (0, BINS))
+        goes_right = bins[feature] >= right if isinstance(right, int) else right[bins[feature]]
+        numbers = np.where(numbers == number, 2 * number + goes_right, numbers)
+    return numbers - 2**level
+
+
+@pytest.mark.parametrize(
+    "widths, level, classes", [(WIDTHS, 0, 2), (WIDTHS, 4, 5), (WIDTHS, 7, 100), ((32,) * 30, 3, 2), ((1,) * 4, 0, 1)]
+)
+def test_a_forest_counts_each_row_as_often_as_it_is_drawn(widths, level, classes):
+    bins, splits = random_bins(widths, classes), random_splits(level, 0)
+    offers = np.random.default_rng(2).integers(len(widths), size=(1, 2**level, 4))
+    (found,) = tree_growth._count_classes([splits], level, offers, len(widths), classes, [(5, 0)], bins)
+    rows = np.random.default_rng([5, 0, zlib.crc32(bins)]).integers(ROWS, size=ROWS)
+    wanted, places = np.zeros((2**level, 4, BINS, classes)), plain_places(splits, level, bins)[rows]
+    for choice in range(4):
+        np.add.at(wanted, (places, choice, bins[offers[0, places, choice], rows], bins[-1, rows]), 1)
+    assert np.array_equal(found, wanted)
+
+
+def test_a_tree_counts_several_features_at_once(watched):
+    bins, offers = random_bins(WIDTHS, 2).view(watched), np.arange(len(WIDTHS)).reshape(1, 1, -1)
+    tree_growth._count_classes([{}], 0, offers, len(WIDTHS), 2, None, bins)
+    assert 1 <= watched.per_row("at") <= 4
