@@ -82,6 +82,37 @@ class JointBins:
         return numbers * self.keys
 
 
+class Router:
+    """Sends a block's rows down trees. A set of rows takes a bit for each, and a split is worked out only once."""
+
+    def __init__(self, bins: np.ndarray) -> None:
+        self._bins, self._known = bins, {}
+
+    def places(self, splits: Splits, level: int) -> np.ndarray:
+        """Each row's node within ``level``, from 0. A row that ends in an earlier leaf keeps to the left."""
+        places = np.zeros(self._bins.shape[1], np.uint8)
+        nobody = np.zeros(math.ceil(len(places) / 8), np.uint8)
+        reached = {1: ~nobody}
+        for _ in range(level):
+            turned = nobody.copy()
+            for number in reached.keys() & splits.keys():
+                rows = reached.pop(number)
+                right = rows & self._going_right(*splits[number])
+                rows ^= right
+                turned |= right
+                reached[2 * number], reached[2 * number + 1] = rows, right
+            places += places
+            places += np.unpackbits(turned, count=len(places))
+        return places
+
+    def _going_right(self, feature: int, right: np.ndarray | int) -> np.ndarray:
+        split = feature, right if isinstance(right, int) else right.tobytes()
+        if split not in self._known:
+            own = self._bins[feature]
+            self._known[split] = np.packbits(own >= right if isinstance(right, int) else right.take(own, mode="clip"))
+        return self._known[split]
+
+
 def gini(counts: np.ndarray) -> np.ndarray:
     return 1 - (counts**2).sum(axis=-1) / np.maximum(counts.sum(axis=-1), 1) ** 2
 
@@ -146,17 +177,6 @@ def _first_place(number: int, level: int) -> int:
     return (number << (level + 1 - number.bit_length())) - 2**level
 
 
-def _places(splits: Splits, level: int, bins: np.ndarray, number: int = 1) -> np.ndarray:
-    """Each row's node within ``level``, from 0. A row that ends in an earlier leaf keeps to the left."""
-    if number not in splits:
-        return np.uint8(_first_place(number, level)) if splits else np.zeros(bins.shape[1], np.uint8)
-    feature, right = splits[number]
-    goes_right = bins[feature] >= right if isinstance(right, int) else right.take(bins[feature], mode="clip")
-    low, high = _places(splits, level, bins, 2 * number), _places(splits, level, bins, 2 * number + 1)
-    # Arithmetic on bytes is many times faster than choosing row by row.
-    return low + goes_right.view(np.uint8) * (high - low)
-
-
 def _count_classes(
     splits: Sequence[Splits],
     level: int,
@@ -169,12 +189,12 @@ def _count_classes(
     """Rows by tree, node, offered feature, bin and class. With ``seeds``, each tree draws them with replacement."""
     (trees, nodes, tried), size, content = offers.shape, bins.shape[1], zlib.crc32(bins)
     counts = np.empty((trees, nodes, tried, BINS, classes), np.int64)
-    joint, drawn = JointBins(bins[:features], nodes * classes), np.ones(size, np.int32)
+    router, joint, drawn = Router(bins), JointBins(bins[:features], nodes * classes), np.ones(size, np.int32)
     for tree, own in enumerate(splits):
         if seeds:
             rows = np.random.default_rng([*seeds[tree], content]).integers(size, size=size)
             drawn[:] = np.bincount(rows, minlength=size)
-        places, counted, wanted = _places(own, level, bins), joint, offers[tree]
+        places, counted, wanted = router.places(own, level), joint, offers[tree]
         # Among very many features, picking out those that a row's node is offered costs less than counting all.
         if len(joint.groups) > 2 * tried:
             offered = np.take_along_axis(bins, wanted.T.take(places, axis=1), axis=0)
@@ -187,15 +207,15 @@ def _count_classes(
 def _with_residuals(
     steps: Sequence[tuple[Splits, np.ndarray]], features: int, depth: int, bins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    sign = 2.0 * bins[features] - 1
-    margin = sum(values.take(_places(splits, depth, bins), mode="clip") for splits, values in steps)
+    sign, router = 2.0 * bins[features] - 1, Router(bins)
+    margin = sum(values.take(router.places(splits, depth), mode="clip") for splits, values in steps)
     return bins[:features], 4 * sign / (1 + np.exp(2 * sign * margin)) if steps else sign
 
 
 def _sum_residuals(splits: Splits, level: int, block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The count and the sum of the residuals by node, feature and bin."""
     bins, residuals = block
-    first_cells = _places(splits, level, bins).astype(np.intp) * BINS
+    first_cells = Router(bins).places(splits, level).astype(np.intp) * BINS
     # As the two parts of a complex number, both are added up at once.
     sums, amounts = np.zeros((len(bins), 2**level * BINS), complex), 1 + 1j * residuals
     for own, row in zip(sums, bins):

@@ -107,3 +107,9 @@ def test_a_tree_counts_several_features_at_once(watched):
     bins, offers = random_bins(WIDTHS, 2).view(watched), np.arange(len(WIDTHS)).reshape(1, 1, -1)
     tree_growth._count_classes([{}], 0, offers, len(WIDTHS), 2, None, bins)
     assert 1 <= watched.per_row("at") <= 4
+
+
+def test_deep_trees_compare_the_rows_with_each_threshold_once(watched):
+    splits, offers = [random_splits(7, seed) for seed in range(3)], np.zeros((3, 2**7, 4), int)
+    tree_growth._count_classes(splits, 7, offers, len(WIDTHS), 2, None, random_bins(WIDTHS, 2).view(watched))
+    assert watched.per_row("greater_equal") == 3
