@@ -215,12 +215,11 @@ def _with_residuals(
 def _sum_residuals(splits: Splits, level: int, block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The count and the sum of the residuals by node, feature and bin."""
     bins, residuals = block
-    first_cells = Router(bins).places(splits, level).astype(np.intp) * BINS
     # As the two parts of a complex number, both are added up at once.
-    sums, amounts = np.zeros((len(bins), 2**level * BINS), complex), 1 + 1j * residuals
-    for own, row in zip(sums, bins):
-        np.add.at(own, first_cells + row, amounts)
-    return sums.view(float).reshape(len(bins), 2**level, BINS, 2).swapaxes(0, 1)
+    amounts = np.ones(len(residuals), complex)
+    amounts.imag = residuals
+    sums = JointBins(bins, 2**level).histograms(Router(bins).places(splits, level), amounts)
+    return np.stack([sums.real, sums.imag], axis=-1).transpose(2, 0, 1, 3)
 
 
 def _split_level(

@@ -113,3 +113,15 @@ def test_deep_trees_compare_the_rows_with_each_threshold_once(watched):
     splits, offers = [random_splits(7, seed) for seed in range(3)], np.zeros((3, 2**7, 4), int)
     tree_growth._count_classes(splits, 7, offers, len(WIDTHS), 2, None, random_bins(WIDTHS, 2).view(watched))
     assert watched.per_row("greater_equal") == 3
+
+
+@pytest.mark.parametrize("level", [0, 4, 7])
+def test_boosting_sums_the_residuals_of_several_features_at_once(watched, level):
+    bins, splits = random_bins(WIDTHS, 2)[:-1], random_splits(level, 0)
+    residuals = np.random.default_rng(3).normal(size=ROWS)
+    wanted, places = np.zeros((2**level, len(WIDTHS), BINS, 2)), plain_places(splits, level, bins)
+    for feature, own in enumerate(bins):
+        np.add.at(wanted, (places, feature, own), np.column_stack([np.ones(ROWS), residuals]))
+    found = tree_growth._sum_residuals(splits, level, (bins.view(watched), residuals.view(watched)))
+    np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-10)
+    assert 1 <= watched.per_row("at") <= 5
