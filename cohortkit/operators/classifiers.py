@@ -31,6 +31,7 @@ from cohortkit.operators.compact_training import CompactTrainer, can_fit
 from cohortkit.operators.distributions import Distribution, describe, quantiles, refined
 from cohortkit.operators.logistic import LogisticModel, with_prediction
 from cohortkit.operators.passes import kept_blocks
+from cohortkit.operators.perceptron import chance_of_one
 from cohortkit.operators.splitting import SEED
 from cohortkit.operators.vectors import Features
 from cohortkit.runtime import cached, concurrently, small_table
@@ -110,6 +111,10 @@ class Classifier(Model):
             weights = zip(self.features.names, self.model.coefficients.toArray())
             unscaled = {name: weight * self.features.factor(name) for name, weight in weights}
             return LogisticModel(unscaled, self.model.intercept).transform(assembled)
+        if self.learner.algorithm == "perceptron" and self.model.getLayers()[-1] == 2:
+            # Spark ML sets up the matrices of every layer anew for each row.
+            chance = chance_of_one(self.model.getLayers(), self.model.weights.toArray(), self.features.elements())
+            return with_prediction(assembled.withColumn("probability", chance))
         chances = self.model.transform(assembled).withColumn("probability", vector_to_array(F.col("_output"))[1])
         return with_prediction(chances.drop("_output"))
 

@@ -12,7 +12,10 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cohortkit.operators.passes import total
 
@@ -71,6 +74,27 @@ def loss_and_gradient(layers: Sequence[int], weights: np.ndarray, matrix: np.nda
     return np.concatenate([[matrix.shape[1], loss], *gradient])
 
 
+def chance_of_one(layers: Sequence[int], weights: np.ndarray, inputs: Sequence[Column]) -> Column:
+    """The probability that a network with two outputs gives the second."""
+
+    @F.arrow_udf("double")
+    def forward(*columns: pa.Array) -> pa.Array:
+        units = np.array([column.to_numpy() for column in columns])
+        if np.isnan(units).any():
+            raise ValueError("A feature is NaN.")
+        *hidden, top = _by_layer(layers, weights)
+        for links in [*hidden, np.diff(top)]:
+            # A matrix product may round a row by its position, and equal rows must get equal chances.
+            sums = np.repeat(links[-1][:, None], units.shape[1], axis=1)
+            for own, values in zip(links, units):
+                sums += own[:, None] * values
+            with np.errstate(over="ignore"):
+                units = 1 / (1 + np.exp(-sums))
+        return pa.array(units[0])
+
+    return forward(*inputs)
+
+
 def _from_tanh(units: int) -> np.ndarray:
     """Turns the links from that many sigmoids and the constant into links from their tanh and the constant."""
     change = np.eye(units + 1) / 2

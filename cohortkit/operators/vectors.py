@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import sql_double, sql_name
@@ -57,6 +57,10 @@ class Features:
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(with_inputs)
         return assembled.drop(*inputs).withMetadata("features", self._metadata())
 
+    def elements(self) -> list[Column]:
+        """What ``assemble`` packs, as a column each."""
+        return [F.expr(self._element(name)) for name in self.names]
+
     def _element(self, name: str) -> str:
         value = f"coalesce(CAST({sql_name(name)} AS DOUBLE), 0D)"
         if name in self.deviations:

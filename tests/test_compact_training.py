@@ -157,3 +157,13 @@ def test_saved_forests_score_every_admission(spark, small_dir, go_compact):
     assert sorted(scored.record_id) == sorted(records.record_id) and scored.severity.notna().all()
     diagnosed = scored.merge(records.dropna())
     assert pairwise_auc(diagnosed.probability, diagnosed.num > 0) >= 0.8
+
+
+def test_the_perceptron_scores_as_spark_ml_does_without_a_vector_for_each_row(rows):
+    network = train(rows, FEATURES, Learner("perceptron", "target").using(maxIter=5))
+    by_spark_ml = network.model.transform(network.features.assemble(rows))
+    wanted = [row["_output"][1] for row in by_spark_ml.collect()]
+    scored = network.transform(rows.union(rows.coalesce(1)))
+    found = column(scored, "probability")
+    assert found[:3000] == found[3000:] == pytest.approx(wanted, abs=1e-12)
+    assert "_element" not in scored._jdf.queryExecution().optimizedPlan().toString()
