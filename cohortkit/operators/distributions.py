@@ -190,19 +190,24 @@ def counted_values(df: DataFrame, distributions: Mapping[str, Distribution]) ->
     return small_table(df.sparkSession, counts, "slot int, value double, rows bigint")
 
 
-def _bucket_key(df: DataFrame, columns: Sequence[str]) -> str:
-    """Cuts a value to its leading bits by Veltkamp's splitting, which keeps the order of values.
+def sql_bucket(value: str, stretch: str) -> str:
+    """Cuts a double to its leading bits by Veltkamp's splitting, which keeps the order of values.
 
-    Null, NaN and each infinity stay apart. The hash, which is one-to-one on doubles, groups faster.
+    ``stretch`` is 2 ** (53 - bits) + 1. Null, NaN and each infinity stay apart. The hash, which is
+    one-to-one on doubles, groups faster.
     """
+    stretched = f"{value} * {stretch}"
+    return f"""xxhash64(
+        CASE WHEN abs({value}) < {sql_double(SMALLEST)} THEN 0D
+             WHEN abs({value}) < {sql_double(LARGEST)} THEN {stretched} - ({stretched} - {value})
+             WHEN abs({value}) < {sql_double(math.inf)} THEN sign({value}) * {sql_double(LARGEST)}
+             ELSE {value} END)"""
+
+
+def _bucket_key(df: DataFrame, columns: Sequence[str]) -> str:
     whole_numbers = columns_of(df, INTEGRAL)
     bits_by_slot = [WHOLE_NUMBER_BITS if column in whole_numbers else FRACTION_BITS for column in columns]
-    stretched = f"value * {sql_doubles(2.0 ** (53 - bits) + 1 for bits in bits_by_slot)}[slot]"
-    return f"""xxhash64(
-        CASE WHEN abs(value) < {sql_double(SMALLEST)} THEN 0D
-             WHEN abs(value) < {sql_double(LARGEST)} THEN {stretched} - ({stretched} - value)
-             WHEN abs(value) < {sql_double(math.inf)} THEN sign(value) * {sql_double(LARGEST)}
-             ELSE value END)"""
+    return sql_bucket("value", f"{sql_doubles(2.0 ** (53 - bits) + 1 for bits in bits_by_slot)}[slot]")
 
 
 def _narrow(

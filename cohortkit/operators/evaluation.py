@@ -14,13 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import sql_double
 from cohortkit.functions.values import hash_key, is_finite, percent
+from cohortkit.operators.distributions import sql_bucket
 from cohortkit.operators.ordering import EARLIER, SLICE, running_totals, sliced
+from cohortkit.runtime import staged
 
 CURVE_BINS = 1000
 PROBABILITY_BINS = 2**14
 _SKETCH_ACCURACY = 5_000
 _SKETCHES_PER_CLASS = 32
+# Scores that agree in this many leading bits share a bucket, and there can be no more buckets than this.
+_SCORE_BITS, _MOST_BUCKETS = 9, 2**16
 _SIDES = ("count_if(positive) AS positives", "count_if(NOT positive) AS negatives")
 _HALF_THE_PAIRS = "positives * (negatives / 2)"
 
@@ -90,20 +95,36 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rate_by_risk_group(scored: DataFrame, by: Sequence[str] = (), groups: int = 10) -> DataFrame:
     """Cut each group into ``groups`` equal shares by rising score, and give the positives in each.
 
-    Equal scores stay together in one ``risk_group``, so some can be empty.
+    Equal scores stay together in one ``risk_group``, so some can be empty. Nearly equal scores are summed in
+    buckets, and only those of the few buckets in which a new share begins are shuffled and ranked one by one.
     """
-    counts = _count_by_score(scored, by).selectExpr(*by, "score", "positives", "positives + negatives AS rows")
-    risk_group = F.expr(f"CAST(1 + {groups} * (running_rows - rows) div total_rows AS INT) AS risk_group")
+
+    def share_after(earlier_rows: str) -> Column:
+        return F.expr(f"CAST(1 + {groups} * ({earlier_rows}) div total_rows AS INT)")
+
+    sums = ["count(*) AS rows", _SIDES[0], "min(score) AS low", "max(score) AS high", "sum(score) AS score_sum"]
+    bucket = F.expr(sql_bucket("double(score)", sql_double(2.0 ** (53 - _SCORE_BITS) + 1)))
+    rows = staged(_usable(scored).select(*by, "score", "positive")).withColumn("_bucket", bucket)
+    buckets = rows.groupBy(*by, "_bucket").agg(*map(F.expr, sums))
+    first, last = share_after("running_rows - rows"), share_after("running_rows - 1")
+    ranked = running_totals(buckets, by, ["low"], ["rows"], at_most=_MOST_BUCKETS)
+    ranked = staged(ranked.select(*buckets.columns, (F.expr("low < high") & (first < last)).alias("_divided")))
+
+    # As fields of a struct, nulls match each other.
+    key = F.struct(*by, "_bucket").alias("_key")
+    divided = rows.select("*", key).join(staged(ranked.where("_divided").select(key)), "_key", "left_semi")
+    single_scores = divided.groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, sums))
+    pieces = ranked.where("NOT _divided").drop("_bucket", "_divided")
     return (
-        running_totals(counts, by, ["score"], ["rows"])
-        .groupBy(*by, risk_group)
+        running_totals(pieces.union(single_scores.select(*pieces.columns)), by, ["low"], ["rows"])
+        .groupBy(*by, first.alias("risk_group"))
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("positives").alias("positives"),
-            F.min("score").alias("min_score"),
+            F.min("low").alias("min_score"),
             # Rounding must not carry the mean of equal scores beyond them.
-            F.expr("least(greatest(sum(score * rows) / sum(rows), min(score)), max(score)) AS mean_score"),
-            F.max("score").alias("max_score"),
+            F.expr("least(greatest(sum(score_sum) / sum(rows), min(low)), max(high)) AS mean_score"),
+            F.max("high").alias("max_score"),
         )
         .withColumn("percent", percent("positives", "rows"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ BINS, MAX_DEPTH = 32, 8
 # Up to this many levels, every way to divide a category is tried. More are put in order first.
 UNORDERED_LEVELS = 5
 _PASS_CELLS = 2**21
+# Boosting carries each row's margin on from tree to tree. After this many it starts anew, to keep the lineage short.
+_CARRIED_TREES = 10
 # A joint histogram of this many cells fits the processor's cache. Small groups are worth joining even beyond that.
 _JOINT_CELLS, _SMALL_GROUP = 2**13, 256
 _PREFIXES = np.tri(BINS - 1, BINS)
@@ -143,19 +146,25 @@ def grow_forest(
 def grow_boosted(binned: RDD, features: int, weights: Sequence[float], depth: int) -> list[Tree]:
     """A regression tree for each weight: the first of the label as -1 or 1, the others of the logistic loss's slope."""
     trees, steps = [], []
-    for weight in weights:
-        tree = {}
-        with kept(binned.map(partial(_with_residuals, tuple(steps), features, depth))) as residuals:
-            for level in range(depth):
-                cells = 2**level * features * BINS * 2
-                found = total(residuals, partial(_sum_residuals, _splits_of(tree), level), cells)
-                _split_level(tree, level, found, [range(features)] * 2**level, [0] * features, _variance_gains)
-        values = np.zeros(2**depth)
-        for number, node in tree.items():
-            if node.feature is None:
-                values[_first_place(number, depth)] = weight * node.sums[1] / node.sums[0]
-        trees.append(tree)
-        steps.append((_splits_of(tree), values))
+    with ExitStack() as caches:
+        for weight in weights:
+            if len(steps) % _CARRIED_TREES == 0:
+                margins, new_steps = binned.map(lambda bins: (bins, 0.0)), steps
+            margins, tree = margins.map(partial(_add_trees, tuple(new_steps), depth)), {}
+            with caches.pop_all() as earlier:
+                residuals = caches.enter_context(kept(margins)).map(partial(_with_residuals, features, not steps))
+                for level in range(depth):
+                    cells = 2**level * features * BINS * 2
+                    found = total(residuals, partial(_sum_residuals, _splits_of(tree), level), cells)
+                    earlier.close()
+                    _split_level(tree, level, found, [range(features)] * 2**level, [0] * features, _variance_gains)
+            values = np.zeros(2**depth)
+            for number, node in tree.items():
+                if node.feature is None:
+                    values[_first_place(number, depth)] = weight * node.sums[1] / node.sums[0]
+            trees.append(tree)
+            new_steps = [(_splits_of(tree), values)]
+            steps += new_steps
     return trees
 
 
@@ -204,12 +213,27 @@ def _count_classes(
     return counts
 
 
+def _add_trees(
+    steps: Sequence[tuple[Splits, np.ndarray]], depth: int, block: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's bins, and its margins with the leaf values of further trees."""
+    bins, margin = block
+    router = Router(bins)
+    return bins, sum((values.take(router.places(splits, depth), mode="clip") for splits, values in steps), margin)
+
+
 def _with_residuals(
-    steps: Sequence[tuple[Splits, np.ndarray]], features: int, depth: int, bins: np.ndarray
+    features: int, is_first: bool, block: tuple[np.ndarray, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    sign, router = 2.0 * bins[features] - 1, Router(bins)
-    margin = sum(values.take(router.places(splits, depth), mode="clip") for splits, values in steps)
-    return bins[:features], 4 * sign / (1 + np.exp(2 * sign * margin)) if steps else sign
+    """The label as a sign, or after the first tree 4 * sign / (1 + exp(2 * sign * margin))."""
+    bins, margin = block
+    sign = 2 * bins[features].astype(np.int8) - 1
+    if is_first:
+        return bins[:features], sign
+    odds = 2 * sign * margin
+    np.exp(odds, out=odds)
+    odds += 1
+    return bins[:features], np.divide(4 * sign, odds, out=odds)
 
 
 def _sum_residuals(splits: Splits, level: int, block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

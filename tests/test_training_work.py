@@ -125,3 +125,20 @@ def test_boosting_sums_the_residuals_of_several_features_at_once(watched, level)
     found = tree_growth._sum_residuals(splits, level, (bins.view(watched), residuals.view(watched)))
     np.testing.assert_allclose(found, wanted, rtol=0, atol=1e-10)
     assert 1 <= watched.per_row("at") <= 5
+
+
+def test_boosting_carries_the_margins_on_and_grows_the_same_trees(spark, monkeypatch):
+    context, weights = spark.sparkContext, [1.0, 0.1, 0.1, 0.1, 0.1]
+    reads = context.accumulator(0)
+    binned = context.parallelize([random_bins(WIDTHS, 2)], 1).map(lambda bins: reads.add(1) or bins)
+    cached_before = set(context._jsc.getPersistentRDDs())
+
+    def grown():
+        trees = tree_growth.grow_boosted(binned, len(WIDTHS), weights, 2)
+        return [{number: (node.sums.tolist(), *node[1:]) for number, node in tree.items()} for tree in trees]
+
+    carried = grown()
+    assert reads.value == 1 and set(context._jsc.getPersistentRDDs()) <= cached_before
+    for trees in (1, 3):
+        monkeypatch.setattr(tree_growth, "_CARRIED_TREES", trees)
+        assert grown() == carried
