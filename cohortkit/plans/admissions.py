@@ -57,7 +57,8 @@ def train_forests(patients: DataFrame) -> ModelBundle:
 
 def score_records(deliveries: DataFrame, forests: ModelBundle) -> DataFrame:
     """Each record's chance of disease, prediction and severity. No gap or unseen value drops a record."""
-    prepared = forests.preparation.transform(distinct_records(deliveries))
+    # Once the texts are codes, Spark can drop the repeats by hashing, and need not sort the records twice.
+    prepared = distinct_records(forests.preparation.transform(deliveries))
     graded = forests.models["severity"].transform(prepared).withColumnRenamed("prediction", "severity")
     scored = forests.models["disease"].transform(graded)
     return scored.select("record_id", "id", "probability", "prediction", "severity")

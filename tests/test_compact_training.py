@@ -10,7 +10,7 @@ from cohortkit.operators.perceptron import loss_and_gradient
 from cohortkit.operators.tree_rules import with_credits
 from cohortkit.operators.vectors import Features
 from cohortkit.plans import admissions, models, preparing, study, validation
-from cohortkit.sources.tables import read_admissions
+from cohortkit.sources.tables import read_admissions, read_patients
 from tests.support import column, csv_files, frame, pairwise_auc, table
 
 FEATURES = Features(["x", "y", "few", "many", "same"], {"few": 4, "many": 9})
@@ -167,3 +167,11 @@ def test_the_perceptron_scores_as_spark_ml_does_without_a_vector_for_each_row(ro
     found = column(scored, "probability")
     assert found[:3000] == found[3000:] == pytest.approx(wanted, abs=1e-12)
     assert "_element" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_admissions_are_dropped_without_sorting(spark, awkward_dir):
+    forests = admissions.train_forests(read_patients(spark, awkward_dir))
+    deliveries = read_admissions(spark, awkward_dir)
+    scored = admissions.score_records(deliveries.union(deliveries), forests)
+    assert "SortAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(frame(scored).record_id) == sorted(set(column(deliveries, "record_id")))
