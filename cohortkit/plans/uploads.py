@@ -7,10 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortkit.runtime import default_settings
 from cohortkit.sources.delimited import LOADED, SKIPPED, audit_files, infer_types, number_lines, parse_lines, read_lines
 from cohortkit.sources.store import store
 from cohortkit.sources.tables import PATIENT_SCHEMA, registry_table
 
+LOAD_SETTINGS = {
+    # Most uploads hold a few kilobytes. At Spark's 4 MB for opening a file, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
+    # With a file open for each verdict, a task need not sort its lines.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 class Load(NamedTuple):
     """The outcome of loading, as a stored table of ``sorted_lines`` with a folder for each verdict."""
@@ -39,7 +47,8 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame, output_folder: str) -> Load:
     """Parse each line once, and store the typed table and the quarantine together or not at all."""
-    return Load(store(sorted_lines(lines), output_folder, partition_by=["verdict"]))
+    with default_settings(lines.sparkSession, LOAD_SETTINGS):
+        return Load(store(sorted_lines(lines), output_folder, partition_by=["verdict"]))
 
 
 def load_folder(spark: SparkSession, csv_folder: str, output_folder: str, line_end: str | None = None) -> Load:

@@ -19,6 +19,48 @@ def csv_folder(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own settings for files."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
+
+
+@pytest.fixture(scope="module")
+def small_uploads(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("small_uploads")
+    for number in range(300):
+        (folder / f"site {number}").mkdir()
+        (folder / f"site {number}" / "upload.csv").write_text(f"header\n{number}{',' * 15}")
+    return str(folder)
+
+
+def test_many_folders_are_listed_by_a_few_tasks(plain_session, small_uploads):
+    context, tracker = plain_session.sparkContext, plain_session.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", small_uploads)
+    try:
+        assert len(read_lines(plain_session, small_uploads).collect()) == 600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(small_uploads))).stageIds
+    assert tracker.getStageInfo(listing).numTasks <= 4 * context.defaultParallelism
+
+
+def test_small_uploads_share_tasks_and_stored_files(plain_session, small_uploads, tmp_path):
+    load = uploads.load_folder(plain_session, small_uploads, str(tmp_path))
+    assert sorted(column(load.patients, "id")) == list(range(300))
+    assert 0 < len(list(tmp_path.glob("*/verdict=loaded/part-*"))) <= plain_session.sparkContext.defaultParallelism + 1
+
+
+def test_loading_follows_the_sessions_own_settings_and_leaves_no_others(plain_session, small_uploads, tmp_path):
+    plain_session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    before = plain_session.conf.getAll
+    uploads.load_folder(plain_session, small_uploads, str(tmp_path))
+    assert len(list(tmp_path.glob("*/verdict=loaded/part-*"))) == 10 and plain_session.conf.getAll == before
+
+
 @pytest.mark.parametrize("line_end", [None, "\r\n"])
 def test_lines_are_numbered_within_files_that_span_many_tasks(spark, tmp_path, as_if_large, configure, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "499", "spark.sql.files.openCostInBytes": "10"})
