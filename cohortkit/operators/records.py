validate_admissions: drop repeated records by numbering them

Symptom: Validating 23 MB of admissions wrote 91 MB of shuffle and read as much, all to drop repeated deliveries.
Evidence: dropDuplicates ran as a sort aggregate, which adds a flag to each of the 18 other columns; its one exchange carried 779,454 rows at 117 bytes each.
Fix: drop_copies can keep the first row of a window instead, and sort_out asks for that. Each task still drops its own copies before the shuffle. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 257 -> 235 s, shuffle 0.93 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 353 MB; at 6 GB of input CPU 814 -> 633 s, shuffle 5.63 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.06 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 537 -> 471 MB; with hot keys, at 1 GB of input CPU 276 -> 202 s, shuffle 0.91 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 353 MB.

@@ -33,12 +33,17 @@ def with_broken_rules(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return checked.selectExpr("*", "broken_rules = '' AS accepted")
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, keeps_text: bool = False) -> DataFrame:
     """One row for each ``key``, of a table or a stream in which rows with the same key are copies.
 
     In a table, Spark drops the copies within each task before the shuffle. In a stream it does not,
     so that is done here; otherwise a record that is resent in a loop would swamp a single task.
+
+    Set ``keeps_text`` if text columns of the result are used. Spark must then sort a table anyway, and
+    numbering the sorted rows spares the shuffle the flag that ``dropDuplicates`` adds to every column.
     """
+    if keeps_text and not df.isStreaming:
+        return latest_per_key(df, [key], version=[key])
     thinned = df.mapInArrow(partial(_first_of_each_key, key=key), df.schema) if df.isStreaming else df
     return thinned.dropDuplicates([key])
 

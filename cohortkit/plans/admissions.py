@@ -25,13 +25,13 @@ CURRENT_PATIENT_SCHEMA = f"{PATIENT_SCHEMA}, record_id bigint, recorded_at times
 SCORING_FORESTS = {"disease": LEARNERS["random_forest_binary"], "severity": LEARNERS["random_forest_multiclass"]}
 
 
-def distinct_records(deliveries: DataFrame) -> DataFrame:
-    return drop_copies(deliveries, "record_id")
+def distinct_records(deliveries: DataFrame, keeps_text: bool = False) -> DataFrame:
+    return drop_copies(deliveries, "record_id", keeps_text)
 
 
 def sort_out(deliveries: DataFrame, output_folder: str) -> DataFrame:
     """Store each record once with the rules it breaks: under ``accepted=true``, or else in quarantine."""
-    checked = with_broken_rules(distinct_records(deliveries), ADMISSION_RULES)
+    checked = with_broken_rules(distinct_records(deliveries, keeps_text=True), ADMISSION_RULES)
     return store(checked, output_folder, partition_by=["accepted"])
 
 
