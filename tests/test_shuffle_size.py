@@ -2,15 +2,24 @@
 
 import uuid
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortkit.operators.abbreviations import Abbreviations
 from cohortkit.operators.records import with_broken_rules
 from cohortkit.plans import admissions
 from cohortkit.registry import ADMISSION_RULES
 from cohortkit.sources.tables import read_admissions
 from tests.awkward_tables import ODD_TEXTS, write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, column, table
+
+
+@pytest.fixture
+def probe_all_texts(monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.abbreviations.PROBE_SHARE", 1.0)
 
 
 def shuffle_of(spark, action):
@@ -57,3 +66,31 @@ def test_of_rows_with_an_equal_or_null_key_one_is_stored_whole(spark, tmp_path,
     checked, stored = with_broken_rules(deliveries, ADMISSION_RULES), admissions.sort_out(deliveries, f"{tmp_path}/out")
     assert stored.dtypes == checked.dtypes and set(stored.collect()) <= set(checked.collect())
     assert_same_rows(stored.select("record_id").collect(), deliveries.select("record_id").distinct().collect())
+
+
+def test_sorting_out_records_does_not_shuffle_their_common_texts(spark, medium_dir, tmp_path):
+    sample = read_admissions(spark, medium_dir)
+    shifted = [sample.withColumn("record_id", 10 * sample.record_id + copy) for copy in range(10)]
+    deliveries = reduce(DataFrame.union, shifted)
+    spelled_out = shuffle_of(spark, admissions.distinct_records(deliveries, keeps_text=True).toArrow)
+    sorted_out = shuffle_of(spark, lambda: admissions.sort_out(deliveries, str(tmp_path)))
+    assert 0 < sorted_out["written"] < 0.8 * spelled_out["written"]
+
+
+@pytest.mark.parametrize("text_hash", [F.xxhash64, lambda text, *_: F.length(text)], ids=["distinct", "colliding"])
+def test_abbreviated_texts_come_back_to_the_byte(spark, probe_all_texts, monkeypatch, text_hash):
+    monkeypatch.setattr(F, "xxhash64", text_hash)
+    # The last two are damaged on purpose, and are no UTF-8.
+    spellings = [None, *(text.encode() for text in ["male", "Male", "\ufffd", *ODD_TEXTS]), b"\xff", b"\xfe"]
+    df = table(spark, "bytes binary", spellings).selectExpr("string(bytes) AS `a.b c`", "bytes", "'' AS empty")
+    texts = Abbreviations(df, df.columns)
+    restored = texts.restore(texts.shorten(df))
+    assert restored.dtypes == df.dtypes
+    found = restored.selectExpr("binary(`a.b c`)", "bytes", "empty").collect()
+    assert_same_rows(found, [(spelling, spelling, "") for spelling in spellings])
+
+
+def test_only_so_many_texts_are_abbreviated_and_no_long_ones(spark, probe_all_texts, monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.abbreviations.MAX_CODES", 2)
+    df = table(spark, "text string", [*["long" * 100] * 4, *"aaabbc"])
+    assert set(column(Abbreviations(df, ["text"]).shorten(df), "text")) == {None, "long" * 100, "c"}
