@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import evaluation
+from cohortkit.operators.abbreviations import Abbreviations
 from cohortkit.operators.joins import lookup_join
 from cohortkit.operators.reshape import melt, slot_text, with_every_slot
 from cohortkit.plans.laboratory import measures_of
@@ -17,7 +18,8 @@ from cohortkit.sources.tables import read_panels, read_patients, registry_table
 def with_diagnosis(findings: DataFrame, patients: DataFrame, *patient_columns: str) -> DataFrame:
     """The findings on diagnosed patients, with their ``num``, ``positive`` and any other columns asked for."""
     diagnosed = patients.where("num IS NOT NULL").select("id", "num", *patient_columns)
-    matched = lookup_join(findings.where("id IS NOT NULL"), diagnosed, "id", "inner")
+    texts = Abbreviations(diagnosed, patient_columns)
+    matched = texts.restore(lookup_join(findings.where("id IS NOT NULL"), texts.shorten(diagnosed), "id", "inner"))
     return matched.selectExpr("*", "num > 0 AS positive")
 
 

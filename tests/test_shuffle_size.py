@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.abbreviations import Abbreviations
 from cohortkit.operators.records import with_broken_rules
-from cohortkit.plans import admissions
+from cohortkit.plans import admissions, screening, screening_sql
 from cohortkit.registry import ADMISSION_RULES
-from cohortkit.sources.tables import read_admissions
+from cohortkit.sources.tables import read_admissions, read_patients, registry_table
 from tests.awkward_tables import ODD_TEXTS, write_table
-from tests.support import assert_same_rows, column, table
+from tests.support import assert_matches_sql, assert_same_rows, column, table
 
 
 @pytest.fixture
@@ -94,3 +94,22 @@ def test_only_so_many_texts_are_abbreviated_and_no_long_ones(spark, probe_all_te
     monkeypatch.setattr("cohortkit.operators.abbreviations.MAX_CODES", 2)
     df = table(spark, "text string", [*["long" * 100] * 4, *"aaabbc"])
     assert set(column(Abbreviations(df, ["text"]).shorten(df), "text")) == {None, "long" * 100, "c"}
+
+
+def test_longer_site_names_do_not_enlarge_the_shuffle_of_the_patients(spark, as_if_large):
+    def written(length):
+        site = f"left(sha2(string(pmod(hash(id, 1), 200)), 256), {length}) AS dataset"
+        patients = spark.range(100_000).selectExpr("id", "int(id % 5) AS num", site)
+        return shuffle_of(spark, screening.with_diagnosis(spark.range(100), patients, "dataset").toArrow)["written"]
+
+    assert 0 < written(64) < 1.1 * written(6)
+
+
+def test_odd_sites_and_repeated_patients_keep_their_screenings(spark, tmp_path, as_if_large, probe_all_texts):
+    sites = [None, "Site", "site", *ODD_TEXTS]
+    patients = [{"id": n % 90 or None, "dataset": sites[n % len(sites)], "num": n % 3 * 2} for n in range(120)]
+    write_table(tmp_path, "patients", [*patients, *patients[:9], {"id": 95, "dataset": "undiagnosed"}], files=2)
+    write_table(tmp_path, "screenings", [{"id": n % 99 or None, "tool": "a", "score": n % 7 / 2} for n in range(400)])
+    assert_matches_sql(screening.auc_by_site(spark, str(tmp_path)), tmp_path, screening_sql.AUC_BY_SITE)
+    screenings, nobody = registry_table(spark, tmp_path, "screenings"), read_patients(spark, tmp_path).limit(0)
+    assert screening.with_diagnosis(screenings, nobody, "dataset").isEmpty()
