@@ -18,12 +18,13 @@ from cohortkit.functions.columns import sql_double
 from cohortkit.functions.values import hash_key, is_finite, percent
 from cohortkit.operators.distributions import sql_bucket
 from cohortkit.operators.ordering import EARLIER, SLICE, running_totals, sliced
-from cohortkit.runtime import staged
+from cohortkit.runtime import shuffle_partitions, staged
 
 CURVE_BINS = 1000
 PROBABILITY_BINS = 2**14
 _SKETCH_ACCURACY = 5_000
 _SKETCHES_PER_CLASS = 32
+_LISTED_GROUPS = 1_000
 # Scores that agree in this many leading bits share a bucket, and there can be no more buckets than this.
 _SCORE_BITS, _MOST_BUCKETS = 9, 2**16
 _SIDES = ("count_if(positive) AS positives", "count_if(NOT positive) AS negatives")
@@ -35,7 +36,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     It is the chance that a positive outscores a negative, with ties counting half.
     """
-    per_slice = _wins(sliced(_count_by_score(scored, by), by, ["score"]), [*by, SLICE], "score")
+    # Slicing reads the counts more than once, which would otherwise fetch and sum their shuffle each time.
+    counts = staged(_count_by_score(scored, by))
+    per_slice = _wins(_slice_long_groups(counts, by), [*by, SLICE], "score")
     return _share_won(_wins(per_slice, by, SLICE, within="wins"))
 
 
@@ -168,6 +171,16 @@ def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, "score", "positives", "negatives")
 
 
+def _slice_long_groups(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``SLICE``. A group that is no longer than a slice of all rows would be stays whole, without a shuffle."""
+    group, slice_rows = F.xxhash64(F.lit(0), *by), counts.count() / shuffle_partitions(counts.sparkSession)
+    sizes = counts.groupBy(group).count()
+    long_groups = [key for key, _ in sizes.where(F.col("count") > slice_rows).take(_LISTED_GROUPS)]
+    # A full list may lack some long groups, so then all are cut.
+    is_long = group.isin(long_groups) if len(long_groups) < _LISTED_GROUPS else F.lit(True)
+    return sliced(counts.where(is_long), by, ["score"]).unionByName(counts.where(~is_long).withColumn(SLICE, F.lit(0)))
+
+
 def _wins(
     counts: DataFrame,
     by: Sequence[str],

@@ -120,6 +120,12 @@ def spread(df: DataFrame) -> DataFrame:
     return checkpoint(df.repartition(cores)) if df.rdd.getNumPartitions() < cores else df
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of the files and tables that ``df`` reads, as far as Spark knows it without reading them."""
     found = df._jdf.queryExecution().analyzed().collectLeaves()

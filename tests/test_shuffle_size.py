@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and that odd rows come through unchanged. All rows here are made up."""
 
+import math
 import uuid
 from collections import Counter
 from functools import reduce
@@ -8,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators import evaluation
 from cohortkit.operators.abbreviations import Abbreviations
+from cohortkit.operators.ordering import SLICE
 from cohortkit.operators.records import with_broken_rules
 from cohortkit.plans import admissions, screening, screening_sql
 from cohortkit.registry import ADMISSION_RULES
 from cohortkit.sources.tables import read_admissions, read_patients, registry_table
-from tests.awkward_tables import ODD_TEXTS, write_table
-from tests.support import assert_matches_sql, assert_same_rows, column, table
+from tests.awkward_tables import GAPS, ODD_TEXTS, write_table
+from tests.support import assert_matches_sql, assert_same_rows, column, pairwise_auc, table
 
 
 @pytest.fixture
@@ -113,3 +116,28 @@ def test_odd_sites_and_repeated_patients_keep_their_screenings(spark, tmp_path,
     assert_matches_sql(screening.auc_by_site(spark, str(tmp_path)), tmp_path, screening_sql.AUC_BY_SITE)
     screenings, nobody = registry_table(spark, tmp_path, "screenings"), read_patients(spark, tmp_path).limit(0)
     assert screening.with_diagnosis(screenings, nobody, "dataset").isEmpty()
+
+
+def test_the_scores_of_short_groups_are_shuffled_and_fetched_only_twice(spark):
+    scored = spark.range(20_000).selectExpr("id % 10 AS site", "sin(id) AS score", "id % 3 = 0 AS positive")
+    shuffle = shuffle_of(spark, lambda: evaluation.roc_auc(scored, ["site"]).collect())
+    assert 0 < shuffle["rows"] < 2.1 * 20_000 and shuffle["read"] == shuffle["written"]
+
+
+@pytest.mark.parametrize("most_listed", [1, 1000])
+def test_every_long_group_is_still_cut_into_slices(spark, as_if_large, monkeypatch, most_listed):
+    monkeypatch.setattr("cohortkit.operators.evaluation._LISTED_GROUPS", most_listed)
+    counts = spark.range(6_000).selectExpr("IF(id < 5, 9, nullif(id % 2, 0)) AS site", "sin(id) AS score")
+    sizes = column(evaluation._slice_long_groups(counts, ["site"]).groupBy("site", SLICE).count(), "count")
+    assert sum(sizes) == 6_000 and max(sizes) < 1_500
+
+
+def test_the_auc_is_exact_in_long_short_and_null_groups(spark, as_if_large):
+    scores = [0.0, -0.0, 0.1, 0.5, 3.0, 2.0**60, 1e300, -1e300, 5e-324, *(n / 7 for n in range(100))]
+    sizes = {(None, "a"): 300, ("a", None): 9, (None, None): 12, ("a", "a"): 250}
+    groups = {key: [(scores[n % len(scores)], n % 3 == 0) for n in range(size)] for key, size in sizes.items()}
+    ignored = [(math.pi, None), *((gap, True) for gap in GAPS)]
+    rows = [(*key, *row) for key, usable in groups.items() for row in usable + ignored]
+    scored = table(spark, "tool string, site string, score double, positive boolean", rows)
+    found = {(row.tool, row.site): row.auc for row in evaluation.roc_auc(scored, ["tool", "site"]).collect()}
+    assert found == {key: pytest.approx(pairwise_auc(*zip(*usable)), abs=1e-12) for key, usable in groups.items()}
