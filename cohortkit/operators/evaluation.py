@@ -167,7 +167,10 @@ def _usable(scored: DataFrame) -> DataFrame:
 
 
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = _usable(scored).groupBy(*by, "score", hash_key("score")).agg(*map(F.expr, _SIDES))
+    # A hash does not compress in the shuffle, so only those scores get one whose low bits are all zero.
+    score = F.col("score")
+    extra_key = F.when((score == F.rint(score)) | (score == score.cast("float")), hash_key(score)).otherwise(0)
+    counts = _usable(scored).groupBy(*by, extra_key, "score").agg(*map(F.expr, _SIDES))
     return counts.select(*by, "score", "positives", "negatives")
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.functions.values import hash_key
 from cohortkit.operators import evaluation
 from cohortkit.operators.abbreviations import Abbreviations
 from cohortkit.operators.ordering import SLICE
@@ -141,3 +142,16 @@ def test_the_auc_is_exact_in_long_short_and_null_groups(spark, as_if_large):
     scored = table(spark, "tool string, site string, score double, positive boolean", rows)
     found = {(row.tool, row.site): row.auc for row in evaluation.roc_auc(scored, ["tool", "site"]).collect()}
     assert found == {key: pytest.approx(pairwise_auc(*zip(*usable)), abs=1e-12) for key, usable in groups.items()}
+
+
+def test_fractional_scores_are_counted_without_shuffling_their_hashes(spark):
+    scored = spark.range(20_000).selectExpr("sin(id) AS score", "id % 3 = 0 AS positive")
+    hashed = scored.groupBy("score", hash_key("score")).agg(F.count_if("positive"), F.count_if(~scored.positive))
+    counted = evaluation._count_by_score(scored, [])
+    assert 0 < shuffle_of(spark, counted.toArrow)["written"] < 0.9 * shuffle_of(spark, hashed.toArrow)["written"]
+
+
+@pytest.mark.parametrize("data_type", ["double", "float", "bigint", "decimal(4,1)"])
+def test_equal_scores_tie_in_any_numeric_type(spark, data_type):
+    rows = table(spark, "score double, positive boolean", [(0.0, True), (-0.0, False), (1.1, True), (1.1, False)])
+    assert evaluation.roc_auc(rows.withColumn("score", rows.score.cast(data_type))).collect() == [(2, 2, 0.5)]
